@@ -1,0 +1,19 @@
+"""Offline stand-ins for text models, to check a bulk run before paying for it."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Mapping, Sequence
+
+
+def transcript_digest(
+    messages: Sequence[Mapping[str, str]], temperature: float, max_tokens: int
+) -> str:
+    """Reply with the MD5 of the transcript, which proves what would be sent and in what order."""
+    transcript = "\n".join(f"{message['role']}:{message['content']}" for message in messages)
+    return hashlib.md5(transcript.encode(), usedforsecurity=False).hexdigest()
+
+
+def lines_after_first(prompt: str) -> list[str]:
+    """Echo every line but the first as a piece of its own; a one-line prompt gets no piece."""
+    return prompt.split("\n")[1:]
