@@ -58,10 +58,10 @@ def preview_uploads(uploads: DataFrame, register: DataFrame, reader: DocumentRea
     """What saving would be about: the stored row of a 'known' upload, or a 'new' one's fields."""
     documents = _read_unknown(_with_stored(identify(uploads), register, EDITABLE_FIELDS), reader)
     stored = F.col("stored").withField("valor_total", dot_decimal("stored.valor_total"))
-    fresh = F.col("extracted").withField("status", F.lit(CHECKING))
-    shown = F.coalesce(stored.dropFields("id"), fresh)
+    fresh = F.struct(F.lit(None).alias("id"), "extracted.*", F.lit(CHECKING).alias("status"))
+    shown = F.when(F.col("outcome") == KNOWN, stored).when(F.col("outcome") == NEW, fresh)
     return documents.withColumn("shown", shown).select(
-        "upload_id", "kind", "imagem_hash", "outcome", "stored.id", "shown.*"
+        "upload_id", "kind", "imagem_hash", "outcome", "shown.*"
     )
 
 

@@ -68,12 +68,12 @@ def paginate(register: DataFrame, page_size: int) -> DataFrame:
 def look_up(register: DataFrame, requests: DataFrame) -> DataFrame:
     """The stored row for each request: by its `id` if it has one, else by its `imagem_hash`."""
     wanted = requests.select("request_id", "id", "imagem_hash").distinct()
-    with_id = wanted.where(F.isnotnull("id")).drop("imagem_hash")
-    with_hash = wanted.where(F.isnull("id")).drop("id")
-    stored = register.withColumn("found", F.lit(True))
-    return (
-        skew_join(with_id, stored, ["id"], "left")
-        .withColumn("id", F.when(F.col("found"), F.col("id")))
-        .unionByName(skew_join(with_hash, by_hash(stored), ["imagem_hash"], "left"))
-        .select("request_id", F.isnotnull("found").alias("found"), *REGISTER_COLUMNS)
-    )
+
+    def answers(asking: DataFrame, unique_rows: DataFrame, key: str) -> DataFrame:
+        stored = unique_rows.select(key, F.struct(*REGISTER_COLUMNS).alias("stored"))
+        return skew_join(asking, stored, [key], "left").select(
+            "request_id", F.isnotnull("stored").alias("found"), "stored.*"
+        )
+
+    by_id = answers(wanted.where(F.isnotnull("id")), register, "id")
+    return by_id.union(answers(wanted.where(F.isnull("id")), by_hash(register), "imagem_hash"))
