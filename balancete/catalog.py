@@ -27,6 +27,7 @@ JOB_MODULES = (
     "plans.expenses.audit",
     "plans.completions",
     "plans.adhoc",
+    "plans.live",
     "streaming.invoice_archives",
     "streaming.daily_revenue",
     "streaming.header_items",

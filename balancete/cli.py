@@ -59,13 +59,14 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
-        command.add_argument("--show", type=int, metavar="ROWS", help="rows to print without --save")
+        command.add_argument("--show", type=int, metavar="ROWS", help="print so many rows instead")
         command.set_defaults(job=job, save=None, show=20)
     return parser
 
 
 def _job_arguments(spark: SparkSession, options: dict[str, Any]) -> dict[str, Any]:
-    if pace := {name: options.pop(name) for name in ("files_per_batch", "every") if name in options}:
+    pace = {name: options.pop(name) for name in ("files_per_batch", "every") if name in options}
+    if pace:
         options["pace"] = Pace(**pace)
     if "questions" in options:
         options["questions"] = spark.createDataFrame(
@@ -78,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save or print its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    if "questions" in options and "model" not in options:
+    if "questions" in options and not options.keys() & {"model", "url"}:
         parser.error("--questions needs a --model that writes their SQL")
     job: Job = options.pop("job")
     save, show = options.pop("save"), options.pop("show")

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.text import ColumnOrName, as_column, matches
+from balancete.functions.columns import ColumnOrName, as_column
+from balancete.functions.text import matches
 
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _BR_DAY = r"\d\d/\d\d/(?!0000)\d{4}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.text import ColumnOrName, as_column
+from balancete.functions.columns import ColumnOrName, as_column
 
 XML, IMAGE, PDF, UNSUPPORTED = "xml", "image", "pdf", "unsupported"
 

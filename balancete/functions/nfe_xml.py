@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.text import ColumnOrName
+from balancete.functions.columns import ColumnOrName
 
 # Where an NF-e keeps the issuer's tax id, the issue time and the total: parent and child element.
 NFE_ELEMENTS = {

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import ColumnOrName
 from balancete.functions.numbers import MONEY
-from balancete.functions.text import ColumnOrName, digits, words
+from balancete.functions.text import digits, words
 
 # Expense categories in order of precedence, each with the words that give it away.
 EXPENSE_KEYWORDS = {

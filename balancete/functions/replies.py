@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import ColumnOrName, as_column
 from balancete.functions.numbers import dot_decimal
-from balancete.functions.text import ColumnOrName, as_column, empty_to_null, strip_whitespace
+from balancete.functions.text import empty_to_null
 
 JSON_FENCE = "```json"
 
@@ -51,7 +52,7 @@ def _json_value(value: Column, path: str, json_type: str) -> Column:
 
 
 def _text_or_null(text: Column) -> Column:
-    return _using(strip_whitespace(text, r" \t\r\n"), lambda stripped: empty_to_null(stripped))
+    return _using(F.btrim(text, F.lit(" \t\r\n")), empty_to_null)
 
 
 def blocks_text(body: ColumnOrName) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.text import ColumnOrName, as_column, digits, matches
+from balancete.functions.columns import ColumnOrName, as_column
+from balancete.functions.text import digits, matches
 
 CNPJ_LENGTH = 14
 CNPJ_ROOT_LENGTH = 8
@@ -25,19 +26,22 @@ def tax_id(text: ColumnOrName) -> Column:
     )
 
 
-def _check_digit_holds(number: Column, weights: tuple[int, ...]) -> Column:
-    weight_array = F.expr(f"array{weights}")
-    terms = F.transform(weight_array, lambda weight, index: weight * number[index].cast("int"))
+def check_digit_holds(digit_array: Column, weights: tuple[int, ...]) -> Column:
+    """Whether the digit after the weighted ones is their modulo-11 check digit."""
+    terms = F.transform(
+        F.expr(f"array{weights}"), lambda weight, index: weight * digit_array[index].cast("int")
+    )
     total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-    return number[len(weights)].cast("int") == total * 10 % 11 % 10
+    # Ten times the total leaves 11 minus its remainder; the last step turns a 10 into 0.
+    return digit_array[len(weights)].cast("int") == total * 10 % 11 % 10
 
 
 def is_valid_cnpj(text: ColumnOrName) -> Column:
     """Whether the text holds 14 digits, not all zero, with both check digits right. Never null."""
     number = digits(text)
-    checks_hold = F.exists(
-        F.array(F.split(number, "")),
-        lambda split: _check_digit_holds(split, FIRST_CHECK_WEIGHTS)
-        & _check_digit_holds(split, SECOND_CHECK_WEIGHTS),
+    first, second = (
+        check_digit_holds(F.split(number, ""), weights)
+        for weights in (FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS)
     )
-    return F.when(matches(number, rf"(?!0+\z)\d{{{CNPJ_LENGTH}}}"), checks_hold).otherwise(False)
+    well_formed = matches(number, rf"(?!0+\z)\d{{{CNPJ_LENGTH}}}")
+    return F.when(well_formed, first & second).otherwise(False)

@@ -7,7 +7,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from balancete.functions.columns import ColumnOrName, as_column
 
 
 def _accent_table() -> tuple[str, str]:
@@ -23,11 +23,6 @@ def _accent_table() -> tuple[str, str]:
 _ACCENTED, _UNACCENTED = _accent_table()
 
 
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of the text fits the pattern. Unlike `$`, this allows no final line break."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
@@ -65,7 +60,8 @@ def strip_accents(text: ColumnOrName) -> Column:
 
 def fold(text: ColumnOrName) -> Column:
     """Upper case without accents."""
-    return strip_accents(F.upper(text))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.upper(text)).otherwise(strip_accents(F.upper(text)))
 
 
 def fold_trim(text: ColumnOrName) -> Column:
@@ -83,9 +79,9 @@ def digits(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\D+", "")
 
 
-def strip_whitespace(text: ColumnOrName, characters: str = r"\p{IsWhite_Space}") -> Column:
+def strip_whitespace(text: ColumnOrName) -> Column:
     """Remove outer white space of any kind; Spark's `trim` removes only spaces."""
-    space = f"[{characters}]"
+    space = r"\p{IsWhite_Space}"
     return F.regexp_replace(text, rf"\A{space}+|(?<!{space}){space}++\z", "")
 
 

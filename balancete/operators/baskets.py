@@ -6,62 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.keyed import top_per_key
-from balancete.operators.pairs import TILE_SIDE, tiled_pairs
+from balancete.operators.pairs import GroupSizes, tiled_pairs
 from balancete.operators.skew import skew_join
 from balancete.session import materialize, materialize_observed, run_together
 
+LARGE_BASKET = 500
+
 
 def frequent_pairs(
-    contents: DataFrame, min_together: int, large_basket: int = TILE_SIDE
+    contents: DataFrame, min_together: int, large_basket: int = LARGE_BASKET
 ) -> DataFrame:
     """The pairs of `item`s that share at least `min_together` `basket`s.
 
     Returns `item_a` (the smaller), `item_b`, `together`, `baskets_a`, `baskets_b` and `lift`.
 
     Two exact filters keep a huge basket from being multiplied out. Items in too few baskets are
-    left out. And each item sets aside up to `min_together - 1` of its largest baskets: a frequent
-    pair must also meet in a basket that neither item set aside, so pairs are formed only there,
-    and the baskets set aside are merely searched for the pairs already found.
+    left out. And each item sets aside up to `min_together - 1` of its large baskets, the largest
+    first: a frequent pair must also meet in a basket that neither item set aside, so pairs are
+    formed only there, and the baskets set aside are merely searched for the pairs already found.
     """
-    contents = materialize(contents.select("basket", "item").distinct())
+    contents = materialize(contents.selectExpr("basket AS group", "item").distinct())
     item_counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     frequent = item_counts.where(F.col("baskets") >= min_together)
-    items, (sizes, baskets) = run_together(
+    items, (size_table, baskets) = run_together(
         contents.sparkSession,
         lambda: materialize(frequent.withColumn("member", F.monotonically_increasing_id())),
         lambda: materialize_observed(
-            contents.groupBy("basket").agg(F.count("*").alias("size")),
+            contents.groupBy("group").agg(F.count("*").alias("size")),
             count=F.count("*"),
-            large=F.count_if(F.col("size") > large_basket),
+            largest=F.max("size"),
         ),
     )
-    members = materialize(
-        skew_join(contents, items, ["item"]).select(F.col("basket").alias("group"), "member")
-    )
+    sizes = GroupSizes(size_table, baskets["largest"] or 0)
+    members = skew_join(contents, items, ["item"]).select("group", "member")
 
-    if baskets["large"]:
-        large = sizes.where(F.col("size") > large_basket).withColumnRenamed("basket", "group")
-        counts = _count_around_large_baskets(members, large, min_together)
+    if sizes.largest > large_basket:
+        counts = _count_around_large_baskets(members, sizes, min_together, large_basket)
     else:
-        counts = _count_pairs(members)
+        counts = _count_pairs(members, sizes, large_basket)
     pairs = materialize(counts.where(F.col("together") >= min_together))
     return _describe_pairs(pairs, items, baskets["count"])
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
-    return tiled_pairs(members).groupBy("a", "b").agg(F.count("*").alias("together"))
+def _count_pairs(members: DataFrame, sizes: GroupSizes, large_basket: int) -> DataFrame:
+    pairs = tiled_pairs(members, sizes, tile_side=large_basket)
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
 def _count_around_large_baskets(
-    members: DataFrame, large: DataFrame, min_together: int
+    members: DataFrame, sizes: GroupSizes, min_together: int, large_basket: int
 ) -> DataFrame:
-    in_large = materialize(skew_join(members, large, ["group"]))
+    members = materialize(members)
+    in_large = materialize(skew_join(members, materialize(sizes.above(large_basket)), ["group"]))
     set_aside = top_per_key(in_large, ["member"], [F.desc("size"), "group"], min_together - 1)
-    found = materialize(_count_pairs(members.join(set_aside, ["group", "member"], "left_anti")))
+    remaining = members.join(set_aside, ["group", "member"], "left_anti")
+    found = materialize(_count_pairs(remaining, sizes, large_basket))
 
     lists = set_aside.groupBy("member").agg(F.collect_list("group"))
     to_search = skew_join(found, lists.toDF("a", "aside_a"), ["a"])
-    to_search = skew_join(to_search, lists.toDF("b", "aside_b"), ["b"])
+    to_search = skew_join(to_search, lists.toDF("b", "aside_b"), ["b"], keys_like=found)
     # The item that set a basket aside is known to be in it; the question is about the other.
     in_question = F.when(F.array_contains("aside_a", F.col("group")), F.col("b"))
     questions = to_search.withColumn(
@@ -77,11 +80,11 @@ def _count_around_large_baskets(
 
 def _describe_pairs(pairs: DataFrame, items: DataFrame, basket_count: int) -> DataFrame:
     described = items.select("member", F.struct("item", "baskets"))
-    pairs = skew_join(pairs, described.toDF("a", "one"), ["a"])
-    pairs = skew_join(pairs, described.toDF("b", "other"), ["b"])
+    named = skew_join(pairs, described.toDF("a", "one"), ["a"])
+    named = skew_join(named, described.toDF("b", "other"), ["b"], keys_like=pairs)
     first, second = F.least("one", "other"), F.greatest("one", "other")
     by_chance = first.baskets.cast("double") * second.baskets
-    return pairs.select(
+    return named.select(
         first.item.alias("item_a"),
         second.item.alias("item_b"),
         "together",

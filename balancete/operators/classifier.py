@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import ColumnOrName, as_column
 from balancete.functions.numbers import ratio
-from balancete.functions.text import ColumnOrName, as_column, words
+from balancete.functions.text import words
 from balancete.operators.keyed import top_per_key
 from balancete.operators.skew import skew_join
-from balancete.session import materialize
+from balancete.session import materialize, materialize_observed, run_together
+from balancete.sizes import spread
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -50,52 +52,54 @@ def _log_points(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The `weights` of terms for labels, and the `labels` with their frequencies."""
+    """The `weights` of terms for labels, and the label of a text without any known term."""
 
     weights: DataFrame
-    labels: DataFrame
+    commonest_label: str | None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> NaiveBayes:
         """Learn from rows with `terms` and a `label`."""
-        counts = materialize(
-            examples.select(F.explode("terms").alias("term"), "label")
-            .groupBy("term", "label")
-            .count()
-        )
-        vocabulary = counts.agg(F.count_distinct("term")).scalar()
-        seen = examples.groupBy("label").agg(
+        uses = examples.select(F.explode("terms").alias("term"), "label")
+        counts = uses.groupBy("term", "label").count()
+        kept = top_per_key(counts, ["term"], [F.desc("count"), "label"], LABELS_PER_TERM)
+        sizes = examples.groupBy("label").agg(
             F.count("*").alias("examples"), F.sum(F.size("terms")).alias("term_uses")
         )
-        labels = seen.select(
+        commonest = F.min(F.struct(-F.col("examples"), "label")).label
+        (terms, vocabulary), (labels, prevailing) = run_together(
+            examples.sparkSession,
+            lambda: materialize_observed(kept, size=F.count_if(F.col("place") == 1)),
+            lambda: materialize_observed(sizes, label=commonest),
+        )
+        weights = skew_join(terms, labels, ["label"]).select(
+            "term",
             "label",
+            "place",
+            _log_points(1 + F.col("count") / SMOOTHING).alias("weight"),
             _log_points(F.col("examples")).alias("prior"),
-            _log_points(F.col("term_uses") + vocabulary * SMOOTHING).alias("term_cost"),
-        )
-        weights = top_per_key(counts, ["term"], [F.desc("count"), "label"], LABELS_PER_TERM).select(
-            "term", "label", _log_points(1 + F.col("count") / SMOOTHING).alias("weight"), "place"
+            _log_points(F.col("term_uses") + vocabulary["size"] * SMOOTHING).alias("term_cost"),
         )
-        return cls(weights, materialize(labels))
+        return cls(materialize(weights), prevailing["label"])
 
     def predict(self, texts: DataFrame, key: str) -> DataFrame:
-        """Add `predicted` to rows with a unique `key` and `terms`.
-
-        A text without any known term gets the most frequent label.
-        """
-        terms = texts.select(key, F.explode("terms").alias("term"))
-        evidence = materialize(
+        """Add `predicted` to rows with a unique `key` and `terms`."""
+        terms = spread(texts, key).select(key, F.explode("terms").alias("term"))
+        evidence = (
             skew_join(terms, self.weights, ["term"])
-            .groupBy(key, "label")
+            .groupBy(key, "label", "prior", "term_cost")
             .agg(F.sum("weight").alias("weight"), F.count_if(F.col("place") == 1).alias("led"))
         )
         # Each known term has exactly one label in first place.
-        known = evidence.groupBy(key).agg(F.sum("led").alias("known_terms"))
-        scored = skew_join(evidence, self.labels, ["label"]).join(known, key)
-        score = F.col("prior") + F.col("weight") - F.col("known_terms") * F.col("term_cost")
-        best = scored.groupBy(key).agg(F.min(F.struct(-score, "label")).label.alias("best"))
-        commonest = self.labels.agg(F.min(F.struct(-F.col("prior"), "label")).label).scalar()
-        predicted = F.coalesce("best", commonest)
-        return texts.join(best, key, "left").withColumn("predicted", predicted).drop("best")
+        known_terms = F.sum("led").over(Window.partitionBy(key))
+        score = F.col("prior") + F.col("weight") - known_terms * F.col("term_cost")
+        best = (
+            evidence.withColumn("score", score)
+            .groupBy(key)
+            .agg(F.min(F.struct(-F.col("score"), "label")).label.alias("predicted"))
+        )
+        predicted = F.coalesce("predicted", F.lit(self.commonest_label))
+        return texts.join(best, key, "left").withColumn("predicted", predicted)
 
 
 def learn_and_predict(texts: DataFrame, text: str) -> DataFrame:

@@ -38,7 +38,9 @@ def assign_segments(rows: DataFrame, features: Sequence[Column], segments: int)
 
     points = rows.withColumn("features", array_to_vector(F.array(*varying)))
     starts = [
-        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
+        KMeans(
+            k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment"
+        )
         for seed in range(STARTS)
     ]
     models = run_together(rows.sparkSession, *[partial(start.fit, points) for start in starts])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.operators.skew import skew_join
 from balancete.services import Model, as_service
 from balancete.session import materialize
@@ -31,7 +32,7 @@ def complete_chats(
     text, and are never cut. A request has to fit in one task, so conversations are measured
     first: one beyond `max_request_bytes` is not assembled, and comes back with an `error`.
     """
-    messages = turns.dropna(subset=["role", "text"])
+    messages = turns.where(not_null("role", "text"))
     size = F.octet_length("role").cast("bigint") + F.octet_length("text") + _BYTES_PER_MESSAGE
     oversized = materialize(
         messages.groupBy("conv_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.dates import month_of, parse_date
 from balancete.functions.numbers import money_sum_or_zero, ratio
 from balancete.functions.tax_ids import tax_id
@@ -67,9 +68,11 @@ def match_to_invoices(typed_register: DataFrame, headers: DataFrame) -> DataFram
     )
     states = current_billing(headers).select(INVOICE_KEY, "cancelled")
     backing = (
-        skew_join(offered, states, [INVOICE_KEY])
+        skew_join(offered, states, [INVOICE_KEY], keys_like=headers)
         .groupBy(*CLAIM_KEY)
-        .agg(F.count("*").alias("invoices"), F.min(F.struct("cancelled", INVOICE_KEY)).alias("best"))
+        .agg(
+            F.count("*").alias("invoices"), F.min(F.struct("cancelled", INVOICE_KEY)).alias("best")
+        )
     )
     incomplete = F.isnull("tax_id") | F.isnull("data_emissao") | F.isnull("valor_total")
     finding = (
@@ -113,14 +116,14 @@ def extraction_agreement(
     )
     compared, agreed = F.count("truth"), F.count_if(F.col("read") == F.col("truth"))
     return (
-        readings.where(F.isnotnull("extracted"))
+        readings.where(not_null("extracted"))
         .select("kind", "confirmed", "extracted.*")
         .select("kind", F.inline(fields).alias("field_name", "truth", "read"))
         .groupBy("kind", "field_name")
         .agg(
             compared.alias("compared"),
             agreed.alias("agreed"),
-            F.count_if(F.isnotnull("truth") & F.isnull("read")).alias("model_missing"),
+            F.count_if(not_null("truth") & F.isnull("read")).alias("model_missing"),
             ratio(agreed, compared).alias("agreement"),
         )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.replies import expense_record, total_tokens
 from balancete.operators.skew import skew_join
 from balancete.services.recorded import BODY_READERS, CHAT, HTTP_OK, VISION, successful_calls
@@ -24,7 +25,7 @@ def reply_texts(call_log: DataFrame) -> DataFrame:
 def parse_replies(texts: DataFrame) -> DataFrame:
     """Add to `reply_texts` whether each is a JSON object, as `parsed`, and its expense fields."""
     records = texts.withColumn("record", expense_record("reply_text"))
-    return records.select(*texts.columns, F.isnotnull("record").alias("parsed"), "record.*")
+    return records.select(*texts.columns, not_null("record").alias("parsed"), "record.*")
 
 
 def daily_call_report(call_log: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.operators.keyed import upsert_rows
 from balancete.operators.ordering import assign_ids, highest_id, running_totals
 from balancete.operators.skew import skew_join
@@ -80,7 +81,7 @@ def refused_edits(requests: DataFrame, known_ids: DataFrame) -> DataFrame:
     return (
         skew_join(attempts, known, ["id"], "left")
         .select(*attempts.columns, reason.alias("reject_reason"))
-        .dropna(subset=["reject_reason"])
+        .where(not_null("reject_reason"))
         .distinct()
     )
 
@@ -90,7 +91,7 @@ def _accepted_adds(adds: DataFrame, register_with_edits: DataFrame) -> DataFrame
     holders = register_with_edits.groupBy("imagem_hash").agg(
         F.max(F.coalesce("deleted_by", F.lit(_NEVER))).alias("held_until")
     )
-    hashed = adds.select("request_id", "imagem_hash").dropna()
+    hashed = adds.select("request_id", "imagem_hash").where(not_null("imagem_hash"))
     first_when_free = (
         skew_join(hashed, holders, ["imagem_hash"], "left")
         .where(F.isnull("held_until") | (F.col("request_id") > F.col("held_until")))
@@ -128,9 +129,14 @@ def apply_requests(register: DataFrame, requests: DataFrame) -> Changed:
 def register_history(register: DataFrame, requests: DataFrame) -> DataFrame:
     """Every version of every register row, with the requests that opened and ended it."""
     stored = register.select("id", *EDITABLE_FIELDS)
-    changes = requests_of(requests, UPDATE, DELETE).select(*stored.columns, "request_id", "operacao")
+    changes = (
+        requests_of(requests, UPDATE, DELETE)
+        .where(not_null("id"))
+        .select(*stored.columns, "request_id", "operacao")
+        .distinct()
+    )
     events = running_totals(
-        changes.dropna(subset=["id"]).distinct().unionByName(stored, allowMissingColumns=True),
+        changes.unionByName(stored, allowMissingColumns=True),
         ["id"],
         ["request_id"],
         version_no=F.lit(1),
@@ -165,7 +171,7 @@ def configure(configurations: DataFrame, requests: DataFrame) -> Changed:
     `request_id` tells which request set a row. Requests without a prompt are refused.
     """
     attempts = requests_of(requests, CONFIGURE)
-    latest = attempts.dropna(subset=["prompt"]).orderBy(F.desc("request_id")).limit(1)
+    latest = attempts.where(not_null("prompt")).orderBy(F.desc("request_id")).limit(1)
     change = latest.select(
         _first_configuration_id(configurations).alias("id"), "prompt", "request_id"
     )

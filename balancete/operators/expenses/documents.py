@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.dates import iso_to_br_date
 from balancete.functions.documents import XML, content_hash, decode_utf8, document_kind
 from balancete.functions.nfe_xml import nfe_elements
@@ -52,7 +53,7 @@ def read_nfe_fields(uploads: DataFrame) -> DataFrame:
     return parsed.select(
         "upload_id",
         "imagem_hash",
-        F.isnotnull("nfe").alias("accepted"),
+        not_null("nfe").alias("accepted"),
         "nfe.cnpj",
         iso_to_br_date("nfe.issued_at").alias("data_emissao"),
         dot_decimal(F.translate("nfe.total", ",", ".")).alias("valor_total"),

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.documents import IMAGE, PDF, UNSUPPORTED, XML, decode_utf8
 from balancete.functions.replies import expense_record
 from balancete.functions.text import empty_to_null
@@ -39,7 +40,7 @@ OCR_MAX_TOKENS = 400
 def attach_prompt(
     documents: DataFrame, configurations: DataFrame, defaults: Mapping[str, str]
 ) -> DataFrame:
-    """Add `prompt_source` and `prompt`: the first configuration's, else the default for the kind."""
+    """Add `prompt_source` and `prompt`: the first configuration's, else the kind's default."""
     first = configurations.agg(F.min_by("prompt", "id").alias("first"))
     configured = first.select(empty_to_null("first")).scalar()
     default = F.coalesce(*[F.when(F.col("kind") == kind, text) for kind, text in defaults.items()])
@@ -53,12 +54,12 @@ def attach_prompt(
 
 def is_readable() -> Column:
     """Whether an identified upload is of a supported kind and has content."""
-    return (F.col("kind") != UNSUPPORTED) & F.isnotnull("imagem_hash")
+    return (F.col("kind") != UNSUPPORTED) & not_null("imagem_hash")
 
 
 def _call_outcome() -> Column:
     return (
-        F.when(F.isnotnull("error"), "no_reply")
+        F.when(not_null("error"), "no_reply")
         .when(F.isnull("extracted"), "bad_reply")
         .otherwise("ok")
     )
@@ -96,10 +97,11 @@ class DocumentReader:
 
 
 def extract_fields(uploads: DataFrame, reader: DocumentReader) -> DataFrame:
-    """The model's reading of every readable upload; `outcome` is 'ok', 'bad_reply' or 'no_reply'."""
-    documents = identify(uploads.dropna(subset=["content"])).where(F.col("kind") != UNSUPPORTED)
-    return reader.read(documents).select(
-        "upload_id", "kind", "reply_id", _call_outcome().alias("outcome"), "extracted.*"
+    """The model's reading of each readable upload, with 'ok', 'bad_reply' or 'no_reply'."""
+    documents = identify(uploads.where(not_null("content"))).where(F.col("kind") != UNSUPPORTED)
+    answered = reader.read(documents).withColumn("outcome", _call_outcome())
+    return answered.select(
+        "upload_id", "kind", "reply_id", "outcome", "extracted.*", "reply", "error"
     )
 
 
@@ -109,7 +111,7 @@ def extract_through_ocr(uploads: DataFrame, ocr: Model, model: Model) -> DataFra
     The model is called as `model(messages, temperature, max_tokens)`, and not at all for an image
     without text, whose `outcome` is 'no_text'.
     """
-    images = identify(uploads.dropna(subset=["content"])).where(F.col("kind") == IMAGE)
+    images = identify(uploads.where(not_null("content"))).where(F.col("kind") == IMAGE)
     picture = {"content": F.col("content"), "content_type": F.lower("content_type")}
     texts = (
         as_service(ocr)
@@ -124,7 +126,7 @@ def extract_through_ocr(uploads: DataFrame, ocr: Model, model: Model) -> DataFra
         "temperature": F.lit(OCR_TEMPERATURE),
         "max_tokens": F.lit(OCR_MAX_TOKENS),
     }
-    answered = as_service(model).ask(texts, request, F.isnotnull("ocr_text"), discard=["ocr_text"])
+    answered = as_service(model).ask(texts, request, not_null("ocr_text"), discard=["ocr_text"])
     return answered.withColumn("extracted", expense_record("reply")).select(
         "upload_id",
         "ocr_chars",
@@ -132,5 +134,5 @@ def extract_through_ocr(uploads: DataFrame, ocr: Model, model: Model) -> DataFra
         "extracted.cnpj",
         "extracted.data_emissao",
         "extracted.valor_total",
-        F.when(F.isnotnull("extracted"), CHECKING).alias("status"),
+        F.when(not_null("extracted"), CHECKING).alias("status"),
     )

@@ -7,10 +7,12 @@ null while nothing speaks against the entry. `admit` then settles copies and han
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.dates import br_to_iso_date
 from balancete.functions.documents import UNSUPPORTED
 from balancete.functions.numbers import dot_decimal
@@ -18,7 +20,7 @@ from balancete.operators.expenses.documents import identify, read_nfe_fields
 from balancete.operators.expenses.extraction import DocumentReader, is_readable
 from balancete.operators.expenses.register import by_hash
 from balancete.operators.expenses.validation import form_failure
-from balancete.operators.ordering import assign_ids
+from balancete.operators.ordering import assign_ids, highest_id
 from balancete.operators.skew import skew_join
 from balancete.schemas import (
     CHECKING,
@@ -28,18 +30,27 @@ from balancete.schemas import (
     PROCESSED,
     REGISTER_COLUMNS,
 )
-from balancete.session import materialize
+from balancete.session import materialize, run_together
+from balancete.sizes import fits_broadcast
 
 SAVED, DUPLICATE, KNOWN, NEW = "saved", "duplicate", "known", "new"
 FAILED, NO_CONTENT = "failed", "no_content"
 
 
 def _with_stored(rows: DataFrame, register: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Add `stored`: a struct of the id and `fields` of the register row with the same hash."""
+    """Add `stored`: a struct of the id and `fields` of the register row with the same hash.
+
+    A large register is first narrowed to the hashes at hand. What is left is usually small enough
+    to broadcast, so that the bytes of the documents need not be shuffled.
+    """
     stored = by_hash(register.select("imagem_hash", "id", *fields)).select(
         "imagem_hash", F.struct("id", *fields).alias("stored")
     )
-    return skew_join(rows, stored, ["imagem_hash"], "left")
+    if fits_broadcast(stored):
+        return rows.join(stored, "imagem_hash", "left")
+    hashes = materialize(rows.select("imagem_hash"))
+    known = materialize(stored.join(hashes.distinct(), "imagem_hash", "left_semi"))
+    return skew_join(rows, known, ["imagem_hash"], "left", keys_like=hashes)
 
 
 def _read_unknown(documents: DataFrame, reader: DocumentReader) -> DataFrame:
@@ -47,7 +58,7 @@ def _read_unknown(documents: DataFrame, reader: DocumentReader) -> DataFrame:
     outcome = (
         F.when(F.col("kind") == UNSUPPORTED, UNSUPPORTED)
         .when(F.isnull("imagem_hash"), NO_CONTENT)
-        .when(F.isnotnull("stored"), KNOWN)
+        .when(not_null("stored"), KNOWN)
         .when(F.isnull("extracted"), FAILED)
         .otherwise(NEW)
     )
@@ -76,7 +87,7 @@ def preview_images(uploads: DataFrame, register: DataFrame, reader: DocumentRead
         F.when(~is_image, "not_image")
         .when(F.isnull("imagem_hash"), NO_CONTENT)
         .when(F.isnull("extracted"), FAILED)
-        .when(F.isnotnull("stored"), KNOWN)
+        .when(not_null("stored"), KNOWN)
         .otherwise(NEW)
     )
     status = F.when(F.isnull("stored"), CHECKING).otherwise(F.col("stored.status"))
@@ -87,12 +98,12 @@ def preview_images(uploads: DataFrame, register: DataFrame, reader: DocumentRead
         "extracted.cnpj",
         "extracted.data_emissao",
         "extracted.valor_total",
-        F.when(F.isnotnull("extracted"), status).alias("status"),
+        F.when(not_null("extracted"), status).alias("status"),
     )
 
 
 def model_entries(uploads: DataFrame, register: DataFrame, reader: DocumentReader) -> DataFrame:
-    """Pending entries from the model's reading. A failed one keeps the error or reply as `detail`."""
+    """Pending entries as the model reads them. Failed ones keep the error or reply as `detail`."""
     documents = _read_unknown(_with_stored(identify(uploads), register), reader)
     outcome = F.col("outcome")
     return documents.select(
@@ -108,7 +119,7 @@ def model_entries(uploads: DataFrame, register: DataFrame, reader: DocumentReade
 
 def xml_entries(uploads: DataFrame, register: DataFrame) -> DataFrame:
     """Pending entries without a category, read straight from the XML uploads."""
-    outcome = F.when(~F.col("accepted"), "invalid_xml").when(F.isnotnull("stored"), DUPLICATE)
+    outcome = F.when(~F.col("accepted"), "invalid_xml").when(not_null("stored"), DUPLICATE)
     return _with_stored(materialize(read_nfe_fields(uploads)), register).select(
         "upload_id",
         "imagem_hash",
@@ -139,7 +150,7 @@ def typed_forms(add_requests: DataFrame) -> DataFrame:
 
 def form_entries(forms: DataFrame, register: DataFrame) -> DataFrame:
     """Processed entries from the `typed_forms` that people confirmed."""
-    outcome = F.coalesce(form_failure(), F.when(F.isnotnull("stored"), DUPLICATE))
+    outcome = F.coalesce(form_failure(), F.when(not_null("stored"), DUPLICATE))
     return _confirmed(_with_stored(forms, register), outcome).drop("stored")
 
 
@@ -152,16 +163,19 @@ def preview_entries(previews: DataFrame) -> DataFrame:
     return _confirmed(previews.drop("id"), outcome)
 
 
-def admit(entries: DataFrame, sequence: str, last_id: int) -> DataFrame:
+def admit(entries: DataFrame, register: DataFrame, sequence: str) -> DataFrame:
     """Save the first open entry of each hash, and call the later ones duplicates.
 
-    Saved entries get an `id` that continues from `last_id` in the order of the unique column
-    `sequence`. A rejected entry never blocks a later copy. The result is stored, so it stays the
-    same after the register has changed.
+    Saved entries get an `id` that continues from the register's highest, in the order of the
+    unique column `sequence`. A rejected entry never blocks a later copy. The result is stored, so
+    it stays the same after the register has changed.
     """
-    entries = materialize(entries)
-    firsts = entries.where(F.isnull("outcome")).groupBy("imagem_hash").agg(F.min(sequence))
-    ids = assign_ids(firsts.toDF("imagem_hash", sequence).select(sequence), [sequence], last_id)
+    entries, last_id = run_together(
+        entries.sparkSession, partial(materialize, entries), partial(highest_id, register)
+    )
+    still_open = entries.where(F.isnull("outcome"))
+    firsts = still_open.groupBy("imagem_hash").agg(F.min(sequence).alias(sequence))
+    ids = assign_ids(firsts.select(sequence), [sequence], last_id)
     outcome = F.coalesce("outcome", F.when(F.isnull("id"), DUPLICATE).otherwise(SAVED))
     return materialize(entries.join(ids, sequence, "left").withColumn("outcome", outcome))
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.receipts import expense_category, receipt_cnpj, receipt_date, receipt_total
 from balancete.functions.text import words
 from balancete.operators.classifier import holdout_subset, learn_and_predict
@@ -40,8 +41,9 @@ def classify_receipts(call_log: DataFrame, keywords: Mapping[str, Sequence[str]]
 
 def document_texts(uploads: DataFrame, call_log: DataFrame) -> DataFrame:
     """`imagem_hash` and `text`: the first OCR text of each different document."""
-    readings = successful_calls(call_log, OCR).select("upload_id", "reply_id", "body").dropna()
-    hashes = identify(uploads.dropna(subset=["content"])).select("upload_id", "imagem_hash")
+    readings = successful_calls(call_log, OCR).where(not_null("body"))
+    readings = readings.select("upload_id", "reply_id", "body")
+    hashes = identify(uploads.where(not_null("content"))).select("upload_id", "imagem_hash")
     per_upload = first_per_key(readings, ["upload_id"], ["reply_id"]).join(hashes, "upload_id")
     per_document = first_per_key(per_upload.drop("upload_id"), ["imagem_hash"], ["reply_id"])
     return per_document.select("imagem_hash", F.col("body").alias("text"))

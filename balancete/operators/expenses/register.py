@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.dates import iso_to_br_date, parse_date
 from balancete.functions.numbers import dot_decimal, format_brl
 from balancete.operators.keyed import first_per_key
@@ -27,7 +28,7 @@ def conform_register(register: DataFrame) -> DataFrame:
 
 def by_hash(register: DataFrame) -> DataFrame:
     """The row with the lowest id for each document hash."""
-    return first_per_key(register.dropna(subset=["imagem_hash"]), ["imagem_hash"], ["id"])
+    return first_per_key(register.where(not_null("imagem_hash")), ["imagem_hash"], ["id"])
 
 
 def listing(typed_register: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,8 +73,8 @@ def look_up(register: DataFrame, requests: DataFrame) -> DataFrame:
     def answers(asking: DataFrame, unique_rows: DataFrame, key: str) -> DataFrame:
         stored = unique_rows.select(key, F.struct(*REGISTER_COLUMNS).alias("stored"))
         return skew_join(asking, stored, [key], "left").select(
-            "request_id", F.isnotnull("stored").alias("found"), "stored.*"
+            "request_id", not_null("stored").alias("found"), "stored.*"
         )
 
-    by_id = answers(wanted.where(F.isnotnull("id")), register, "id")
+    by_id = answers(wanted.where(not_null("id")), register, "id")
     return by_id.union(answers(wanted.where(F.isnull("id")), by_hash(register), "imagem_hash"))

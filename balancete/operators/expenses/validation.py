@@ -45,7 +45,10 @@ def check_tax_ids(sources: Mapping[str, DataFrame]) -> DataFrame:
     ]
     counts = reduce(DataFrame.union, labelled).groupBy("source", "tax_id").count()
     return counts.select(
-        "source", "tax_id", is_valid_cnpj("tax_id").alias("valid"), F.col("count").alias("row_count")
+        "source",
+        "tax_id",
+        is_valid_cnpj("tax_id").alias("valid"),
+        F.col("count").alias("row_count"),
     )
 
 

@@ -64,8 +64,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points somewhere has no other edge."""
     ends = edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_source").alias("points"), F.count("*").alias("edges"))
-    return nodes.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_source").alias("points"), F.count("*").alias("ends"))
+    return nodes.where((F.col("points") == 1) & (F.col("ends") > 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.numbers import MONEY_TOTAL, money_sum, plain_integer
-from balancete.functions.text import has_text, upper_trim
+from balancete.functions.tax_ids import check_digit_holds
+from balancete.functions.text import has_text, matches, upper_trim
 from balancete.operators.invoices.billing import AMOUNT
 from balancete.operators.invoices.conform import read_as
 from balancete.operators.invoices.partners import with_parties
@@ -21,6 +23,9 @@ from balancete.session import materialize
 
 TOTAL_TOLERANCE = Decimal("0.01")
 
+# Weights behind the check digit of an access key: 2 to 9, over and over, from the right.
+ACCESS_KEY_WEIGHTS = tuple(2 + place % 8 for place in reversed(range(43)))
+
 # Invoice numbers have nine digits, so a block of this size and a series' list of blocks both stay
 # below 33,000 entries.
 _NUMBERS_PER_BLOCK = 1 << 15
@@ -36,7 +41,7 @@ def reconcile_totals(headers: DataFrame, items: DataFrame) -> DataFrame:
     )
     summed = (
         items.select(INVOICE_KEY, "numero_produto", "valor_total")
-        .dropna(subset=[INVOICE_KEY])
+        .where(not_null(INVOICE_KEY))
         .distinct()
         .groupBy(INVOICE_KEY)
         .agg(
@@ -83,7 +88,7 @@ def inconsistent_items(headers: DataFrame, items: DataFrame) -> DataFrame:
     The shared columns cross the network as one 64-bit hash beside the access key.
     """
     # Typed text is never empty, so the empty string can stand for null, which hashing skips.
-    shared = [f"coalesce(string({name}), '')" for name in SHARED_COLUMNS]
+    shared = [name if name in INVOICE_TYPES else f"coalesce({name}, '')" for name in SHARED_COLUMNS]
     header_hash = F.expr(f"xxhash64({', '.join(shared)})").alias("header_hash")
     shown = [INVOICE_KEY, "numero_produto", "quantidade", "valor_unitario", "valor_total"]
 
@@ -95,7 +100,7 @@ def inconsistent_items(headers: DataFrame, items: DataFrame) -> DataFrame:
         )
     )
     keys = headers.groupBy(INVOICE_KEY).agg(F.lit(True).alias("has_header"))
-    mismatch = F.isnotnull("has_header") & F.isnull("confirmed")
+    mismatch = not_null("has_header") & F.isnull("confirmed")
     return (
         skew_join(suspects, keys, [INVOICE_KEY], "left")
         .select(*shown, "wrong_total", mismatch.alias("header_mismatch"))
@@ -134,6 +139,33 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
+def access_key_findings(headers: DataFrame) -> DataFrame:
+    """What is wrong with each access key, and in how many of its headers.
+
+    A key has 44 digits, ends in a check digit, and spells out the month of issue, the issuer, the
+    series and the number. A header value that is missing or masked contradicts nothing.
+    """
+    key = F.col(INVOICE_KEY)
+    issued = F.col("data_emissao").cast("date")
+    year_and_month = F.year(issued) % 100 * 100 + F.month(issued)
+    unmasked = ~F.col("cpf_cnpj_emitente").contains("*")
+    faults = {
+        "check_digit": ~check_digit_holds(F.split(key, ""), ACCESS_KEY_WEIGHTS),
+        "month_differs": key.substr(3, 4).cast("int") != year_and_month,
+        "issuer_differs": unmasked & (key.substr(7, 14) != F.col("issuer")),
+        "series_differs": key.substr(23, 3).cast("int") != plain_integer("serie"),
+        "number_differs": key.substr(26, 9).cast("int") != plain_integer("numero"),
+    }
+    found = F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
+    findings = F.when(matches(key, r"\d{44}"), found).otherwise(F.array(F.lit("malformed")))
+    return (
+        with_parties(headers.where(key.isNotNull()))
+        .select(key, F.explode(findings).alias("finding"))
+        .groupBy(INVOICE_KEY, "finding")
+        .agg(F.count("*").alias("header_rows"))
+    )
+
+
 def _serial_number(name: str) -> Column:
     return F.when(F.length(F.trim(name)) <= 9, plain_integer(name))
 
@@ -148,7 +180,7 @@ def number_gaps(headers: DataFrame) -> DataFrame:
     blocks = (
         with_parties(headers)
         .select("issuer", *[_serial_number(name).alias(name) for name in ("serie", "numero")])
-        .dropna()
+        .where(not_null(*series, "numero"))
         .distinct()
         .withColumn("block", F.floor(F.col("numero") / _NUMBERS_PER_BLOCK))
     )
@@ -183,7 +215,7 @@ def price_outliers(items: DataFrame, factor: int, min_peers: int) -> DataFrame:
     priced = with_product(items).select(
         INVOICE_KEY, "numero_produto", "product", upper_trim("unidade").alias("unit"), price
     )
-    priced = priced.where(F.isnotnull("unit") & (price > 0))
+    priced = priced.where(not_null("unit") & (price > 0))
     prices = priced.groupBy(*peers, "valor_unitario").count()
     ranked = running_totals(prices, peers, ["valor_unitario"], seen=F.col("count"))
     middle = F.expr("(seen_overall + 1) div 2")
@@ -213,7 +245,7 @@ def purchase_bursts(headers: DataFrame, min_invoices: int) -> DataFrame:
         with_parties(headers)
         .groupBy(*identity)
         .agg(F.max(AMOUNT).alias("amount"))
-        .dropna(subset=identity)
+        .where(not_null(*identity))
         .groupBy(*pair, F.col("data_emissao").cast("date"))
         .agg(
             F.min("data_emissao").alias("first"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.dates import month_of
 from balancete.functions.numbers import MONEY, MONEY_TOTAL, money_sum, money_sum_or_zero, ratio
 from balancete.functions.text import equals_ignore_case, upper_trim
@@ -41,7 +42,7 @@ def count_invoice_items(headers: DataFrame, items: DataFrame) -> DataFrame:
         items.select(INVOICE_KEY, F.lit(False))
     )
     return (
-        sides.dropna(subset=[INVOICE_KEY])
+        sides.where(not_null(INVOICE_KEY))
         .groupBy(INVOICE_KEY)
         .agg(
             F.count_if("is_header").alias("header_rows"),
@@ -57,6 +58,14 @@ def join_header_items(headers: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.select(*headers.columns, *PRODUCT_COLUMNS)
 
 
+def count_items_of(headers: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """`count_invoice_items` as one row for one access key, with zeros if it is unknown."""
+    wanted = F.col(INVOICE_KEY) == key
+    counts = count_invoice_items(headers.where(wanted), items.where(wanted)).drop(INVOICE_KEY)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns]
+    return counts.agg(F.lit(key).alias(INVOICE_KEY), *totals)
+
+
 def issued_in(headers: DataFrame, city: str) -> DataFrame:
     """The headers issued in a city, whatever the case of its name."""
     return headers.where(equals_ignore_case("municipio_emitente", city))
@@ -71,7 +80,7 @@ def average_item_value_by_city(headers: DataFrame, items: DataFrame) -> DataFram
     cities = (
         headers.groupBy(INVOICE_KEY, F.upper("municipio_emitente").alias("municipio"))
         .agg(F.count("*").alias("copies"))
-        .dropna(subset=["municipio"])
+        .where(not_null("municipio"))
     )
     values = items.groupBy(INVOICE_KEY).agg(
         F.count("valor_total").alias("priced"), F.sum("valor_total").alias("value")
@@ -99,9 +108,9 @@ def top_states(headers: DataFrame, count: int) -> DataFrame:
     states = headers.groupBy("uf_emitente").agg(
         money_sum(AMOUNT).alias("soma_nota_fiscal"),
         F.max(AMOUNT).alias("maior_valor_nota_fiscal"),
-        F.min(F.when(F.isnotnull(AMOUNT), largest_first))[INVOICE_KEY].alias(INVOICE_KEY),
+        F.min(F.when(not_null(AMOUNT), largest_first))[INVOICE_KEY].alias(INVOICE_KEY),
     )
-    ranked = states.dropna(subset=["uf_emitente", "soma_nota_fiscal"])
+    ranked = states.where(not_null("uf_emitente", "soma_nota_fiscal"))
     top = top_per_key(ranked, [], [F.desc("soma_nota_fiscal"), "uf_emitente"], count)
     return top.select("place", *states.columns)
 
@@ -139,7 +148,7 @@ def monthly_revenue_trend(headers: DataFrame) -> DataFrame:
     """
     months = (
         current_billing(headers)
-        .where(~F.col("cancelled") & F.isnotnull("data_emissao"))
+        .where(~F.col("cancelled") & not_null("data_emissao"))
         .groupBy("uf_emitente", month_of("data_emissao").alias("issue_month"))
         .agg(F.count("*").alias("invoice_count"), money_sum_or_zero(AMOUNT).alias("revenue"))
     )
@@ -161,7 +170,7 @@ def interstate_flows(headers: DataFrame) -> DataFrame:
             upper_trim("uf_destinatario").alias("destination"),
         )
         .agg(F.count("*").alias("invoice_count"), money_sum_or_zero(AMOUNT).alias("revenue"))
-        .dropna(subset=["origin", "destination"])
+        .where(not_null("origin", "destination"))
     )
     sold = F.sum("revenue").over(Window.partitionBy("origin"))
     both_ways = Window.partitionBy(F.sort_array(F.array("origin", "destination")))

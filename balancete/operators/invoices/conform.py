@@ -6,9 +6,10 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
+from balancete.functions.columns import ColumnOrName
 from balancete.functions.dates import parse_timestamp
 from balancete.functions.numbers import dot_decimal, plain_integer
-from balancete.functions.text import ColumnOrName, blank_to_null
+from balancete.functions.text import blank_to_null
 from balancete.schemas import INVOICE_CAPTIONS, INVOICE_TYPES
 
 

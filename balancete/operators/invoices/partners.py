@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from balancete.functions.tax_ids import CNPJ_ROOT_LENGTH, tax_id
 from balancete.functions.text import fold_trim, upper_trim
@@ -35,7 +36,7 @@ def with_parties(invoices: DataFrame) -> DataFrame:
 
 def _sales(headers: DataFrame, *parties: str) -> DataFrame:
     """The headers with a positive amount whose `parties` are known."""
-    return with_parties(headers).where(F.col(AMOUNT) > 0).dropna(subset=list(parties))
+    return with_parties(headers).where(F.col(AMOUNT) > 0).where(not_null(*parties))
 
 
 def top_issuers_by_state(headers: DataFrame, count: int) -> DataFrame:
@@ -45,7 +46,7 @@ def top_issuers_by_state(headers: DataFrame, count: int) -> DataFrame:
         .groupBy(upper_trim("uf_emitente").alias("uf"), "issuer", "razao_social_emitente")
         .agg(F.count(AMOUNT).alias("uses"), F.sum(AMOUNT).alias("billed"))
         .where(F.col("uses") > 0)
-        .dropna(subset=["uf", "issuer"])
+        .where(not_null("uf", "issuer"))
     )
     name = F.col("razao_social_emitente")
     most_used = F.min(F.when(name.isNotNull(), F.struct(-F.col("uses"), name.alias("text"))))
@@ -127,9 +128,9 @@ def supplier_groups(headers: DataFrame) -> DataFrame:
             F.substring(issuer, 1, CNPJ_ROOT_LENGTH).cast("bigint").alias("node"),
             fold_trim("razao_social_emitente").alias("name"),
         )
-    ).dropna(subset=["issuer"])
+    ).where(not_null("issuer"))
 
-    named = names.dropna(subset=["name"])
+    named = names.where(not_null("name"))
     anchors = named.groupBy("name").agg(F.min("node").alias("target"))
     links = skew_join(named, anchors, ["name"]).withColumnRenamed("node", "source")
     components = connected_components(links.where(F.col("source") != F.col("target")))
@@ -145,7 +146,7 @@ def supplier_groups(headers: DataFrame) -> DataFrame:
 def trade_network_rank(headers: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank of companies along their payments: a supplier of important buyers is important."""
     payments = (
-        _sales(headers)
+        _sales(headers, "issuer", "recipient")
         .where(F.col("issuer") != F.col("recipient"))
         .groupBy(F.col("recipient").alias("source"), F.col("issuer").alias("target"))
         .agg(F.sum(AMOUNT).alias("weight"))

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.dates import month_of
 from balancete.functions.numbers import QUANTITY_TOTAL, money_sum, ratio
 from balancete.functions.text import upper_trim
@@ -24,7 +25,7 @@ DISTINCT_SKETCH_BITS = 13
 
 def with_product(items: DataFrame) -> DataFrame:
     """The items that have a description, with their `product`."""
-    described = items.dropna(subset=["descricao_produto"])
+    described = items.where(not_null("descricao_produto"))
     return described.withColumn("product", upper_trim("descricao_produto"))
 
 
@@ -33,7 +34,7 @@ def top_products(items: DataFrame, count: int) -> DataFrame:
     products = (
         with_product(items)
         .where(F.col("quantidade") > 0)
-        .dropna(subset=[CLASS_CODE, "valor_total"])
+        .where(not_null(CLASS_CODE, "valor_total"))
         .groupBy(CLASS_CODE, "product")
         .agg(
             money_sum("valor_total").alias("revenue"),
@@ -58,7 +59,7 @@ def frequent_products(items: DataFrame, min_share: float) -> DataFrame:
 
 def bought_together(items: DataFrame, min_invoices: int) -> DataFrame:
     """The pairs of products that share at least `min_invoices` invoices, with their lift."""
-    contents = with_product(items).dropna(subset=[INVOICE_KEY]).select(INVOICE_KEY, "product")
+    contents = with_product(items).where(not_null(INVOICE_KEY)).select(INVOICE_KEY, "product")
     return frequent_pairs(contents.toDF("basket", "item"), min_invoices).toDF(
         "product_a", "product_b", "together", "invoices_a", "invoices_b", "lift"
     )
@@ -78,10 +79,10 @@ def distinct_partners(items: DataFrame) -> DataFrame:
         with_parties(items)
         .groupBy(CLASS_CODE, month_of("data_emissao").alias("month"))
         .agg(F.count("*").alias("item_count"), *sketches)
-        .dropna(subset=[CLASS_CODE])
+        .where(not_null(CLASS_CODE))
     )
     year_month = F.substring(F.col("month").cast("string"), 1, len("yyyy-MM"))
-    periods = F.when(F.isnotnull("month"), F.array(year_month, F.lit("all")))
+    periods = F.when(not_null("month"), F.array(year_month, F.lit("all")))
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (
         months.withColumn("issue_period", F.explode(periods))
@@ -93,7 +94,7 @@ def distinct_partners(items: DataFrame) -> DataFrame:
 def predict_class_codes(items: DataFrame) -> DataFrame:
     """Per product: its usual class code as `label`, and the code `predicted` from its words."""
     uses = with_product(items).groupBy("product", CLASS_CODE).count()
-    most_used = F.min(F.when(F.isnotnull(CLASS_CODE), F.struct(-F.col("count"), CLASS_CODE)))
+    most_used = F.min(F.when(not_null(CLASS_CODE), F.struct(-F.col("count"), CLASS_CODE)))
     products = uses.groupBy("product").agg(most_used[CLASS_CODE].alias("label"))
     subset = holdout_subset(F.md5("product"), "label")
     return learn_and_predict(products.withColumn("subset", subset), "product")

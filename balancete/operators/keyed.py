@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.text import ColumnOrName
+from balancete.functions.columns import ColumnOrName
 
 
 def _ranked_row(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:

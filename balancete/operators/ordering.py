@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.text import ColumnOrName
-from balancete.session import materialize
+from balancete.functions.columns import ColumnOrName
+from balancete.session import materialize, materialize_observed
 
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
 _ROWS_PER_PARTITION_ID = 1 << 33
@@ -23,17 +23,19 @@ def number_rows(
     rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, first: int = 1
 ) -> DataFrame:
     """Add the column `name`, counting up from `first` without gaps in the order of a unique key."""
-    sliced = materialize(
+    sliced, seen = materialize_observed(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_index", F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID)
+        .withColumn("_index", F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID),
+        last_slice=F.max("_slice"),
     )
-    # One count per shuffle partition, however many rows there are.
-    sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = [first]
-    for slice_no in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(slice_no, 0))
+    if seen["last_slice"]:
+        # One count per shuffle partition, however many rows there are.
+        sizes = dict(sliced.groupBy("_slice").count().collect())
+        for slice_no in range(seen["last_slice"]):
+            starts.append(starts[-1] + sizes.get(slice_no, 0))
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("_slice")]
     return sliced.withColumn(name, start + F.col("_index")).drop("_slice", "_index")
 

@@ -6,37 +6,62 @@ still be large when the answer itself is large, and is then shared out over many
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.skew import skew_join
-from balancete.session import materialize_observed
+from balancete.session import materialize, materialize_observed
 
 TILE_SIDE = 256
 
 
-def tiled_pairs(members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+class GroupSizes(NamedTuple):
+    """The `size` of every `group` with several members, and the largest of those sizes."""
+
+    table: DataFrame
+    largest: int
+
+    @classmethod
+    def of(cls, members: DataFrame) -> GroupSizes:
+        """Count the rows of each `group`."""
+        sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+        table, seen = materialize_observed(sizes.where(F.col("size") > 1), largest=F.max("size"))
+        return cls(table, seen["largest"] or 0)
+
+    def above(self, size: int) -> DataFrame:
+        """The groups with more than `size` members."""
+        return self.table.where(F.col("size") > size)
+
+
+def tiled_pairs(members: DataFrame, sizes: GroupSizes, tile_side: int = TILE_SIDE) -> DataFrame:
     """`a` and `b`, with `a` smaller, once per `group` that holds both as a `member`.
 
-    `members` must be free of repeated rows. A group is hashed into blocks of about `tile_side`
-    members, and no task holds more than two blocks of a group at a time.
+    `members` must be free of repeated rows, and no group may be larger than `sizes` says. A
+    large group is hashed into blocks of about `tile_side` members, and no task holds more than
+    two of its blocks at a time.
     """
-    sizes = members.groupBy("group").count().where(F.col("count") > 1)
-    block_counts = sizes.select("group", F.ceil(F.col("count") / tile_side).alias("blocks"))
-    blocks, largest = materialize_observed(
-        skew_join(members, block_counts, ["group"])
+    gathered = F.collect_list("member").alias("members")
+    if sizes.largest <= tile_side:
+        return _within_blocks(members.groupBy("group").agg(gathered))
+
+    block_count = F.coalesce(F.ceil(F.col("size") / tile_side), F.lit(1))
+    blocks = materialize(
+        skew_join(members, materialize(sizes.above(tile_side)), ["group"], "left")
+        .withColumn("blocks", block_count)
         .groupBy("group", "blocks", F.pmod(F.xxhash64("member"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list("member").alias("members")),
-        blocks=F.max("blocks"),
+        .agg(gathered)
     )
-    within_blocks = (
+    return _within_blocks(blocks).union(_across_blocks(blocks.where(F.col("blocks") > 1)))
+
+
+def _within_blocks(blocks: DataFrame) -> DataFrame:
+    return (
         blocks.select("members", F.explode("members").alias("a"))
         .select("a", F.explode("members").alias("b"))
         .where(F.col("a") < F.col("b"))
     )
-    if (largest["blocks"] or 0) <= 1:
-        return within_blocks
-    return within_blocks.union(_across_blocks(blocks.where(F.col("blocks") > 1)))
 
 
 def _across_blocks(blocks: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.pairs import tiled_pairs
+from balancete.operators.pairs import GroupSizes, tiled_pairs
 from balancete.operators.skew import skew_join
 from balancete.session import materialize, materialize_observed
 
@@ -27,7 +27,7 @@ def band_layout(set_count: int, threshold: float) -> tuple[int, int]:
     Bands widen as the collection grows, which keeps chance collisions down, and there are always
     enough of them to stay within `MISS_PROBABILITY`.
     """
-    width = max(4, math.ceil(math.log(max(set_count, 1), 3)))
+    width = max(4, math.ceil(math.log(max(set_count, 1), 4)))
     while True:
         collision = min(threshold**width, 1 - MISS_PROBABILITY)
         bands = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision))
@@ -70,47 +70,52 @@ def _rarest_words(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _comparisons(size: Column) -> Column:
+    return size.cast("double") * (size - 1) / 2
+
+
 def _split_crowded(
-    buckets: DataFrame, sets: DataFrame, threshold: float, crowded_size: int
+    buckets: DataFrame, crowded: DataFrame, sets: DataFrame, threshold: float
 ) -> DataFrame:
     """Split buckets that are crowded by shared boilerplate by rare word, which loses no pair.
 
     A bucket stays whole if splitting would not save comparisons: its members really are alike.
     """
-    comparisons = F.col("count").cast("double") * (F.col("count") - 1)
-    sizes = buckets.groupBy("group").count().where(F.col("count") > crowded_size)
-    crowded, found = materialize_observed(
-        sizes.select("group", comparisons.alias("whole")), buckets=F.count("*")
-    )
-    if not found["buckets"]:
-        return buckets
-
     in_crowds = materialize(skew_join(buckets, crowded, ["group"], "left_semi"))
     rare = _rarest_words(sets.join(in_crowds, "member", "left_semi"), threshold)
     parts = materialize(in_crowds.join(rare, "member"))
-    costs = parts.groupBy("group", "word").count().groupBy("group").agg(F.sum(comparisons))
     worth_it = materialize(
-        costs.toDF("group", "split").join(crowded, "group").where(F.col("split") < F.col("whole"))
+        parts.groupBy("group", "word")
+        .count()
+        .groupBy("group")
+        .agg(F.sum(_comparisons(F.col("count"))).alias("if_split"))
+        .join(crowded, "group")
+        .where(F.col("if_split") < _comparisons(F.col("size")))
     )
     split = skew_join(parts, worth_it, ["group"], "left_semi")
     whole = skew_join(buckets, worth_it, ["group"], "left_anti").select("group", "member")
     return materialize(whole.union(split.select(F.xxhash64("group", "word"), "member")))
 
 
-def _similar_sets(
-    sets: DataFrame, set_count: int, threshold: float, crowded_size: int
-) -> DataFrame:
+def _candidates(sets: DataFrame, set_count: int, threshold: float, crowded_size: int) -> DataFrame:
+    """The pairs of sets that share a MinHash band and, in a crowded band, a rare word."""
     hashes = _band_hashes(F.col("words"), *band_layout(set_count, threshold))
     buckets = materialize(sets.select(F.explode(hashes).alias("group"), "member"))
-    buckets = _split_crowded(buckets, sets, threshold, crowded_size)
-    candidates = materialize(tiled_pairs(buckets).distinct())
+    sizes = GroupSizes.of(buckets)
+    shared = skew_join(buckets, sizes.table, ["group"], "left_semi")
+    if sizes.largest > crowded_size:
+        shared = _split_crowded(materialize(shared), sizes.above(crowded_size), sets, threshold)
+        sizes = GroupSizes.of(shared)
+    return materialize(tiled_pairs(shared, sizes).distinct())
+
 
+def _similar_sets(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     word_lists = sets.select("member", "set_key", "words")
-    compared = skew_join(candidates, word_lists.toDF("a", "set_a", "words_a"), ["a"])
-    compared = skew_join(compared, word_lists.toDF("b", "set_b", "words_b"), ["b"])
+    with_a = skew_join(candidates, word_lists.toDF("a", "set_a", "words_a"), ["a"])
+    both = skew_join(with_a, word_lists.toDF("b", "set_b", "words_b"), ["b"], keys_like=candidates)
     shared = F.size(F.array_intersect("words_a", "words_b"))
     similarity = shared / (F.size("words_a") + F.size("words_b") - shared)
-    scored = compared.select("set_a", "set_b", similarity.alias("similarity"))
+    scored = both.select("set_a", "set_b", similarity.alias("similarity"))
     return materialize(scored.where(F.col("similarity") >= threshold))
 
 
@@ -130,16 +135,19 @@ def similar_pairs(
     keyed = keyed.where(F.size("words") > 0)
     sets, totals = materialize_observed(
         keyed.groupBy("set_key")
-        .agg(F.first("words").alias("words"))
+        .agg(F.first("words").alias("words"), F.count("*").alias("size"))
         .withColumn("member", F.monotonically_increasing_id()),
         sets=F.count("*"),
+        most_copies=F.max("size"),
     )
 
     ids = keyed.select("set_key", "id")
-    near = _similar_sets(sets, totals["sets"], threshold, crowded_size)
-    near = skew_join(near, ids.toDF("set_a", "a"), ["set_a"])
+    candidates = _candidates(sets, totals["sets"], threshold, crowded_size)
+    similar = _similar_sets(candidates, sets, threshold)
+    near = skew_join(ids.toDF("set_a", "a"), similar, ["set_a"])
     near = skew_join(near, ids.toDF("set_b", "b"), ["set_b"])
-    same = tiled_pairs(ids.toDF("group", "member")).withColumn("similarity", F.lit(1.0))
+    copies = GroupSizes(sets.selectExpr("set_key AS group", "size"), totals["most_copies"] or 0)
+    same = tiled_pairs(ids.toDF("group", "member"), copies).withColumn("similarity", F.lit(1.0))
     return (
         near.select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
         .union(same)

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.sizes import fits_broadcast, has_small_inputs
+
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
@@ -22,23 +24,6 @@ HOT_KEY_ROWS_SETTING = "spark.balancete.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_limit(rows)
-
-
-def has_small_inputs(rows: DataFrame) -> bool:
-    """Whether everything that `rows` reads is, together, within the broadcast threshold."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= _broadcast_limit(rows)
-
-
 @dataclass(frozen=True)
 class Salting:
     """How the hot keys of a table are split: each of them `ways` ways, the others not at all."""
@@ -85,13 +70,19 @@ class Salting:
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(other, keys, how)` for `rows` whose keys may be very unevenly filled.
 
     If `other` is small, Spark broadcasts it and skew is harmless. Otherwise the hot keys are
-    salted, at the price of one sampling pass over the key columns of `rows`.
+    salted, at the price of one sampling pass over the key columns of `rows`. Where `rows` is
+    costly to compute, `keys_like` names a cheaper table in which the same keys are hot.
     """
     harmless = has_small_inputs(rows) or fits_broadcast(other)
-    salting = Salting(keys) if harmless else Salting.of(rows, keys)
+    sampled = rows if keys_like is None else keys_like
+    salting = Salting(keys) if harmless else Salting.of(sampled, keys)
     return salting.join(rows, other, how)

@@ -42,13 +42,15 @@ class Payroll:
     """All-text HR tables, in which `planilha` names the workbook that a row comes from.
 
     With `scope` columns, the tables hold many payrolls side by side, and nothing carries over
-    from one to another.
+    from one to another. A termination excludes an employee if it is dated on or after the
+    `cutoff`; `exclude_early_leavers` turns that comparison around.
     """
 
     employees: DataFrame
     occurrences: DataFrame
     union_bases: DataFrame
     cutoff: date = DEFAULT_CUTOFF
+    exclude_early_leavers: bool = False
     scope: tuple[str, ...] = ()
 
     @property
@@ -86,12 +88,14 @@ def employee_facts(payroll: Payroll) -> DataFrame:
         {"hired": hired, "left": left, "back": back, "vacation": vacation}
     )
     notice_given = upper_trim("comunicado_de_desligamento") == "OK"
+    left_early = F.col("left") < cutoff
+    excluding_date = left_early if payroll.exclude_early_leavers else ~left_early
     still_away = _from_sheet(LEAVES) & (F.isnull("back") | (F.col("back") >= cutoff))
     return rows.groupBy(*payroll.employee_key).agg(
         F.min("hired").alias("data_admissao"),
         F.max("left").alias("data_demissao"),
-        F.bool_or(F.col("left") < cutoff).alias("left_before_cutoff"),
-        F.bool_or((F.col("left") >= cutoff) & notice_given).alias("terminated"),
+        F.bool_or(left_early).alias("left_before_cutoff"),
+        F.bool_or(excluding_date & notice_given).alias("terminated"),
         F.count_if(_from_sheet(VACATIONS)).alias("vacation_rows"),
         F.sum("vacation").alias("vacation_days"),
         F.count_if(_from_sheet(LEAVES)).alias("leave_rows"),
@@ -103,11 +107,12 @@ def employee_facts(payroll: Payroll) -> DataFrame:
 
 def with_facts(employees: DataFrame, payroll: Payroll) -> DataFrame:
     """Add `employee_facts`, null for an employee without any. Rows are never added or dropped."""
-    return skew_join(employees, employee_facts(payroll), payroll.employee_key, "left")
+    facts = employee_facts(payroll)
+    return skew_join(employees, facts, payroll.employee_key, "left", keys_like=payroll.employees)
 
 
 def employee_overview(payroll: Payroll) -> DataFrame:
-    """Each active employee row with its admission, termination, vacation, leave and abroad facts."""
+    """Each employee row with its admission, termination, vacation, leave and abroad facts."""
     return with_facts(payroll.employees, payroll).select(
         *payroll.employee_key,
         "empresa",
@@ -120,11 +125,15 @@ def employee_overview(payroll: Payroll) -> DataFrame:
     )
 
 
-def union_state() -> Column:
-    """The state of the union in `sindicato`, or null for an unknown union."""
-    union = upper_trim("sindicato")
+def _with_union_keys(rows: DataFrame) -> DataFrame:
+    """Add the `estado` of each row's union, and the keys under which both are looked up."""
+    union = F.col("union_key")
     states = [F.when(union.startswith(start), state) for start, state in UNION_STATES.items()]
-    return F.coalesce(*states)
+    return (
+        rows.withColumn("union_key", upper_trim("sindicato"))
+        .withColumn("estado", F.coalesce(*states))
+        .withColumn("state_key", F.upper("estado"))
+    )
 
 
 def with_union_terms(rows: DataFrame, payroll: Payroll) -> DataFrame:
@@ -142,11 +151,9 @@ def with_union_terms(rows: DataFrame, payroll: Payroll) -> DataFrame:
         .groupBy(*payroll.scope, upper_trim("estado").alias("state_key"))
         .agg(F.max(dot_decimal("valor")).alias("valor_diario_sindicato"))
     )
-    keyed = rows.withColumn("estado", union_state()).withColumns(
-        {"union_key": upper_trim("sindicato"), "state_key": F.upper("estado")}
-    )
-    with_days = skew_join(keyed, days, [*payroll.scope, "union_key"], "left")
-    with_rates = skew_join(with_days, rates, [*payroll.scope, "state_key"], "left")
+    keyed, staff = _with_union_keys(rows), _with_union_keys(payroll.employees)
+    with_days = skew_join(keyed, days, [*payroll.scope, "union_key"], "left", keys_like=staff)
+    with_rates = skew_join(with_days, rates, [*payroll.scope, "state_key"], "left", keys_like=staff)
     return with_rates.select(*rows.columns, "estado", "valor_diario_sindicato", "base_days")
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.numbers import money_sum_or_zero
-from balancete.functions.text import has_text, words
+from balancete.functions.text import fold, has_text
 from balancete.operators.keyed import first_per_key
 from balancete.operators.vouchers.payroll import (
     Payroll,
     employee_facts,
-    union_state,
     with_facts,
     with_union_terms,
 )
@@ -27,8 +27,8 @@ POSITION_COLUMNS = ("empresa", "titulo_do_cargo", "sindicato")
 
 
 def _title_qualifies() -> Column:
-    excluded = F.arrays_overlap(words("titulo_do_cargo"), F.lit(list(EXCLUDED_TITLE_WORDS)))
-    return has_text("titulo_do_cargo") & ~excluded
+    excluded_word = rf"(?<![A-Z0-9])(?:{'|'.join(EXCLUDED_TITLE_WORDS)})(?![A-Z0-9])"
+    return has_text("titulo_do_cargo") & ~fold("titulo_do_cargo").rlike(excluded_word)
 
 
 def _position_qualifies() -> Column:
@@ -44,8 +44,8 @@ def _facts_qualify() -> Column:
 def voucher_verdicts(payroll: Payroll) -> DataFrame:
     """Each different employee position with its `verdict`: the rule that excludes it, if any.
 
-    'terminated' means on or after the cut-off with the notice confirmed. People who left earlier
-    stay eligible, and `data_issues` reports them.
+    By default 'terminated' means on or after the cut-off with the notice confirmed. People who
+    left earlier then stay eligible, and `data_issues` reports them.
     """
     positions = payroll.employees.select(*payroll.employee_key, *POSITION_COLUMNS).distinct()
     verdict = (
@@ -81,12 +81,7 @@ def vacation_working_days() -> Column:
     return F.when(taken == 0, 0).otherwise(share.cast("int"))
 
 
-def voucher_roster(payroll: Payroll) -> DataFrame:
-    """Each employee due a voucher, once, with the daily rate and the day counts.
-
-    `qtde_dias_licenca` runs from the last return from leave to the cut-off and is already taken
-    off `dias_uteis`; `qtde_dias_ferias` is not. An unknown union leaves rate and days null.
-    """
+def _roster_with_states(payroll: Payroll) -> DataFrame:
     leave_days = F.coalesce(F.datediff(F.lit(payroll.cutoff), "last_return"), F.lit(0))
     working_days = F.col("base_days") - F.least("base_days", leave_days)
     return with_union_terms(eligible_employees(payroll), payroll).select(
@@ -96,17 +91,27 @@ def voucher_roster(payroll: Payroll) -> DataFrame:
         working_days.alias("dias_uteis"),
         vacation_working_days().alias("qtde_dias_ferias"),
         leave_days.alias("qtde_dias_licenca"),
+        "estado",
     )
 
 
+def voucher_roster(payroll: Payroll) -> DataFrame:
+    """Each employee due a voucher, once, with the daily rate and the day counts.
+
+    `qtde_dias_licenca` runs from the last return from leave to the cut-off and is already taken
+    off `dias_uteis`; `qtde_dias_ferias` is not. An unknown union leaves rate and days null.
+    """
+    return _roster_with_states(payroll).drop("estado")
+
+
 def voucher_cost(payroll: Payroll) -> DataFrame:
     """The vouchers to buy per company and state, and how many employees could not be priced."""
-    priced = F.isnotnull("valor_diario_sindicato") & F.isnotnull("dias_uteis")
+    priced = not_null("valor_diario_sindicato") & not_null("dias_uteis")
     days_at_work = F.greatest(F.col("dias_uteis") - F.col("qtde_dias_ferias"), F.lit(0))
     payable_days = F.when(priced, days_at_work).otherwise(0)
     return (
-        voucher_roster(payroll)
-        .groupBy(*payroll.scope, "empresa", union_state().alias("estado"))
+        _roster_with_states(payroll)
+        .groupBy(*payroll.scope, "empresa", "estado")
         .agg(
             F.count("*").alias("employees"),
             F.count_if(~priced).alias("unpriced_employees"),
@@ -140,5 +145,5 @@ def data_issues(payroll: Payroll) -> DataFrame:
     return (
         listings.join(employee_facts(payroll), payroll.employee_key, "full")
         .select(*payroll.employee_key, F.explode(found).alias("issue"))
-        .dropna(subset=["issue"])
+        .where(not_null("issue"))
     )

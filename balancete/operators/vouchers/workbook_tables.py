@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.text import empty_to_null, sanitize_name
 from balancete.operators.skew import skew_join
 from balancete.operators.vouchers.payroll import (
@@ -51,7 +51,7 @@ def workbook_layouts(sheet_rows: DataFrame) -> DataFrame:
     width = F.max(F.when(F.col("row_no") >= _caption_row(), F.size("cells")).otherwise(0))
     captions = F.max(F.when(F.col("row_no") == _caption_row(), F.col("cells")))
     return (
-        sheet_rows.where(F.isnotnull("member") & F.isnull("reject_reason"))
+        sheet_rows.where(not_null("member") & F.isnull("reject_reason"))
         .groupBy(*_WORKBOOK_KEY)
         .agg(width.alias("width"), captions.alias("captions"))
         .withColumn("names", F.transform(F.array_repeat(F.lit(0), "width"), _clean_caption))
@@ -76,7 +76,7 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     """One row for each cell of `data_rows` that is not empty."""
     return (
         rows.select("*", F.inline(F.arrays_zip("column_names", "cells")).alias("name", "text"))
-        .dropna(subset=["text"])
+        .where(not_null("text"))
         .selectExpr("file_id", "table_name", "row_no", "name AS column_name", "text AS cell_text")
     )
 
@@ -103,7 +103,7 @@ def text_table(rows: DataFrame, table_name: str, columns: Sequence[str]) -> Data
     return rows.where(F.col("table_name") == table_name).select(*_LINEAGE_COLUMNS, *cells)
 
 
-def archived_payrolls(rows: DataFrame, cutoff: date) -> Payroll:
+def archived_payrolls(rows: DataFrame) -> Payroll:
     """The `data_rows` as one payroll per archive. What a workbook lacks is null."""
 
     def stacked(sheets: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -115,7 +115,6 @@ def archived_payrolls(rows: DataFrame, cutoff: date) -> Payroll:
         employees=stacked([EMPLOYEES], EMPLOYEE_COLUMNS),
         occurrences=stacked(OCCURRENCE_SHEETS, OCCURRENCE_COLUMNS),
         union_bases=stacked(UNION_BASE_SHEETS, UNION_BASE_COLUMNS),
-        cutoff=cutoff,
         scope=("file_id",),
     )
 

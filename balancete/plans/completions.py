@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.operators import completions
 from balancete.services import Model
 from balancete.services.dry_run import lines_after_first, transcript_digest
@@ -41,6 +42,6 @@ def prompt_completions(
     The table `prompt_replies` keeps the replies, and the error of every failed call.
     """
     turns = read_table(spark, data_dir, "conversations")
-    prompts = turns.where((F.col("role") == "user") & F.isnotnull("text")).drop("role")
+    prompts = turns.where((F.col("role") == "user") & not_null("text")).drop("role")
     replies = completions.complete_prompts(prompts, model)
     return Warehouse(spark, output_dir).overwrite("prompt_replies", replies).drop("error")

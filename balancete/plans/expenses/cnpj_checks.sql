@@ -12,10 +12,10 @@ WITH numbers AS (
 remainders AS (
     SELECT
         *,
-        list_sum([digits[i] * [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][i] FOR i IN range(1, 13)]) % 11
-            AS first_rest,
-        list_sum([digits[i] * [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][i] FOR i IN range(1, 14)]) % 11
-            AS second_rest
+        list_sum([digits[i] * [5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][i] FOR i IN range(1, 13)])
+            % 11 AS first_rest,
+        list_sum([digits[i] * [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2][i] FOR i IN range(1, 14)])
+            % 11 AS second_rest
     FROM numbers
 )
 SELECT

@@ -14,7 +14,8 @@ WITH judged AS (
     FROM document_scan LEFT JOIN model_extract USING (upload_id, kind)
 )
 SELECT
-    judged.*, id, known.tipo_despesa, known.cnpj, known.data_emissao, typed.valor_total, known.status
+    judged.*, id, known.tipo_despesa, known.cnpj, known.data_emissao, typed.valor_total,
+    known.status
 FROM judged JOIN register_by_hash known USING (imagem_hash) JOIN conform_register typed USING (id)
 WHERE outcome = 'known'
 UNION ALL BY NAME

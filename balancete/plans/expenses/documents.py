@@ -14,7 +14,7 @@ from balancete.schemas import EXPENSE_FIELDS
 from balancete.services import Model
 from balancete.services.recorded import CHAT, OCR
 from balancete.session import materialize
-from balancete.sources.deliveries import read_uploads, spread
+from balancete.sources.deliveries import read_uploads
 from balancete.sources.tables import Warehouse, read_table
 
 
@@ -49,7 +49,7 @@ def nfe_xml_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_extract(spark: SparkSession, data_dir: str, *, model: Model | None = None) -> DataFrame:
     """Send every supported upload with its prompt to a model, and return the expense fields."""
     reader = document_reader(spark, data_dir, model)
-    return extraction.extract_fields(read_uploads(spark, data_dir), reader)
+    return extraction.extract_fields(read_uploads(spark, data_dir), reader).drop("reply", "error")
 
 
 def ocr_extract(
@@ -65,7 +65,7 @@ def ocr_extract(
 
 def response_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the model's text out of each logged response."""
-    return call_log.reply_texts(spread(read_table(spark, data_dir, "model_replies")))
+    return call_log.reply_texts(read_table(spark, data_dir, "model_replies"))
 
 
 def parse_model_json(

@@ -16,7 +16,7 @@ fields AS (
         nullif(unnest([
             trim(strip_accents(upper(reading.tipo_despesa)), ' '),
             regexp_replace(reading.cnpj, '\D', '', 'g'),
-            CASE WHEN trim(reading.data_emissao, ' ') ~ '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})'
+            CASE WHEN trim(reading.data_emissao, ' ') SIMILAR TO '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})'
                 THEN try_strptime(reading.data_emissao, ['%Y-%m-%d', '%d/%m/%Y'])
             END::DATE::VARCHAR,
             reading.valor_total::VARCHAR

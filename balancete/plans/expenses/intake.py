@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators.expenses import intake
 from balancete.operators.expenses.changes import ADD, requests_of
-from balancete.operators.ordering import highest_id
 from balancete.plans.inputs import document_reader
 from balancete.schemas import REGISTER_COLUMNS, REGISTER_TABLE
 from balancete.services import Model
@@ -36,7 +35,7 @@ def _save(
     """Admit the entries that `entries_for(register)` makes, and write what came of them."""
     continuing = output.has(REGISTER_TABLE)
     register = _starting_register(output.spark, output.folder if continuing else data_dir)
-    admitted = intake.admit(entries_for(register), sequence, highest_id(register))
+    admitted = intake.admit(entries_for(register), register, sequence)
     saved = intake.saved_rows(admitted)
     run_together(
         output.spark,

@@ -9,7 +9,9 @@ WITH candidates AS (
         ) AS JSON) AS candidate
     FROM response_text
 ),
-objects AS (SELECT *, if(json_type(candidate) = 'OBJECT', candidate, NULL) AS fields FROM candidates)
+objects AS (
+    SELECT *, if(json_type(candidate) = 'OBJECT', candidate, NULL) AS fields FROM candidates
+)
 SELECT
     reply_id,
     upload_id,
@@ -17,6 +19,6 @@ SELECT
     if(NOT json_exists(fields, '$.tipo_despesa'), '', fields ->> '$.tipo_despesa') AS tipo_despesa,
     fields ->> '$.cnpj' AS cnpj,
     fields ->> '$.data' AS data_emissao,
-    CASE WHEN trim(fields ->> '$.valor', ' ') ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+    CASE WHEN trim(fields ->> '$.valor', ' ') SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
         THEN TRY_CAST(fields ->> '$.valor' AS DECIMAL(18, 2)) END AS valor_total
 FROM objects

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from balancete.operators.invoices import audit
 from balancete.plans.inputs import typed_headers, typed_items
 from balancete.schemas import RAW_INVOICE_TABLES
-from balancete.sources.deliveries import spread
 from balancete.sources.tables import read_table
 
 
@@ -25,7 +24,7 @@ def item_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every column of the raw invoice tables how much is blank or unreadable."""
     headers, items = (
-        audit.profile_columns(spread(read_table(spark, data_dir, name))).select(
+        audit.profile_columns(read_table(spark, data_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
         )
         for name in RAW_INVOICE_TABLES.values()
@@ -33,6 +32,11 @@ def invoice_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.union(items)
 
 
+def access_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the access keys that are mistyped or that contradict their own header."""
+    return audit.access_key_findings(typed_headers(spark, data_dir))
+
+
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the numbers missing from each issuer's series, which point to undelivered invoices."""
     return audit.number_gaps(typed_headers(spark, data_dir))

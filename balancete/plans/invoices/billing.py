@@ -13,9 +13,12 @@ def count_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.count_invoices(typed_headers(spark, data_dir))
 
 
-def count_invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the items of every access key."""
-    return billing.count_invoice_items(typed_headers(spark, data_dir), typed_items(spark, data_dir))
+def count_invoice_items(spark: SparkSession, data_dir: str, *, key: str | None = None) -> DataFrame:
+    """Count the items of every access key, or of the one given."""
+    headers, items = typed_headers(spark, data_dir), typed_items(spark, data_dir)
+    if key is None:
+        return billing.count_invoice_items(headers, items)
+    return billing.count_items_of(headers, items, key)
 
 
 def join_header_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +37,14 @@ def filter_ignore_case(spark: SparkSession, data_dir: str, *, city: str = "São
     )
 
 
-def avg_item_value_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the average item value of the invoices issued in each city."""
-    headers, items = typed_headers(spark, data_dir), typed_items(spark, data_dir)
-    return billing.average_item_value_by_city(headers, items)
+def avg_item_value_by_city(
+    spark: SparkSession, data_dir: str, *, city: str | None = None
+) -> DataFrame:
+    """Give the average item value of the invoices issued in each city, or in the one given."""
+    headers = typed_headers(spark, data_dir)
+    if city is not None:
+        headers = billing.issued_in(headers, city)
+    return billing.average_item_value_by_city(headers, typed_items(spark, data_dir))
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,6 +114,29 @@ def append_invoice_csvs(
     )
 
 
+def load_csv_dump(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str = ITEM_TABLE,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Replace one typed table with a bulk dump: CSV files of any size, all with the same layout.
+
+    Records with the wrong number of fields go to `dump_quarantine`.
+    """
+    records = invoice_csv.scan_csv(spark, str(input_dir), table, multi_line)
+    malformed = F.col(invoice_csv.MALFORMED_RECORD)
+    stored = Warehouse(spark, output_dir).overwrite_all(
+        {
+            table: conform(records.where(malformed.isNull()).select(*INVOICE_COLUMNS[table])),
+            "dump_quarantine": records.where(malformed.isNotNull()).select(malformed),
+        }
+    )
+    return stored[table]
+
+
 def load_simple_invoices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 WITH held AS (
     SELECT *, count(*) OVER (PARTITION BY product) AS invoices
-    FROM (SELECT DISTINCT chave_acesso, upper(trim(descricao_produto, ' ')) AS product FROM nf_itens)
+    FROM (
+        SELECT DISTINCT chave_acesso, upper(trim(descricao_produto, ' ')) AS product FROM nf_itens
+    )
     WHERE product <> '' AND trim(chave_acesso, ' ') <> ''
 )
 SELECT

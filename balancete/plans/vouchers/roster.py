@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,11 @@ def meal_voucher_roster(
     output_dir: str | None = None,
     *,
     cutoff: date = DEFAULT_CUTOFF,
+    exclude_early_leavers: bool = False,
 ) -> DataFrame:
     """List and export each employee due a meal voucher, with the daily rate and day counts."""
-    rows = roster.voucher_roster(stored_payroll(spark, data_dir, cutoff))
+    stored = stored_payroll(spark, data_dir, cutoff)
+    rows = roster.voucher_roster(replace(stored, exclude_early_leavers=exclude_early_leavers))
     return publish_roster(Warehouse(spark, output_dir), rows)
 
 

@@ -3,11 +3,13 @@ SELECT
     matricula,
     planilha,
     CASE WHEN planilha = 'admissao_abril'
-            AND trim(data_admissao, ' ') ~ '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})( \d\d:\d\d:\d\d)?'
+            AND trim(data_admissao, ' ')
+                SIMILAR TO '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})( \d\d:\d\d:\d\d)?'
         THEN try_strptime(data_admissao, ['%Y-%m-%d %X', '%d/%m/%Y %X', '%Y-%m-%d', '%d/%m/%Y'])
     END::DATE AS hired_on,
     CASE WHEN planilha = 'desligados'
-            AND trim(data_demissao, ' ') ~ '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})( \d\d:\d\d:\d\d)?'
+            AND trim(data_demissao, ' ')
+                SIMILAR TO '(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})( \d\d:\d\d:\d\d)?'
         THEN try_strptime(data_demissao, ['%Y-%m-%d %X', '%d/%m/%Y %X', '%Y-%m-%d', '%d/%m/%Y'])
     END::DATE AS left_on,
     upper(trim(comunicado_de_desligamento, ' ')) AS notice,

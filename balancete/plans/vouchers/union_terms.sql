@@ -21,7 +21,7 @@ SELECT
         FROM rh_bases base
         WHERE planilha = 'base_sindicato_x_valor'
             AND upper(trim(base.estado, ' ')) = upper(unions.estado)
-            AND trim(valor, ' ') ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+            AND trim(valor, ' ') SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
     ) AS valor_diario_sindicato,
     (
         SELECT max(TRY_CAST(regexp_extract(dias_uteis, '^ *(\d+) *$', 1) AS INTEGER))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ def _sheet_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return archived_workbook_rows(read_deliveries(spark, input_dir, "rh_zip"))
 
 
+def _stored_data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Sorted by table, so that a reader of one table can skip the rows of the others."""
+    rows = workbook_tables.data_rows(sheet_rows, layouts)
+    return materialize(rows.sortWithinPartitions("table_name"))
+
+
 def hr_workbook_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     """Derive clean table and column names for every workbook in the payroll archives."""
     columns = F.posexplode("column_names").alias("column_no", "column_name")
@@ -45,7 +52,7 @@ def load_hr_workbooks(
     layouts = materialize(workbook_tables.workbook_layouts(sheet_rows))
     rows, columns, _ = run_together(
         spark,
-        lambda: materialize(workbook_tables.data_rows(sheet_rows, layouts)),
+        lambda: _stored_data_rows(sheet_rows, layouts),
         lambda: workbook_tables.table_columns(layouts),
         lambda: output.overwrite("payroll_quarantine", rejected_workbooks(sheet_rows)),
     )
@@ -61,6 +68,7 @@ def meal_voucher_export(
     output_dir: str | None = None,
     *,
     cutoff: date = DEFAULT_CUTOFF,
+    exclude_early_leavers: bool = False,
 ) -> DataFrame:
     """Go from payroll archives to a CSV list of the employees due a meal voucher.
 
@@ -73,7 +81,9 @@ def meal_voucher_export(
     problems = workbook_tables.payroll_problems(sheet_rows, layouts)
     rows, _ = run_together(
         spark,
-        lambda: materialize(workbook_tables.data_rows(sheet_rows, layouts)),
+        lambda: _stored_data_rows(sheet_rows, layouts),
         lambda: output.overwrite("payroll_problems", problems),
     )
-    return publish_roster(output, voucher_roster(workbook_tables.archived_payrolls(rows, cutoff)))
+    payrolls = workbook_tables.archived_payrolls(rows)
+    payrolls = replace(payrolls, cutoff=cutoff, exclude_early_leavers=exclude_early_leavers)
+    return publish_roster(output, voucher_roster(payrolls))

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import as_column
 from balancete.functions.replies import blocks_text, first_choice_text
-from balancete.functions.text import as_column
 from balancete.operators.keyed import first_per_key
 from balancete.services.base import Service
+from balancete.sizes import spread
 
 VISION, CHAT, OCR = "vision", "chat", "ocr"
 HTTP_OK = 200
@@ -54,5 +55,5 @@ def successful_calls(call_log: DataFrame, *services: str) -> DataFrame:
 def recorded_replies(call_log: DataFrame, service: str) -> RecordedService:
     """A service that answers each upload with its first successful call in the log."""
     calls = successful_calls(call_log, service).select("upload_id", "reply_id", "body")
-    first = first_per_key(calls, ["upload_id"], ["reply_id"])
+    first = first_per_key(spread(calls, "upload_id"), ["upload_id"], ["reply_id"])
     return RecordedService(first.withColumn("reply", BODY_READERS[service]("body")), "upload_id")

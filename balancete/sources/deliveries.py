@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from balancete.sizes import spread
 from balancete.sources.tables import Warehouse
 
 INBOX_TABLE = "inbox_files"
@@ -91,12 +92,6 @@ def _content_type(file_name: Column) -> Column:
     return F.try_element_at(by_extension, F.lower(F.substring_index(file_name, ".", -1)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def decode_files(
     files: DataFrame, decode: Callable[[str, bytes], Iterable[tuple]], columns: str
 ) -> DataFrame:

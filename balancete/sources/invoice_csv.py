@@ -1,8 +1,8 @@
 """Invoice CSV files, loose or zipped, as text records.
 
 Spark's CSV source cannot look inside archives, and it matches columns by position while
-deliveries order theirs freely. Records are therefore split inside tasks; typing them is left to
-Spark expressions.
+deliveries order theirs freely. Their records are therefore split inside tasks, and typing them is
+left to Spark expressions. Bulk dumps with one layout take the faster way through `scan_csv`.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from functools import partial
 from operator import itemgetter
 from typing import IO, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.text import has_text
 from balancete.schemas import HEADER_TABLE, INVOICE_CAPTIONS, INVOICE_COLUMNS, ITEM_TABLE
+from balancete.session import materialize
 from balancete.sources.archives import (
     ARCHIVE_ERRORS,
     UNREADABLE_ARCHIVE,
@@ -30,6 +32,7 @@ from balancete.sources.archives import (
 from balancete.sources.deliveries import FILE_COLUMNS, decode_files
 
 TABLE_BY_ROUTE = {"headers": HEADER_TABLE, "items": ITEM_TABLE}
+MALFORMED_RECORD = "malformed_record"
 
 _MAX_FIELD_CHARACTERS = 2**31 - 1
 _RECORD_COLUMNS = (
@@ -121,13 +124,13 @@ def loose_file_records(files: DataFrame) -> DataFrame:
 
 def reject_keyless(records: DataFrame) -> DataFrame:
     """Also reject the records whose first column, the access key, is blank."""
-    keyless = F.when(F.isnotnull("record_no") & ~has_text(F.get("fields", 0)), "missing_key")
+    keyless = F.when(not_null("record_no") & ~has_text(F.get("fields", 0)), "missing_key")
     return records.withColumn("reject_reason", F.coalesce("reject_reason", keyless))
 
 
 def good_records(records: DataFrame, table: str) -> DataFrame:
     """The accepted records of one table as named text columns, followed by `file_id`."""
-    columns = [f"fields[{index}] AS {name}" for index, name in enumerate(INVOICE_COLUMNS[table])]
+    columns = [f"get(fields, {at}) AS {name}" for at, name in enumerate(INVOICE_COLUMNS[table])]
     accepted = F.col("record_no").isNotNull() & F.col("reject_reason").isNull()
     return records.where(accepted & (F.col("table_name") == table)).selectExpr(*columns, "file_id")
 
@@ -139,7 +142,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def file_report(records: DataFrame) -> DataFrame:
     """For each loose file: its table, its `outcome`, and how many records were good or bad."""
-    is_record, is_rejected = F.isnotnull("record_no"), F.isnotnull("reject_reason")
+    is_record, is_rejected = not_null("record_no"), not_null("reject_reason")
     outcome = (
         F.when(F.isnull("table_name"), "ignored")
         .when(F.bool_or(is_rejected & ~is_record), "rejected")
@@ -150,3 +153,22 @@ def file_report(records: DataFrame) -> DataFrame:
         F.count_if(is_record & ~is_rejected).alias("rows_loaded"),
         F.count_if(is_record & is_rejected).alias("rows_rejected"),
     )
+
+
+def scan_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+    """The text columns of a table from CSV files of any size that all have the same captions.
+
+    This is Spark's own CSV source. Without `multi_line` it also splits a single file over many
+    tasks, but no value may then hold a line break. Records with the wrong number of fields have
+    their text in `malformed_record`. A missing caption raises `ValueError`.
+    """
+    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
+    found = spark.read.csv(path, **options).schema
+    wanted = {INVOICE_CAPTIONS[name]: name for name in INVOICE_COLUMNS[table]}
+    if missing := [caption for caption in wanted if caption not in found.names]:
+        raise ValueError(f"{path} lacks the captions {', '.join(missing)}")
+    schema = found.add(MALFORMED_RECORD, "string")
+    records = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED_RECORD, **options)
+    # Spark counts a record's fields only when all are read, so the scan is not left to be pruned.
+    stored = materialize(records).withColumnsRenamed(wanted)
+    return stored.select(*wanted.values(), MALFORMED_RECORD)

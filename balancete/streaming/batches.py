@@ -1,14 +1,15 @@
-"""Feeding a stream to a function batch by batch, and writing results so that replays are harmless."""
+"""Handling a stream batch by batch, and writing results so that replays are harmless."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.schemas import TABLE_SCHEMAS
+from balancete.session import session_settings
 from balancete.sources.deliveries import BINARY_FILE_SCHEMA, identify_files
 from balancete.sources.filesystem import is_file, matching_paths
 from balancete.sources.tables import Warehouse, empty_table
@@ -50,16 +51,21 @@ def run_batches(
     name: str,
     pace: Pace,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run the stream. Its checkpoint lies beside its tables, since each is useless alone."""
+    """Run the stream, with any session `settings` applying to it alone.
+
+    Its checkpoint lies beside its tables, since each is useless without the other.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output.folder}/_checkpoints/{name}")
         .trigger(**trigger)
-        .start()
     )
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

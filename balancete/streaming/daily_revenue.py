@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.numbers import MONEY_TOTAL, money_sum_or_zero
 from balancete.operators.invoices.conform import conform
 from balancete.operators.invoices.versions import INVOICE_KEY, VERSION_ORDER, is_cancelled
@@ -30,7 +31,7 @@ class DailyRevenue:
         corrections = (
             changed.selectExpr("stack(2, version, 1, replaced, -1) AS (counted, sign)")
             .select("counted.*", "sign")
-            .where(F.isnotnull("data_emissao") & ~is_cancelled())
+            .where(not_null("data_emissao") & ~is_cancelled())
             .selectExpr("date(data_emissao)", "uf_emitente", "sign", "sign * valor_nota_fiscal")
         )
         totals = (
@@ -46,7 +47,7 @@ class DailyRevenue:
 
     def _newer_versions(self, headers: DataFrame, batch_id: int) -> DataFrame:
         arrived = (
-            headers.dropna(subset=[INVOICE_KEY])
+            headers.where(not_null(INVOICE_KEY))
             .groupBy(INVOICE_KEY)
             .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
         )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.dates import month_of
 from balancete.operators.invoices.conform import conform
 from balancete.operators.skew import skew_join
@@ -31,12 +32,12 @@ def arrivals(headers: DataFrame, items: DataFrame) -> DataFrame:
     both = headers.select(*PAIR_KEY, F.struct(*HEADER_FIELDS).alias("header")).unionByName(
         items.select(*PAIR_KEY, F.struct(*ITEM_FIELDS).alias("item")), allowMissingColumns=True
     )
-    return both.dropna(subset=list(PAIR_KEY)).withColumn("issue_month", month_of("data_emissao"))
+    return both.where(not_null(*PAIR_KEY)).withColumn("issue_month", month_of("data_emissao"))
 
 
 def _pair(with_items: DataFrame, with_headers: DataFrame) -> DataFrame:
-    items = with_items.select(*PAIR_KEY, "item").dropna()
-    headers = with_headers.select(*PAIR_KEY, "header").dropna()
+    items = with_items.select(*PAIR_KEY, "item").where(not_null("item"))
+    headers = with_headers.select(*PAIR_KEY, "header").where(not_null("header"))
     return skew_join(items, headers, PAIR_KEY).select(*PAIR_KEY, "header.*", "item.*")
 
 

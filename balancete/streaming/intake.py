@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.functions.numbers import dot_decimal
 from balancete.operators.expenses import intake
-from balancete.operators.expenses.documents import identify
-from balancete.operators.ordering import highest_id
 from balancete.plans.inputs import document_reader
 from balancete.schemas import EDITABLE_FIELDS, REGISTER_COLUMNS, REGISTER_SCHEMA, REGISTER_TABLE
 from balancete.services import Model
@@ -36,11 +34,9 @@ class StreamedIntake:
         """Register one batch. The prompt is looked up anew, so a change needs no restart."""
         spark = self._source.spark
         register = self.register(before=batch_id)
-        # Narrowing the register to this batch's hashes first spares it a shuffle.
-        relevant = register.join(identify(uploads).select("imagem_hash"), "imagem_hash", "left_semi")
         reader = document_reader(spark, self._source.folder, self._model)
-        entries = intake.model_entries(uploads, relevant, reader).dropDuplicates(["upload_id"])
-        admitted = intake.admit(entries, "upload_id", highest_id(register))
+        entries = intake.model_entries(uploads, register, reader).dropDuplicates(["upload_id"])
+        admitted = intake.admit(entries, register, "upload_id")
         rejected = intake.rejected_entries(admitted)
         run_together(
             spark,

@@ -14,8 +14,9 @@ from balancete.operators.invoices.versions import INVOICE_KEY
 from balancete.operators.keyed import first_per_key
 from balancete.schemas import HEADER_TABLE, ITEM_TABLE, TABLE_SCHEMAS
 from balancete.session import materialize, run_together
+from balancete.sizes import spread
 from balancete.sources import invoice_csv
-from balancete.sources.deliveries import INBOX_TABLE, feed_files, spread
+from balancete.sources.deliveries import INBOX_TABLE, feed_files
 from balancete.sources.tables import Warehouse
 from balancete.streaming.batches import BatchTable, Pace, file_stream, run_batches, table_stream
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.operators.expenses import changes
 from balancete.operators.keyed import last_per_key
 from balancete.schemas import EDITABLE_FIELDS, REGISTER_SCHEMA, REGISTER_TABLE
@@ -34,7 +35,7 @@ class StreamedRegister:
         earlier = (
             self.merged.read(before=batch_id)
             .join(arrived.select("id").distinct(), "id", "left_semi")
-            .select("id", "deleted_by", F.when(F.isnotnull("last_request_id"), applied))
+            .select("id", "deleted_by", F.when(not_null("last_request_id"), applied))
         )
         touched = self._start.join(changes.net_edits(arrived.union(earlier)), "id")
         stored = self.merged.write(changes.edited_rows(touched), batch_id)
@@ -56,7 +57,7 @@ def register_changes_stream(
     landing_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Merge a stream of updates and deletes into the register, as if each came once and in order."""
+    """Merge streamed updates and deletes into the register, as if each came once and in order."""
     output = Warehouse(spark, output_dir)
     register = StreamedRegister(read_table(spark, data_dir, REGISTER_TABLE), output)
     requests = table_stream(spark, landing_dir or data_dir, "api_requests", pace)

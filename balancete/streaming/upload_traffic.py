@@ -56,8 +56,7 @@ def upload_traffic_stream(
     def publish(hours: DataFrame, batch_id: int) -> None:
         traffic.write(sliding_traffic(hours, period_hours), batch_id)
 
-    own_session = spark.newSession()
-    own_session.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
-    hours = hourly_traffic(table_stream(own_session, landing_dir, "uploads", pace))
-    run_batches(hours, publish, output, "upload_traffic", pace, output_mode="complete")
+    hours = hourly_traffic(table_stream(spark, landing_dir, "uploads", pace))
+    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    run_batches(hours, publish, output, "upload_traffic", pace, "complete", settings)
     return traffic.latest()

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from balancete.operators.skew import HOT_KEY_ROWS_SETTING
-from balancete.session import build_session
-from tests.support.tables import roughen, session_settings, write_tables
+from balancete.session import build_session, session_settings
+from tests.support.tables import roughen, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -46,7 +46,9 @@ def tax_id(value):
 
 
 def without_accents(value):
-    return "".join(c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c) != "Mn")
+    return "".join(
+        c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c) != "Mn"
+    )
 
 
 def words(value):
@@ -112,7 +114,9 @@ def archived_records(folder, once=False):
 def read_sheet(content, sheet_name=None):
     """{(row, column): text} by pattern matching, which is enough for the sample's workbooks."""
     parts = {name: part.decode() for name, part in (unzip(content) or {}).items()}
-    sheets = dict(re.findall(r'<sheet name="(.*?)".*?r:id="(.*?)"', parts.get("xl/workbook.xml", "")))
+    sheets = dict(
+        re.findall(r'<sheet name="(.*?)".*?r:id="(.*?)"', parts.get("xl/workbook.xml", ""))
+    )
     link = sheets.get(sheet_name) if sheet_name else next(iter(sheets.values()), None)
     if link is None:
         return None
@@ -149,3 +153,18 @@ def payroll_workbooks(folder):
                 names.append(name if uses[name] == 1 else f"{name}_{uses[name]}")
             data = {place: value for place, value in cells.items() if place[0] > top}
             yield file_id, member, table, names, data
+
+
+def page_rank(weights, iterations, damping):
+    nodes = {node for edge in weights for node in edge}
+    paid = Counter()
+    for (source, _), weight in weights.items():
+        paid[source] += float(weight)
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        idle = sum(score for node, score in scores.items() if node not in paid)
+        after = dict.fromkeys(nodes, (1 - damping + damping * idle) / len(nodes))
+        for (source, target), weight in weights.items():
+            after[target] += damping * scores[source] * float(weight) / paid[source]
+        scores = after
+    return scores

@@ -18,7 +18,10 @@ def _floats_by_row(rows):
     for row in rows:
         floats = [value for value in row if isinstance(value, float)]
         grouped.setdefault(_exact_part(row), []).append(floats)
-    return {key: [value for floats in sorted(found) for value in floats] for key, found in grouped.items()}
+    return {
+        key: [value for floats in sorted(found) for value in floats]
+        for key, found in grouped.items()
+    }
 
 
 def assert_same_rows(actual, expected):

@@ -65,14 +65,17 @@ def _sheet(rows):
             if value is not None
         ]
         lines.append(f'<row r="{number}">{"".join(cells)}</row>')
-    return f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
+    data = "".join(lines)
+    return f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{data}</sheetData></worksheet>'
 
 
 def workbook(rows=None, options="", **sheets):
     """A workbook with the named sheets, or with `rows` as its only sheet."""
     sheets = sheets or {"Planilha1": rows}
     listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
-    links = "".join(f'<Relationship Id="{name}" Target="worksheets/{name}.xml"/>' for name in sheets)
+    links = "".join(
+        f'<Relationship Id="{name}" Target="worksheets/{name}.xml"/>' for name in sheets
+    )
     return zip_file(
         {
             "xl/workbook.xml": f'<workbook xmlns="{SHEET_NAMESPACE}" xmlns:r="{LINK_NAMESPACE}">'

@@ -1,7 +1,6 @@
 """Making and reading folders of tables without going through the library's own readers."""
 
 import random
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -26,7 +25,10 @@ NEVER_NULL = {
 UNIQUE_ROWS = {"uploads", "model_replies", "invoice_register"}
 LEFT_ALONE = {"inbox_files", "analyst_questions", "configurations"}
 HOT_COLUMNS = {
-    "nf_cabecalho": [["cpf_cnpj_emitente", "cnpj_destinatario", "serie"], ["razao_social_emitente"]],
+    "nf_cabecalho": [
+        ["cpf_cnpj_emitente", "cnpj_destinatario", "serie"],
+        ["razao_social_emitente"],
+    ],
     "nf_itens": [["chave_acesso"], ["descricao_produto", "unidade"]],
     "rh_ativos": [["matricula"]],
     "rh_ocorrencias": [["matricula"]],
@@ -38,21 +40,6 @@ HOT_COLUMNS = {
 }
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -60,7 +47,9 @@ def arrow_table(rows, schema):
 def frame(spark, schema, rows):
     """A DataFrame from tuples."""
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(arrow_table([dict(zip(names, row)) for row in rows], schema), schema)
+    return spark.createDataFrame(
+        arrow_table([dict(zip(names, row)) for row in rows], schema), schema
+    )
 
 
 def write_tables(folder, tables):
@@ -110,7 +99,9 @@ def roughen(source, target):
             for row in chance.sample(rows, len(rows) // 3):
                 row.update({column: hot[column] for column in columns})
         if name not in LEFT_ALONE:
-            loose = [column for column in table.column_names if column not in NEVER_NULL.get(name, ())]
+            loose = [
+                column for column in table.column_names if column not in NEVER_NULL.get(name, ())
+            ]
             for row in rows:
                 row.update({column: _spoil(row[column], chance) for column in loose})
             if name not in UNIQUE_ROWS:

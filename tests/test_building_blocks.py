@@ -1,7 +1,7 @@
 """The general operators against brute force, on skewed input and on their large-table paths."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate, combinations
 
 import pytest
@@ -11,10 +11,12 @@ from balancete.operators import graph, keyed, ordering, similarity
 from balancete.operators.baskets import frequent_pairs
 from balancete.operators.classifier import learn_and_predict
 from balancete.operators.clustering import assign_segments
-from balancete.operators.pairs import tiled_pairs
+from balancete.operators.pairs import GroupSizes, tiled_pairs
 from balancete.operators.skew import Salting, skew_join
+from balancete.session import session_settings
+from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import frame, session_settings
+from tests.support.tables import frame
 
 
 def skewed_rows(spark):
@@ -48,7 +50,9 @@ def test_full_joins_cannot_be_salted(spark):
 
 
 def test_whole_rows_are_picked_per_key(spark):
-    rows = frame(spark, "key int, time int, note string", [(1, None, "z"), (1, 2, None), (1, 2, "a")])
+    rows = frame(
+        spark, "key int, time int, note string", [(1, None, "z"), (1, 2, None), (1, 2, "a")]
+    )
     assert rows_of(keyed.first_per_key(rows, ["key"], ["time"])) == [(1, None, "z")]
     assert rows_of(keyed.last_per_key(rows, ["key"], ["time"], n=F.count("*"))) == [(1, 2, "a", 3)]
 
@@ -66,7 +70,9 @@ def test_upsert_rows(spark):
 
 def test_number_rows_across_slices(spark, as_if_large):
     keys = random.Random(1).sample(range(-(10**12), 10**12), 500)
-    numbered = ordering.number_rows(frame(spark, "key bigint", zip(keys)), ["key"], "n", first=2**40)
+    numbered = ordering.number_rows(
+        frame(spark, "key bigint", zip(keys)), ["key"], "n", first=2**40
+    )
     assert_same_rows(numbered, [(key, n) for n, key in enumerate(sorted(keys), 2**40)])
     assert ordering.assign_ids(frame(spark, "key bigint", []), ["key"], 0).isEmpty()
 
@@ -87,7 +93,8 @@ def test_running_totals_carry_hot_and_null_keys_across_slices(spark, as_if_large
 def test_tiled_pairs_make_each_pair_once_per_group(spark):
     groups = {"large": range(40), "small": range(3), "single": [7]}
     rows = [(group, member) for group, members in groups.items() for member in members]
-    pairs = tiled_pairs(frame(spark, "group string, member int", rows), tile_side=6)
+    members = frame(spark, "group string, member int", rows)
+    pairs = tiled_pairs(members, GroupSizes.of(members), tile_side=6)
     assert_same_rows(pairs, [pair for found in groups.values() for pair in combinations(found, 2)])
 
 
@@ -117,26 +124,11 @@ def test_connected_components_of_a_long_chain_a_hub_and_a_cycle(spark, as_if_lar
     assert_same_rows(components, expected)
 
 
-def page_rank_by_hand(weights, iterations, damping):
-    nodes = {node for edge in weights for node in edge}
-    paid = defaultdict(float)
-    for (source, _), weight in weights.items():
-        paid[source] += float(weight)
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        idle = sum(score for node, score in scores.items() if node not in paid)
-        after = dict.fromkeys(nodes, (1 - damping + damping * idle) / len(nodes))
-        for (source, target), weight in weights.items():
-            after[target] += damping * scores[source] * float(weight) / paid[source]
-        scores = after
-    return scores
-
-
 def test_page_rank_with_a_hub_and_idle_nodes(spark, as_if_large):
     weights = {("hub", f"n{n}"): n + 1 for n in range(400)} | {("n1", "hub"): 2, ("x", "n1"): 1}
     rows = [(*edge, weight) for edge, weight in weights.items()]
     edges = frame(spark, "source string, target string, weight int", rows)
-    assert_same_rows(graph.page_rank(edges, 3, 0.7), page_rank_by_hand(weights, 3, 0.7).items())
+    assert_same_rows(graph.page_rank(edges, 3, 0.7), by_hand.page_rank(weights, 3, 0.7).items())
 
 
 def test_breadth_first_goes_to_any_depth_and_survives_cycles(spark):
@@ -179,7 +171,9 @@ def test_classifier_learns_from_training_rows_only(spark):
         ("123 ???", None, "unlabelled"),
     ]
     schema = "text string, label string, subset string"
-    predicted = dict(rows_of(learn_and_predict(frame(spark, schema, rows), "text"), "text", "predicted"))
+    predicted = dict(
+        rows_of(learn_and_predict(frame(spark, schema, rows), "text"), "text", "predicted")
+    )
     assert [predicted[row[0]] for row in rows] == ["01", "01", "02", "02", "01", "01"]
     untrained = learn_and_predict(frame(spark, schema, rows[3:]), "text")
     assert rows_of(untrained, "predicted") == [(None,)] * 3

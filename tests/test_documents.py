@@ -25,7 +25,11 @@ def md5(content):
 
 def xml_uploads(folder):
     rows = sorted(stored_rows(folder, "uploads"), key=lambda row: row["upload_id"])
-    return [row for row in rows if (row["content_type"] or "").lower() in ("text/xml", "application/xml")]
+    return [
+        row
+        for row in rows
+        if (row["content_type"] or "").lower() in ("text/xml", "application/xml")
+    ]
 
 
 def nfe_by_hand(content):
@@ -37,7 +41,11 @@ def nfe_by_hand(content):
         return None
     texts = []
     for parent, name in (("emit", "CNPJ"), ("ide", "dhEmi"), ("ICMSTot", "vNF")):
-        found = [e for e in document.getElementsByTagNameNS("*", name) if e.parentNode.localName == parent]
+        found = [
+            e
+            for e in document.getElementsByTagNameNS("*", name)
+            if e.parentNode.localName == parent
+        ]
         texts.append(found[0].firstChild.data.strip() if found and found[0].firstChild else "")
     pieces = texts[1].partition("T")[0].split("-")
     day = "/".join(pieces[::-1]) if len(pieces) == 3 else "-".join(pieces)
@@ -50,18 +58,21 @@ def test_xml_of_the_sample(spark, sample_dir):
         content, read = row["content"], nfe_by_hand(row["content"])
         fields.append((row["upload_id"], bool(read), *(read or [None] * 3)))
         text = None if content is None else content.decode(errors="ignore")
-        texts.append((row["upload_id"], text, None if text is None else len(content) - len(text.encode())))
+        texts.append(
+            (row["upload_id"], text, None if text is None else len(content) - len(text.encode()))
+        )
     assert_same_rows(documents.nfe_xml_fields(spark, sample_dir), fields)
     assert_same_rows(documents.decode_xml_documents(spark, sample_dir), texts)
 
 
 def test_unusual_xml(spark, folder_with):
+    utf16 = "<?xml version='1.0' encoding='UTF-16'?><emit><CNPJ>é</CNPJ></emit>".encode("utf-16")
     cases = {
         b"<emit><CNPJ>\n 1 </CNPJ></emit>": (True, "1"),
         b"<a><dest><CNPJ>2</CNPJ></dest><emit><x><CNPJ>3</CNPJ></x></emit></a>": (True, None),
         b"<a><emit/><emit><CNPJ/></emit><emit><CNPJ>4</CNPJ></emit></a>": (True, None),
         b"<emit><CNPJ>1<!-- x --><![CDATA[2]]></CNPJ></emit><!-- end -->\n": (True, "12"),
-        "<?xml version='1.0' encoding='UTF-16'?><emit><CNPJ>é</CNPJ></emit>".encode("utf-16"): (True, "é"),
+        utf16: (True, "é"),
         b"<?xml version='1.0' encoding='no-such'?><a/>": (False, None),
         b"<!DOCTYPE a><a/>": (False, None),
         b"<!DOCTYPE a [<!ENTITY e '1'>]><emit><CNPJ>&e;</CNPJ></emit>": (False, None),
@@ -69,8 +80,12 @@ def test_unusual_xml(spark, folder_with):
         b"<a/><a/>": (False, None),
         b"<a>\xe9</a>": (False, None),
     }
-    folder = folder_with(uploads=[upload(n, content, "text/xml") for n, content in enumerate(cases)])
-    result = rows_of(documents.nfe_xml_fields(spark, folder).orderBy("upload_id"), "accepted", "cnpj")
+    folder = folder_with(
+        uploads=[upload(n, content, "text/xml") for n, content in enumerate(cases)]
+    )
+    result = rows_of(
+        documents.nfe_xml_fields(spark, folder).orderBy("upload_id"), "accepted", "cnpj"
+    )
     assert dict(zip(cases, result)) == cases
 
 
@@ -85,13 +100,17 @@ def test_xml_intake_and_its_rerun(spark, sample_dir, output_dir):
             last_id += 1
             expected.append((row["upload_id"], digest, "saved", last_id, "", *read, "PENDENTE"))
         else:
-            expected.append((row["upload_id"], digest, "duplicate" if read else "invalid_xml", *[None] * 6))
+            expected.append(
+                (row["upload_id"], digest, "duplicate" if read else "invalid_xml", *[None] * 6)
+            )
     assert_same_rows(intake.xml_intake_save(spark, sample_dir, output_dir), expected)
 
     after = stored_rows(output_dir, "invoice_register")
     assert len(after) == len(register) + sum(row[2] == "saved" for row in expected)
     assert all(row in after for row in register)
-    assert intake.xml_intake_save(spark, sample_dir, output_dir).where("outcome = 'saved'").isEmpty()
+    assert intake.xml_intake_save(
+        spark, sample_dir, output_dir
+    ).where("outcome = 'saved'").isEmpty()
     assert len(stored_rows(output_dir, "invoice_register")) == len(after)
 
 
@@ -130,7 +149,12 @@ def test_intake_with_a_live_model(spark, folder_with, output_dir, spy, job, save
         (upload(7, None), "no_content"),
         (upload(8, b"known", "text/plain"), "unsupported"),
     ]
-    known = {"id": 40, "imagem_hash": md5(b"known"), "data_emissao": "01/01/2025", "valor_total": "1"}
+    known = {
+        "id": 40,
+        "imagem_hash": md5(b"known"),
+        "data_emissao": "01/01/2025",
+        "valor_total": "1",
+    }
     folder = folder_with(
         uploads=[row for row, _ in outcomes],
         invoice_register=[GOOD_FIELDS | known],
@@ -138,12 +162,24 @@ def test_intake_with_a_live_model(spark, folder_with, output_dir, spy, job, save
     )
     result = job(spark, folder, output_dir, model=model).orderBy("upload_id")
     assert rows_of(result, "outcome") == [(outcome,) for _, outcome in outcomes]
-    saved = rows_of(result.where("outcome = 'saved'"), "id", "valor_total", "data_emissao", "status")
+    saved = rows_of(
+        result.where("outcome = 'saved'"), "id", "valor_total", "data_emissao", "status"
+    )
     assert saved == [(41, Decimal("9.5"), *saved_as), (42, Decimal("9.5"), *saved_as)]
 
     assert len(calls()) == 5
-    assert {"prompt": "first", "content_type": "text/xml", "text": "<a></a>", "content": None} in calls()
-    assert {"prompt": "first", "content_type": "image/png", "text": None, "content": "receipt"} in calls()
+    assert {
+        "prompt": "first",
+        "content_type": "text/xml",
+        "text": "<a></a>",
+        "content": None,
+    } in calls()
+    assert {
+        "prompt": "first",
+        "content_type": "image/png",
+        "text": None,
+        "content": "receipt",
+    } in calls()
     assert len(stored_rows(output_dir, "rejected_uploads")) == 6
 
     assert job(spark, folder, output_dir, model=model).where("outcome = 'saved'").isEmpty()
@@ -163,14 +199,19 @@ def test_loose_files_start_a_register_with_the_default_prompts(spark, tmp_path,
 def test_later_configurations_are_no_fallback(spark, folder_with, first_rows):
     configurations = first_rows and [*first_rows, {"id": 2, "prompt": "later"}]
     folder = folder_with(uploads=[upload(1, None)], configurations=configurations)
-    assert rows_of(documents.attach_prompt(spark, folder)) == [(1, "image", "default", "default:image")]
+    assert rows_of(documents.attach_prompt(spark, folder)) == [
+        (1, "image", "default", "default:image")
+    ]
 
 
 def test_ocr_text_goes_into_the_prompt(spark, folder_with, spy):
     model, calls = spy
     uploads = [upload(1, "texto lido é".encode()), upload(2, b"\xff"), upload(3, b"")]
     result = documents.ocr_extract(
-        spark, folder_with(uploads=uploads), ocr=lambda content, content_type: content.decode(), model=model
+        spark,
+        folder_with(uploads=uploads),
+        ocr=lambda content, content_type: content.decode(),
+        model=model,
     )
     assert_same_rows(
         rows_of(result, "upload_id", "ocr_chars", "outcome", "status"),
@@ -185,8 +226,8 @@ def receipt_texts(sample_dir):
     hashes = {row["upload_id"]: md5(row["content"]) for row in stored_rows(sample_dir, "uploads")}
     texts = {}
     for call in sorted(stored_rows(sample_dir, "model_replies"), key=lambda row: row["reply_id"]):
-        usable = call["service"] == "ocr" and call["http_status"] == 200 and call["body"] is not None
-        if usable and hashes.get(call["upload_id"]):
+        usable = call["service"] == "ocr" and call["http_status"] == 200
+        if usable and call["body"] is not None and hashes.get(call["upload_id"]):
             texts.setdefault(hashes[call["upload_id"]], call["body"])
     return texts
 
@@ -210,7 +251,9 @@ def test_expense_categories_are_learnt(spark, sample_dir, receipt_texts):
             labels.setdefault(row["imagem_hash"], row["tipo_despesa"])
     subsets = {digest: "test" if digest[-1] in "0123" else "train" for digest in labels if digest}
     result = rows_of(receipts.learn_expense_category(spark, sample_dir))
-    expected = [(digest, labels.get(digest), subsets.get(digest, "unlabelled")) for digest in receipt_texts]
+    expected = [
+        (digest, labels.get(digest), subsets.get(digest, "unlabelled")) for digest in receipt_texts
+    ]
     assert_same_rows([row[:3] for row in result], expected)
     right = [label == predicted for _, label, subset, predicted in result if subset == "test"]
     assert sum(right) >= 0.8 * len(right)

@@ -142,7 +142,9 @@ def test_document_kind(spark):
 
 
 @few_batches
-@given(batches_of(st.lists(st.binary(max_size=3) | st.text(max_size=2).map(str.encode), max_size=6)))
+@given(
+    batches_of(st.lists(st.binary(max_size=3) | st.text(max_size=2).map(str.encode), max_size=6))
+)
 def test_decode_utf8_drops_only_invalid_bytes(spark, pieces):
     # Deliberately damaged bytes, made up for this test.
     values = [b"a\xffb", b"\xef\xbf\xbd\xff", b"\xed\xa0\x80", b"\xc0\x80", b"\xf4\x90\x80\x80"]
@@ -154,7 +156,8 @@ def test_decode_utf8_drops_only_invalid_bytes(spark, pieces):
 def test_response_layouts(spark):
     # Service responses made up for this test.
     blocks = {
-        '{"blocks": [{"text": " a\\n"}, {"image": 1}, 7, {"text": 5}, {"text": "\\u00e9\\t"}]}': "a\né",
+        '{"blocks": [{"text": " a\\n"}, {"image": 1}, 7, {"text": 5}, '
+        '{"text": "\\u00e9\\t"}]}': "a\né",
         '{"blocks": [{"text": " "}]}': None,
         '{"blocks": []}': None,
         '{"blocks": "text"}': None,
@@ -186,7 +189,15 @@ def test_expense_record(spark):
         '{"valor": true}': ("", None, None, None),
     }
     unparsed = ["oops", "{'valor': 1}", "[{}]", '{"valor": 1', "{} thanks", "{}{}", "{},{}", "{}]}"]
-    unparsed += ['{"valor": NaN}', '{"a": 1,}', '{"cnpj": "a\nb"}', "```JSON\n{}```", "null", "", None]
+    unparsed += [
+        '{"valor": NaN}',
+        '{"a": 1,}',
+        '{"cnpj": "a\nb"}',
+        "```JSON\n{}```",
+        "null",
+        "",
+        None,
+    ]
     check(spark, replies.expense_record, cases | dict.fromkeys(unparsed))
 
 
@@ -206,7 +217,8 @@ def test_expense_record(spark):
         (
             receipts.receipt_total,
             {
-                "TOTAL 1,00\ntotal: R$ 1.234,56\nSUBTOTAL 9,00\nTOTAL DE ITENS 3": Decimal("1234.56"),
+                "TOTAL 1,00\ntotal: R$ 1.234,56\n"
+                "SUBTOTAL 9,00\nTOTAL DE ITENS 3": Decimal("1234.56"),
                 "TOTAL 2,00 TOTAL 1,234": Decimal("2.00"),
                 "TOTAL 12.34,56": None,
                 "TOTAL 1,00 TOTAL " + "9" * 17 + ",00": None,
@@ -224,4 +236,6 @@ def test_expense_category(spark):
     cases = {"Recarga tim, refeição": "Alimentação", "OI-FIBRA": "Telefone", "oito timbrados": ""}
     check(spark, lambda body: receipts.expense_category(text.words(body)), cases | {None: ""})
     own = {"Viagem": ["pedágio"]}
-    check(spark, lambda body: receipts.expense_category(text.words(body), own), {"PEDAGIO": "Viagem"})
+    check(
+        spark, lambda body: receipts.expense_category(text.words(body), own), {"PEDAGIO": "Viagem"}
+    )

@@ -13,7 +13,6 @@ from balancete.plans.invoices import audit, billing, partners, products
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import stored_rows
-from tests.test_building_blocks import page_rank_by_hand
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +29,9 @@ def headers(rough_dir):
 
 
 def sales_of(headers):
-    return [row for row in headers if row["issuer"] and row["recipient"] not in (None, row["issuer"])]
+    return [
+        row for row in headers if row["issuer"] and row["recipient"] not in (None, row["issuer"])
+    ]
 
 
 def test_supplier_groups(spark, rough_dir, headers):
@@ -44,7 +45,10 @@ def test_supplier_groups(spark, rough_dir, headers):
         linked = [group for group in groups if group[1] & own]
         groups = [group for group in groups if group not in linked]
         groups.append(
-            ({issuer}.union(*(group[0] for group in linked)), own.union(*(group[1] for group in linked)))
+            (
+                {issuer}.union(*(group[0] for group in linked)),
+                own.union(*(group[1] for group in linked)),
+            )
         )
     expected = [(issuer, min(group), len(group)) for group, _ in groups for issuer in group]
     assert_same_rows(partners.supplier_groups(spark, rough_dir), expected)
@@ -55,7 +59,7 @@ def test_trade_network_rank(spark, rough_dir, headers):
     for row in sales_of(headers):
         if (row["amount"] or 0) > 0:
             payments[row["recipient"], row["issuer"]] += row["amount"]
-    expected = page_rank_by_hand(payments, 20, 0.85)
+    expected = by_hand.page_rank(payments, 20, 0.85)
     assert_same_rows(partners.trade_network_rank(spark, rough_dir), expected.items())
 
 
@@ -74,7 +78,10 @@ def test_supply_chain_reach(spark, rough_dir, headers):
 
 
 def test_quantile_estimates_are_own_amounts_near_the_right_rank(spark, folder_with):
-    amounts = {"SP": [Decimal(n * n) / 100 - 5 for n in range(40_000)], None: [Decimal("9" * 16 + ".99")]}
+    amounts = {
+        "SP": [Decimal(n * n) / 100 - 5 for n in range(40_000)],
+        None: [Decimal("9" * 16 + ".99")],
+    }
     rows = [
         {"uf_emitente": state, "valor_nota_fiscal": str(amount)}
         for state, values in (amounts | {"RJ": ["nan"]}).items()
@@ -107,8 +114,12 @@ def test_issuer_segments_are_tight(spark, rough_dir, headers):
     sales = defaultdict(list)
     for row in headers:
         if row["issuer"] and (row["amount"] or 0) > 0:
-            states = [(row[name] or "").strip().upper() for name in ("uf_emitente", "uf_destinatario")]
-            sales[row["issuer"]].append((float(row["amount"]), all(states) and len(set(states)) == 2))
+            states = [
+                (row[name] or "").strip().upper() for name in ("uf_emitente", "uf_destinatario")
+            ]
+            sales[row["issuer"]].append(
+                (float(row["amount"]), all(states) and len(set(states)) == 2)
+            )
     result = rows_of(partners.issuer_segments(spark, rough_dir))
     assert_same_rows(
         [row[:4] for row in result],
@@ -134,13 +145,19 @@ def test_product_codes_are_learnt_and_the_accuracy_is_reported(spark, sample_dir
     for product, uses in codes.items():
         label = min(uses, key=lambda code: (-uses[code], code), default=None)
         held_out = hashlib.md5(product.encode()).hexdigest()[-1] in "0123"
-        expected.append((product, label, "unlabelled" if not label else "test" if held_out else "train"))
+        expected.append(
+            (product, label, "unlabelled" if not label else "test" if held_out else "train")
+        )
 
     result = rows_of(products.learn_product_code(spark, sample_dir, output_dir))
     assert_same_rows([row[:3] for row in result], expected)
-    accuracy = np.mean([label == predicted for _, label, subset, predicted in result if subset == "test"])
+    accuracy = np.mean(
+        [label == predicted for _, label, subset, predicted in result if subset == "test"]
+    )
     assert accuracy >= 0.85
-    assert stored_rows(output_dir, "product_codes_accuracy")[0]["accuracy"] == pytest.approx(accuracy)
+    assert stored_rows(
+        output_dir, "product_codes_accuracy"
+    )[0]["accuracy"] == pytest.approx(accuracy)
 
 
 def test_number_gaps_within_and_between_blocks(spark, folder_with):
@@ -154,11 +171,20 @@ def test_number_gaps_within_and_between_blocks(spark, folder_with):
 
 
 def test_a_burst_lasts_through_a_pause_of_exactly_a_day(spark, folder_with):
-    times = ["08/03/2025 12:00:00", "09/03/2025 12:00:00", "09/03/2025 12:00:00", "10/03/2025 12:00:01"]
+    times = [
+        "08/03/2025 12:00:00",
+        "09/03/2025 12:00:00",
+        "09/03/2025 12:00:00",
+        "10/03/2025 12:00:01",
+    ]
     parties = {"cpf_cnpj_emitente": "1", "cnpj_destinatario": "2"}
-    rows = [parties | {"chave_acesso": str(key), "data_emissao": at} for key, at in enumerate(times)]
+    rows = [
+        parties | {"chave_acesso": str(key), "data_emissao": at} for key, at in enumerate(times)
+    ]
     bursts = audit.purchase_bursts(spark, folder_with(nf_cabecalho=rows * 2))
-    assert rows_of(bursts, "ended_at", "invoice_count", "total") == [(datetime(2025, 3, 9, 12), 3, None)]
+    assert rows_of(
+        bursts, "ended_at", "invoice_count", "total"
+    ) == [(datetime(2025, 3, 9, 12), 3, None)]
 
 
 def test_item_totals_are_checked_to_the_last_digit(spark, folder_with):
@@ -181,3 +207,15 @@ def test_totals_of_empty_tables(spark, folder_with):
     assert rows_of(billing.revenue_rollup(spark, folder)) == [("all", None, None, 0, None, None)]
     profile = rows_of(audit.invoice_column_profile(spark, folder))
     assert [row[2:] for row in profile] == [(0, 0, 0, 0, None)] * 48
+
+
+def test_questions_about_one_invoice_or_city(spark, folder_with):
+    cities = {"a": "SÃO PAULO", "b": "SAO PAULO"}
+    folder = folder_with(
+        nf_cabecalho=[{"chave_acesso": key, "municipio_emitente": cities[key]} for key in cities],
+        nf_itens=[{"chave_acesso": key, "valor_total": str(n)} for n, key in enumerate("aab")],
+    )
+    assert rows_of(billing.count_invoice_items(spark, folder, key="a")) == [("a", 1, 2, 2)]
+    assert rows_of(billing.count_invoice_items(spark, folder, key="z")) == [("z", 0, 0, 0)]
+    average = billing.avg_item_value_by_city(spark, folder, city="são paulo")
+    assert rows_of(average) == [("SÃO PAULO", 2, 0.5)]

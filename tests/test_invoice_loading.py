@@ -1,7 +1,6 @@
 """Loading archives, CSV files and workbooks: against a reading by hand, and on built files."""
 
 import hashlib
-from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -10,7 +9,15 @@ from balancete.plans.invoices import billing, loading
 from balancete.schemas import HEADER_COLUMNS, HEADER_TABLE, ITEM_COLUMNS, ITEM_TABLE
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.files import RawCell, csv_file, folder_of, header_csv, item_csv, workbook, zip_file
+from tests.support.files import (
+    RawCell,
+    csv_file,
+    folder_of,
+    header_csv,
+    item_csv,
+    workbook,
+    zip_file,
+)
 from tests.support.tables import stored_rows
 
 SIMPLE_CAPTIONS = ["cnpj", "razao_social", "num_fiscal", "cpf_cnpj_cliente", "valor"]
@@ -69,7 +76,9 @@ def test_archives_keep_odd_text_and_quarantine_the_rest(spark, tmp_path, output_
     # The damaged members and the cut archive are made up for this test.
     archive = zip_file(
         {
-            "1_Cabecalho.csv": b"\xef\xbb\xbf" + csv_file([*HEADER_COLUMNS[::-1], "EXTRA"], [header]),
+            "1_Cabecalho.csv": b"\xef\xbb\xbf" + csv_file(
+                [*HEADER_COLUMNS[::-1], "EXTRA"], [header]
+            ),
             "1_Itens.csv": b"\n" + item_csv({"descricao_produto": description}) + b"\n\ntoo,few\n",
             "2_Cabecalho.csv": header_csv(header) + "não".encode("latin-1"),
             "3_Cabecalho.csv": csv_file(HEADER_COLUMNS[1:], [header]),
@@ -103,7 +112,10 @@ def test_archives_keep_odd_text_and_quarantine_the_rest(spark, tmp_path, output_
 
 
 def test_loose_files_of_the_sample_are_added_to_the_stored_rows(spark, sample_dir, output_dir):
-    sizes = {HEADER_TABLE: loading.conform_headers(spark, sample_dir, output_dir).count(), ITEM_TABLE: 0}
+    sizes = {
+        HEADER_TABLE: loading.conform_headers(spark, sample_dir, output_dir).count(),
+        ITEM_TABLE: 0,
+    }
     reports = []
     for file_id, name, content in by_hand.delivered(sample_dir, "nf_csv"):
         table = by_hand.table_for(name)
@@ -117,7 +129,11 @@ def test_loose_files_of_the_sample_are_added_to_the_stored_rows(spark, sample_di
 
 
 def test_each_append_adds_the_rows_again(spark, tmp_path, output_dir):
-    files = {"1__Itens.csv": item_csv({}, {}) + b"x\n", "2__Cabecalho.csv": header_csv(), "3__a": b"?"}
+    files = {
+        "1__Itens.csv": item_csv({}, {}) + b"x\n",
+        "2__Cabecalho.csv": header_csv(),
+        "3__a": b"?",
+    }
     folder = folder_of(tmp_path / "in", files)
     loading.append_invoice_csvs(spark, folder, output_dir)
     assert_same_rows(
@@ -146,7 +162,14 @@ def test_simple_invoices_of_the_sample(spark, sample_dir):
 def test_simple_invoice_ids_continue_and_bad_workbooks_are_quarantined(spark, tmp_path, output_dir):
     rows = [
         ["obs", *SIMPLE_CAPTIONS[::-1]],
-        [None, RawCell("><f>1+1</f><v>2.675</v>"), None, "1.0", " A ", RawCell("><v>1.1222E+13</v>")],
+        [
+            None,
+            RawCell("><f>1+1</f><v>2.675</v>"),
+            None,
+            "1.0",
+            " A ",
+            RawCell("><v>1.1222E+13</v>"),
+        ],
         [""],
         ["only a note"],
     ]
@@ -200,9 +223,25 @@ def test_a_stale_delivery_never_wins(spark, folder_with, tmp_path, output_dir):
         + [("same", "stale", 1), ("earlier", "stale", 1), ("no_time", "stale", 1)]
         + [("new", "inserted", 2)],
     )
-    assert [row["reject_reason"] for row in stored_rows(output_dir, "merge_quarantine")] == ["missing_key"]
+    assert [
+        row["reject_reason"] for row in stored_rows(output_dir, "merge_quarantine")
+    ] == ["missing_key"]
 
     again = loading.merge_invoice_deliveries(spark, output_dir, archive_dir=archives)
     assert_same_rows(again.drop("outcome"), merged.drop("outcome").collect())
     with pytest.raises(ValueError, match="must differ"):
         loading.merge_invoice_deliveries(spark, output_dir, f"file:{output_dir}/")
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_dump_is_read_by_caption(spark, tmp_path, output_dir, multi_line):
+    name = ' A, "B"\\ ' + "\nC" * multi_line
+    row = {"chave_acesso": "007", "razao_social_emitente": name, "valor_nota_fiscal": "1e1"}
+    dump = csv_file(["EXTRA", *HEADER_COLUMNS[::-1]], [row]) + b"too,few\r\n"
+    folder = folder_of(tmp_path / "in", {"a.csv": dump})
+    options = {"table": HEADER_TABLE, "multi_line": multi_line}
+    loaded = loading.load_csv_dump(spark, folder, output_dir, **options)
+    assert rows_of(loaded, *row) == [("007", name, 10)]
+    assert len(stored_rows(output_dir, "dump_quarantine")) == 1
+    with pytest.raises(ValueError, match="CFOP"):
+        loading.load_csv_dump(spark, folder, output_dir)

@@ -98,18 +98,31 @@ def test_archives_to_answers_with_a_live_model(spark, tmp_path, output_dir):
         "timeout",
     ]
     questions = frame(spark, "question_id bigint, question string", enumerate(asked))
-    others = [(1, "answered", None), (2, "refused", None), (3, "off_topic", None), (4, "refused", None)]
-    deliveries = {"2|NULL": zip_file({"Cabecalho.csv": header_csv({}, {})}), "0|NULL": b"no archive"}
+    others = [
+        (1, "answered", None),
+        (2, "refused", None),
+        (3, "off_topic", None),
+        (4, "refused", None),
+    ]
+    deliveries = {
+        "2|NULL": zip_file({"Cabecalho.csv": header_csv({}, {})}),
+        "0|NULL": b"no archive",
+    }
     for count, archive in deliveries.items():
         folder = folder_of(tmp_path / "in", {"a.zip": archive})
-        answers = invoice_archives_to_answers(spark, folder, output_dir, questions=questions, model=model)
+        answers = invoice_archives_to_answers(
+            spark, folder, output_dir, questions=questions, model=model
+        )
         assert_same_rows(answers, [(0, "answered", count), *others])
 
 
 def test_user_sql_sees_each_hr_workbook_as_a_table(spark, folder_with):
     folder = folder_with(
         rh_ativos=[{"matricula": "1"}, {"matricula": "2"}],
-        rh_ocorrencias=[{"matricula": "1", "planilha": "exterior"}, {"matricula": "2", "planilha": "ferias"}],
+        rh_ocorrencias=[
+            {"matricula": "1", "planilha": "exterior"},
+            {"matricula": "2", "planilha": "ferias"},
+        ],
     )
     sql = "SELECT matricula FROM ativos ANTI JOIN exterior USING (matricula)"
     assert rows_of(run_user_sql(spark, folder, sql=sql)) == [("2",)]

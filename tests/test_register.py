@@ -59,7 +59,9 @@ def test_the_starting_register_is_never_overwritten(spark, folder_with):
 def test_forms_are_split_without_loss_and_registered_once(spark, tiny_dir, output_dir):
     verdicts = dict(rows_of(validation.validate_invoices(spark, tiny_dir, output_dir)))
     for table, is_valid in (("valid_forms", True), ("invalid_forms", False)):
-        wanted = [request_id for request_id, reason in verdicts.items() if (reason is None) == is_valid]
+        wanted = [
+            request_id for request_id, reason in verdicts.items() if (reason is None) == is_valid
+        ]
         assert sorted(row["request_id"] for row in stored_rows(output_dir, table)) == sorted(wanted)
     saved = [
         intake.review_and_register(spark, tiny_dir, output_dir).where("outcome = 'saved'").count()
@@ -79,7 +81,10 @@ def test_the_first_configuration_is_inserted(spark, folder_with, output_dir):
 def test_pages_are_full_despite_gaps_in_the_ids(spark, folder_with):
     ids = list(range(-5, 70, 3))
     folder = folder_with(invoice_register=[{"id": id_} for id_ in reversed(ids)])
-    pages = [[row.id for row in register.register_page(spark, folder, page=n).collect()] for n in (1, 3, 4)]
+    pages = [
+        [row.id for row in register.register_page(spark, folder, page=n).collect()]
+        for n in (1, 3, 4)
+    ]
     assert pages == [ids[:10], ids[20:], []]
     assert (-5,) in rows_of(register.filter_odd_ids(spark, folder), "id")
     with pytest.raises(ValueError, match="page_size"):

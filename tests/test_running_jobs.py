@@ -21,7 +21,9 @@ def test_options_reach_the_job(spark, tiny_dir, tmp_path, capsys):
     assert sorted(pq.read_table(tmp_path / "top")["place"].to_pylist()) == [1, 2]
 
     model = "balancete.services.dry_run:transcript_digest"
-    cli.main(["chat_completions", tiny_dir, str(tmp_path), "--model", model, "--max-tokens", "4321"])
+    cli.main(
+        ["chat_completions", tiny_dir, str(tmp_path), "--model", model, "--max-tokens", "4321"]
+    )
     assert "4321" in capsys.readouterr().out
     assert (tmp_path / "chat_replies.parquet").is_dir()
 

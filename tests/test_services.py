@@ -18,7 +18,12 @@ def test_a_failed_or_oversized_conversation_does_not_stop_the_others(spark):
             raise TimeoutError("too slow")
         return "".join(message["content"] for message in messages) + f"@{temperature}/{max_tokens}"
 
-    turns = [(1, None, "user", "d"), (1, 2, "user", "c"), (1, 2, "assistant", "b"), (1, 1, "user", "a")]
+    turns = [
+        (1, None, "user", "d"),
+        (1, 2, "user", "c"),
+        (1, 2, "assistant", "b"),
+        (1, 1, "user", "a"),
+    ]
     turns += [(2, 1, "user", "fail"), (3, 1, "user", "x" * 2000), (4, 1, None, "no role")]
     replies = complete_chats(frame(spark, TURNS, turns), model, 0.2, 9, max_request_bytes=1000)
     assert_same_rows(
@@ -33,7 +38,9 @@ def test_a_failed_or_oversized_conversation_does_not_stop_the_others(spark):
 
 def test_pieces_are_joined_and_a_reply_of_the_wrong_type_is_an_error(spark):
     answers = {"two": [" a", "b "], "empty piece": [""], "none": [], "wrong type": 5}
-    replies = complete_prompts(frame(spark, "text string", zip(answers)), lambda prompt: answers[prompt])
+    replies = complete_prompts(
+        frame(spark, "text string", zip(answers)), lambda prompt: answers[prompt]
+    )
     assert_same_rows(
         replies.withColumn("error", F.isnotnull("error")),
         [(2, " ab ", False), (1, "", False), (0, NO_ANSWER, False), (None, None, True)],
@@ -61,5 +68,7 @@ def test_calls_of_one_task_overlap(spark):
         shared.setdefault("barrier", threading.Barrier(4)).wait(timeout=30)
         return "met"
 
-    answered = LiveService(meet, concurrency=4, tasks=1).ask(spark.range(8), {"number": F.col("id")})
+    answered = LiveService(meet, concurrency=4, tasks=1).ask(
+        spark.range(8), {"number": F.col("id")}
+    )
     assert rows_of(answered, "reply") == [("met",)] * 8

@@ -44,7 +44,9 @@ def crash_then_resume(monkeypatch):
                 raise RuntimeError("stopped before the batch was committed")
             return stored
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(batches.BatchTable, "write", write_and_fail)
             job()
         return job()
@@ -74,7 +76,9 @@ def test_intake(spark, sample_dir, landing, output_dir, crash_then_resume):
 
 def test_intake_of_loose_files(spark, landing):
     folder_of(Path(landing), {"a.png": b"one", "b.pdf": b"one"})
-    added = intake_stream(spark, landing, model=lambda **request: "{}", pace=Pace(files_per_batch=1))
+    added = intake_stream(
+        spark, landing, model=lambda **request: "{}", pace=Pace(files_per_batch=1)
+    )
     assert rows_of(added, "id", "status") == [(1, "PENDENTE")]
 
 
@@ -82,12 +86,22 @@ def test_register_changes(spark, folder_with, landing, output_dir, crash_then_re
     def request(request_id, operation, id_, cnpj=None):
         return {"request_id": request_id, "operacao": operation, "id": id_, "cnpj": cnpj}
 
-    folder = folder_with(invoice_register=[{"id": n, "cnpj": "old", "imagem_hash": "h"} for n in range(5)])
+    folder = folder_with(
+        invoice_register=[{"id": n, "cnpj": "old", "imagem_hash": "h"} for n in range(5)]
+    )
     job = partial(register_changes_stream, spark, folder, output_dir, landing_dir=landing)
-    first = [request(20, "update", 1, "new"), request(21, "delete", 2), request(22, "update", 3, "x")]
+    first = [
+        request(20, "update", 1, "new"),
+        request(21, "delete", 2),
+        request(22, "update", 3, "x"),
+    ]
     add_file(landing, "api_requests", [*first, request(23, "update", 4, "x")])
     assert job().count() == 4
-    late = [request(10, "update", 1, "late"), request(30, "update", 2, "revived"), request(11, "delete", 3)]
+    late = [
+        request(10, "update", 1, "late"),
+        request(30, "update", 2, "revived"),
+        request(11, "delete", 3),
+    ]
     others = [request(31, "update", 4), request(32, "update", 9), request(33, "delete", None)]
     add_file(landing, "api_requests", [*late, *others, first[1], request(34, "add", 0)])
 
@@ -96,7 +110,10 @@ def test_register_changes(spark, folder_with, landing, output_dir, crash_then_re
         rows_of(result, "id", "cnpj", "imagem_hash", "last_request_id"),
         [(0, "old", "h", None), (1, "new", "h", 20), (4, None, "h", 31)],
     )
-    refused = [(row["request_id"], row["reject_reason"]) for row in stored_rows(output_dir, "refused_changes")]
+    refused = [
+        (row["request_id"], row["reject_reason"])
+        for row in stored_rows(output_dir, "refused_changes")
+    ]
     assert_same_rows(refused, [(30, "already_deleted"), (32, "unknown_id"), (33, "missing_id")])
 
 
@@ -132,8 +149,14 @@ def test_daily_revenue(spark, landing, output_dir, crash_then_resume):
     add_file(landing, "nf_cabecalho", [*first, header("revived", 1, "7", event="Cancelamento")])
     assert_same_rows(job().drop("issue_day"), [("SP", 2, 101), ("RJ", 1, 10)])
     newer = [header("moved", 2, None, None), header("cancelled", 2, "10", "RJ", "cancelamento x")]
-    add_file(landing, "nf_cabecalho", [*first, *newer, header("late", None, "5"), header("revived", 2, "7")])
-    assert_same_rows(crash_then_resume(job, "daily_revenue").drop("issue_day"), [("SP", 2, 107), (None, 1, 0)])
+    add_file(
+        landing,
+        "nf_cabecalho",
+        [*first, *newer, header("late", None, "5"), header("revived", 2, "7")],
+    )
+    assert_same_rows(
+        crash_then_resume(job, "daily_revenue").drop("issue_day"), [("SP", 2, 107), (None, 1, 0)]
+    )
 
 
 def test_header_item_pairs(spark, landing, output_dir, crash_then_resume):
@@ -145,8 +168,12 @@ def test_header_item_pairs(spark, landing, output_dir, crash_then_resume):
     add_file(landing, "nf_itens", rows("item first", "both", None))
     assert job().count() == 1
     add_file(landing, "nf_cabecalho", rows("item first", "both", issued="31/01/2025 00:00:00"))
-    add_file(landing, "nf_itens", rows("header first", "both") + rows("other time", issued="2025-01-30"))
-    pairs = Counter(row.chave_acesso for row in crash_then_resume(job, "header_item_pairs").collect())
+    add_file(
+        landing, "nf_itens", rows("header first", "both") + rows("other time", issued="2025-01-30")
+    )
+    pairs = Counter(
+        row.chave_acesso for row in crash_then_resume(job, "header_item_pairs").collect()
+    )
     assert pairs == {"header first": 1, "item first": 1, "both": 4}
 
 

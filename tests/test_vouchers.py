@@ -53,7 +53,9 @@ def test_cell_values_as_text():
         RawCell('t="str"><f>A1</f><v>007</v>'): "007",
         RawCell('t="b"><v>1</v>'): "TRUE",
         RawCell("><f>A1</f>"): None,
-        RawCell('t="inlineStr"><is><r><t>a</t></r><r><t>_x000D_b</t></r><rPh><t>?</t></rPh></is>'): "a\rb",
+        RawCell(
+            't="inlineStr"><is><r><t>a</t></r><r><t>_x000D_b</t></r><rPh><t>?</t></rPh></is>'
+        ): "a\rb",
         None: None,
         date(2025, 4, 1): "2025-04-01",
         " ": " ",
@@ -67,7 +69,9 @@ def test_workbooks_of_the_sample(spark, sample_dir):
     columns, cells = [], []
     for file_id, member, table, names, data in by_hand.payroll_workbooks(sample_dir):
         columns += [(file_id, member, number, table, name) for number, name in enumerate(names)]
-        cells += [(file_id, table, row, names[column], text) for (row, column), text in data.items()]
+        cells += [
+            (file_id, table, row, names[column], text) for (row, column), text in data.items()
+        ]
     assert cells
     assert_same_rows(workbooks.hr_workbook_schemas(spark, sample_dir), columns)
     assert_same_rows(workbooks.load_hr_workbooks(spark, sample_dir), cells)
@@ -88,7 +92,14 @@ def test_workbooks_become_one_table_per_name(spark, tmp_path, output_dir):
         workbooks.load_hr_workbooks(spark, folder, output_dir)
 
     vacations = run_user_sql(spark, output_dir, sql="SELECT * FROM ferias")
-    assert vacations.columns[2:] == ["dias", "extra", "unnamed_1", "dias_2", "sheet-file_id", "unnamed_4"]
+    assert vacations.columns[2:] == [
+        "dias",
+        "extra",
+        "unnamed_1",
+        "dias_2",
+        "sheet-file_id",
+        "unnamed_4",
+    ]
     assert_same_rows(
         vacations,
         [
@@ -100,7 +111,9 @@ def test_workbooks_become_one_table_per_name(spark, tmp_path, output_dir):
     tables = Path(output_dir) / "workbooks"
     assert {path.stem for path in tables.iterdir()} == {"ferias", "base_dias_uteis", "vazia"}
     assert stored_rows(tables, "base_dias_uteis") == [{"file_id": 1, "row_no": 3, "sindicato": "x"}]
-    assert [row["member"] for row in stored_rows(output_dir, "payroll_quarantine")] == ["Quebrada.xlsx"]
+    assert [
+        row["member"] for row in stored_rows(output_dir, "payroll_quarantine")
+    ] == ["Quebrada.xlsx"]
 
 
 def test_each_rule_at_its_boundary(spark, folder_with):
@@ -139,23 +152,43 @@ def test_each_rule_at_its_boundary(spark, folder_with):
             occurrence("no notice", "desligados", data_demissao="2025-05-20"),
         ],
     )
-    assert dict(rows_of(roster.voucher_exclusions(spark, folder), "matricula", "verdict")) == verdicts
+    assert dict(
+        rows_of(roster.voucher_exclusions(spark, folder), "matricula", "verdict")
+    ) == verdicts
     later = roster.voucher_exclusions(spark, folder, cutoff=date(2025, 5, 16))
     changed = set(rows_of(later, "matricula", "verdict")) - set(verdicts.items())
     assert changed == {("back on the cut-off", "eligible"), ("left on the cut-off", "eligible")}
+    flipped = roster.meal_voucher_roster(spark, folder, exclude_early_leavers=True)
+    assert rows_of(
+        flipped.where("matricula LIKE 'left%'"), "matricula"
+    ) == [("left on the cut-off",)]
 
 
 def test_day_counts_and_an_export_that_keeps_every_character(spark, folder_with, output_dir):
     company = ' Ação; "A"\\\nB '
-    vacations = {"a": ["30"], "b": ["10", "5"], "c": ["5", "-3", "dez"], "d": ["9" * 25], "f": ["1"]}
+    vacations = {
+        "a": ["30"],
+        "b": ["10", "5"],
+        "c": ["5", "-3", "dez"],
+        "d": ["9" * 25],
+        "f": ["1"],
+    }
     folder = folder_with(
         rh_ativos=[employee(name) for name in "abcde"]
-        + [employee("a", empresa=company), employee("f", sindicato="?"), employee("g", sindicato="?")],
+        + [
+            employee("a", empresa=company),
+            employee("f", sindicato="?"),
+            employee("g", sindicato="?"),
+        ],
         rh_bases=UNION_BASES,
         rh_ocorrencias=[
             occurrence("b", "afastamentos", unnamed_3="retorno em 05/05"),
             occurrence("e", "afastamentos", unnamed_3="retorno em 05/01"),
-            *(occurrence(name, "ferias", dias_ferias=d) for name, days in vacations.items() for d in days),
+            *(
+                occurrence(name, "ferias", dias_ferias=d)
+                for name, days in vacations.items()
+                for d in days
+            ),
         ],
     )
     result = roster.meal_voucher_roster(spark, folder, output_dir)
@@ -189,7 +222,9 @@ def test_each_archive_of_the_sample_is_a_payroll_of_its_own(spark, sample_dir, f
     expected = [
         (file_id, *row)
         for file_id, tables in payrolls.items()
-        for row in duckdb_over(folder_with(**tables)).execute(statement("meal_voucher_roster")).fetchall()
+        for row in duckdb_over(folder_with(**tables)).execute(
+            statement("meal_voucher_roster")
+        ).fetchall()
     ]
     assert expected
     assert_same_rows(workbooks.meal_voucher_export(spark, sample_dir), expected)
@@ -201,5 +236,8 @@ def test_export_reports_what_it_could_not_read(spark, tmp_path, output_dir):
     result = workbooks.meal_voucher_export(spark, folder_of(tmp_path / "in", files), output_dir)
     assert rows_of(result) == [(1, "7", None, "Analista", UNION, None, None, 0, 0)]
     assert len(exported_rows(output_dir)) == 1
-    problems = [(row["file_id"], row["reject_reason"]) for row in stored_rows(output_dir, "payroll_problems")]
+    problems = [
+        (row["file_id"], row["reject_reason"])
+        for row in stored_rows(output_dir, "payroll_problems")
+    ]
     assert_same_rows(problems, [(1, "missing_workbook")] * 7 + [(2, "unreadable_archive")])
