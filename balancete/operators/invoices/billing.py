@@ -14,7 +14,7 @@ from balancete.functions.numbers import MONEY, MONEY_TOTAL, money_sum, money_sum
 from balancete.functions.text import equals_ignore_case, upper_trim
 from balancete.operators.invoices.versions import INVOICE_KEY, current_billing
 from balancete.operators.keyed import top_per_key
-from balancete.operators.skew import skew_join
+from balancete.operators.skew import many_to_many_join
 from balancete.schemas import PRODUCT_COLUMNS
 
 AMOUNT = "valor_nota_fiscal"
@@ -54,7 +54,7 @@ def count_invoice_items(headers: DataFrame, items: DataFrame) -> DataFrame:
 
 def join_header_items(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Every item beside every header of its access key. Shared columns are the header's."""
-    pairs = skew_join(items.select(INVOICE_KEY, *PRODUCT_COLUMNS), headers, [INVOICE_KEY])
+    pairs = many_to_many_join(items.select(INVOICE_KEY, *PRODUCT_COLUMNS), headers, [INVOICE_KEY])
     return pairs.select(*headers.columns, *PRODUCT_COLUMNS)
 
 

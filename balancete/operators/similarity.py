@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.pairs import GroupSizes, tiled_pairs
-from balancete.operators.skew import skew_join
+from balancete.operators.skew import many_to_many_join, skew_join
 from balancete.session import materialize, materialize_observed
 
 # The chance to miss a pair that lies exactly on the threshold. It falls steeply above it.
@@ -144,8 +144,8 @@ def similar_pairs(
     ids = keyed.select("set_key", "id")
     candidates = _candidates(sets, totals["sets"], threshold, crowded_size)
     similar = _similar_sets(candidates, sets, threshold)
-    near = skew_join(ids.toDF("set_a", "a"), similar, ["set_a"])
-    near = skew_join(near, ids.toDF("set_b", "b"), ["set_b"])
+    near = many_to_many_join(ids.toDF("set_a", "a"), similar, ["set_a"])
+    near = many_to_many_join(near, ids.toDF("set_b", "b"), ["set_b"])
     copies = GroupSizes(sets.selectExpr("set_key AS group", "size"), totals["most_copies"] or 0)
     same = tiled_pairs(ids.toDF("group", "member"), copies).withColumn("similarity", F.lit(1.0))
     return (

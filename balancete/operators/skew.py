@@ -7,8 +7,9 @@ same key. So hot keys are found in a sample and salted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +20,17 @@ SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 
-# A key is hot from this many rows on.
+# A key with more rows is hot, and is split into parts of about this many.
 HOT_KEY_ROWS_SETTING = "spark.balancete.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How the hot keys of a table are split: each of them `ways` ways, the others not at all."""
+    """How many ways each hot key of a table is split, by the hash of the key."""
 
     keys: Sequence[str]
-    hot_hashes: Sequence[int] = ()
-    ways: int = 1
+    hot_keys: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
@@ -39,34 +39,50 @@ class Salting:
             return cls(keys)
         settings = rows.sparkSession.conf
         hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        most_ways = int(settings.get("spark.sql.shuffle.partitions"))
         hottest = (
             rows.select(F.xxhash64(*keys).alias("key_hash"))
             .sample(SAMPLE_FRACTION, seed=0)
             .groupBy("key_hash")
-            .count()
-            .where(F.col("count") >= hot_rows * SAMPLE_FRACTION)
-            .orderBy(F.desc("count"))
+            .agg(F.ceil(F.count("*") / (SAMPLE_FRACTION * hot_rows)).alias("ways"))
+            .where(F.col("ways") > 1)
+            .orderBy(F.desc("ways"))
             .take(MAX_HOT_KEYS)
         )
-        ways = int(settings.get("spark.sql.shuffle.partitions"))
-        return cls(keys, [row.key_hash for row in hottest], ways)
+        # Powers of two keep the number of different cases, and so the expression, small.
+        return cls(
+            keys, {key: min(1 << (ways - 1).bit_length(), most_ways) for key, ways in hottest}
+        )
+
+    def _ways(self) -> Column:
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
+        hashes_by_ways = defaultdict(list)
+        for hot_hash, ways in self.hot_keys.items():
+            hashes_by_ways[ways].append(str(hot_hash))
+        cases = [
+            F.when(F.expr(f"{key_hash} IN ({', '.join(hashes)})"), ways)
+            for ways, hashes in hashes_by_ways.items()
+        ]
+        return F.coalesce(*cases, F.lit(1))
+
+    def split(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Give each row one value in the new column `salt`."""
+        # Unlike a random number, the partition id is the same when a lost task runs again, and
+        # unlike a hash of the row it also spreads exact copies.
+        return rows.withColumn(salt, F.spark_partition_id() % self._ways())
 
-    def _is_hot(self) -> Column:
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, self.hot_hashes))})")
+    def copy(self, partners: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row for every value that `split` can give to its key."""
+        return partners.withColumn(salt, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join, spreading the hot keys of `rows` and copying their partners in `other`."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched rows")
-        if not self.hot_hashes:
+        if not self.hot_keys:
             return rows.join(other, list(self.keys), how)
-        # Unlike a random number, the partition id is the same when a lost task runs again, and
-        # unlike a hash of the row it also spreads exact copies.
-        salt = F.when(self._is_hot(), F.spark_partition_id() % self.ways).otherwise(0)
-        last_salt = F.when(self._is_hot(), self.ways - 1).otherwise(0)
-        copies = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return rows.withColumn(SALT, salt).join(copies, [*self.keys, SALT], how).drop(SALT)
+        joined = self.split(rows, SALT).join(self.copy(other, SALT), [*self.keys, SALT], how)
+        return joined.drop(SALT)
 
 
 def skew_join(
@@ -86,3 +102,18 @@ def skew_join(
     sampled = rows if keys_like is None else keys_like
     salting = Salting(keys) if harmless else Salting.of(sampled, keys)
     return salting.join(rows, other, how)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(keys))
+    hot_left, hot_right = Salting.of(left, keys), Salting.of(right, keys)
+    salts = []
+    if hot_left.hot_keys:
+        salts.append(f"{SALT}_left")
+        left, right = hot_left.split(left, salts[-1]), hot_left.copy(right, salts[-1])
+    if hot_right.hot_keys:
+        salts.append(f"{SALT}_right")
+        left, right = hot_right.copy(left, salts[-1]), hot_right.split(right, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)

@@ -6,20 +6,26 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balancete.operators.vouchers import payroll, roster
 from balancete.operators.vouchers.payroll import DEFAULT_CUTOFF
 from balancete.plans.inputs import stored_payroll
-from balancete.sources.csv_export import export_csv
+from balancete.sources.csv_export import export_csv, timestamped_path
 from balancete.sources.tables import Warehouse
 
 EXPORT_NAME = "ListaAtivosVR"
 
 
 def publish_roster(output: Warehouse, rows: DataFrame) -> DataFrame:
-    """Store a roster as the table `voucher_roster`, and export exactly those rows as CSV."""
-    stored = output.overwrite("voucher_roster", rows)
-    export_csv(stored, output.folder, EXPORT_NAME)
+    """Store a roster as the table `voucher_roster`, and export exactly those rows as CSV.
+
+    The path of the export is logged and kept in the table's column `export_path`.
+    """
+    path = timestamped_path(output.folder, EXPORT_NAME)
+    table = output.overwrite("voucher_roster", rows.withColumn("export_path", F.lit(path)))
+    stored = table.drop("export_path")
+    export_csv(stored, path)
     return stored
 
 

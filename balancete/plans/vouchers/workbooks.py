@@ -72,8 +72,9 @@ def meal_voucher_export(
 ) -> DataFrame:
     """Go from payroll archives to a CSV list of the employees due a meal voucher.
 
-    Each archive is a payroll of its own, and all are worked out in one plan. The export's path
-    is logged; unreadable archives and missing workbooks are reported in `payroll_problems`.
+    Each archive is a payroll of its own, and all are worked out in one plan. The table
+    `voucher_roster` names the export; `payroll_problems` lists unreadable archives and missing
+    workbooks.
     """
     output = Warehouse(spark, output_dir)
     sheet_rows = materialize(_sheet_rows(spark, input_dir))

@@ -19,12 +19,12 @@ _EXPORT_OPTIONS = {
 }
 
 
-def export_csv(rows: DataFrame, folder: str, name: str, run_time: datetime | None = None) -> str:
-    """Write `rows` to `<folder>/<name>_<yyyyMMdd_HHmmss>` and return that path.
+def timestamped_path(folder: str, name: str) -> str:
+    """`<folder>/<name>_<yyyyMMdd_HHmmss>` for the present moment."""
+    return f"{folder}/{name}_{datetime.now():%Y%m%d_%H%M%S}"
 
-    The export is a folder of parts, each with the header. An earlier export is never replaced.
-    """
-    path = f"{folder}/{name}_{run_time or datetime.now():%Y%m%d_%H%M%S}"
+
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of parts, each with the header. An earlier export is never replaced."""
     rows.write.csv(path, mode="errorifexists", **_EXPORT_OPTIONS)
     log.info("exported %s", path)
-    return path

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from balancete.schemas import TABLE_SCHEMAS
 from balancete.session import session_settings
 from balancete.sources.deliveries import BINARY_FILE_SCHEMA, identify_files
-from balancete.sources.filesystem import is_file, matching_paths
+from balancete.sources.filesystem import is_file, matching_paths, path_exists
 from balancete.sources.tables import Warehouse, empty_table
 
+BEFORE_FIRST_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -96,10 +98,15 @@ class BatchTable:
         writer.parquet(self._partition(batch_id), mode="overwrite")
         return self._read_partition(batch_id)
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Set the rows that come before the first batch, unless an earlier run has done so."""
+        if not path_exists(self.warehouse.spark, f"{self._partition(BEFORE_FIRST_BATCH)}/_SUCCESS"):
+            self.write(rows, BEFORE_FIRST_BATCH)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows, with their `batch_id`, of all batches or of those before the given one."""
         schema = f"{self.schema}, batch_id bigint"
-        if before == 0 or not self.warehouse.has(self.name):
+        if not self.warehouse.has(self.name):
             return empty_table(self.warehouse.spark, schema)
         rows = self.warehouse.read(self.name, schema)
         return rows if before is None else rows.where(F.col("batch_id") < before)

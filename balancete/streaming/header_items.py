@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from balancete.functions.columns import not_null
 from balancete.functions.dates import month_of
 from balancete.operators.invoices.conform import conform
-from balancete.operators.skew import skew_join
+from balancete.operators.skew import many_to_many_join
 from balancete.schemas import typed_columns
 from balancete.sources.tables import Warehouse
 from balancete.streaming.batches import BatchTable, Pace, run_batches, table_stream
@@ -38,7 +38,7 @@ def arrivals(headers: DataFrame, items: DataFrame) -> DataFrame:
 def _pair(with_items: DataFrame, with_headers: DataFrame) -> DataFrame:
     items = with_items.select(*PAIR_KEY, "item").where(not_null("item"))
     headers = with_headers.select(*PAIR_KEY, "header").where(not_null("header"))
-    return skew_join(items, headers, PAIR_KEY).select(*PAIR_KEY, "header.*", "item.*")
+    return many_to_many_join(items, headers, PAIR_KEY).select(*PAIR_KEY, "header.*", "item.*")
 
 
 class HeaderItemPairs:

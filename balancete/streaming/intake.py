@@ -3,47 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balancete.functions.numbers import dot_decimal
 from balancete.operators.expenses import intake
 from balancete.plans.inputs import document_reader
-from balancete.schemas import EDITABLE_FIELDS, REGISTER_COLUMNS, REGISTER_SCHEMA, REGISTER_TABLE
+from balancete.schemas import EDITABLE_FIELDS, REGISTER_SCHEMA, REGISTER_TABLE
 from balancete.services import Model
 from balancete.session import run_together
 from balancete.sources.deliveries import files_as_uploads
 from balancete.sources.tables import Warehouse
-from balancete.streaming.batches import BatchTable, Pace, file_stream, run_batches, table_stream
+from balancete.streaming.batches import (
+    BEFORE_FIRST_BATCH,
+    BatchTable,
+    Pace,
+    file_stream,
+    run_batches,
+    table_stream,
+)
 
 _REJECT_COLUMNS = "upload_id bigint, imagem_hash string, reject_reason string, detail string"
 
 
 class StreamedIntake:
-    """A register made of a starting table and the rows that each batch of uploads adds to it."""
+    """A register that begins as a copy of the starting one and grows with each batch of uploads."""
 
     def __init__(self, source: Warehouse, output: Warehouse, model: Model | None = None) -> None:
         self._source, self._model = source, model
-        self.added = BatchTable(output, "added_expenses", f"{REGISTER_SCHEMA}, upload_id bigint")
-        self.rejected = BatchTable(output, "rejected_arrivals", _REJECT_COLUMNS)
-
-    def register(self, before: int | None = None) -> DataFrame:
-        """The whole register, now or as it was before a batch."""
-        added = self.added.read(before).select(*REGISTER_COLUMNS)
-        return self._source.read_or_empty(REGISTER_TABLE).union(added)
+        self.register = BatchTable(output, REGISTER_TABLE, f"{REGISTER_SCHEMA}, upload_id bigint")
+        self.rejected = BatchTable(output, "rejected_uploads", _REJECT_COLUMNS)
+        self.register.start_with(source.read_or_empty(REGISTER_TABLE))
 
     def take(self, uploads: DataFrame, batch_id: int) -> None:
         """Register one batch. The prompt is looked up anew, so a change needs no restart."""
         spark = self._source.spark
-        register = self.register(before=batch_id)
+        register = self.register.read(before=batch_id)
         reader = document_reader(spark, self._source.folder, self._model)
         entries = intake.model_entries(uploads, register, reader).dropDuplicates(["upload_id"])
         admitted = intake.admit(entries, register, "upload_id")
         rejected = intake.rejected_entries(admitted)
         run_together(
             spark,
-            lambda: self.added.write(intake.saved_rows(admitted, "upload_id"), batch_id),
+            lambda: self.register.write(intake.saved_rows(admitted, "upload_id"), batch_id),
             lambda: self.rejected.write(rejected.drop("kind", *EDITABLE_FIELDS), batch_id),
         )
 
+    def added(self) -> DataFrame:
+        """The rows that the stream has added, each with the upload that it came from."""
+        rows = self.register.read().where(F.col("batch_id") != BEFORE_FIRST_BATCH)
+        typed = rows.withColumn("valor_total", dot_decimal("valor_total"))
+        return typed.select("imagem_hash", "id", "upload_id", *EDITABLE_FIELDS)
+
 
 def intake_stream(
     spark: SparkSession,
@@ -58,12 +68,12 @@ def intake_stream(
 
     Documents arrive in the landing folder's `uploads` table or, if it has none, as loose files.
     """
-    landing, output = Warehouse(spark, landing_dir or data_dir), Warehouse(spark, output_dir)
+    landing = Warehouse(spark, landing_dir or data_dir)
+    output = Warehouse(spark, output_dir).apart_from(data_dir)
     if landing.has("uploads"):
         uploads = table_stream(spark, landing.folder, "uploads", pace)
     else:
         uploads = files_as_uploads(file_stream(spark, landing.folder, pace))
     state = StreamedIntake(Warehouse(spark, data_dir), output, model)
     run_batches(uploads, state.take, output, "intake", pace)
-    added = state.added.read().select("imagem_hash", "id", "upload_id", *EDITABLE_FIELDS)
-    return added.withColumn("valor_total", dot_decimal("valor_total"))
+    return state.added()

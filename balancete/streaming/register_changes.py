@@ -57,9 +57,12 @@ def register_changes_stream(
     landing_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Merge streamed updates and deletes into the register, as if each came once and in order."""
-    output = Warehouse(spark, output_dir)
+    """Merge streamed updates and deletes into the register, as if each came once and in order.
+
+    When a run ends, the register is also written in one piece, for batch jobs to read.
+    """
+    output = Warehouse(spark, output_dir).apart_from(data_dir)
     register = StreamedRegister(read_table(spark, data_dir, REGISTER_TABLE), output)
     requests = table_stream(spark, landing_dir or data_dir, "api_requests", pace)
     run_batches(requests, register.merge, output, "register_changes", pace)
-    return register.current()
+    return output.overwrite(REGISTER_TABLE, register.current())

@@ -12,7 +12,7 @@ from balancete.operators.baskets import frequent_pairs
 from balancete.operators.classifier import learn_and_predict
 from balancete.operators.clustering import assign_segments
 from balancete.operators.pairs import GroupSizes, tiled_pairs
-from balancete.operators.skew import Salting, skew_join
+from balancete.operators.skew import Salting, many_to_many_join, skew_join
 from balancete.session import session_settings
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -40,8 +40,21 @@ def test_skew_join_shares_a_hot_key_between_tasks(spark, as_if_large):
     assert max(hot_rows.values()) <= hot_rows.total() / 2
 
 
+def test_many_to_many_join_with_keys_hot_on_one_side_or_both(spark, as_if_large):
+    left = spark.range(0, 1500, 1, 4).selectExpr(
+        "if(id < 1400, id % 2, id - 1400) AS key", "id AS a"
+    )
+    right = spark.range(0, 1500, 1, 5).selectExpr(
+        "if(id < 1400, id % 2 + 1, id - 1400) AS key", "id"
+    )
+    checksum = [F.count("*"), F.sum(F.hash("key", "a", "id"))]
+    joined = many_to_many_join(left, right, ["key"])
+    assert joined.columns == ["key", "a", "id"]
+    assert joined.agg(*checksum).first() == left.join(right, "key").agg(*checksum).first()
+
+
 def test_small_tables_are_not_sampled_or_salted(spark):
-    assert not Salting.of(skewed_rows(spark), ["key"]).hot_hashes
+    assert not Salting.of(skewed_rows(spark), ["key"]).hot_keys
 
 
 def test_full_joins_cannot_be_salted(spark):

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from balancete.plans.expenses.register import register_listing
 from balancete.plans.invoices.billing import count_invoices
 from balancete.schemas import HEADER_TABLE, ITEM_TABLE
 from balancete.statements import statement
@@ -61,7 +62,7 @@ def test_intake(spark, sample_dir, landing, output_dir, crash_then_resume):
     add_file(landing, "uploads", uploads[:300] * 2)
     job()
     add_file(landing, "uploads", uploads[200:])
-    added = rows_of(crash_then_resume(job, "added_expenses"))
+    added = rows_of(crash_then_resume(job, "invoice_register"))
 
     connection = duckdb_over(sample_dir)
     saved = connection.sql(statement("document_intake_save")).filter("outcome = 'saved'")
@@ -70,7 +71,9 @@ def test_intake(spark, sample_dir, landing, output_dir, crash_then_resume):
     readings = connection.sql(statement("model_extract")).filter("outcome = 'ok'")
     fields = readings.select("upload_id, tipo_despesa, cnpj, data_emissao, valor_total, 'PENDENTE'")
     assert {row[2:] for row in added} <= set(fields.fetchall())
-    rejected = {row["upload_id"] for row in stored_rows(output_dir, "rejected_arrivals")}
+    whole = register_listing(spark, output_dir)
+    assert whole.count() == len(stored_rows(sample_dir, "invoice_register")) + len(added)
+    rejected = {row["upload_id"] for row in stored_rows(output_dir, "rejected_uploads")}
     assert rejected | {row[2] for row in added} == {row["upload_id"] for row in uploads}
 
 

@@ -35,6 +35,7 @@ def occurrence(matricula, sheet, **values):
 def exported_rows(output_dir):
     (export,) = Path(output_dir).glob("ListaAtivosVR_*")
     assert re.fullmatch(r"ListaAtivosVR_\d{8}_\d{6}", export.name)
+    assert stored_rows(output_dir, "voucher_roster")[0]["export_path"] == str(export)
     rows = []
     for part in export.glob("*.csv"):
         with part.open(encoding="utf-8", newline="") as lines:
