@@ -143,12 +143,11 @@ def register_history(register: DataFrame, requests: DataFrame) -> DataFrame:
         stored_rows=F.isnull("request_id").cast("int"),
         deletes=F.col("operacao").eqNullSafe(DELETE).cast("int"),
     )
-    events = materialize(events.where(F.col("stored_rows") > 0))
-    endings = events.selectExpr(
+    endings = events.where(not_null("request_id")).selectExpr(
         "id", "version_no - 1 AS version_no", "request_id AS to_request", "operacao AS ended_by"
     )
     return (
-        events.where(F.col("deletes") == 0)
+        events.where((F.col("stored_rows") > 0) & (F.col("deletes") == 0))
         .join(endings, ["id", "version_no"], "left")
         .select(
             "id",

@@ -216,7 +216,7 @@ def price_outliers(items: DataFrame, factor: int, min_peers: int) -> DataFrame:
         INVOICE_KEY, "numero_produto", "product", upper_trim("unidade").alias("unit"), price
     )
     priced = priced.where(not_null("unit") & (price > 0))
-    prices = priced.groupBy(*peers, "valor_unitario").count()
+    prices = materialize(priced.groupBy(*peers, "valor_unitario").count())
     ranked = running_totals(prices, peers, ["valor_unitario"], seen=F.col("count"))
     middle = F.expr("(seen_overall + 1) div 2")
     medians = ranked.where(

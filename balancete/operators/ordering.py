@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import ColumnOrName
+from balancete.operators.skew import MAX_HOT_KEYS, Salting
 from balancete.session import materialize, materialize_observed
 
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
@@ -56,29 +57,51 @@ def running_totals(
     """Add up non-null `measures` along `order_by`, which must be unique within each key.
 
     Each measure gives the column `<name>`, its sum up to and including the row, and the column
-    `<name>_overall`, its sum over the whole key. Without `keys`, the table is one group.
+    `<name>_overall`, its sum over the whole key. Without `keys`, the table is one group. Only hot
+    keys are sliced; the others need no more than a plain window.
     """
     amounts = {f"_{name}": measure for name, measure in measures.items()}
-    sliced = materialize(
-        rows.withColumns(amounts)
-        .repartitionByRange(*keys, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order_by)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
-    for name in measures:
-        before = F.coalesce(f"_carried.{name}_before", F.lit(0))
-        elsewhere = F.coalesce(f"_carried.{name}_elsewhere", F.lit(0))
-        totals[name] = F.sum(f"_{name}").over(so_far) + before
-        totals[f"{name}_overall"] = F.sum(f"_{name}").over(whole) + elsewhere
+    rows, names = rows.withColumns(amounts), list(measures)
+    salting = Salting.of(rows, keys) if keys else None
+    if salting is None or len(salting.hot_keys) == MAX_HOT_KEYS:
+        return _sliced_totals(rows, keys, order_by, names).drop(*amounts)
+
+    totals = rows.where(~salting.is_hot()).withColumns(_window_totals(keys, order_by, names))
+    if salting.hot_keys:
+        hot_rows = rows.where(salting.is_hot())
+        totals = totals.unionByName(_sliced_totals(hot_rows, keys, order_by, names))
+    return totals.drop(*amounts)
+
+
+def _window_totals(
+    keys: Sequence[str], order_by: Sequence[ColumnOrName], names: Sequence[str]
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*keys).orderBy(*order_by)
+    frames = {
+        "": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "_overall": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {
+        name + suffix: F.sum(f"_{name}").over(frame)
+        for name in names
+        for suffix, frame in frames.items()
+    }
+
+
+def _sliced_totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], names: Sequence[str]
+) -> DataFrame:
+    ranges = rows.repartitionByRange(*keys, *order_by)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    totals = _window_totals(["_slice", *keys], order_by, names)
+    for name in names:
+        totals[name] += F.coalesce(f"_carried.{name}_before", F.lit(0))
+        totals[f"{name}_overall"] += F.coalesce(f"_carried.{name}_elsewhere", F.lit(0))
 
     # At most two keys reach beyond each slice, so this side is bounded by the number of slices.
-    carried = F.broadcast(_carried_over(sliced, keys, list(measures)))
+    carried = F.broadcast(_carried_over(sliced, keys, names))
     joined = sliced.join(carried, F.struct("_slice", *keys) == F.col("_part"), "left")
-    return joined.withColumns(totals).drop("_slice", "_part", "_carried", *amounts)
+    return joined.withColumns(totals).drop("_slice", "_part", "_carried")
 
 
 def _carried_over(sliced: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

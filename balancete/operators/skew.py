@@ -65,6 +65,10 @@ class Salting:
         ]
         return F.coalesce(*cases, F.lit(1))
 
+    def is_hot(self) -> Column:
+        """Whether a row has a key that is split. Never null."""
+        return self._ways() > 1
+
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one value in the new column `salt`."""
         # Unlike a random number, the partition id is the same when a lost task runs again, and

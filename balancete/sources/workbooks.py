@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
+from zipfile import ZipFile, ZipInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.sources.archives import ARCHIVE_ERRORS, UNREADABLE_ARCHIVE, open_archive
 from balancete.sources.deliveries import decode_files
-from balancete.sources.xlsx import WORKBOOK_ERRORS, MissingSheet, sheet_rows
+from balancete.sources.xlsx import WORKBOOK_ERRORS, MissingSheet, check_unpacked_size, sheet_rows
 
 _ROW_COLUMNS = "member string, row_no int, cells array<string>, reject_reason string, detail string"
 
@@ -25,10 +27,12 @@ class _SheetRow(NamedTuple):
     detail: str | None = None
 
 
-def _read_workbook(content: bytes, member: str | None, sheet_name: str | None) -> list[_SheetRow]:
-    """All rows or none. The file format ends a sheet at about a million rows."""
+def _read_workbook(
+    read_bytes: Callable[[], bytes], member: str | None, sheet_name: str | None
+) -> list[_SheetRow]:
+    """All rows of a workbook or, if it is damaged anywhere, none."""
     try:
-        rows = [_SheetRow(member, *row) for row in sheet_rows(content, sheet_name)]
+        rows = [_SheetRow(member, *row) for row in sheet_rows(read_bytes(), sheet_name)]
     except MissingSheet:
         return [_SheetRow(member, reject_reason="missing_sheet", detail=sheet_name)]
     except WORKBOOK_ERRORS as error:
@@ -36,6 +40,15 @@ def _read_workbook(content: bytes, member: str | None, sheet_name: str | None) -
     return [_SheetRow(member), *rows]
 
 
+def _unpack(archive: ZipFile, entry: ZipInfo) -> bytes:
+    check_unpacked_size([entry])
+    return archive.read(entry)
+
+
+def _read_loose_file(file_name: str, content: bytes, sheet_name: str | None) -> list[_SheetRow]:
+    return _read_workbook(lambda: content, None, sheet_name)
+
+
 def _read_archive(file_name: str, content: bytes) -> Iterator[_SheetRow]:
     try:
         archive, members = open_archive(content)
@@ -46,7 +59,7 @@ def _read_archive(file_name: str, content: bytes) -> Iterator[_SheetRow]:
     # As when unpacking to disk, the last of several members with one name replaces the others.
     workbooks = {member.name: member.entry for member in members if member.route == "workbook"}
     for name, entry in workbooks.items():
-        yield from _read_workbook(archive.read(entry), name, None)
+        yield from _read_workbook(partial(_unpack, archive, entry), name, None)
 
 
 def workbook_rows(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame:
@@ -55,9 +68,7 @@ def workbook_rows(workbooks: DataFrame, sheet_name: str | None = None) -> DataFr
     `cells` holds the values as text from column A on, with null for empty cells. Each workbook
     also has one row without a `row_no`, which carries the `reject_reason` if it is unreadable.
     """
-    return decode_files(
-        workbooks, lambda _, content: _read_workbook(content, None, sheet_name), _ROW_COLUMNS
-    )
+    return decode_files(workbooks, partial(_read_loose_file, sheet_name=sheet_name), _ROW_COLUMNS)
 
 
 def archived_workbook_rows(archives: DataFrame) -> DataFrame:

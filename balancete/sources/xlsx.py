@@ -6,7 +6,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
@@ -15,6 +15,9 @@ from balancete.sources.archives import ARCHIVE_ERRORS
 
 WORKBOOK_ERRORS = (*ARCHIVE_ERRORS, ParseError, LookupError, ArithmeticError)
 
+# A sheet ends at about a million rows, so a file that unpacks to more is no honest workbook.
+MAX_UNPACKED_BYTES = 2 << 30
+
 # Ids of the built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -26,6 +29,12 @@ class MissingSheet(LookupError):
     """The workbook has no sheet of the wanted name."""
 
 
+def check_unpacked_size(entries: Iterable[zipfile.ZipInfo]) -> None:
+    """Raise `ValueError` for a ZIP bomb, before any of it is held in memory."""
+    if sum(entry.file_size for entry in entries) > MAX_UNPACKED_BYTES:
+        raise ValueError(f"unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+
+
 def _rich_text(holder: Element) -> str:
     runs = holder.findall("{*}t") + holder.findall("{*}r/{*}t")
     text = "".join(run.text or "" for run in runs)
@@ -52,6 +61,7 @@ def _column_number(cell_name: str) -> int:
 class _Workbook:
     def __init__(self, content: bytes) -> None:
         self.package = zipfile.ZipFile(io.BytesIO(content))
+        check_unpacked_size(self.package.infolist())
         self.book = fromstring(self.package.read("xl/workbook.xml"))
         self.strings = [_rich_text(item) for item in self._optional_part("xl/sharedStrings.xml")]
         self.date_styles = self._date_styles()
@@ -80,7 +90,7 @@ class _Workbook:
 
     def cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
-        namespace = cell.tag[:-1]
+        namespace = cell.tag.removesuffix("c")
         if kind == "inlineStr":
             return "".join(map(_rich_text, cell.findall(namespace + "is")))
         stored = cell.findtext(namespace + "v")
@@ -101,7 +111,7 @@ class _Workbook:
 
     def row_cells(self, row: Element) -> list[str | None]:
         values, column_no = {}, 0
-        for cell in row.findall(row.tag[:-3] + "c"):
+        for cell in row.findall(row.tag.removesuffix("row") + "c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1
             if text := self.cell_text(cell):
                 values[column_no] = text

@@ -92,13 +92,16 @@ def test_number_rows_across_slices(spark, as_if_large):
 
 def test_running_totals_carry_hot_and_null_keys_across_slices(spark, as_if_large):
     chance = random.Random(2)
-    rows = [(chance.choice([None, None, 1, 1, 1, n]), n, chance.randint(-5, 9)) for n in range(400)]
+    rows = [
+        (chance.choice([None, None, 1, 1, 1, n]), n, chance.randint(-5, 9)) for n in range(3000)
+    ]
     expected = []
     for key in {row[0] for row in rows}:
         own = [row for row in rows if row[0] == key]
         sums = list(accumulate(row[2] for row in own))
         expected += [(*row, total, sums[-1]) for row, total in zip(own, sums)]
     table = frame(spark, "key int, time int, amount int", rows)
+    assert len(Salting.of(table, ["key"]).hot_keys) >= 2
     totals = ordering.running_totals(table, ["key"], ["time"], total=F.col("amount"))
     assert_same_rows(totals, expected)
 

@@ -7,6 +7,8 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from balancete.plans.adhoc import run_user_sql
 from balancete.plans.vouchers import roster, workbooks
 from balancete.sources.xlsx import sheet_rows
@@ -66,6 +68,12 @@ def test_cell_values_as_text():
     assert list(sheet_rows(from_1904, None)) == [(1, ["1904-01-02"])]
 
 
+def test_a_zip_bomb_is_not_unpacked(monkeypatch):
+    monkeypatch.setattr("balancete.sources.xlsx.MAX_UNPACKED_BYTES", 2000)
+    with pytest.raises(ValueError, match="unpacks to more"):
+        list(sheet_rows(workbook([["x" * 2000]]), None))
+
+
 def test_workbooks_of_the_sample(spark, sample_dir):
     columns, cells = [], []
     for file_id, member, table, names, data in by_hand.payroll_workbooks(sample_dir):
