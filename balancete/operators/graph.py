@@ -23,7 +23,7 @@ STEPS_BETWEEN_SAVES = 10
 _POOL = ""
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by edges to the smallest node that the batch connects to."""
     for batch in batches:
         ends = np.stack([column.to_numpy() for column in batch.columns])
@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("source", "target")
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_contract_batches, edges.schema))
+        edges = materialize(edges.distinct().mapInArrow(_merge_within_batches, edges.schema))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(materialize(_large_star(edges).distinct()))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.skew import skew_join
@@ -35,16 +35,20 @@ class GroupSizes(NamedTuple):
         return self.table.where(F.col("size") > size)
 
 
-def tiled_pairs(members: DataFrame, sizes: GroupSizes, tile_side: int = TILE_SIDE) -> DataFrame:
+def tiled_pairs(
+    members: DataFrame, sizes: GroupSizes, tile_side: int = TILE_SIDE, keep: Column | None = None
+) -> DataFrame:
     """`a` and `b`, with `a` smaller, once per `group` that holds both as a `member`.
 
     `members` must be free of repeated rows, and no group may be larger than `sizes` says. A
     large group is hashed into blocks of about `tile_side` members, and no task holds more than
-    two of its blocks at a time.
+    two of its blocks at a time. Pairs that fail `keep`, a symmetric test of `a` and `b`, never
+    leave their task.
     """
+    keep = F.lit(True) if keep is None else keep
     gathered = F.collect_list("member").alias("members")
     if sizes.largest <= tile_side:
-        return _within_blocks(members.groupBy("group").agg(gathered))
+        return _within_blocks(members.groupBy("group").agg(gathered), keep)
 
     block_count = F.coalesce(F.ceil(F.col("size") / tile_side), F.lit(1))
     blocks = materialize(
@@ -53,18 +57,19 @@ def tiled_pairs(members: DataFrame, sizes: GroupSizes, tile_side: int = TILE_SID
         .groupBy("group", "blocks", F.pmod(F.xxhash64("member"), F.col("blocks")).alias("block"))
         .agg(gathered)
     )
-    return _within_blocks(blocks).union(_across_blocks(blocks.where(F.col("blocks") > 1)))
+    across = _across_blocks(blocks.where(F.col("blocks") > 1), keep)
+    return _within_blocks(blocks, keep).union(across)
 
 
-def _within_blocks(blocks: DataFrame) -> DataFrame:
+def _within_blocks(blocks: DataFrame, keep: Column) -> DataFrame:
     return (
         blocks.select("members", F.explode("members").alias("a"))
         .select("a", F.explode("members").alias("b"))
-        .where(F.col("a") < F.col("b"))
+        .where((F.col("a") < F.col("b")) & keep)
     )
 
 
-def _across_blocks(blocks: DataFrame) -> DataFrame:
+def _across_blocks(blocks: DataFrame, keep: Column) -> DataFrame:
     partners = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     sides = partners.where(F.col("partner") != F.col("block")).select(
         "group", F.sort_array(F.array("block", "partner")).alias("tile"), "members"
@@ -77,7 +82,8 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
         .agg(F.collect_list("members").alias("sides"))
     )
     return (
-        tiles.select(F.col("sides")[1].alias("others"), F.explode(F.col("sides")[0]).alias("one"))
-        .select("one", F.explode("others").alias("other"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        tiles.select(F.col("sides")[1].alias("others"), F.explode(F.col("sides")[0]).alias("a"))
+        .select("a", F.explode("others").alias("b"))
+        .where(keep)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )

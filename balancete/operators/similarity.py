@@ -1,4 +1,8 @@
-"""Finding word sets that are nearly the same, without comparing each with each."""
+"""Finding word sets that are nearly the same, without comparing each with each.
+
+MinHash bands put likely pairs into the same bucket. Two exact filters then thin out what shared
+boilerplate brings together, and only the pairs that are left have their words compared.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +19,12 @@ from balancete.session import materialize, materialize_observed
 
 # The chance to miss a pair that lies exactly on the threshold. It falls steeply above it.
 MISS_PROBABILITY = 0.002
-CROWDED_BUCKET = 100
+CROWDED_BUCKET = 2000
 
 _MAX_BANDS = 200
+_ROUNDING_MARGIN = 1e-9
 _WORDS_PER_STEP = 1024
+_BITMAP_FIELDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def band_layout(set_count: int, threshold: float) -> tuple[int, int]:
@@ -27,7 +33,7 @@ def band_layout(set_count: int, threshold: float) -> tuple[int, int]:
     Bands widen as the collection grows, which keeps chance collisions down, and there are always
     enough of them to stay within `MISS_PROBABILITY`.
     """
-    width = max(4, math.ceil(math.log(max(set_count, 1), 4)))
+    width = max(4, math.ceil(math.log(max(set_count, 1), 5)))
     while True:
         collision = min(threshold**width, 1 - MISS_PROBABILITY)
         bands = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision))
@@ -36,21 +42,39 @@ def band_layout(set_count: int, threshold: float) -> tuple[int, int]:
         width -= 1
 
 
-def _band_hashes(words: Column, bands: int, width: int) -> Column:
+def _sketch(words: Column, bands: int, width: int) -> Column:
+    """A struct of the set's band hashes, and a `bitmap` in which each word has flipped one bit."""
     multipliers = np.random.default_rng(0).integers(2**63, size=bands * width, dtype=np.uint64)
     multipliers = multipliers * np.uint64(2) + np.uint64(1)
+    bits = 64 * len(_BITMAP_FIELDS)
 
-    def hash_bands(hashed_words: pa.Array) -> pa.Array:
-        signatures = []
+    def sketch_batch(hashed_words: pa.Array) -> pa.Array:
+        band_hashes, bitmaps = [], []
         for row in hashed_words:
-            hashes = row.values.to_numpy().view(np.uint64)
-            steps = np.split(hashes, range(_WORDS_PER_STEP, len(hashes), _WORDS_PER_STEP))
-            minima = np.min([np.outer(step, multipliers).min(axis=0) for step in steps], axis=0)
-            signatures.append(minima.reshape(bands, width).sum(axis=1).view(np.int64))
-        return pa.array(signatures, pa.list_(pa.int64()))
+            hashes = row.values.to_numpy()
+            minima = np.full_like(multipliers, 2**64 - 1)
+            for start in range(0, len(hashes), _WORDS_PER_STEP):
+                step = hashes[start : start + _WORDS_PER_STEP].view(np.uint64)
+                minima = np.minimum(minima, np.outer(step, multipliers).min(axis=0))
+            band_hashes.append(minima.reshape(bands, width).sum(axis=1).view(np.int64))
+            flips = np.bincount(hashes % bits, minlength=bits)
+            bitmaps.append(np.packbits(flips % 2).view(np.int64))
+        parts = [pa.array(part, pa.list_(pa.int64())) for part in (band_hashes, bitmaps)]
+        return pa.StructArray.from_arrays(parts, ["bands", "bitmap"])
 
     hashed_words = F.transform(words, lambda word: F.xxhash64(word))
-    return F.arrow_udf(hash_bands, "array<bigint>")(hashed_words)
+    return F.arrow_udf(sketch_batch, "bands array<bigint>, bitmap array<bigint>")(hashed_words)
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Each bit in which two bitmaps differ proves a word that only one of the two sets has.
+
+    This is the filter of Sandes et al., "Bitmap filter: Speeding up exact set similarity joins
+    with bitwise operations" (2020).
+    """
+    differing = F.expr(" + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITMAP_FIELDS))
+    allowed_share = (1 - threshold) / (1 + threshold) + _ROUNDING_MARGIN
+    return differing <= (F.col("a.size") + F.col("b.size")) * allowed_share
 
 
 def _rarest_words(sets: DataFrame, threshold: float) -> DataFrame:
@@ -59,14 +83,14 @@ def _rarest_words(sets: DataFrame, threshold: float) -> DataFrame:
     This is the prefix filter of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007).
     """
     size = F.size("words")
-    needed = size - F.ceil(size * threshold - 1e-9) + 1
-    held = sets.select("member", needed.alias("needed"), F.explode("words").alias("word"))
-    rarity = F.row_number().over(Window.partitionBy("member").orderBy("count", "word"))
+    needed = size - F.ceil(size * threshold - _ROUNDING_MARGIN) + 1
+    held = sets.select("set_no", needed.alias("needed"), F.explode("words").alias("word"))
+    rarity = F.row_number().over(Window.partitionBy("set_no").orderBy("count", "word"))
     return (
         skew_join(held, held.groupBy("word").count(), ["word"])
         .withColumn("rarity", rarity)
         .where(F.col("rarity") <= F.col("needed"))
-        .select("member", "word")
+        .select("set_no", "word")
     )
 
 
@@ -82,8 +106,9 @@ def _split_crowded(
     A bucket stays whole if splitting would not save comparisons: its members really are alike.
     """
     in_crowds = materialize(skew_join(buckets, crowded, ["group"], "left_semi"))
-    rare = _rarest_words(sets.join(in_crowds, "member", "left_semi"), threshold)
-    parts = materialize(in_crowds.join(rare, "member"))
+    in_crowds = in_crowds.withColumn("set_no", F.col("member.set_no"))
+    rare = _rarest_words(sets.join(in_crowds, "set_no", "left_semi"), threshold)
+    parts = materialize(in_crowds.join(rare, "set_no"))
     worth_it = materialize(
         parts.groupBy("group", "word")
         .count()
@@ -98,19 +123,28 @@ def _split_crowded(
 
 
 def _candidates(sets: DataFrame, set_count: int, threshold: float, crowded_size: int) -> DataFrame:
-    """The pairs of sets that share a MinHash band and, in a crowded band, a rare word."""
-    hashes = _band_hashes(F.col("words"), *band_layout(set_count, threshold))
-    buckets = materialize(sets.select(F.explode(hashes).alias("group"), "member"))
+    """The numbers `a` and `b` of the sets that share a bucket and pass both filters."""
+    sketched = sets.withColumn(
+        "sketch", _sketch(F.col("words"), *band_layout(set_count, threshold))
+    )
+    bitmap = [F.col("sketch.bitmap")[at].alias(name) for at, name in enumerate(_BITMAP_FIELDS)]
+    member = F.struct("set_no", F.size("words").alias("size"), *bitmap)
+    buckets = materialize(
+        sketched.select("sketch.bands", member.alias("member")).select(
+            F.explode("bands").alias("group"), "member"
+        )
+    )
     sizes = GroupSizes.of(buckets)
     shared = skew_join(buckets, sizes.table, ["group"], "left_semi")
     if sizes.largest > crowded_size:
         shared = _split_crowded(materialize(shared), sizes.above(crowded_size), sets, threshold)
         sizes = GroupSizes.of(shared)
-    return materialize(tiled_pairs(shared, sizes).distinct())
+    pairs = tiled_pairs(shared, sizes, keep=_may_be_similar(threshold))
+    return materialize(pairs.selectExpr("a.set_no AS a", "b.set_no AS b").distinct())
 
 
 def _similar_sets(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    word_lists = sets.select("member", "set_key", "words")
+    word_lists = sets.select("set_no", "set_key", "words")
     with_a = skew_join(candidates, word_lists.toDF("a", "set_a", "words_a"), ["a"])
     both = skew_join(with_a, word_lists.toDF("b", "set_b", "words_b"), ["b"], keys_like=candidates)
     shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -136,7 +170,7 @@ def similar_pairs(
     sets, totals = materialize_observed(
         keyed.groupBy("set_key")
         .agg(F.first("words").alias("words"), F.count("*").alias("size"))
-        .withColumn("member", F.monotonically_increasing_id()),
+        .withColumn("set_no", F.monotonically_increasing_id()),
         sets=F.count("*"),
         most_copies=F.max("size"),
     )

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Small row groups let many tasks read what one task wrote, such as the rows of a huge archive.
+_ROW_GROUP_BYTES = 8 << 20
+
 # No result depends on these settings; jobs accept any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -80,7 +83,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_dir(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
