@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce, wraps
 from operator import and_
 
 from pyspark.sql import Column
@@ -19,3 +20,17 @@ def as_column(column: ColumnOrName) -> Column:
 def not_null(*columns: ColumnOrName) -> Column:
     """Whether all the columns have a value. Unlike `dropna`, this filter reaches the file scan."""
     return reduce(and_, map(F.isnotnull, columns))
+
+
+def built_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression that `function` builds for a column name.
+
+    Every step of building one is a call to the JVM, which a stream would repeat for each batch.
+    """
+    remembered = cache(function)
+
+    @wraps(function)
+    def build(column: ColumnOrName, *args: object, **kwargs: object) -> Column:
+        return (remembered if isinstance(column, str) else function)(column, *args, **kwargs)
+
+    return build

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnOrName, as_column
+from balancete.functions.columns import ColumnOrName, as_column, built_once
 from balancete.functions.text import matches
 
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -28,11 +28,13 @@ def _iso_text(text: ColumnOrName, suffix: str) -> Column:
     )
 
 
+@built_once
 def parse_date(text: ColumnOrName) -> Column:
     """Read a day in either notation; other shapes and impossible days give null."""
     return _iso_text(text, "").try_cast("date")
 
 
+@built_once
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read a day in either notation, optionally followed by HH:mm:ss, as a wall-clock time."""
     return _iso_text(text, _OPTIONAL_TIME).try_cast("timestamp_ntz")
@@ -59,6 +61,7 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(as_column(time).cast("date"), "month")
 
 
+@built_once
 def leave_return_date(note: ColumnOrName, year: int) -> Column:
     """The day of `year` with which a note such as 'retorno em 09/05' ends, else null."""
     day = F.regexp_extract(F.trim(note), r"(?is)\Aretorno.*(\d\d/\d\d)\z", 1)

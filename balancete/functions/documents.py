@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnOrName, as_column
+from balancete.functions.columns import ColumnOrName, as_column, built_once
 
 XML, IMAGE, PDF, UNSUPPORTED = "xml", "image", "pdf", "unsupported"
 
@@ -17,6 +17,7 @@ _UTF8_SEQUENCE = (
 )
 
 
+@built_once
 def document_kind(content_type: ColumnOrName) -> Column:
     """'xml', 'image', 'pdf' or 'unsupported', by the MIME type in any case."""
     mime = F.lower(content_type)
@@ -33,6 +34,7 @@ def content_hash(content: ColumnOrName) -> Column:
     return F.md5(content)
 
 
+@built_once
 def decode_utf8(content: ColumnOrName) -> Column:
     """Decode bytes as UTF-8, leaving out every byte that is part of no valid sequence.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnOrName, as_column
+from balancete.functions.columns import ColumnOrName, as_column, built_once
 from balancete.functions.text import matches
 
 MONEY = "decimal(18,2)"
@@ -19,6 +19,7 @@ _ORDINARY_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?"
 _VANISHING_NUMBER = rf"{_MANTISSA}[eE]-0*+\d{{4,}}|[+-]?(?:0+\.?0*|\.0+)[eE][+-]?\d+"
 
 
+@built_once
 def dot_decimal(text: ColumnOrName, decimal_type: str = MONEY) -> Column:
     """Read a number such as '-12.5' or '1.5e3', rounding half away from zero.
 

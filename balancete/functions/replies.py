@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnOrName, as_column
+from balancete.functions.columns import ColumnOrName, as_column, built_once
 from balancete.functions.numbers import dot_decimal
 from balancete.functions.text import empty_to_null
 
@@ -55,6 +55,7 @@ def _text_or_null(text: Column) -> Column:
     return _using(F.btrim(text, F.lit(" \t\r\n")), empty_to_null)
 
 
+@built_once
 def blocks_text(body: ColumnOrName) -> Column:
     """The text of a response that comes as a list of blocks; null if there is none."""
     blocks = F.try_variant_get(json_object(body, "blocks variant").blocks, "$", "array<variant>")
@@ -62,6 +63,7 @@ def blocks_text(body: ColumnOrName) -> Column:
     return _text_or_null(F.array_join(pieces, ""))
 
 
+@built_once
 def first_choice_text(body: ColumnOrName) -> Column:
     """The text of a response that comes as a list of choices; null if there is none."""
     choices = json_object(body, "choices variant").choices
@@ -83,6 +85,7 @@ def unfence_json(reply: ColumnOrName) -> Column:
     return F.coalesce(F.substring_index(after_fence, "```", 1), reply)
 
 
+@built_once
 def expense_record(reply: ColumnOrName) -> Column:
     """The register fields in a model's reply, as a struct; null unless it is one JSON object.
 

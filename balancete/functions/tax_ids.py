@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnOrName, as_column
+from balancete.functions.columns import ColumnOrName, as_column, built_once
 from balancete.functions.text import digits, matches
 
 CNPJ_LENGTH = 14
@@ -16,6 +16,7 @@ FIRST_CHECK_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 SECOND_CHECK_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
 
+@built_once
 def tax_id(text: ColumnOrName) -> Column:
     """The digits of a tax id with lost leading zeros put back; null without any digit."""
     # Padding by hand, since `lpad` would also cut ids that have too many digits.
@@ -36,6 +37,7 @@ def check_digit_holds(digit_array: Column, weights: tuple[int, ...]) -> Column:
     return digit_array[len(weights)].cast("int") == total * 10 % 11 % 10
 
 
+@built_once
 def is_valid_cnpj(text: ColumnOrName) -> Column:
     """Whether the text holds 14 digits, not all zero, with both check digits right. Never null."""
     number = digits(text)

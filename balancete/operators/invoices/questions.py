@@ -87,8 +87,8 @@ def stored_sql(questions: DataFrame) -> RecordedService:
 def _as_text(result: DataFrame) -> DataFrame:
     """Each row as one `answer`: its values as text, separated by '|'."""
     names = [f"c{index}" for index in range(len(result.columns))]
-    values = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in names]
-    return result.toDF(*names).select(F.concat_ws("|", *values).alias("answer"))
+    values = ", ".join(f"coalesce(string({name}), 'NULL')" for name in names)
+    return result.toDF(*names).selectExpr(f"concat_ws('|', {values}) AS answer")
 
 
 def _attempt(sql: ReadOnlySql, folder: str, asked: Row) -> _Attempt:

@@ -17,6 +17,8 @@ _CLOSING_SEMICOLON = re.compile(r";(?:\s|;|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/
 
 # Plan nodes that read nothing but the query's own text.
 _SELF_CONTAINED = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
+
+_MAY_CALL_JAVA = re.compile("reflect|java_method|identifier", re.IGNORECASE)
 _JAVA_CALL = '"class":"org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection"'
 
 
@@ -39,13 +41,15 @@ class ReadOnlySql:
 
     def query(self, sql: str) -> DataFrame:
         """The query as a DataFrame that has not run yet. Raises `QueryRefused`."""
+        if "${" in sql:
+            raise QueryRefused("the query uses ${...}, which Spark fills from the environment")
         try:
             result = self._spark.sql(self._single_query(sql))
         except PySparkException as error:
             raise QueryRefused(str(error).strip().partition("\n")[0]) from error
         plan = result._jdf.queryExecution().analyzed()
         self._check_inputs(plan)
-        if _JAVA_CALL in plan.toJSON():
+        if _MAY_CALL_JAVA.search(sql) and _JAVA_CALL in plan.toJSON():
             raise QueryRefused("the query calls Java methods")
         return result
 

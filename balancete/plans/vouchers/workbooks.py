@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,28 @@ def _sheet_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return archived_workbook_rows(read_deliveries(spark, input_dir, "rh_zip"))
 
 
-def _stored_data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Sorted by table, so that a reader of one table can skip the rows of the others."""
-    rows = workbook_tables.data_rows(sheet_rows, layouts)
-    return materialize(rows.sortWithinPartitions("table_name"))
+class _Unpacked(NamedTuple):
+    """Payroll archives, decoded once for all the tables that are made of them."""
+
+    sheet_rows: DataFrame
+    layouts: DataFrame
+    data_rows: DataFrame
+
+
+def _unpack(spark: SparkSession, input_dir: str) -> _Unpacked:
+    sheet_rows = materialize(_sheet_rows(spark, input_dir))
+    layouts = materialize(workbook_tables.workbook_layouts(sheet_rows))
+    # Sorted by table, so that a reader of one table can skip the rows of the others.
+    data_rows = workbook_tables.data_rows(sheet_rows, layouts).sortWithinPartitions("table_name")
+    return _Unpacked(sheet_rows, layouts, materialize(data_rows))
+
+
+def _store_tables(output: Warehouse, unpacked: _Unpacked) -> None:
+    tables = {
+        name: workbook_tables.text_table(unpacked.data_rows, name, columns)
+        for name, columns in workbook_tables.table_columns(unpacked.layouts).items()
+    }
+    output.subfolder(WORKBOOK_FOLDER).overwrite_all(tables)
 
 
 def hr_workbook_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,19 +66,13 @@ def load_hr_workbooks(
 
     The tables are replaced in the subfolder `workbooks`; rejects go to `payroll_quarantine`.
     """
-    output = Warehouse(spark, output_dir)
-    sheet_rows = materialize(_sheet_rows(spark, input_dir))
-    layouts = materialize(workbook_tables.workbook_layouts(sheet_rows))
-    rows, columns, _ = run_together(
+    output, unpacked = Warehouse(spark, output_dir), _unpack(spark, input_dir)
+    run_together(
         spark,
-        lambda: _stored_data_rows(sheet_rows, layouts),
-        lambda: workbook_tables.table_columns(layouts),
-        lambda: output.overwrite("payroll_quarantine", rejected_workbooks(sheet_rows)),
-    )
-    output.subfolder(WORKBOOK_FOLDER).overwrite_all(
-        {name: workbook_tables.text_table(rows, name, names) for name, names in columns.items()}
+        lambda: _store_tables(output, unpacked),
+        lambda: output.overwrite("payroll_quarantine", rejected_workbooks(unpacked.sheet_rows)),
     )
-    return workbook_tables.filled_cells(rows)
+    return workbook_tables.filled_cells(unpacked.data_rows)
 
 
 def meal_voucher_export(
@@ -72,19 +85,21 @@ def meal_voucher_export(
 ) -> DataFrame:
     """Go from payroll archives to a CSV list of the employees due a meal voucher.
 
-    Each archive is a payroll of its own, and all are worked out in one plan. The table
-    `voucher_roster` names the export; `payroll_problems` lists unreadable archives and missing
-    workbooks.
+    Each archive is a payroll of its own, and all are worked out in one plan. The workbooks are
+    stored as by `load_hr_workbooks`. The table `voucher_roster` names the export, and
+    `payroll_problems` lists unreadable archives and missing workbooks.
     """
-    output = Warehouse(spark, output_dir)
-    sheet_rows = materialize(_sheet_rows(spark, input_dir))
-    layouts = materialize(workbook_tables.workbook_layouts(sheet_rows))
-    problems = workbook_tables.payroll_problems(sheet_rows, layouts)
-    rows, _ = run_together(
+    output, unpacked = Warehouse(spark, output_dir), _unpack(spark, input_dir)
+    payrolls = replace(
+        workbook_tables.archived_payrolls(unpacked.data_rows),
+        cutoff=cutoff,
+        exclude_early_leavers=exclude_early_leavers,
+    )
+    problems = workbook_tables.payroll_problems(unpacked.sheet_rows, unpacked.layouts)
+    roster, *_ = run_together(
         spark,
-        lambda: _stored_data_rows(sheet_rows, layouts),
+        lambda: publish_roster(output, voucher_roster(payrolls)),
+        lambda: _store_tables(output, unpacked),
         lambda: output.overwrite("payroll_problems", problems),
     )
-    payrolls = workbook_tables.archived_payrolls(rows)
-    payrolls = replace(payrolls, cutoff=cutoff, exclude_early_leavers=exclude_early_leavers)
-    return publish_roster(output, voucher_roster(payrolls))
+    return roster

@@ -81,8 +81,9 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_as_uploads(files: DataFrame) -> DataFrame:
-    """Treat loose files as uploads whose type is declared by their extension."""
-    return files.withColumnRenamed("file_id", "upload_id").withColumn(
+    """Treat loose files, except tables that lie among them, as uploads typed by extension."""
+    documents = files.where(~F.col("file_name").endswith(".parquet"))
+    return documents.withColumnRenamed("file_id", "upload_id").withColumn(
         "content_type", _content_type(F.col("file_name"))
     )
 

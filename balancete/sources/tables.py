@@ -78,6 +78,8 @@ class Warehouse:
         A missing table is built under another name first, so that a stopped run never leaves a
         half-made table which the next run would take for complete.
         """
+        if path_exists(self.spark, f"{self.path(name)}/batch_id=0"):
+            raise ValueError(f"{self.path(name)} belongs to a stream; added rows would stay unseen")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         if self.has(name):

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from balancete.schemas import TABLE_SCHEMAS
 from balancete.session import session_settings
@@ -29,21 +30,25 @@ class Pace:
     every: str | None = None
 
 
+def _file_source(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """The rows of a table with a declared schema, as Parquet files are added to it."""
     path = Warehouse(spark, folder).path(name)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    # The file source wants a folder or a pattern, so a single file is named by a pattern.
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(
-        path.removesuffix("parquet") + "{parquet}" if is_file(spark, path) else path
-    )
+    if is_file(spark, path):
+        # The file source wants a folder or a pattern, so a single file is named by a pattern.
+        path = path.removesuffix("parquet") + "{parquet}"
+    return _file_source(spark, TABLE_SCHEMAS[name], pace).parquet(path)
 
 
 def file_stream(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """`file_id`, `file_name` and `content` of the files that arrive in and below a folder."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "recursiveFileLookup": True}
-    return identify_files(reader.load(str(folder), **options))
+    source = _file_source(spark, BINARY_FILE_SCHEMA, pace)
+    return identify_files(source.load(str(folder), "binaryFile", recursiveFileLookup=True))
 
 
 def run_batches(

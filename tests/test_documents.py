@@ -195,6 +195,14 @@ def test_loose_files_start_a_register_with_the_default_prompts(spark, tmp_path,
     assert "PDF" in prompts["application/pdf"] and "foto" in prompts["image/jpeg"]
 
 
+def test_a_register_can_grow_in_the_folder_of_its_documents(spark, tmp_path):
+    for name in ("a", "b"):
+        folder = folder_of(tmp_path, {f"{name}.xml": f"<{name}/>".encode()})
+        result = intake.document_intake_save(spark, folder, folder, model=lambda **request: "{}")
+    assert_same_rows(rows_of(result, "outcome", "id"), [("duplicate", None), ("saved", 2)])
+    assert len(stored_rows(folder, "invoice_register")) == 2
+
+
 @pytest.mark.parametrize("first_rows", [[], [{"id": 1, "prompt": ""}], [{"id": 1}]])
 def test_later_configurations_are_no_fallback(spark, folder_with, first_rows):
     configurations = first_rows and [*first_rows, {"id": 2, "prompt": "later"}]

@@ -51,6 +51,8 @@ def test_read_only_queries_run(guarded, sql):
         "SELECT * FROM text.`{folder}`",
         "SELECT reflect('java.lang.System', 'getProperty', 'user.home')",
         "SELECT (SELECT try_reflect('java.lang.System', 'getProperty', 'user.home')) FROM notes",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'getProperty', 'user.home')",
+        "SELECT '${{env:HOME}}'",
         "SELECT TRANSFORM(id) USING 'cat' FROM notes",
         "SELECT missing FROM notes",
         "Não entendi.",

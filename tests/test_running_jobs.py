@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,12 +29,24 @@ def test_options_reach_the_job(spark, tiny_dir, tmp_path, capsys):
     assert (tmp_path / "chat_replies.parquet").is_dir()
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
+def test_intermediate_results_go_to_the_shared_folder(spark):
     files = session.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+    folder = urlsplit(session.shared_dir(spark)).path
+    assert files and all(folder in path for path in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master, settings):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    configured = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    assert session.shared_dir(session_on("yarn", configured)) == "hdfs:///shared"
+    assert Path(session.shared_dir(session_on("local[2]", {}))).parent == tmp_path
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+        session.shared_dir(session_on("yarn", {}))

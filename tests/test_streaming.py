@@ -1,5 +1,6 @@
 """Streams give the batch result however they are split, stopped and replayed."""
 
+import os
 import random
 from collections import Counter
 from datetime import datetime
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from balancete.plans.expenses.register import register_listing
 from balancete.plans.invoices.billing import count_invoices
 from balancete.schemas import HEADER_TABLE, ITEM_TABLE
+from balancete.sources.tables import Warehouse
 from balancete.statements import statement
 from balancete.streaming import batches
 from balancete.streaming.batches import Pace
@@ -45,11 +47,10 @@ def crash_then_resume(monkeypatch):
                 raise RuntimeError("stopped before the batch was committed")
             return stored
 
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="stopped"
-        ):
+        with monkeypatch.context() as patch:
             patch.setattr(batches.BatchTable, "write", write_and_fail)
-            job()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job()
         return job()
 
     return run
@@ -128,12 +129,16 @@ def test_invoice_archives(spark, landing, output_dir, crash_then_resume):
     folder_of(Path(landing), {"a.zip": first, "copy of a.zip": first})
     job()
     folder_of(Path(landing), {"a again.zip": first, "b.zip": second, "c.zip": b"no archive"})
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(Path(landing) / "b.zip", (long_ago, long_ago))
     assert_same_rows(
         crash_then_resume(job, "taken_archives"),
         [(HEADER_TABLE, datetime(2025, 1, 1).date(), 2, 1, 4), (ITEM_TABLE, None, 1, 0, None)],
     )
     assert [row["file_name"] for row in stored_rows(output_dir, "archive_quarantine")] == ["c.zip"]
     assert rows_of(count_invoices(spark, output_dir)) == [(2, 1, 0)]
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        Warehouse(spark, output_dir).append(HEADER_TABLE, spark.range(1))
 
 
 def test_daily_revenue(spark, landing, output_dir, crash_then_resume):
