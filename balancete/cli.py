@@ -11,12 +11,21 @@ from datetime import date
 from pkgutil import resolve_name
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from balancete.catalog import Job, jobs
 from balancete.session import build_session
 from balancete.streaming.batches import Pace
 
+
+def _load_model(name: str) -> Any:
+    try:
+        return resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot load {name}: {error}") from error
+
+
 # How an option is read, by the type of the job's parameter.
 _OPTION_STYLES: dict[str, dict[str, Any]] = {
     "int": {"type": int},
@@ -26,7 +35,7 @@ _OPTION_STYLES: dict[str, dict[str, Any]] = {
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence": {"nargs": "+"},
     "Mapping": {"type": json.loads, "metavar": "JSON"},
-    "Model": {"type": resolve_name, "metavar": "MODULE:NAME"},
+    "Model": {"type": _load_model, "metavar": "MODULE:NAME"},
 }
 
 
@@ -87,7 +96,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("balancete").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = job(spark, **_job_arguments(spark, options))
+    try:
+        result = job(spark, **_job_arguments(spark, options))
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"balancete: error: {error}\n")
     if save:
         result.write.parquet(save)
     else:

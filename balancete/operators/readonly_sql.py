@@ -37,7 +37,7 @@ class ReadOnlySql:
         self._spark = spark
         self._offered = {name.lower() for name in tables}
         for name, table in tables.items():
-            table.createOrReplaceTempView(name)
+            table.createOrReplaceTempView(f"`{name}`")
 
     def query(self, sql: str) -> DataFrame:
         """The query as a DataFrame that has not run yet. Raises `QueryRefused`."""
@@ -46,7 +46,8 @@ class ReadOnlySql:
         try:
             result = self._spark.sql(self._single_query(sql))
         except PySparkException as error:
-            raise QueryRefused(str(error).strip().partition("\n")[0]) from error
+            reason = str(error).strip().partition("\n")[0]
+            raise QueryRefused(f"this is not one valid, read-only query: {reason}") from error
         plan = result._jdf.queryExecution().analyzed()
         self._check_inputs(plan)
         if _MAY_CALL_JAVA.search(sql) and _JAVA_CALL in plan.toJSON():

@@ -40,7 +40,9 @@ def offered_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
             tables[name] = stacked = warehouse.read(name)
             tables |= {sheet: stacked.where(F.col("planilha") == sheet) for sheet in sheets}
     workbooks = warehouse.subfolder(WORKBOOK_FOLDER)
-    return {name: workbooks.read(name) for name in workbooks.table_names()} | tables
+    for name in workbooks.table_names():
+        tables.setdefault(name, warehouse.spark.read.parquet(workbooks.path(name)))
+    return tables
 
 
 def run_user_sql(spark: SparkSession, data_dir: str, *, sql: str = OVERVIEW_QUERY) -> DataFrame:

@@ -17,6 +17,9 @@ from balancete.sources.filesystem import matching_paths, path_exists, rename, sa
 
 log = logging.getLogger(__name__)
 
+# The partition column of the tables that a stream writes.
+BATCH_COLUMN = "batch_id"
+
 
 class Warehouse:
     """A folder of tables with one writer at a time.
@@ -53,7 +56,8 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. The schema is inferred only if none is given or declared."""
-        schema = schema or TABLE_SCHEMAS.get(name)
+        if not schema and name in TABLE_SCHEMAS:
+            return self.read(name, TABLE_SCHEMAS[name]).drop(BATCH_COLUMN)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
@@ -78,7 +82,7 @@ class Warehouse:
         A missing table is built under another name first, so that a stopped run never leaves a
         half-made table which the next run would take for complete.
         """
-        if path_exists(self.spark, f"{self.path(name)}/batch_id=0"):
+        if path_exists(self.spark, f"{self.path(name)}/{BATCH_COLUMN}=0"):
             raise ValueError(f"{self.path(name)} belongs to a stream; added rows would stay unseen")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import not_null
-from balancete.functions.numbers import MONEY_TOTAL, money_sum_or_zero
+from balancete.functions.numbers import MONEY_TOTAL, money_sum_or_zero, plain_integer
 from balancete.operators.invoices.conform import conform
 from balancete.operators.invoices.versions import INVOICE_KEY, VERSION_ORDER, is_cancelled
 from balancete.schemas import typed_columns
+from balancete.session import materialize_observed
 from balancete.sources.tables import Warehouse
 from balancete.streaming.batches import BatchTable, Pace, run_batches, table_stream
 
 _VERSION = f"struct<{typed_columns(VERSION_ORDER)}>"
-_CHANGE_COLUMNS = f"{INVOICE_KEY} string, version {_VERSION}, replaced {_VERSION}"
+_CHANGE_COLUMNS = f"{INVOICE_KEY} string, version {_VERSION}, key_month int, replaced {_VERSION}"
 _TOTAL_COLUMNS = f"issue_day date, uf_emitente string, invoice_count bigint, revenue {MONEY_TOTAL}"
 
 
+def _key_month() -> Column:
+    """The year and month that an access key spells out, by which a batch skips most of the past.
+
+    It depends on the key alone, so a malformed key costs some skipping but never a match.
+    """
+    return F.coalesce(plain_integer(F.substring(INVOICE_KEY, 3, 4)), F.lit(0))
+
+
 class DailyRevenue:
     """Totals that each batch corrects by the invoices whose current version it changed."""
 
@@ -46,19 +55,23 @@ class DailyRevenue:
         self.totals.write(totals.where(F.col("invoice_count") > 0), batch_id)
 
     def _newer_versions(self, headers: DataFrame, batch_id: int) -> DataFrame:
-        arrived = (
+        arrived, seen = materialize_observed(
             headers.where(not_null(INVOICE_KEY))
             .groupBy(INVOICE_KEY)
             .agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
+            .withColumn("key_month", _key_month()),
+            months=F.collect_set("key_month"),
         )
         known = (
             self.changes.read(before=batch_id)
+            .where(F.col("key_month").isin(list(seen["months"])))
             .join(arrived, INVOICE_KEY, "left_semi")
             .groupBy(INVOICE_KEY)
             .agg(F.max("version").alias("replaced"))
         )
         is_newer = F.isnull("replaced") | (F.col("version") > F.col("replaced"))
-        return arrived.join(known, INVOICE_KEY, "left").where(is_newer)
+        newer = arrived.join(known, INVOICE_KEY, "left").where(is_newer)
+        return newer.sortWithinPartitions("key_month")
 
 
 def daily_revenue_stream(

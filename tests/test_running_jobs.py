@@ -1,6 +1,7 @@
 """The command line, and where jobs keep their intermediate results."""
 
 from pathlib import Path
+from threading import Timer
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -9,6 +10,9 @@ import pytest
 
 from balancete import cli, session
 from balancete.catalog import jobs
+from balancete.statements import statement
+from tests.support.compare import assert_matches_sql
+from tests.support.tables import duckdb_over
 
 
 def test_every_job_is_a_command_and_is_in_the_readme():
@@ -29,6 +33,25 @@ def test_options_reach_the_job(spark, tiny_dir, tmp_path, capsys):
     assert (tmp_path / "chat_replies.parquet").is_dir()
 
 
+def test_a_mistake_ends_with_one_line(spark, tiny_dir, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["run_user_sql", tiny_dir, "--sql", "DROP TABLE notas_fiscais_itens"])
+    assert "error: this is not one valid, read-only query" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("name", ["apply_register_requests", "register_history"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, rough_dir, as_if_large, name):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    losses = [Timer(delay, tracker.removeOutputsOnExecutor, [executor]) for delay in (1, 2, 3)]
+    for loss in losses:
+        loss.start()
+    result = jobs()[name](spark, rough_dir)
+    for loss in losses:
+        loss.join()
+    assert_matches_sql(result, duckdb_over(rough_dir), statement(name))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = session.materialize(spark.range(3)).inputFiles()
     folder = urlsplit(session.shared_dir(spark)).path

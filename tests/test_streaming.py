@@ -11,10 +11,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from balancete.plans.expenses.register import register_listing
 from balancete.plans.invoices.billing import count_invoices
-from balancete.schemas import HEADER_TABLE, ITEM_TABLE
-from balancete.sources.tables import Warehouse
+from balancete.schemas import HEADER_TABLE, ITEM_TABLE, REGISTER_COLUMNS
+from balancete.sources.tables import Warehouse, read_table
 from balancete.statements import statement
 from balancete.streaming import batches
 from balancete.streaming.batches import Pace
@@ -72,7 +71,8 @@ def test_intake(spark, sample_dir, landing, output_dir, crash_then_resume):
     readings = connection.sql(statement("model_extract")).filter("outcome = 'ok'")
     fields = readings.select("upload_id, tipo_despesa, cnpj, data_emissao, valor_total, 'PENDENTE'")
     assert {row[2:] for row in added} <= set(fields.fetchall())
-    whole = register_listing(spark, output_dir)
+    whole = read_table(spark, output_dir, "invoice_register")
+    assert whole.columns == list(REGISTER_COLUMNS)
     assert whole.count() == len(stored_rows(sample_dir, "invoice_register")) + len(added)
     rejected = {row["upload_id"] for row in stored_rows(output_dir, "rejected_uploads")}
     assert rejected | {row[2] for row in added} == {row["upload_id"] for row in uploads}

@@ -90,7 +90,7 @@ def test_workbooks_become_one_table_per_name(spark, tmp_path, output_dir):
     first = {
         "FÉRIAS.xlsx": workbook([["Dias", None, "dias ", "File id"], [1, None, 2, 3, 4], [], [5]]),
         "Base dias uteis.xlsx": workbook([["a", "long", "title"], ["Sindicato"], ["x"]]),
-        "Vazia.xlsx": workbook([]),
+        "2025.xlsx": workbook([]),
         "???.xlsx": workbook([["a"], ["b"]]),
         "VR MENSAL 05.2025.xlsx": b"never opened",
         "Quebrada.xlsx": b"not a workbook",
@@ -118,7 +118,7 @@ def test_workbooks_become_one_table_per_name(spark, tmp_path, output_dir):
         ],
     )
     tables = Path(output_dir) / "workbooks"
-    assert {path.stem for path in tables.iterdir()} == {"ferias", "base_dias_uteis", "vazia"}
+    assert {path.stem for path in tables.iterdir()} == {"ferias", "base_dias_uteis", "2025"}
     assert stored_rows(tables, "base_dias_uteis") == [{"file_id": 1, "row_no": 3, "sindicato": "x"}]
     assert [
         row["member"] for row in stored_rows(output_dir, "payroll_quarantine")
