@@ -37,12 +37,8 @@ def assign_segments(rows: DataFrame, features: Sequence[Column], segments: int)
         return rows.withColumn("segment", F.lit(0))
 
     points = rows.withColumn("features", array_to_vector(F.array(*varying)))
-    starts = [
-        KMeans(
-            k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment"
-        )
-        for seed in range(STARTS)
-    ]
+    options = {"k": segments, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
+    starts = [KMeans(seed=seed, predictionCol="segment", **options) for seed in range(STARTS)]
     models = run_together(rows.sparkSession, *[partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*rows.columns, "segment")

@@ -19,6 +19,25 @@ MAX_REQUEST_BYTES = 512 << 20
 _BYTES_PER_MESSAGE = 64
 
 
+def _oversized_conversations(messages: DataFrame, max_bytes: int) -> DataFrame:
+    size = F.octet_length("role").cast("bigint") + F.octet_length("text") + _BYTES_PER_MESSAGE
+    return materialize(
+        messages.groupBy("conv_id")
+        .agg(F.count("*").try_cast("int").alias("message_count"), F.sum(size).alias("bytes"))
+        .where(F.col("bytes") > max_bytes)
+    )
+
+
+def _assemble(messages: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    as_sent = F.transform(
+        in_order, lambda row: F.struct(row.role.alias("role"), row.text.alias("content"))
+    )
+    return messages.groupBy("conv_id").agg(
+        F.count("*").cast("int").alias("message_count"), as_sent.alias("messages")
+    )
+
+
 def complete_chats(
     turns: DataFrame,
     model: Model,
@@ -33,22 +52,8 @@ def complete_chats(
     first: one beyond `max_request_bytes` is not assembled, and comes back with an `error`.
     """
     messages = turns.where(not_null("role", "text"))
-    size = F.octet_length("role").cast("bigint") + F.octet_length("text") + _BYTES_PER_MESSAGE
-    oversized = materialize(
-        messages.groupBy("conv_id")
-        .agg(F.count("*").try_cast("int").alias("message_count"), F.sum(size).alias("bytes"))
-        .where(F.col("bytes") > max_request_bytes)
-    )
-
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    as_sent = F.transform(
-        in_order, lambda row: F.struct(row.role.alias("role"), row.text.alias("content"))
-    )
-    requests = (
-        skew_join(messages, oversized, ["conv_id"], "left_anti")
-        .groupBy("conv_id")
-        .agg(F.count("*").cast("int").alias("message_count"), as_sent.alias("messages"))
-    )
+    oversized = _oversized_conversations(messages, max_request_bytes)
+    requests = _assemble(skew_join(messages, oversized, ["conv_id"], "left_anti"))
     options = {"temperature": F.lit(float(temperature)), "max_tokens": F.lit(max_tokens)}
     answered = as_service(model).ask(
         requests, {"messages": F.col("messages"), **options}, discard=["messages"]

@@ -67,12 +67,11 @@ def match_to_invoices(typed_register: DataFrame, headers: DataFrame) -> DataFram
         .distinct()
     )
     states = current_billing(headers).select(INVOICE_KEY, "cancelled")
+    uncancelled_first = F.struct("cancelled", INVOICE_KEY)
     backing = (
         skew_join(offered, states, [INVOICE_KEY], keys_like=headers)
         .groupBy(*CLAIM_KEY)
-        .agg(
-            F.count("*").alias("invoices"), F.min(F.struct("cancelled", INVOICE_KEY)).alias("best")
-        )
+        .agg(F.count("*").alias("invoices"), F.min(uncancelled_first).alias("best"))
     )
     incomplete = F.isnull("tax_id") | F.isnull("data_emissao") | F.isnull("valor_total")
     finding = (

@@ -41,8 +41,8 @@ def classify_receipts(call_log: DataFrame, keywords: Mapping[str, Sequence[str]]
 
 def document_texts(uploads: DataFrame, call_log: DataFrame) -> DataFrame:
     """`imagem_hash` and `text`: the first OCR text of each different document."""
-    readings = successful_calls(call_log, OCR).where(not_null("body"))
-    readings = readings.select("upload_id", "reply_id", "body")
+    with_text = successful_calls(call_log, OCR).where(not_null("body"))
+    readings = with_text.select("upload_id", "reply_id", "body")
     hashes = identify(uploads.where(not_null("content"))).select("upload_id", "imagem_hash")
     per_upload = first_per_key(readings, ["upload_id"], ["reply_id"]).join(hashes, "upload_id")
     per_document = first_per_key(per_upload.drop("upload_id"), ["imagem_hash"], ["reply_id"])

@@ -80,7 +80,7 @@ def sql_instructions(tables: Mapping[str, DataFrame], today: date) -> str:
 
 def stored_sql(questions: DataFrame) -> RecordedService:
     """A service that answers each question with the `model_sql` that was stored beside it."""
-    answers = questions.selectExpr("question_id", "question_id AS reply_id", "model_sql AS reply")
+    answers = questions.selectExpr("question_id", "question_id AS reply_id", "model_sql AS body")
     return RecordedService(answers, "question_id")
 
 

@@ -72,7 +72,8 @@ def load_invoice_archives(
     the main columns of both tables as stored.
     """
     output = Warehouse(spark, output_dir)
-    records = materialize(invoice_csv.archive_records(read_deliveries(spark, input_dir, "nf_zip")))
+    archives = read_deliveries(spark, input_dir, "nf_zip")
+    records = invoice_csv.store_records(invoice_csv.archive_records(archives))
     stored = output.overwrite_all(
         _typed_records(records) | {"archive_quarantine": invoice_csv.rejected_records(records)}
     )
@@ -101,7 +102,7 @@ def append_invoice_csvs(
     """
     output = Warehouse(spark, output_dir)
     files = read_deliveries(spark, input_dir, "nf_csv")
-    records = materialize(invoice_csv.loose_file_records(files))
+    records = invoice_csv.store_records(invoice_csv.loose_file_records(files))
     additions = _typed_records(records) | {"csv_quarantine": invoice_csv.rejected_records(records)}
     run_together(spark, *[partial(output.append, *addition) for addition in additions.items()])
 
@@ -187,7 +188,7 @@ def merge_invoice_deliveries(
         stored = typed_headers(spark, data_dir)
 
     archives = read_deliveries(spark, archive_dir or data_dir, "nf_zip")
-    records = materialize(
+    records = invoice_csv.store_records(
         invoice_csv.reject_keyless(invoice_csv.archive_records(archives, [HEADER_TABLE]))
     )
     delivered = conform(invoice_csv.good_records(records, HEADER_TABLE))

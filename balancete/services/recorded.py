@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +23,14 @@ BODY_READERS = {VISION: blocks_text, CHAT: first_choice_text, OCR: as_column}
 
 @dataclass(frozen=True)
 class RecordedService(Service):
-    """Answers by a join with `answers`, which has `reply_id` and `reply` once per `key`."""
+    """Answers by a join with `answers`, which has `reply_id` and `body` once per `key`.
+
+    `read_body` gets the reply out of a body, and runs only for the rows that were asked about.
+    """
 
     answers: DataFrame
     key: str
+    read_body: Callable[[str], Column] = as_column
 
     def ask(
         self,
@@ -37,14 +41,14 @@ class RecordedService(Service):
         discard: Sequence[str] = (),
     ) -> DataFrame:
         asked = F.lit(True) if when is None else when
-        answered = rows.join(self.answers.select(self.key, "reply_id", "reply"), self.key, "left")
+        answered = rows.join(self.answers.select(self.key, "reply_id", "body"), self.key, "left")
         return answered.withColumns(
             {
-                "reply": F.when(asked, F.col("reply").cast(reply_type)),
+                "reply": F.when(asked, self.read_body("body").cast(reply_type)),
                 "reply_id": F.when(asked, F.col("reply_id")),
                 "error": F.when(asked & F.col("reply_id").isNull(), "no successful call is logged"),
             }
-        ).drop(*discard)
+        ).drop("body", *discard)
 
 
 def successful_calls(call_log: DataFrame, *services: str) -> DataFrame:
@@ -56,4 +60,4 @@ def recorded_replies(call_log: DataFrame, service: str) -> RecordedService:
     """A service that answers each upload with its first successful call in the log."""
     calls = successful_calls(call_log, service).select("upload_id", "reply_id", "body")
     first = first_per_key(spread(calls, "upload_id"), ["upload_id"], ["reply_id"])
-    return RecordedService(first.withColumn("reply", BODY_READERS[service]("body")), "upload_id")
+    return RecordedService(first, "upload_id", BODY_READERS[service])

@@ -35,6 +35,7 @@ TABLE_BY_ROUTE = {"headers": HEADER_TABLE, "items": ITEM_TABLE}
 MALFORMED_RECORD = "malformed_record"
 
 _MAX_FIELD_CHARACTERS = 2**31 - 1
+_FIELD_COLUMNS = [f"field_{at}" for at in range(max(map(len, INVOICE_COLUMNS.values())))]
 _RECORD_COLUMNS = (
     "member string, table_name string, record_no bigint, fields array<string>, "
     "reject_reason string, detail string"
@@ -128,16 +129,23 @@ def reject_keyless(records: DataFrame) -> DataFrame:
     return records.withColumn("reject_reason", F.coalesce("reject_reason", keyless))
 
 
+def store_records(records: DataFrame) -> DataFrame:
+    """Decode once for all outputs. Good fields get a column each, as arrays are slow to read."""
+    fields = [f"get(fields, {at}) AS {name}" for at, name in enumerate(_FIELD_COLUMNS)]
+    rejected_fields = F.when(not_null("reject_reason"), F.col("fields"))
+    return materialize(records.selectExpr("*", *fields).withColumn("fields", rejected_fields))
+
+
 def good_records(records: DataFrame, table: str) -> DataFrame:
-    """The accepted records of one table as named text columns, followed by `file_id`."""
-    columns = [f"get(fields, {at}) AS {name}" for at, name in enumerate(INVOICE_COLUMNS[table])]
-    accepted = F.col("record_no").isNotNull() & F.col("reject_reason").isNull()
+    """The accepted `store_records` of one table as named text columns, followed by `file_id`."""
+    columns = [f"{field} AS {name}" for field, name in zip(_FIELD_COLUMNS, INVOICE_COLUMNS[table])]
+    accepted = not_null("record_no") & F.isnull("reject_reason")
     return records.where(accepted & (F.col("table_name") == table)).selectExpr(*columns, "file_id")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The archives, members and records that were turned away, each with its reason."""
-    return records.where(F.col("reject_reason").isNotNull())
+    return records.where(not_null("reject_reason")).drop(*_FIELD_COLUMNS)
 
 
 def file_report(records: DataFrame) -> DataFrame:

@@ -80,6 +80,7 @@ class _Workbook:
         return {index for index, format_id in enumerate(formats) if is_date.get(format_id)}
 
     def sheet_part(self, sheet_name: str | None) -> str:
+        """Where in the package the named sheet, or else the first, is stored."""
         links = fromstring(self.package.read("xl/_rels/workbook.xml.rels"))
         targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
         for sheet in self.book.findall("{*}sheets/{*}sheet"):
@@ -89,6 +90,7 @@ class _Workbook:
         raise MissingSheet(sheet_name)
 
     def cell_text(self, cell: Element) -> str | None:
+        """The value of a cell, by its kind: text, shared text, boolean, ISO date or number."""
         kind = cell.get("t", "n")
         namespace = cell.tag.removesuffix("c")
         if kind == "inlineStr":
@@ -110,6 +112,7 @@ class _Workbook:
         return _number_text(stored)
 
     def row_cells(self, row: Element) -> list[str | None]:
+        """The values of a row in their columns; the file leaves out empty cells."""
         values, column_no = {}, 0
         for cell in row.findall(row.tag.removesuffix("row") + "c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1

@@ -36,7 +36,7 @@ class StreamedArchives:
         hashed = archives.withColumn("sha256", F.sha2("content", 256))
         different = first_per_key(hashed, ["sha256"], ["file_id"])
         new = materialize(different.join(self.taken.read(before=batch_id), "sha256", "left_anti"))
-        records = materialize(invoice_csv.archive_records(spread(new)))
+        records = invoice_csv.store_records(invoice_csv.archive_records(spread(new)))
         writes = [
             (self.taken, new.select("sha256", "file_id")),
             (self.quarantine, invoice_csv.rejected_records(records)),

@@ -114,6 +114,18 @@ def test_xml_intake_and_its_rerun(spark, sample_dir, output_dir):
     assert len(stored_rows(output_dir, "invoice_register")) == len(after)
 
 
+def test_unusable_replies_are_kept_with_their_text(spark, folder_with, output_dir):
+    def call(reply_id, text):
+        body = json.dumps({"blocks": [{"text": text}]})
+        return {"reply_id": reply_id, "service": "vision", "http_status": 200, "body": body}
+
+    folder = folder_with(model_replies=[call(1, "{}"), call(2, "ilegível")])
+    parsed = documents.parse_model_json(spark, folder, output_dir)
+    assert dict(rows_of(parsed, "reply_id", "parsed")) == {1: True, 2: False}
+    (rejected,) = stored_rows(output_dir, "rejected_replies")
+    assert rejected["reply_text"] == "ilegível"
+
+
 @pytest.fixture
 def spy(tmp_path):
     """A model that notes each request in a file, and a function that reads those notes."""
