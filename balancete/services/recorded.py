@@ -41,7 +41,8 @@ class RecordedService(Service):
         discard: Sequence[str] = (),
     ) -> DataFrame:
         asked = F.lit(True) if when is None else when
-        answered = rows.join(self.answers.select(self.key, "reply_id", "body"), self.key, "left")
+        answers = self.answers.select(self.key, "reply_id", "body")
+        answered = spread(rows, self.key).join(answers, self.key, "left")
         return answered.withColumns(
             {
                 "reply": F.when(asked, self.read_body("body").cast(reply_type)),
@@ -59,5 +60,5 @@ def successful_calls(call_log: DataFrame, *services: str) -> DataFrame:
 def recorded_replies(call_log: DataFrame, service: str) -> RecordedService:
     """A service that answers each upload with its first successful call in the log."""
     calls = successful_calls(call_log, service).select("upload_id", "reply_id", "body")
-    first = first_per_key(spread(calls, "upload_id"), ["upload_id"], ["reply_id"])
+    first = first_per_key(calls, ["upload_id"], ["reply_id"])
     return RecordedService(first, "upload_id", BODY_READERS[service])
