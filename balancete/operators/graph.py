@@ -23,19 +23,22 @@ STEPS_BETWEEN_SAVES = 10
 _POOL = ""
 
 
+def spanning_stars(ends: np.ndarray) -> np.ndarray:
+    """Replace edges, given as two rows of nodes, by edges to the smallest connected node."""
+    nodes, indexes = np.unique(ends, return_inverse=True)
+    indexes = indexes.reshape(ends.shape)
+    root = np.arange(len(nodes))
+    while ((roots := root[indexes])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+
+
 def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by edges to the smallest node that the batch connects to."""
     for batch in batches:
-        ends = np.stack([column.to_numpy() for column in batch.columns])
-        nodes, indexes = np.unique(ends, return_inverse=True)
-        indexes = indexes.reshape(ends.shape)
-        root = np.arange(len(nodes))
-        while ((roots := root[indexes])[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        linked = nodes != nodes[root]
-        yield pa.record_batch([nodes[linked], nodes[root][linked]], names=batch.schema.names)
+        stars = spanning_stars(np.stack([column.to_numpy() for column in batch.columns]))
+        yield pa.record_batch(list(stars), names=batch.schema.names)
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
