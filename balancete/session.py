@@ -6,18 +6,24 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from balancete.sources.filesystem import remove_own
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 # Small row groups let many tasks read what one task wrote, such as the rows of a huge archive.
 _ROW_GROUP_BYTES = 8 << 20
 
+# Where `materialize` writes within `temporary_tables`.
+_current_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
 # No result depends on these settings; jobs accept any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -78,16 +84,64 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/balancete-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(path, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+class Scratch:
+    """Intermediate tables in a fresh folder of their own, which goes when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, scratch_dir(spark)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        remove_own(self._spark, self._folder)
+
+    def store(
+        self, rows: DataFrame, partition_by: str | None = None, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Like `materialize`. If `replacing` is an earlier result of this method, it goes now."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        stored = _write_and_read(rows, path, partition_by)
+        self._tables.append((stored, path))
+        for table, old_path in self._tables:
+            if table is replacing:
+                remove_own(self._spark, old_path)
+        return stored
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove everything that `materialize` wrote within the `with` block when it ends."""
+    with Scratch(spark) as scratch:
+        token = _current_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _current_scratch.reset(token)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop an action's shuffle files at its end, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {setting: "true"})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder, and continue from that table.
 
     The table outlives lost executors, lets later steps read only the columns they need, and
     tells Spark its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scratch = _current_scratch.get()
+    return scratch.store(rows) if scratch else _write_and_read(rows, scratch_dir(rows.sparkSession))
 
 
 def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -100,5 +154,6 @@ def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

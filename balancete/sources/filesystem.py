@@ -41,3 +41,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _resolve(spark, target)
     if filesystem.exists(location) or not filesystem.rename(_resolve(spark, source)[1], location):
         raise OSError(f"cannot rename {source} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has named and written itself."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)
