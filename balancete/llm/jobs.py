@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from balancete.llm.documents import in_fold
 from balancete.llm.licenses import scan_licenses
 from balancete.llm.line_dedup import dedup_lines
 from balancete.llm.mixing import Mixture, plan_mixture, repeating_weights
 from balancete.llm.packing import plan_packing
+from balancete.llm.perplexity import score_documents
+from balancete.llm.pitman_yor import train_pitman_yor
+from balancete.llm.quality_classifier import document_statistics, score_quality, train_quality_model
 from balancete.llm.quality_rules import apply_quality_rules
 from balancete.llm.simhash import simhash_groups
+from balancete.session import materialize
 from balancete.sources.tables import read_table
 
 MIXTURE = Mixture(repeating_weights((5, 2, 1)), budget=1.0, max_epochs=3)
+GOOD_QUALITY_SCORE = 0.3
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +50,22 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in a training sequence of one of the permitted lengths."""
     return plan_packing(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model learnt from all but a `held_out` fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1)
+    scores = score_documents(docs, train_pitman_yor(docs.where(~held_out)))
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return scores.select("doc_id", held_out.alias("held_out"), *measures)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that saw no label of a `held_out` fifth."""
+    statistics = materialize(document_statistics(read_table(spark, data_dir, "documents")))
+    held_out = in_fold(0)
+    model = train_quality_model(statistics, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
+    return score_quality(statistics, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
