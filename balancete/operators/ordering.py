@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import ColumnOrName
-from balancete.operators.skew import MAX_HOT_KEYS, Salting
+from balancete.operators.skew import Salting
 from balancete.session import materialize, materialize_observed
 
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
@@ -62,10 +62,10 @@ def running_totals(
     """
     amounts = {f"_{name}": measure for name, measure in measures.items()}
     rows, names = rows.withColumns(amounts), list(measures)
-    salting = Salting.of(rows, keys) if keys else None
-    if salting is None or len(salting.hot_keys) == MAX_HOT_KEYS:
+    if not keys:
         return _sliced_totals(rows, keys, order_by, names).drop(*amounts)
 
+    salting = Salting.of(rows, keys)
     totals = rows.where(~salting.is_hot()).withColumns(_window_totals(keys, order_by, names))
     if salting.hot_keys:
         hot_rows = rows.where(salting.is_hot())

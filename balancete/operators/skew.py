@@ -2,11 +2,14 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It
 cannot help the commonest case here: rows joined to something that was just aggregated by the
-same key. So hot keys are found in a sample and salted.
+same key. So hot keys are found in a sample and salted, or else all keys are salted and each
+partner is routed to just the salts that its key has.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -18,12 +21,20 @@ from balancete.sizes import fits_broadcast, has_small_inputs
 
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
+
+# A key that fills less than this share of an average task cannot unbalance a shuffle.
+LEAST_TASK_SHARE = 0.1
 
 # A key with more rows is hot, and is split into parts of about this many.
 HOT_KEY_ROWS_SETTING = "spark.balancete.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -34,12 +45,12 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find the hot keys. A key beyond the `MAX_HOT_KEYS` hottest has under 0.1% of the rows."""
+        """Find all hot keys that fill `LEAST_TASK_SHARE` of a task, of which there can be few."""
         if has_small_inputs(rows):
             return cls(keys)
         settings = rows.sparkSession.conf
         hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        most_ways = int(settings.get("spark.sql.shuffle.partitions"))
+        most_ways = _task_count(rows)
         hottest = (
             rows.select(F.xxhash64(*keys).alias("key_hash"))
             .sample(SAMPLE_FRACTION, seed=0)
@@ -47,7 +58,7 @@ class Salting:
             .agg(F.ceil(F.count("*") / (SAMPLE_FRACTION * hot_rows)).alias("ways"))
             .where(F.col("ways") > 1)
             .orderBy(F.desc("ways"))
-            .take(MAX_HOT_KEYS)
+            .take(math.ceil(most_ways / LEAST_TASK_SHARE))
         )
         # Powers of two keep the number of different cases, and so the expression, small.
         return cls(
@@ -71,9 +82,11 @@ class Salting:
 
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one value in the new column `salt`."""
-        # Unlike a random number, the partition id is the same when a lost task runs again, and
-        # unlike a hash of the row it also spreads exact copies.
-        return rows.withColumn(salt, F.spark_partition_id() % self._ways())
+        # Unlike a random number, this is the same when a lost task runs again. The row spreads a
+        # key that lies in one partition, and the partition id spreads exact copies.
+        hashable = [f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        draw = F.xxhash64(F.spark_partition_id(), *hashable)
+        return rows.withColumn(salt, F.when(self.is_hot(), F.pmod(draw, self._ways())).otherwise(0))
 
     def copy(self, partners: DataFrame, salt: str) -> DataFrame:
         """Repeat each row for every value that `split` can give to its key."""
@@ -121,3 +134,21 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         salts.append(f"{SALT}_right")
         left, right = hot_right.copy(left, salts[-1]), hot_right.split(right, salts[-1])
     return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Deal all rows out evenly in the column `SALT`. Store the result before it is used twice."""
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    return rows.withColumn(SALT, F.pmod(draw, F.lit(_task_count(rows))))
+
+
+def routed_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored rows `with_salt` to a table that has one row per key and grows with them.
+
+    Each row of `other` is copied for just the salts that its key has, so every key is spread over
+    all tasks. Nothing is sampled or broadcast, and the plan is the same at every size.
+    """
+    routes = rows.select(*keys, SALT).distinct().join(other.hint("merge"), list(keys))
+    return rows.join(routes.hint("merge"), [*keys, SALT], how)
