@@ -27,7 +27,7 @@ from balancete.llm.documents import (
     text_or_empty,
     utf8_values,
 )
-from balancete.operators.skew import skew_join
+from balancete.operators.skew import SALT, routed_join, with_salt
 from balancete.session import materialize
 from balancete.sizes import spread
 
@@ -103,18 +103,16 @@ def _shared_positions(docs: DataFrame, least: RunLength) -> DataFrame:
         return pa.array(found, pa.list_(_FINGERPRINT))
 
     texts = spread(docs.select("doc_id", "text"))
-    positions = materialize(
-        texts.select(document_key().alias("key"), F.inline(fingerprints_of(text_or_empty())))
-    )
-    counts = positions.groupBy("fingerprint").count()
-    shared = materialize(counts.where(F.col("count") > 1).select("fingerprint"))
+    selected = texts.select(document_key().alias("key"), F.inline(fingerprints_of(text_or_empty())))
+    positions = materialize(with_salt(selected))
+    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1)
     window = F.xxhash64(F.slice("hashes", F.col("offset") + 1, F.col("size")))
     first_line = F.col("numbers")[F.col("offset")].alias("first_line")
     place = F.struct("key", first_line, "offset", "size", "hashes", "numbers")
     return materialize(
-        skew_join(positions, shared, ["fingerprint"], "left_semi")
+        routed_join(positions, shared, ["fingerprint"], "left_semi")
         .select("*", F.inline("windows"))
-        .select("fingerprint", window.alias("window"), place.alias("place"))
+        .select("fingerprint", window.alias("window"), place.alias("place"), SALT)
     )
 
 
@@ -147,7 +145,7 @@ def _extended_matches(positions: DataFrame, least: RunLength) -> DataFrame:
     start = F.greatest(line_number(place, -agreeing_lines(F.lit(0), -1)), free_from)
     end = line_number(place, last + agreeing_lines(last, 1)) + 1
     return (
-        skew_join(positions, earliest, keys)
+        routed_join(positions, earliest, keys)
         .where(place["first_line"] >= free_from)
         .select("place.key", start.alias("start"), end.alias("end"))
     )
@@ -182,7 +180,7 @@ def _without_runs(docs: DataFrame, least: RunLength) -> DataFrame:
     shortened = F.when(runs.isNull(), text).otherwise(let(F.split(text, "\n"), between_runs))
     return (
         keyed_rows(docs)
-        .join(_repeated_runs(docs, least), "key", "left")
+        .join(_repeated_runs(docs, least).hint("merge"), "key", "left")
         .select("row", "runs", F.explode(F.array(shortened)).alias("text"))
     )
 
