@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,19 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return filesystem, filesystem.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark's file sources report it."""
+    return _resolve(spark, path)[1].toString()
+
+
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file in and below a folder, hidden or not."""
+    filesystem, location = _resolve(spark, folder)
+    for status in filesystem.listStatus(location):
+        path = status.getPath().toString()
+        yield from files_below(spark, path) if status.isDirectory() else [(path, status.getLen())]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, location = _resolve(spark, path)
@@ -39,6 +53,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give `source` a name that is still free."""
     filesystem, location = _resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
     if filesystem.exists(location) or not filesystem.rename(_resolve(spark, source)[1], location):
         raise OSError(f"cannot rename {source} to {target}")
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,8 +16,12 @@ from balancete.sources.filesystem import matching_paths, path_exists, rename, sa
 
 log = logging.getLogger(__name__)
 
-# The partition column of the tables that a stream writes.
-BATCH_COLUMN = "batch_id"
+# A table is written in the spare folder, where its previous version lies between two writes. It
+# passes through the transit folder while the two versions change places.
+SPARE_FOLDER, TRANSIT_FOLDER = "_spare", "_transit"
+
+# Where streams keep their progress and what they remember.
+CHECKPOINT_FOLDER, STATE_FOLDER = "_checkpoints", "_state"
 
 
 class Warehouse:
@@ -41,35 +44,81 @@ class Warehouse:
         """A warehouse of its own inside this one."""
         return Warehouse(self.spark, f"{self.folder}/{name}")
 
-    def table_names(self) -> list[str]:
-        """The names of all tables in the folder."""
-        paths = matching_paths(self.spark, self.path("*"))
-        return sorted(path.rpartition("/")[2].removesuffix(".parquet") for path in paths)
-
     def path(self, name: str) -> str:
         """Where the table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def _stored_at(self, name: str) -> str | None:
+        """A table stays in transit if its writer was stopped just as the versions changed."""
+        paths = (self.path(name), self.subfolder(TRANSIT_FOLDER).path(name))
+        return next((path for path in paths if path_exists(self.spark, path)), None)
+
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return path_exists(self.spark, self.path(name))
+        return self._stored_at(name) is not None
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table as it is now. The schema is inferred only if none is given or declared."""
+        """The table as it is now. The schema is inferred only if none is given or declared.
+
+        Raises `ValueError` for a table of which some other writer has left only a beginning.
+        """
         if not schema and name in TABLE_SCHEMAS:
-            return self.read(name, TABLE_SCHEMAS[name]).drop(BATCH_COLUMN)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+            declared = StructType.fromDDL(TABLE_SCHEMAS[name])
+            stored = self.read(name, declared)
+            return stored.drop(*set(stored.columns) - set(declared.names))
+        path = self._stored_at(name) or self.path(name)
+        if path_exists(self.spark, f"{path}/_temporary"):
+            if not matching_paths(self.spark, f"{path}/[!_.]*"):
+                raise ValueError(f"{path} is unfinished: its writer has failed or is still running")
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table with a declared schema, without rows if it does not exist."""
         return self.read(name) if self.has(name) else empty_table(self.spark, TABLE_SCHEMAS[name])
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table, and return its rows as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def _places(self, name: str, part: str = "") -> list[str]:
+        folders = (self, self.subfolder(SPARE_FOLDER), self.subfolder(TRANSIT_FOLDER))
+        return [folder.path(name) + part for folder in folders]
+
+    def _move(self, source: str, target: str) -> None:
+        if path_exists(self.spark, source):
+            rename(self.spark, source, target)
+
+    def _swap(self, name: str, part: str = "") -> None:
+        current, spare, transit = self._places(name, part)
+        self._move(current, transit)
+        self._move(spare, current)
+        self._move(transit, spare)
+
+    def _settle(self, name: str, part: str = "") -> None:
+        """Undo a swap that was stopped, or finish it if the new version is already in place."""
+        current, spare, transit = self._places(name, part)
+        if path_exists(self.spark, transit):
+            rename(self.spark, transit, spare if path_exists(self.spark, current) else current)
+
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace the table, and return its rows as stored. A failed write leaves the old rows."""
+        self._settle(name)
+        write_anew(rows, self.subfolder(SPARE_FOLDER).path(name), partition_by)
+        self._swap(name)
         log.info("wrote %s", self.path(name))
-        return self.read(name, rows.schema)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def overwrite_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[int]
+    ) -> None:
+        """Replace the partitions with these `values`, each as safely as by `overwrite`.
+
+        After a stop, `settle_partitions` must run before the table is read or written again.
+        """
+        write_anew(rows, self.subfolder(SPARE_FOLDER).path(name), column)
+        for value in values:
+            self._swap(name, f"/{column}={value}")
+
+    def settle_partitions(self, name: str) -> None:
+        """Put back the partition, if any, that a stopped writer has left in transit."""
+        for path in matching_paths(self.spark, f"{self.subfolder(TRANSIT_FOLDER).path(name)}/*=*"):
+            self._settle(name, f"/{path.rpartition('/')[2]}")
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return their rows as stored."""
@@ -82,20 +131,26 @@ class Warehouse:
         A missing table is built under another name first, so that a stopped run never leaves a
         half-made table which the next run would take for complete.
         """
-        if path_exists(self.spark, f"{self.path(name)}/{BATCH_COLUMN}=0"):
+        if matching_paths(self.spark, f"{self.path(name)}/*=*"):
             raise ValueError(f"{self.path(name)} belongs to a stream; added rows would stay unseen")
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        counted = rows.observe(written, F.count("*").alias("rows"))
         if self.has(name):
-            writer.mode("append").parquet(self.path(name))
+            self._settle(name)
+            counted.write.parquet(self.path(name), "append")
         else:
-            draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-            writer.parquet(draft)
-            rename(self.spark, draft, self.path(name))
+            self.overwrite(name, counted)
         log.info("added %d rows to %s", written.get["rows"], self.path(name))
         return written.get["rows"]
 
 
+def write_anew(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write over all that is at `path`, and mark success, whatever the session's settings."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, "overwrite", partition_by)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder `data_dir`."""
     return Warehouse(spark, data_dir).read(name)
