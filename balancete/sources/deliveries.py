@@ -6,6 +6,7 @@ better home for millions of small files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -15,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from balancete.schemas import TABLE_SCHEMAS
 from balancete.sizes import spread
+from balancete.sources import tables
+from balancete.sources.filesystem import qualified
+from balancete.sources.overlooked import overlooked_files, read_listed
 from balancete.sources.tables import Warehouse
 
 INBOX_TABLE = "inbox_files"
@@ -58,10 +63,35 @@ def feed_files(inbox: DataFrame, *feeds: str) -> DataFrame:
     return inbox.where(F.col("feed").isin(*feeds)).select("file_id", "file_name", "content")
 
 
+def _table_files(spark: SparkSession, folder: str) -> str:
+    """A pattern for the paths that belong to the folder's tables rather than to a delivery."""
+    own = (tables.SPARE_FOLDER, tables.TRANSIT_FOLDER, tables.CHECKPOINT_FOLDER, tables.STATE_FOLDER)
+    root, known = re.escape(qualified(spark, folder)), "|".join(TABLE_SCHEMAS)
+    return rf"^{root}/(?:(?:{known})\.parquet$|(?:.*/)?(?:[^/]*\.parquet|{'|'.join(own)})/)"
+
+
+def without_tables(files: DataFrame, folder: str) -> DataFrame:
+    """`path` and `content` of the rows of a `binaryFile` source over `folder` that are deliveries."""
+    is_table = F.col("path").rlike(_table_files(files.sparkSession, folder))
+    return files.where(~is_table).select("path", "content")
+
+
+def overlooked_deliveries(spark: SparkSession, folder: str) -> pa.Table:
+    """`path` and `length` of the deliveries that a `binaryFile` source would pass over."""
+    is_table = re.compile(_table_files(spark, folder)).search
+    found = {path: size for path, size in overlooked_files(spark, folder) if not is_table(path)}
+    columns = [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())]
+    return pa.table(columns, names=["path", "length"])
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in and below a folder. Spark passes over hidden files and those of zero bytes."""
+    """Every file in and below a folder, also an empty or hidden one, except those of its tables."""
     reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return identify_files(reader.load(folder, recursiveFileLookup=True))
+    files = without_tables(reader.load(folder, recursiveFileLookup=True), folder)
+    if listing := overlooked_deliveries(spark, folder):
+        listed = spark.createDataFrame(listing).repartition(spark.sparkContext.defaultParallelism)
+        files = files.union(read_listed(listed))
+    return identify_files(files)
 
 
 def read_deliveries(spark: SparkSession, folder: str, *feeds: str) -> DataFrame:
@@ -81,9 +111,8 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_as_uploads(files: DataFrame) -> DataFrame:
-    """Treat loose files, except tables that lie among them, as uploads typed by extension."""
-    documents = files.where(~F.col("file_name").endswith(".parquet"))
-    return documents.withColumnRenamed("file_id", "upload_id").withColumn(
+    """Treat loose files as uploads, typed by their extension."""
+    return files.withColumnRenamed("file_id", "upload_id").withColumn(
         "content_type", _content_type(F.col("file_name"))
     )
 
