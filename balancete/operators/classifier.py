@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from balancete.functions.columns import ColumnOrName, as_column
 from balancete.functions.numbers import ratio
 from balancete.functions.text import words
-from balancete.operators.keyed import top_per_key
 from balancete.operators.skew import skew_join
 from balancete.session import materialize, materialize_observed, run_together
 from balancete.sizes import spread
@@ -23,8 +22,6 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 SMOOTHING = 0.3
 STEM_LENGTH = 4
-# A term speaks only for the labels that it was seen with most, which bounds the model's size.
-LABELS_PER_TERM = 50
 
 
 def text_terms(text: ColumnOrName) -> Column:
@@ -52,9 +49,10 @@ def _log_points(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The `weights` of terms for labels, and the label of a text without any known term."""
+    """The `weights` of terms for `labels`, and the label of a text without any known term."""
 
     weights: DataFrame
+    labels: DataFrame
     commonest_label: str | None
 
     @classmethod
@@ -62,25 +60,25 @@ class NaiveBayes:
         """Learn from rows with `terms` and a `label`."""
         uses = examples.select(F.explode("terms").alias("term"), "label")
         counts = uses.groupBy("term", "label").count()
-        kept = top_per_key(counts, ["term"], [F.desc("count"), "label"], LABELS_PER_TERM)
+        place = F.row_number().over(Window.partitionBy("term").orderBy("label"))
+        placed = counts.withColumn("place", place)
         sizes = examples.groupBy("label").agg(
             F.count("*").alias("examples"), F.sum(F.size("terms")).alias("term_uses")
         )
         commonest = F.min(F.struct(-F.col("examples"), "label")).label
         (terms, vocabulary), (labels, prevailing) = run_together(
             examples.sparkSession,
-            lambda: materialize_observed(kept, size=F.count_if(F.col("place") == 1)),
+            lambda: materialize_observed(placed, size=F.count_if(F.col("place") == 1)),
             lambda: materialize_observed(sizes, label=commonest),
         )
-        weights = skew_join(terms, labels, ["label"]).select(
-            "term",
+        labels = labels.select(
             "label",
-            "place",
-            _log_points(1 + F.col("count") / SMOOTHING).alias("weight"),
             _log_points(F.col("examples")).alias("prior"),
             _log_points(F.col("term_uses") + vocabulary["size"] * SMOOTHING).alias("term_cost"),
         )
-        return cls(materialize(weights), prevailing["label"])
+        weight = _log_points(1 + F.col("count") / SMOOTHING)
+        weights = skew_join(terms, labels, ["label"]).withColumn("weight", weight).drop("count")
+        return cls(materialize(weights), labels, prevailing["label"])
 
     def predict(self, texts: DataFrame, key: str) -> DataFrame:
         """Add `predicted` to rows with a unique `key` and `terms`."""
@@ -92,11 +90,26 @@ class NaiveBayes:
         )
         # Each known term has exactly one label in first place.
         known_terms = F.sum("led").over(Window.partitionBy(key))
-        score = F.col("prior") + F.col("weight") - known_terms * F.col("term_cost")
-        best = (
-            evidence.withColumn("score", score)
-            .groupBy(key)
-            .agg(F.min(F.struct(-F.col("score"), "label")).label.alias("predicted"))
+        cost = F.col("known_terms") * F.col("term_cost") - F.col("prior")
+
+        def cheapest(price: Column) -> Column:
+            return F.min(F.struct(price.alias("price"), "label"))
+
+        supported, seen = materialize_observed(
+            evidence.withColumn("known_terms", known_terms)
+            .groupBy(key, "known_terms")
+            .agg(cheapest(cost - F.col("weight")).alias("supported")),
+            lengths=F.collect_set("known_terms"),
+        )
+        # A label never seen with a text's terms can still win. That depends only on their number.
+        lengths = F.lit(list(seen["lengths"])).cast("array<bigint>")
+        unsupported = (
+            self.labels.withColumn("known_terms", F.explode(lengths))
+            .groupBy("known_terms")
+            .agg(cheapest(cost).alias("unsupported"))
+        )
+        best = skew_join(supported, unsupported, ["known_terms"]).select(
+            key, F.least("supported", "unsupported").label.alias("predicted")
         )
         predicted = F.coalesce("predicted", F.lit(self.commonest_label))
         return texts.join(best, key, "left").withColumn("predicted", predicted)

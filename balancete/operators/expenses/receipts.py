@@ -49,10 +49,10 @@ def document_texts(uploads: DataFrame, call_log: DataFrame) -> DataFrame:
     return per_document.select("imagem_hash", F.col("body").alias("text"))
 
 
-def near_duplicates(texts: DataFrame, threshold: float) -> DataFrame:
+def near_duplicates(texts: DataFrame, threshold: float, band_width: int) -> DataFrame:
     """The pairs of `document_texts` that share at least `threshold` of their words."""
     documents = texts.select(F.col("imagem_hash").alias("id"), words("text").alias("words"))
-    return similar_pairs(documents, threshold).toDF("hash_a", "hash_b", "similarity")
+    return similar_pairs(documents, threshold, band_width).toDF("hash_a", "hash_b", "similarity")
 
 
 def predict_categories(texts: DataFrame, register: DataFrame) -> DataFrame:

@@ -21,25 +21,18 @@ from balancete.session import materialize, materialize_observed
 MISS_PROBABILITY = 0.002
 CROWDED_BUCKET = 2000
 
-_MAX_BANDS = 200
+# Wider bands let fewer unrelated sets meet, but more of them are needed.
+BAND_WIDTH = 6
+
 _ROUNDING_MARGIN = 1e-9
 _WORDS_PER_STEP = 1024
 _BITMAP_FIELDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
-def band_layout(set_count: int, threshold: float) -> tuple[int, int]:
-    """The number of MinHash bands and their width.
-
-    Bands widen as the collection grows, which keeps chance collisions down, and there are always
-    enough of them to stay within `MISS_PROBABILITY`.
-    """
-    width = max(4, math.ceil(math.log(max(set_count, 1), 5)))
-    while True:
-        collision = min(threshold**width, 1 - MISS_PROBABILITY)
-        bands = math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision))
-        if bands <= _MAX_BANDS or width == 1:
-            return bands, width
-        width -= 1
+def band_count(threshold: float, width: int) -> int:
+    """How many MinHash bands of that width keep misses within `MISS_PROBABILITY`."""
+    collision = min(threshold**width, 1 - MISS_PROBABILITY)
+    return math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-collision))
 
 
 def _sketch(words: Column, bands: int, width: int) -> Column:
@@ -122,11 +115,10 @@ def _split_crowded(
     return materialize(whole.union(split.select(F.xxhash64("group", "word"), "member")))
 
 
-def _candidates(sets: DataFrame, set_count: int, threshold: float, crowded_size: int) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: float, width: int, crowded_size: int) -> DataFrame:
     """The numbers `a` and `b` of the sets that share a bucket and pass both filters."""
-    sketched = sets.withColumn(
-        "sketch", _sketch(F.col("words"), *band_layout(set_count, threshold))
-    )
+    sketch = _sketch(F.col("words"), band_count(threshold, width), width)
+    sketched = sets.withColumn("sketch", sketch)
     bitmap = [F.col("sketch.bitmap")[at].alias(name) for at, name in enumerate(_BITMAP_FIELDS)]
     member = F.struct("set_no", F.size("words").alias("size"), *bitmap)
     buckets = materialize(
@@ -154,13 +146,16 @@ def _similar_sets(candidates: DataFrame, sets: DataFrame, threshold: float) -> D
 
 
 def similar_pairs(
-    documents: DataFrame, threshold: float, crowded_size: int = CROWDED_BUCKET
+    documents: DataFrame,
+    threshold: float,
+    band_width: int = BAND_WIDTH,
+    crowded_size: int = CROWDED_BUCKET,
 ) -> DataFrame:
     """`id_a`, `id_b` and the exact Jaccard `similarity` of documents that reach `threshold`.
 
     `documents` has a unique `id` and an array of distinct `words`. Documents with the same words
     are compared as one and are never missed. The others meet through MinHash bands, so a pair
-    close to the threshold is missed with `MISS_PROBABILITY`.
+    close to the threshold is missed with `MISS_PROBABILITY`, whatever other documents there are.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -171,12 +166,11 @@ def similar_pairs(
         keyed.groupBy("set_key")
         .agg(F.first("words").alias("words"), F.count("*").alias("size"))
         .withColumn("set_no", F.monotonically_increasing_id()),
-        sets=F.count("*"),
         most_copies=F.max("size"),
     )
 
     ids = keyed.select("set_key", "id")
-    candidates = _candidates(sets, totals["sets"], threshold, crowded_size)
+    candidates = _candidates(sets, threshold, band_width, crowded_size)
     similar = _similar_sets(candidates, sets, threshold)
     near = many_to_many_join(ids.toDF("set_a", "a"), similar, ["set_a"])
     near = many_to_many_join(near, ids.toDF("set_b", "b"), ["set_b"])

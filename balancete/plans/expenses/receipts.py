@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.functions.receipts import EXPENSE_KEYWORDS
 from balancete.operators.expenses import receipts
+from balancete.operators.similarity import BAND_WIDTH
 from balancete.plans.predictions import store_predictions
 from balancete.schemas import REGISTER_TABLE
 from balancete.sources.deliveries import read_uploads
@@ -32,10 +33,10 @@ def classify_expense(
 
 
 def near_duplicate_receipts(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.75
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.75, band_width: int = BAND_WIDTH
 ) -> DataFrame:
     """Find receipts that were photographed more than once."""
-    return receipts.near_duplicates(_document_texts(spark, data_dir), threshold)
+    return receipts.near_duplicates(_document_texts(spark, data_dir), threshold, band_width)
 
 
 def learn_expense_category(

@@ -1,5 +1,6 @@
 """The general operators against brute force, on skewed input and on their large-table paths."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate, combinations
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from balancete.operators import graph, keyed, ordering, similarity
 from balancete.operators.baskets import frequent_pairs
-from balancete.operators.classifier import learn_and_predict
+from balancete.operators.classifier import SMOOTHING, NaiveBayes, learn_and_predict
 from balancete.operators.clustering import assign_segments
 from balancete.operators.pairs import GroupSizes, tiled_pairs
-from balancete.operators.skew import Salting, many_to_many_join, skew_join
-from balancete.session import session_settings
+from balancete.operators.skew import Salting, many_to_many_join, routed_join, skew_join, with_salt
+from balancete.session import materialize, session_settings
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
@@ -40,6 +41,32 @@ def test_skew_join_shares_a_hot_key_between_tasks(spark, as_if_large):
     assert max(hot_rows.values()) <= hot_rows.total() / 2
 
 
+def test_a_hot_key_in_one_partition_is_spread_and_a_rerun_agrees(spark, as_if_large):
+    rows = spark.range(0, 9000, 1, 1).withColumn("key", F.lit(7))
+    first, second = (rows_of(Salting.of(rows, ["key"]).split(rows, "salt")) for _ in range(2))
+    assert first == second
+    assert max(Counter(salt for *_, salt in first).values()) < 3300
+
+
+def test_more_than_a_thousand_keys_can_be_hot(spark, as_if_large):
+    rows = spark.range(1_500_000).select((F.col("id") % 1200).alias("key"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, settings | {"spark.sql.shuffle.partitions": "150"}):
+        assert len(Salting.of(rows, ["key"]).hot_keys) > 1190
+
+
+def test_routed_join_equals_a_plain_join_and_spreads_every_key(spark, as_if_large):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        rows = materialize(with_salt(skewed_rows(spark)))
+        counts = rows.groupBy("key").count()
+        joined = routed_join(rows, counts, ["key"], "left")
+        placed = rows_of(joined, "id", "count", "key", F.spark_partition_id())
+    expected = rows_of(rows.join(counts, "key", "left"), "id", "count")
+    assert_same_rows([row[:2] for row in placed], expected)
+    hot_rows = Counter(task for *_, key, task in placed if key == 0)
+    assert max(hot_rows.values()) <= hot_rows.total() / 2
+
+
 def test_many_to_many_join_with_keys_hot_on_one_side_or_both(spark, as_if_large):
     left = spark.range(0, 1500, 1, 4).selectExpr(
         "if(id < 1400, id % 2, id - 1400) AS key", "id AS a"
@@ -156,10 +183,10 @@ def test_breadth_first_goes_to_any_depth_and_survives_cycles(spark):
     assert_same_rows(reached, expected + [(n, n, n - 1) for n in range(3, 13)])
 
 
-@pytest.mark.parametrize("set_count", [0, 10**3, 10**6, 10**12])
+@pytest.mark.parametrize("width", [1, 4, similarity.BAND_WIDTH])
 @pytest.mark.parametrize("threshold", [0.3, 0.75, 1.0])
-def test_band_layout_keeps_its_promise(set_count, threshold):
-    bands, width = similarity.band_layout(set_count, threshold)
+def test_there_are_enough_bands(width, threshold):
+    bands = similarity.band_count(threshold, width)
     assert (1 - threshold**width) ** bands <= similarity.MISS_PROBABILITY
 
 
@@ -177,6 +204,25 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark):
     assert_same_rows(similarity.similar_pairs(documents, 0.75, crowded_size=5), expected)
 
 
+def test_a_word_with_many_labels_gives_plain_naive_bayes(spark):
+    chance, vocabulary = random.Random(2), [f"w{n}" for n in range(12)]
+    examples = [(["all", *chance.sample(vocabulary, 4)], f"{n % 80:03}") for n in range(160)]
+    examples += [(["all"], "999")] + [(["own"], "999")] * 300
+    texts = [["all"], ["w1"], ["all", "own"], *(chance.sample(vocabulary, 3) for _ in range(30))]
+
+    def score(label, terms):
+        own = [found for found, name in examples if name == label]
+        uses = Counter(term for found in own for term in found)
+        chances = [(uses[term] + SMOOTHING) / (uses.total() + 14 * SMOOTHING) for term in terms]
+        return len(own) * math.prod(chances)
+
+    model = NaiveBayes.fit(frame(spark, "terms array<string>, label string", examples))
+    asked = frame(spark, "id int, terms array<string>", enumerate(texts))
+    for terms, predicted in rows_of(model.predict(asked, "id"), "terms", "predicted"):
+        best = max(score(label, terms) for label in {name for _, name in examples})
+        assert score(predicted, terms) == pytest.approx(best, rel=1e-5)
+
+
 def test_classifier_learns_from_training_rows_only(spark):
     rows = [
         ("gasolina comum", "01", "train"),
