@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.numbers import dot_decimal
 from balancete.operators.skew import skew_join
-from balancete.sources.workbooks import cell_under, rejected_workbooks
+from balancete.sources.workbooks import cell_under, is_readable, rejected_workbooks
 
 # The sheet that holds the invoices, and the captions that its first row must have.
 SHEET_NAME = "Planilha1"
@@ -16,17 +16,17 @@ SHEET_COLUMNS = ("cnpj", "razao_social", "num_fiscal", "cpf_cnpj_cliente", "valo
 
 def conform_simple_invoices(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The invoices in the output of `workbook_rows`, and the workbooks that were rejected whole."""
-    readable = sheet_rows.where(F.isnull("reject_reason"))
     first_row = F.max(F.when(F.col("row_no") == 1, F.col("cells")))
     workbooks = (
-        readable.where(F.isnull("row_no") | (F.col("row_no") == 1))
+        sheet_rows.where(F.isnull("row_no") | (F.col("row_no") == 1))
         .groupBy("file_id", "file_name")
-        .agg(F.coalesce(first_row, F.array()).alias("captions"))
+        .agg(F.coalesce(first_row, F.array()).alias("captions"), is_readable().alias("readable"))
+        .where("readable")
         .withColumn("missing", F.array_except(F.lit(list(SHEET_COLUMNS)), "captions"))
     )
     complete = workbooks.where(F.size("missing") == 0).select("file_id", "captions")
     invoices = (
-        skew_join(readable.where(F.col("row_no") > 1), complete, ["file_id"])
+        skew_join(sheet_rows.where(F.col("row_no") > 1), complete, ["file_id"])
         .select("file_id", "row_no", *[cell_under(name, "captions") for name in SHEET_COLUMNS])
         .withColumn("valor", dot_decimal("valor"))
     )

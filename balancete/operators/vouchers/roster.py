@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import not_null
-from balancete.functions.numbers import money_sum_or_zero
+from balancete.functions.numbers import MONEY_TOTAL, money_sum_or_zero
 from balancete.functions.text import fold, has_text
 from balancete.operators.keyed import first_per_key
 from balancete.operators.vouchers.payroll import (
@@ -104,11 +104,15 @@ def voucher_roster(payroll: Payroll) -> DataFrame:
     return _roster_with_states(payroll).drop("estado")
 
 
+def _payable_days() -> Column:
+    """The working days of a roster row less its vacation; null if the row cannot be priced."""
+    days_at_work = F.greatest(F.col("dias_uteis") - F.col("qtde_dias_ferias"), F.lit(0))
+    return F.when(not_null("valor_diario_sindicato", "dias_uteis"), days_at_work)
+
+
 def voucher_cost(payroll: Payroll) -> DataFrame:
     """The vouchers to buy per company and state, and how many employees could not be priced."""
-    priced = not_null("valor_diario_sindicato") & not_null("dias_uteis")
-    days_at_work = F.greatest(F.col("dias_uteis") - F.col("qtde_dias_ferias"), F.lit(0))
-    payable_days = F.when(priced, days_at_work).otherwise(0)
+    priced, payable_days = not_null(_payable_days()), F.coalesce(_payable_days(), F.lit(0))
     return (
         _roster_with_states(payroll)
         .groupBy(*payroll.scope, "empresa", "estado")
@@ -147,3 +151,27 @@ def data_issues(payroll: Payroll) -> DataFrame:
         .select(*payroll.employee_key, F.explode(found).alias("issue"))
         .where(not_null("issue"))
     )
+
+
+def employee_report(payroll: Payroll, verdicts: DataFrame, issues: DataFrame) -> DataFrame:
+    """One row per employee id in any workbook, from its `voucher_verdicts` and `data_issues`.
+
+    An employee with several positions is shown with an eligible one if there is any, and else
+    with the first in text order. An id outside the active employees has only its `issues`.
+    """
+    key = payroll.employee_key
+    ranks = [part for name in POSITION_COLUMNS for part in (F.isnull(name), F.col(name))]
+    ranked = verdicts.withColumn("rank", F.struct(F.col("verdict") != "eligible", *ranks))
+    positions = first_per_key(ranked.where(has_text("matricula")), key, ["rank"])
+    cost = (_payable_days() * F.col("valor_diario_sindicato")).cast(MONEY_TOTAL)
+    costs = _roster_with_states(payroll).select(
+        *key, _payable_days().alias("payable_days"), cost.alias("cost")
+    )
+    listed = issues.groupBy(*key).agg(F.sort_array(F.collect_list("issue")).alias("issues"))
+    return (
+        with_union_terms(positions, payroll)
+        .join(costs, key, "left")
+        .join(listed, key, "full")
+        .withColumn("issues", F.concat_ws(",", "issues"))
+        .select(*key, "empresa", "estado", "verdict", "payable_days", "cost", "issues")
+    )

@@ -17,11 +17,13 @@ from balancete.operators.vouchers.payroll import (
     Payroll,
 )
 from balancete.schemas import EMPLOYEE_COLUMNS, OCCURRENCE_COLUMNS, UNION_BASE_COLUMNS
-from balancete.sources.workbooks import cell_under, rejected_workbooks
+from balancete.sources.workbooks import is_readable, rejected_workbooks
 
 # The one workbook that has a title above its captions.
 TITLED_WORKBOOK = "Base dias uteis.xlsx"
 
+DATA_ROW_SCHEMA = "file_id bigint, row_no int, cells map<string, string>, table_name string"
+
 _WORKBOOK_KEY = ["file_id", "member"]
 _LINEAGE_COLUMNS = ("file_id", "row_no")
 
@@ -35,50 +37,53 @@ def _clean_caption(_: Column, column_no: Column) -> Column:
     return F.coalesce(name, F.concat(F.lit("unnamed_"), column_no))
 
 
-def _number_repeat(name: Column, column_no: Column) -> Column:
-    up_to_here = F.slice("names", 1, column_no + 1)
-    use = column_no + 1 - F.size(F.array_remove(up_to_here, name))
-    return F.concat_ws("_", name, F.when(use > 1, use))
+def _add_unique_name(named: Column, name: Column) -> Column:
+    suffixes = F.sequence(F.lit(2), F.size("names") + 2)
+    numbered = F.transform(suffixes, lambda suffix: F.concat_ws("_", name, suffix))
+    free = F.array_except(numbered, F.concat("names", named))[0]
+    is_taken = (name == "file_id") | F.array_contains(named, name)
+    return F.array_append(named, F.when(is_taken, free).otherwise(name))
 
 
 def workbook_layouts(sheet_rows: DataFrame) -> DataFrame:
     """The `table_name` and the `column_names` of each workbook in `archived_workbook_rows`.
 
-    A column without a usable caption is 'unnamed_<position>', and the later uses of a name get
-    '_2', '_3' and so on. Workbooks whose file name leaves no table name are skipped.
+    A column without a usable caption is 'unnamed_<position>'. The later uses of a name, and
+    'file_id', get the lowest of the suffixes '_2', '_3' and so on that gives a name of their own.
+    Unreadable workbooks, and those whose file name leaves no table name, are skipped.
     """
     table_name = sanitize_name(F.regexp_replace("member", r"\.xlsx\z", ""))
     width = F.max(F.when(F.col("row_no") >= _caption_row(), F.size("cells")).otherwise(0))
     captions = F.max(F.when(F.col("row_no") == _caption_row(), F.col("cells")))
+    no_names = F.array().cast("array<string>")
     return (
-        sheet_rows.where(not_null("member") & F.isnull("reject_reason"))
+        sheet_rows.where(not_null("member"))
         .groupBy(*_WORKBOOK_KEY)
-        .agg(width.alias("width"), captions.alias("captions"))
+        .agg(width.alias("width"), captions.alias("captions"), is_readable().alias("readable"))
+        .where("readable")
         .withColumn("names", F.transform(F.array_repeat(F.lit(0), "width"), _clean_caption))
         .select(
             *_WORKBOOK_KEY,
             table_name.alias("table_name"),
-            F.transform("names", _number_repeat).alias("column_names"),
+            F.aggregate("names", no_names, _add_unique_name).alias("column_names"),
         )
         .where(F.col("table_name") != "")
     )
 
 
 def data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The rows below the captions, each with its workbook's table name and column names."""
+    """The rows below the captions, with their `cells` by column name; an empty cell is null."""
     below_captions = sheet_rows.where(F.col("row_no") > _caption_row())
+    cells = F.map_from_entries(F.arrays_zip("column_names", "cells"))
     return skew_join(below_captions, layouts, _WORKBOOK_KEY).select(
-        *_LINEAGE_COLUMNS, "table_name", "column_names", "cells"
+        *_LINEAGE_COLUMNS, cells.alias("cells"), "table_name"
     )
 
 
 def filled_cells(rows: DataFrame) -> DataFrame:
     """One row for each cell of `data_rows` that is not empty."""
-    return (
-        rows.select("*", F.inline(F.arrays_zip("column_names", "cells")).alias("name", "text"))
-        .where(not_null("text"))
-        .selectExpr("file_id", "table_name", "row_no", "name AS column_name", "text AS cell_text")
-    )
+    cell = F.explode("cells").alias("column_name", "cell_text")
+    return rows.select("file_id", "table_name", "row_no", cell).where(not_null("cell_text"))
 
 
 def table_columns(layouts: DataFrame) -> dict[str, list[str]]:
@@ -96,10 +101,10 @@ def table_columns(layouts: DataFrame) -> dict[str, list[str]]:
 def text_table(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """One table of `data_rows`: `file_id`, `row_no`, and the columns, null where a cell is empty.
 
-    A sheet column that is itself called `file_id` or `row_no` gets the prefix 'sheet-'.
+    A sheet column that is itself called `row_no` appears as `sheet-row_no`.
     """
-    renamed = {name: f"sheet-{name}" for name in _LINEAGE_COLUMNS}
-    cells = [cell_under(name, "column_names").alias(renamed.get(name, name)) for name in columns]
+    renamed = {"row_no": "sheet-row_no"}
+    cells = [F.col("cells")[name].alias(renamed.get(name, name)) for name in columns]
     return rows.where(F.col("table_name") == table_name).select(*_LINEAGE_COLUMNS, *cells)
 
 
@@ -107,7 +112,7 @@ def archived_payrolls(rows: DataFrame) -> Payroll:
     """The `data_rows` as one payroll per archive. What a workbook lacks is null."""
 
     def stacked(sheets: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        cells = [cell_under(name, "column_names") for name in columns if name != "planilha"]
+        cells = [F.col("cells")[name].alias(name) for name in columns if name != "planilha"]
         sheet = F.col("table_name")
         return rows.where(sheet.isin(*sheets)).select("file_id", sheet.alias("planilha"), *cells)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.readonly_sql import ReadOnlySql
 from balancete.operators.vouchers.payroll import EMPLOYEES, OCCURRENCE_SHEETS, UNION_BASE_SHEETS
-from balancete.plans.inputs import typed_invoice_tables
-from balancete.plans.vouchers.workbooks import WORKBOOK_FOLDER
+from balancete.operators.vouchers.workbook_tables import DATA_ROW_SCHEMA, table_columns, text_table
+from balancete.plans.inputs import LAYOUT_TABLE, WORKBOOK_TABLE, typed_invoice_tables
 from balancete.schemas import HEADER_TABLE, RAW_INVOICE_TABLES
 from balancete.sources.tables import Warehouse
 
@@ -28,8 +30,8 @@ SELECT planilha, count(*), count(DISTINCT matricula) FROM rh_ocorrencias GROUP B
 _STACKED_SHEETS = {"rh_ocorrencias": OCCURRENCE_SHEETS, "rh_bases": UNION_BASE_SHEETS}
 
 
-def offered_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Those of the typed invoice tables, the HR tables and the HR workbooks that a folder has."""
+def offered_tables(warehouse: Warehouse, sql: str) -> dict[str, DataFrame]:
+    """The folder's typed invoice tables and HR tables, and the workbooks that `sql` may name."""
     tables = {}
     if warehouse.has(HEADER_TABLE) or warehouse.has(RAW_INVOICE_TABLES[HEADER_TABLE]):
         tables |= typed_invoice_tables(warehouse.spark, warehouse.folder)
@@ -39,12 +41,14 @@ def offered_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
         if warehouse.has(name):
             tables[name] = stacked = warehouse.read(name)
             tables |= {sheet: stacked.where(F.col("planilha") == sheet) for sheet in sheets}
-    workbooks = warehouse.subfolder(WORKBOOK_FOLDER)
-    for name in workbooks.table_names():
-        tables.setdefault(name, warehouse.spark.read.parquet(workbooks.path(name)))
+    if warehouse.has(WORKBOOK_TABLE):
+        rows = warehouse.read(WORKBOOK_TABLE, DATA_ROW_SCHEMA)
+        is_named = F.col("table_name").isin(re.findall(r"\w+", sql.lower()))
+        for name, columns in table_columns(warehouse.read(LAYOUT_TABLE).where(is_named)).items():
+            tables.setdefault(name, text_table(rows, name, columns))
     return tables
 
 
 def run_user_sql(spark: SparkSession, data_dir: str, *, sql: str = OVERVIEW_QUERY) -> DataFrame:
     """Run one read-only Spark SQL query over the folder's invoice and HR tables."""
-    return ReadOnlySql(spark, offered_tables(Warehouse(spark, data_dir))).query(sql)
+    return ReadOnlySql(spark, offered_tables(Warehouse(spark, data_dir), sql)).query(sql)

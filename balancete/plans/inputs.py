@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,16 @@ from balancete.operators.expenses.extraction import DocumentReader
 from balancete.operators.expenses.register import conform_register
 from balancete.operators.invoices.conform import conform
 from balancete.operators.vouchers.payroll import DEFAULT_CUTOFF, Payroll
+from balancete.operators.vouchers.workbook_tables import DATA_ROW_SCHEMA, archived_payrolls
 from balancete.schemas import HEADER_TABLE, ITEM_TABLE, RAW_INVOICE_TABLES, REGISTER_TABLE
 from balancete.services import Model, recorded_replies
 from balancete.services.recorded import VISION
 from balancete.sources.tables import Warehouse, read_table
 
+# The rows of all loaded HR workbooks, in one partition per table name, and their column names.
+WORKBOOK_TABLE = "workbooks"
+LAYOUT_TABLE = "workbook_layouts"
+
 
 def _typed_invoices(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
@@ -44,8 +50,11 @@ def typed_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_payroll(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> Payroll:
-    """The folder's HR tables as one payroll."""
+    """The folder's loaded workbooks as one payroll per archive, or else its HR tables as one."""
     warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(WORKBOOK_TABLE):
+        payrolls = archived_payrolls(warehouse.read(WORKBOOK_TABLE, DATA_ROW_SCHEMA))
+        return replace(payrolls, cutoff=cutoff)
     return Payroll(
         employees=warehouse.read("rh_ativos"),
         occurrences=warehouse.read("rh_ocorrencias"),

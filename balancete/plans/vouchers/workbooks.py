@@ -9,45 +9,37 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.operators.vouchers import workbook_tables
+from balancete.operators.vouchers import roster, workbook_tables
 from balancete.operators.vouchers.payroll import DEFAULT_CUTOFF
-from balancete.operators.vouchers.roster import voucher_roster
+from balancete.plans.inputs import LAYOUT_TABLE, WORKBOOK_TABLE, stored_payroll
 from balancete.plans.vouchers.roster import publish_roster
 from balancete.session import materialize, run_together
 from balancete.sources.deliveries import read_deliveries
 from balancete.sources.tables import Warehouse
 from balancete.sources.workbooks import archived_workbook_rows, rejected_workbooks
 
-# Table names come from delivered files, so those tables are kept apart from all others.
-WORKBOOK_FOLDER = "workbooks"
-
 
 def _sheet_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return archived_workbook_rows(read_deliveries(spark, input_dir, "rh_zip"))
 
 
-class _Unpacked(NamedTuple):
-    """Payroll archives, decoded once for all the tables that are made of them."""
+class _Stored(NamedTuple):
+    """Payroll archives, decoded once, and the tables that were written from them."""
 
     sheet_rows: DataFrame
     layouts: DataFrame
     data_rows: DataFrame
 
-
-def _unpack(spark: SparkSession, input_dir: str) -> _Unpacked:
-    sheet_rows = materialize(_sheet_rows(spark, input_dir))
-    layouts = materialize(workbook_tables.workbook_layouts(sheet_rows))
-    # Sorted by table, so that a reader of one table can skip the rows of the others.
-    data_rows = workbook_tables.data_rows(sheet_rows, layouts).sortWithinPartitions("table_name")
-    return _Unpacked(sheet_rows, layouts, materialize(data_rows))
+    def problems(self) -> DataFrame:
+        return workbook_tables.payroll_problems(self.sheet_rows, self.layouts)
 
 
-def _store_tables(output: Warehouse, unpacked: _Unpacked) -> None:
-    tables = {
-        name: workbook_tables.text_table(unpacked.data_rows, name, columns)
-        for name, columns in workbook_tables.table_columns(unpacked.layouts).items()
-    }
-    output.subfolder(WORKBOOK_FOLDER).overwrite_all(tables)
+def _store_workbooks(output: Warehouse, input_dir: str) -> _Stored:
+    """One write stores all tables, however many names the delivered files have."""
+    sheet_rows = materialize(_sheet_rows(output.spark, input_dir))
+    layouts = output.overwrite(LAYOUT_TABLE, workbook_tables.workbook_layouts(sheet_rows))
+    rows = workbook_tables.data_rows(sheet_rows, layouts).hint("rebalance", "table_name")
+    return _Stored(sheet_rows, layouts, output.overwrite(WORKBOOK_TABLE, rows, "table_name"))
 
 
 def hr_workbook_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,15 +56,13 @@ def load_hr_workbooks(
 ) -> DataFrame:
     """Store the workbooks as all-text tables named after their files, and return their cells.
 
-    The tables are replaced in the subfolder `workbooks`; rejects go to `payroll_quarantine`.
+    Each is a partition of `workbooks`, with its columns in `workbook_layouts`; rejects go to
+    `payroll_quarantine`. The voucher jobs and `run_user_sql` take the output folder as input.
     """
-    output, unpacked = Warehouse(spark, output_dir), _unpack(spark, input_dir)
-    run_together(
-        spark,
-        lambda: _store_tables(output, unpacked),
-        lambda: output.overwrite("payroll_quarantine", rejected_workbooks(unpacked.sheet_rows)),
-    )
-    return workbook_tables.filled_cells(unpacked.data_rows)
+    output = Warehouse(spark, output_dir)
+    stored = _store_workbooks(output, input_dir)
+    output.overwrite("payroll_quarantine", rejected_workbooks(stored.sheet_rows))
+    return workbook_tables.filled_cells(stored.data_rows)
 
 
 def meal_voucher_export(
@@ -89,17 +79,43 @@ def meal_voucher_export(
     stored as by `load_hr_workbooks`. The table `voucher_roster` names the export, and
     `payroll_problems` lists unreadable archives and missing workbooks.
     """
-    output, unpacked = Warehouse(spark, output_dir), _unpack(spark, input_dir)
+    output = Warehouse(spark, output_dir)
+    stored = _store_workbooks(output, input_dir)
     payrolls = replace(
-        workbook_tables.archived_payrolls(unpacked.data_rows),
-        cutoff=cutoff,
-        exclude_early_leavers=exclude_early_leavers,
+        stored_payroll(spark, output.folder, cutoff), exclude_early_leavers=exclude_early_leavers
     )
-    problems = workbook_tables.payroll_problems(unpacked.sheet_rows, unpacked.layouts)
-    roster, *_ = run_together(
+    published, _ = run_together(
         spark,
-        lambda: publish_roster(output, voucher_roster(payrolls)),
-        lambda: _store_tables(output, unpacked),
-        lambda: output.overwrite("payroll_problems", problems),
+        lambda: publish_roster(output, roster.voucher_roster(payrolls)),
+        lambda: output.overwrite("payroll_problems", stored.problems()),
+    )
+    return published
+
+
+def payroll_archives_to_reports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Go from payroll archives to each employee's verdict, voucher cost and data issues.
+
+    The workbooks are stored as by `load_hr_workbooks`. The reports on them, each by `file_id`, are
+    the tables `voucher_exclusions`, `voucher_cost` and `hr_data_issues`, and `payroll_problems`
+    lists unreadable archives and unreadable or missing workbooks.
+    """
+    output = Warehouse(spark, output_dir)
+    stored = _store_workbooks(output, input_dir)
+    payrolls = stored_payroll(spark, output.folder, cutoff)
+    reports = output.overwrite_all(
+        {
+            "voucher_exclusions": roster.voucher_verdicts(payrolls),
+            "voucher_cost": roster.voucher_cost(payrolls),
+            "hr_data_issues": roster.data_issues(payrolls),
+            "payroll_problems": stored.problems(),
+            "payroll_quarantine": rejected_workbooks(stored.sheet_rows),
+        }
     )
-    return roster
+    verdicts, issues = reports["voucher_exclusions"], reports["hr_data_issues"]
+    return roster.employee_report(payrolls, verdicts, issues)

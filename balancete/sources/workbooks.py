@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
-from zipfile import ZipFile, ZipInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.sources.archives import ARCHIVE_ERRORS, UNREADABLE_ARCHIVE, open_archive
 from balancete.sources.deliveries import decode_files
-from balancete.sources.xlsx import WORKBOOK_ERRORS, MissingSheet, check_unpacked_size, sheet_rows
+from balancete.sources.xlsx import WORKBOOK_ERRORS, MissingSheet, sheet_rows
 
 _ROW_COLUMNS = "member string, row_no int, cells array<string>, reject_reason string, detail string"
 
@@ -29,23 +28,20 @@ class _SheetRow(NamedTuple):
 
 def _read_workbook(
     read_bytes: Callable[[], bytes], member: str | None, sheet_name: str | None
-) -> list[_SheetRow]:
-    """All rows of a workbook or, if it is damaged anywhere, none."""
+) -> Iterator[_SheetRow]:
+    """The rows of a workbook as they are parsed, and then the verdict on all of them."""
     try:
-        rows = [_SheetRow(member, *row) for row in sheet_rows(read_bytes(), sheet_name)]
+        for row in sheet_rows(read_bytes(), sheet_name):
+            yield _SheetRow(member, *row)
     except MissingSheet:
-        return [_SheetRow(member, reject_reason="missing_sheet", detail=sheet_name)]
+        yield _SheetRow(member, reject_reason="missing_sheet", detail=sheet_name)
     except WORKBOOK_ERRORS as error:
-        return [_SheetRow(member, reject_reason="unreadable_workbook", detail=str(error))]
-    return [_SheetRow(member), *rows]
+        yield _SheetRow(member, reject_reason="unreadable_workbook", detail=str(error))
+    else:
+        yield _SheetRow(member)
 
 
-def _unpack(archive: ZipFile, entry: ZipInfo) -> bytes:
-    check_unpacked_size([entry])
-    return archive.read(entry)
-
-
-def _read_loose_file(file_name: str, content: bytes, sheet_name: str | None) -> list[_SheetRow]:
+def _read_loose_file(file_name: str, content: bytes, sheet_name: str | None) -> Iterator[_SheetRow]:
     return _read_workbook(lambda: content, None, sheet_name)
 
 
@@ -59,7 +55,7 @@ def _read_archive(file_name: str, content: bytes) -> Iterator[_SheetRow]:
     # As when unpacking to disk, the last of several members with one name replaces the others.
     workbooks = {member.name: member.entry for member in members if member.route == "workbook"}
     for name, entry in workbooks.items():
-        yield from _read_workbook(partial(_unpack, archive, entry), name, None)
+        yield from _read_workbook(partial(archive.read, entry), name, None)
 
 
 def workbook_rows(workbooks: DataFrame, sheet_name: str | None = None) -> DataFrame:
@@ -67,6 +63,7 @@ def workbook_rows(workbooks: DataFrame, sheet_name: str | None = None) -> DataFr
 
     `cells` holds the values as text from column A on, with null for empty cells. Each workbook
     also has one row without a `row_no`, which carries the `reject_reason` if it is unreadable.
+    The rows before the damage are there all the same, so callers must heed `is_readable`.
     """
     return decode_files(workbooks, partial(_read_loose_file, sheet_name=sheet_name), _ROW_COLUMNS)
 
@@ -79,6 +76,11 @@ def archived_workbook_rows(archives: DataFrame) -> DataFrame:
     return decode_files(archives, _read_archive, _ROW_COLUMNS)
 
 
+def is_readable() -> Column:
+    """Aggregate: whether the rows of one workbook end in a verdict that accepts it."""
+    return F.bool_and(F.isnull("reject_reason"))
+
+
 def rejected_workbooks(rows: DataFrame) -> DataFrame:
     """The archives and workbooks that were turned away, each with its reason."""
     return rows.where(F.col("reject_reason").isNotNull()).drop("row_no", "cells")

@@ -6,18 +6,16 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import date, timedelta
 from decimal import Decimal
+from typing import IO
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 from balancete.sources.archives import ARCHIVE_ERRORS
 
 WORKBOOK_ERRORS = (*ARCHIVE_ERRORS, ParseError, LookupError, ArithmeticError)
 
-# A sheet ends at about a million rows, so a file that unpacks to more is no honest workbook.
-MAX_UNPACKED_BYTES = 2 << 30
-
 # Ids of the built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -29,10 +27,18 @@ class MissingSheet(LookupError):
     """The workbook has no sheet of the wanted name."""
 
 
-def check_unpacked_size(entries: Iterable[zipfile.ZipInfo]) -> None:
-    """Raise `ValueError` for a ZIP bomb, before any of it is held in memory."""
-    if sum(entry.file_size for entry in entries) > MAX_UNPACKED_BYTES:
-        raise ValueError(f"unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+def _elements(part: IO[bytes], name: str) -> Iterator[Element]:
+    """The elements of that name, one at a time. Each is forgotten when the next is asked for."""
+    ancestors: list[Element] = []
+    with part:
+        for event, element in iterparse(part, ("start", "end")):
+            if event == "start":
+                ancestors.append(element)
+                continue
+            ancestors.pop()
+            if ancestors and element.tag.rpartition("}")[2] == name:
+                yield element
+                ancestors[-1].clear()
 
 
 def _rich_text(holder: Element) -> str:
@@ -61,18 +67,19 @@ def _column_number(cell_name: str) -> int:
 class _Workbook:
     def __init__(self, content: bytes) -> None:
         self.package = zipfile.ZipFile(io.BytesIO(content))
-        check_unpacked_size(self.package.infolist())
         self.book = fromstring(self.package.read("xl/workbook.xml"))
-        self.strings = [_rich_text(item) for item in self._optional_part("xl/sharedStrings.xml")]
+        self.strings = list(map(_rich_text, _elements(self._part("xl/sharedStrings.xml"), "si")))
         self.date_styles = self._date_styles()
         flags = {options.get("date1904") for options in self.book.findall("{*}workbookPr")}
         self.day_zero = date(1904, 1, 1) if flags & {"1", "true"} else date(1899, 12, 30)
 
-    def _optional_part(self, name: str) -> Element:
-        return fromstring(self.package.read(name) if name in self.package.namelist() else "<none/>")
+    def _part(self, name: str) -> IO[bytes]:
+        """A part that a workbook need not have."""
+        is_there = name in self.package.namelist()
+        return self.package.open(name) if is_there else io.BytesIO(b"<none/>")
 
     def _date_styles(self) -> set[int]:
-        styles = self._optional_part("xl/styles.xml")
+        styles = fromstring(self._part("xl/styles.xml").read())
         is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
         for custom in styles.findall("{*}numFmts/{*}numFmt"):
             is_date[int(custom.attrib["numFmtId"])] = _shows_date(custom.get("formatCode", ""))
@@ -129,12 +136,9 @@ def sheet_rows(content: bytes, sheet_name: str | None) -> Iterator[tuple[int, li
     """
     workbook = _Workbook(content)
     row_no = 0
-    with workbook.package.open(workbook.sheet_part(sheet_name)) as sheet:
-        for _, element in iterparse(sheet):
-            if element.tag.rpartition("}")[2] == "row":
-                row_no = int(element.get("r", row_no + 1))
-                if not 0 < row_no < 2**31:
-                    raise ValueError(f"impossible row number {row_no}")
-                if cells := workbook.row_cells(element):
-                    yield row_no, cells
-                element.clear()
+    for row in _elements(workbook.package.open(workbook.sheet_part(sheet_name)), "row"):
+        row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no < 2**31:
+            raise ValueError(f"impossible row number {row_no}")
+        if cells := workbook.row_cells(row):
+            yield row_no, cells

@@ -71,3 +71,16 @@ def folder_with(spark, tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def jobs_of(spark):
+    """Counts the Spark jobs that an action starts."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def count(action):
+        before = scheduler.numTotalJobs()
+        action()
+        return scheduler.numTotalJobs() - before
+
+    return count

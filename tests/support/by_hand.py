@@ -146,11 +146,12 @@ def payroll_workbooks(folder):
             if cells is None:
                 continue
             top = 2 if member.endswith("Base dias uteis.xlsx") else 1
-            names, uses = [], Counter()
-            for column in range(max((c + 1 for row, c in cells if row >= top), default=0)):
-                name = clean_name(cells.get((top, column), "")) or f"unnamed_{column}"
-                uses[name] += 1
-                names.append(name if uses[name] == 1 else f"{name}_{uses[name]}")
+            width = max((c + 1 for row, c in cells if row >= top), default=0)
+            names = [clean_name(cells.get((top, c), "")) or f"unnamed_{c}" for c in range(width)]
+            for column, name in enumerate(names):
+                if name == "file_id" or name in names[:column]:
+                    numbered = (f"{name}_{suffix}" for suffix in range(2, width + 3))
+                    names[column] = next(one for one in numbered if one not in names)
             data = {place: value for place, value in cells.items() if place[0] > top}
             yield file_id, member, table, names, data
 

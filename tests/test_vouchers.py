@@ -68,10 +68,32 @@ def test_cell_values_as_text():
     assert list(sheet_rows(from_1904, None)) == [(1, ["1904-01-02"])]
 
 
-def test_a_zip_bomb_is_not_unpacked(monkeypatch):
-    monkeypatch.setattr("balancete.sources.xlsx.MAX_UNPACKED_BYTES", 2000)
-    with pytest.raises(ValueError, match="unpacks to more"):
-        list(sheet_rows(workbook([["x" * 2000]]), None))
+def test_a_workbook_damaged_at_its_end_leaves_no_row(spark, tmp_path, output_dir):
+    # The last cell is corrupted on purpose.
+    damaged = workbook([["a"], *[[n] for n in range(5000)], [RawCell("><v>no number</v>")]])
+    assert next(sheet_rows(damaged, None)) == (1, ["a"])
+    archive = zip_file({"damaged.xlsx": damaged, "sound.xlsx": workbook([["a"], ["x"]])})
+    folder = folder_of(tmp_path / "in", {"1__a.zip": archive})
+    cells = workbooks.load_hr_workbooks(spark, folder, output_dir)
+    assert rows_of(cells) == [(1, "sound", 2, "a", "x")]
+    assert len(stored_rows(output_dir, "payroll_quarantine")) == 1
+
+
+def test_colliding_captions_keep_all_their_cells(spark, tmp_path, output_dir):
+    archive = zip_file({"t.xlsx": workbook([["a", "a", "a_2", "Row no"], ["x", "y", "z", "r"]])})
+    workbooks.load_hr_workbooks(spark, folder_of(tmp_path / "in", {"1__a.zip": archive}), output_dir)
+    stored = run_user_sql(spark, output_dir, sql="SELECT a, a_3, a_2, `sheet-row_no` FROM T")
+    assert rows_of(stored) == [("x", "y", "z", "r")]
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_workbook_names(spark, tmp_path, jobs_of):
+    def load(names):
+        archive = zip_file({f"t{name}.xlsx": workbook([["a"], [name]]) for name in range(names)})
+        folder = folder_of(tmp_path / str(names), {"a.zip": archive})
+        return jobs_of(lambda: workbooks.load_hr_workbooks(spark, folder))
+
+    # Spark lists more than 32 folders in one job of its own.
+    assert load(200) == load(1) + 1
 
 
 def test_workbooks_of_the_sample(spark, sample_dir):
@@ -106,7 +128,7 @@ def test_workbooks_become_one_table_per_name(spark, tmp_path, output_dir):
         "extra",
         "unnamed_1",
         "dias_2",
-        "sheet-file_id",
+        "file_id_2",
         "unnamed_4",
     ]
     assert_same_rows(
@@ -117,9 +139,10 @@ def test_workbooks_become_one_table_per_name(spark, tmp_path, output_dir):
             (2, 2, "6", "e", None, None, None, None),
         ],
     )
-    tables = Path(output_dir) / "workbooks"
-    assert {path.stem for path in tables.iterdir()} == {"ferias", "base_dias_uteis", "2025"}
-    assert stored_rows(tables, "base_dias_uteis") == [{"file_id": 1, "row_no": 3, "sindicato": "x"}]
+    tables = {row["table_name"] for row in stored_rows(output_dir, "workbook_layouts")}
+    assert tables == {"ferias", "base_dias_uteis", "2025"}
+    days = run_user_sql(spark, output_dir, sql="SELECT * FROM base_dias_uteis")
+    assert [row.asDict() for row in days.collect()] == [{"file_id": 1, "row_no": 3, "sindicato": "x"}]
     assert [
         row["member"] for row in stored_rows(output_dir, "payroll_quarantine")
     ] == ["Quebrada.xlsx"]
@@ -220,7 +243,9 @@ def test_day_counts_and_an_export_that_keeps_every_character(spark, folder_with,
     assert_same_rows([tuple(row.values()) for row in exported], as_text)
 
 
-def test_each_archive_of_the_sample_is_a_payroll_of_its_own(spark, sample_dir, folder_with):
+@pytest.fixture
+def per_archive(sample_dir, folder_with):
+    """Runs the SQL of a job on each archive of the sample alone."""
     payrolls = defaultdict(lambda: {"rh_ativos": [], "rh_ocorrencias": [], "rh_bases": []})
     for file_id, _, table, names, data in by_hand.payroll_workbooks(sample_dir):
         rows = defaultdict(dict)
@@ -228,13 +253,55 @@ def test_each_archive_of_the_sample_is_a_payroll_of_its_own(spark, sample_dir, f
             rows[row] |= {"planilha": table, names[column]: text}
         target = "rh_bases" if table.startswith("base_") else "rh_ocorrencias"
         payrolls[file_id]["rh_ativos" if table == "ativos" else target] += rows.values()
-    expected = [
+    databases = {file_id: duckdb_over(folder_with(**tables)) for file_id, tables in payrolls.items()}
+    return lambda name: [
         (file_id, *row)
-        for file_id, tables in payrolls.items()
-        for row in duckdb_over(folder_with(**tables)).execute(
-            statement("meal_voucher_roster")
-        ).fetchall()
+        for file_id, database in databases.items()
+        for row in database.execute(statement(name)).fetchall()
     ]
+
+
+def test_reports_run_per_archive_on_the_loaded_workbooks(spark, sample_dir, output_dir, per_archive):
+    employees = workbooks.payroll_archives_to_reports(spark, sample_dir, output_dir).collect()
+    for name in ("voucher_exclusions", "voucher_cost", "hr_data_issues"):
+        expected = per_archive(name)
+        assert_same_rows([tuple(row.values()) for row in stored_rows(output_dir, name)], expected)
+        assert_same_rows(getattr(roster, name)(spark, output_dir), expected)
+    eligible = [row[:3] for row in employees if row.verdict == "eligible"]
+    assert_same_rows(eligible, [row[:3] for row in per_archive("meal_voucher_roster")])
+    total_cost = sum(row[-1] for row in per_archive("voucher_cost"))
+    assert sum(row.cost or 0 for row in employees) == total_cost
+
+
+def test_an_employee_is_reported_once(spark, tmp_path):
+    staff = [
+        ["Matricula", "Empresa", "Titulo do cargo", "Sindicato"],
+        *[[1, "A", "Diretor", UNION], [1, "B", "Analista", UNION]],
+        *[[2, None, "Diretor", "other"], [2, "Z", "Aprendiz", UNION]],
+        *[[3, "A", "Analista", "other"]] * 2,
+        [" ", "A", "Analista", UNION],
+    ]
+    sheets = {
+        "ativos": staff,
+        "ferias": [["Matricula", "Dias ferias"], [1, 15], [4, 1]],
+        "afastamentos": [["Matricula"], [4]],
+        "Base dias uteis": [["title"], ["Sindicato", "Dias uteis"], [UNION, 22]],
+        "Base sindicato x valor": [["Estado", "Valor"], ["São Paulo", 10]],
+    }
+    archive = zip_file({f"{name}.xlsx": workbook(rows) for name, rows in sheets.items()})
+    assert_same_rows(
+        workbooks.payroll_archives_to_reports(spark, folder_of(tmp_path, {"9__a.zip": archive})),
+        [
+            (9, "1", "B", "São Paulo", "eligible", 11, 110, "conflicting_employee"),
+            (9, "2", "Z", "São Paulo", "job_title", None, None, "conflicting_employee"),
+            (9, "3", "A", None, "eligible", None, None, "repeated_employee"),
+            (9, "4", None, None, None, None, None, "unknown_employee,vacation_and_leave"),
+        ],
+    )
+
+
+def test_each_archive_of_the_sample_is_a_payroll_of_its_own(spark, sample_dir, per_archive):
+    expected = per_archive("meal_voucher_roster")
     assert expected
     assert_same_rows(workbooks.meal_voucher_export(spark, sample_dir), expected)
 
