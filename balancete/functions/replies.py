@@ -7,12 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from balancete.functions.columns import ColumnOrName, as_column, built_once
+from balancete.functions.columns import ColumnOrName, as_column, built_once, let
 from balancete.functions.numbers import dot_decimal
 from balancete.functions.text import empty_to_null
 
 JSON_FENCE = "```json"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})(?!\s*:)'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,62 +24,72 @@ _STRICT_JSON = {
 }
 
 
-def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once, however often `expression` refers to it."""
-    return F.transform(F.array(value), expression)[0]
-
-
 def json_object(text: ColumnOrName, fields: str) -> Column:
     """The `fields` of the text if it is exactly one strict JSON object, else null.
 
-    Spark's parser stops after the first value, so the text is parsed inside an envelope whose
-    end is reached only if nothing follows the object.
+    Spark's parser stops after the first value, so the text is parsed as the first entry of a list,
+    whose second entry must be a seal. The seal is the text's own digest, which the text cannot
+    hold, so nothing in the text can end the list early or stand in for the seal.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}')),
-        f"objects array<struct<{fields}>>, complete boolean, corrupt string",
-        _STRICT_JSON,
-    )
-    return _using(
-        envelope,
-        lambda parsed: F.when(
-            parsed.complete & parsed.corrupt.isNull() & (F.size(parsed.objects) == 1),
-            parsed.objects[0],
-        ),
-    )
 
+    def parse(content: Column) -> Column:
+        seal = F.concat(F.lit(',{"seal":"'), F.md5(content), F.lit('"}]}'))
+        envelope = F.from_json(
+            F.concat(F.lit('{"objects":['), content, seal),
+            f"objects array<struct<{fields}, seal string>>, corrupt string",
+            _STRICT_JSON,
+        )
+
+        def only_object(parsed: Column) -> Column:
+            is_sealed = F.get(parsed.objects, 1).seal == F.md5(content)
+            return F.when(is_sealed & parsed.corrupt.isNull(), parsed.objects[0])
+
+        return let(envelope, only_object)
+
+    return let(as_column(text), parse)
 
-def _json_value(value: Column, path: str, json_type: str) -> Column:
-    """The value at `path`, only if it is of the given type."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == json_type, found.try_cast(json_type))
+
+def _tagged_list(body: ColumnOrName, name: str) -> Column:
+    """The entries, as JSON text, of the list `name`, with an underscore before every string.
+
+    Spark reads any value as text if asked to. The underscore tells the true strings apart.
+    """
+    tagged = F.regexp_replace(body, f'"({_STRING_BODY})"', '"_$1"')
+    return json_object(tagged, f"_{name} array<string>")[f"_{name}"]
+
+
+def _untagged(value: Column) -> Column:
+    return let(value, lambda text: F.when(text.startswith("_"), F.substr(text, F.lit(2))))
 
 
 def _text_or_null(text: Column) -> Column:
-    return _using(F.btrim(text, F.lit(" \t\r\n")), empty_to_null)
+    return let(F.btrim(text, F.lit(" \t\r\n")), empty_to_null)
 
 
 @built_once
 def blocks_text(body: ColumnOrName) -> Column:
     """The text of a response that comes as a list of blocks; null if there is none."""
-    blocks = F.try_variant_get(json_object(body, "blocks variant").blocks, "$", "array<variant>")
-    pieces = F.transform(blocks, lambda block: _json_value(block, "$.text", "STRING"))
+    pieces = F.transform(
+        _tagged_list(body, "blocks"),
+        lambda block: _untagged(F.from_json(block, "_text string")["_text"]),
+    )
     return _text_or_null(F.array_join(pieces, ""))
 
 
 @built_once
 def first_choice_text(body: ColumnOrName) -> Column:
     """The text of a response that comes as a list of choices; null if there is none."""
-    choices = json_object(body, "choices variant").choices
-    return _text_or_null(
-        _using(choices, lambda found: _json_value(found, "$[0].message.content", "STRING"))
-    )
+    choice = F.from_json(F.get(_tagged_list(body, "choices"), 0), "_message struct<_content: string>")
+    return _text_or_null(_untagged(choice["_message"]["_content"]))
 
 
 def total_tokens(body: ColumnOrName) -> Column:
     """The number of tokens that a complete response says it used, else null."""
-    usage = json_object(body, "usage variant").usage
-    return _using(usage, lambda found: _json_value(found, "$.total_tokens", "BIGINT"))
+    usage = json_object(body, "usage struct<total_tokens: variant>").usage
+    return let(
+        usage.total_tokens,
+        lambda found: F.when(F.schema_of_variant(found) == "BIGINT", found.try_cast("bigint")),
+    )
 
 
 def unfence_json(reply: ColumnOrName) -> Column:
@@ -91,18 +105,32 @@ def expense_record(reply: ColumnOrName) -> Column:
 
     A category that the model left out is the empty string; one that it set to null stays null.
     """
-    candidate = unfence_json(reply)
-
-    def record(fields: Column) -> Column:
-        category_absent = ~F.array_contains(F.json_object_keys(candidate), "tipo_despesa")
-        renamed = F.struct(
-            F.coalesce(fields.tipo_despesa, F.when(category_absent, "")).alias("tipo_despesa"),
-            fields.cnpj.alias("cnpj"),
-            fields.data.alias("data_emissao"),
-            dot_decimal(fields.valor.try_cast("string")).alias("valor_total"),
-        )
-        return F.when(fields.isNotNull(), renamed)
 
-    # As a variant the amount keeps its written digits; as a string it would pass through a double.
-    fields = "tipo_despesa string, cnpj string, data string, valor variant"
-    return _using(json_object(candidate, fields), record)
+    def read(candidate: Column, mark: Column) -> Column:
+        # Spark would pass numbers through a double, so they are parsed as strings between marks.
+        between_marks = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+        quoted = F.regexp_replace(candidate, F.lit(_NEXT_NUMBER), between_marks)
+
+        def as_written(value: Column) -> Column:
+            for added in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+                value = F.replace(value, added)
+            return value
+
+        def record(fields: Column) -> Column:
+            category_absent = ~F.array_contains(F.json_object_keys(candidate), "tipo_despesa")
+            category = F.coalesce(as_written(fields.tipo_despesa), F.when(category_absent, ""))
+            renamed = F.struct(
+                category.alias("tipo_despesa"),
+                as_written(fields.cnpj).alias("cnpj"),
+                as_written(fields.data).alias("data_emissao"),
+                let(as_written(fields.valor), dot_decimal).alias("valor_total"),
+            )
+            return F.when(fields.isNotNull(), renamed)
+
+        fields = "tipo_despesa string, cnpj string, data string, valor string"
+        return let(json_object(quoted, fields), record)
+
+    def with_mark(candidate: Column) -> Column:
+        return let(F.concat(F.lit("#"), F.md5(candidate)), lambda mark: read(candidate, mark))
+
+    return let(unfence_json(reply), with_mark)

@@ -160,6 +160,7 @@ def test_response_layouts(spark):
         '{"text": "\\u00e9\\t"}]}': "a\né",
         '{"blocks": [{"text": " "}]}': None,
         '{"blocks": []}': None,
+        '{"blocks": [{"text": "a", "n": 1, "n": 2}, "{\\"text\\": \\"b\\"}", {"text": {}}]}': "a",
         '{"blocks": "text"}': None,
         '{"blocks": [{"text": "a"}], "usage": {': None,
         '{"blocks": [{"text": "a"}]} more': None,
@@ -187,10 +188,20 @@ def test_expense_record(spark):
         '{"valor": 1234567890123456.785}': ("", None, None, Decimal("1234567890123456.79")),
         '{"valor": "12,5", "cnpj": "a", "cnpj": "b"}': ("", "b", None, None),
         '{"valor": true}': ("", None, None, None),
+        '{"valor": 1.0049999999999999e0}': ("", None, None, Decimal("1.00")),
+        '{"valor": 1234567890123456785e-3}': ("", None, None, Decimal("1234567890123456.79")),
+        '{"cnpj": 11222333000181.0, "data": [1e2, "3"]}': ("", "11222333000181.0", '[1e2,"3"]', None),
+        '{"valor": {"a": 1, "a": 2}, "cnpj": "\\"1\\" 2"}': ("", '"1" 2', None, None),
     }
     unparsed = ["oops", "{'valor': 1}", "[{}]", '{"valor": 1', "{} thanks", "{}{}", "{},{}", "{}]}"]
     unparsed += [
         '{"valor": NaN}',
+        '{"valor": 01}',
+        '{"valor": 1.}',
+        "{1: 2}",
+        '{"valor": 1}],"x":[1',
+        '{"valor": 1}],"complete":true} junk',
+        '{"valor": 1}],"seal":""} junk',
         '{"a": 1,}',
         '{"cnpj": "a\nb"}',
         "```JSON\n{}```",
