@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
@@ -9,7 +10,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
@@ -56,9 +57,14 @@ _LOG_SCHEMA = pa.schema(
         "outcome": pa.string(),
         "error": pa.string(),
         "result_rows": pa.int64(),
+        "result_columns": pa.list_(pa.string()),
     }
 )
 
+# The classes of SQLSTATE that blame the query: cardinality, data, unsupported feature, syntax or
+# access rule, program limit, and an error that the query raises itself.
+_QUERY_FAULT = re.compile(r"SQLSTATE: (?:21|22|0A|42(?!K03)|54|P0)")
+
 
 class _Attempt(NamedTuple):
     question_id: int
@@ -67,6 +73,7 @@ class _Attempt(NamedTuple):
     outcome: str
     error: str | None = None
     result_rows: int = 0
+    result_columns: list[str] | None = None
 
 
 def sql_instructions(tables: Mapping[str, DataFrame], today: date) -> str:
@@ -92,7 +99,10 @@ def _as_text(result: DataFrame) -> DataFrame:
 
 
 def _attempt(sql: ReadOnlySql, folder: str, asked: Row) -> _Attempt:
-    """Run one question's SQL to its end, since only that shows whether it can run."""
+    """Run one question's SQL to its end, since only that shows whether it can run.
+
+    A failure of the cluster or its storage is no verdict on the question, and is raised.
+    """
     ending = partial(_Attempt, asked.question_id, asked.question, asked.reply)
     if asked.error:
         return ending(REFUSED, asked.error)
@@ -100,11 +110,16 @@ def _attempt(sql: ReadOnlySql, folder: str, asked: Row) -> _Attempt:
         return ending(OFF_TOPIC)
     written = Observation()
     try:
-        answer = _as_text(sql.query(asked.reply)).observe(written, F.count("*").alias("rows"))
+        result = sql.query(asked.reply)
+        answer = _as_text(result).observe(written, F.count("*").alias("rows"))
         answer.write.parquet(f"{folder}/question_id={asked.question_id}")
-    except (QueryRefused, PySparkException, Py4JJavaError) as error:
+    except QueryRefused as error:
+        return ending(REFUSED, str(error))
+    except (PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, AnalysisException) and not _QUERY_FAULT.search(str(error)):
+            raise
         return ending(REFUSED, str(error).strip().partition("\n\tat ")[0])
-    return ending(ANSWERED, result_rows=written.get["rows"])
+    return ending(ANSWERED, result_rows=written.get["rows"], result_columns=result.columns)
 
 
 def answer_questions(

@@ -1,7 +1,8 @@
 """Running SQL that a person or a model wrote, limited to reading the tables on offer.
 
-Spark's own grammar decides whether the text is a single query, and the analysed plan shows what
-it would read. Both are reached through the JVM session, so Spark Connect is not supported.
+Spark's own grammar decides whether the text is a single query. Its table names are checked before
+analysis, which would already open a file that one of them names, and the analysed plan shows what
+the names stand for. All this is reached through the JVM session, so Spark Connect is not supported.
 """
 
 from __future__ import annotations
@@ -57,12 +58,26 @@ class ReadOnlySql:
     def _single_query(self, sql: str) -> str:
         parser = self._spark._jsparkSession.sessionState().sqlParser()
         try:
-            parser.parseQuery(sql)
+            plan = parser.parseQuery(sql)
         except ParseException:
             sql = _CLOSING_SEMICOLON.sub("", sql)
-            parser.parseQuery(sql)
+            plan = parser.parseQuery(sql)
+        self._check_names(plan, self._offered)
         return sql
 
+    def _check_names(self, plan: Any, allowed: set[str]) -> None:
+        kind = plan.nodeName()
+        if kind == "UnresolvedWith":
+            allowed = allowed | {named._1().lower() for named in _items(plan.cteRelations())}
+        elif kind == "PlanWithUnresolvedIdentifier":
+            raise QueryRefused("the query computes the name of a table")
+        elif kind == "UnresolvedRelation":
+            parts = list(_items(plan.multipartIdentifier()))
+            if len(parts) > 1 or parts[0].lower() not in allowed:
+                raise QueryRefused(f"the query reads {'.'.join(parts)}, which is not on offer")
+        for part in [*_items(plan.children()), *_items(plan.innerChildren())]:
+            self._check_names(part, allowed)
+
     def _check_inputs(self, plan: Any) -> None:
         kind = plan.nodeName()
         if kind == "View":

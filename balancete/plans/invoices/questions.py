@@ -32,12 +32,15 @@ def answer_invoice_questions(
     """Have a model turn questions into SQL, and run it over the typed invoice tables.
 
     The questions default to the table `analyst_questions`, and the model to the SQL stored there.
-    `question_log` keeps the SQL and any error of each question.
+    `question_log` keeps the SQL, the column names and any error of each question. Raw tables are
+    typed once, before the first question.
     """
     if questions is None:
         questions = read_table(spark, data_dir, "analyst_questions")
+    source, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     tables = typed_invoice_tables(spark, data_dir)
-    return _answer(questions, tables, model, Warehouse(spark, output_dir))
+    raw = {name: rows for name, rows in tables.items() if not source.has(name)}
+    return _answer(questions, tables | Warehouse(spark).overwrite_all(raw), model, output)
 
 
 def invoice_archives_to_answers(

@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from balancete.operators.invoices.questions import answer_questions, stored_sql
 from balancete.operators.readonly_sql import QueryRefused, ReadOnlySql
 from balancete.plans.adhoc import run_user_sql
 from balancete.plans.invoices.questions import answer_invoice_questions, invoice_archives_to_answers
@@ -49,6 +51,11 @@ def test_read_only_queries_run(guarded, sql):
         "SELECT * FROM notes WHERE id IN (SELECT id FROM IDENTIFIER('sal' || 'aries'))",
         "SELECT * FROM salaries, (WITH salaries AS (SELECT 1) SELECT * FROM salaries)",
         "SELECT * FROM text.`{folder}`",
+        "SELECT nope FROM json.`{folder}`",
+        "WITH c AS (SELECT (SELECT nope FROM json.`{folder}`)) SELECT * FROM c",
+        "WITH c AS (SELECT 1) SELECT * FROM c, LATERAL (SELECT nope FROM json.`{folder}`)",
+        "SELECT nope FROM IDENTIFIER('json.' || '`{folder}`')",
+        "SELECT * FROM explode(array((SELECT nope FROM json.`{folder}`)))",
         "SELECT reflect('java.lang.System', 'getProperty', 'user.home')",
         "SELECT (SELECT try_reflect('java.lang.System', 'getProperty', 'user.home')) FROM notes",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'getProperty', 'user.home')",
@@ -58,9 +65,13 @@ def test_read_only_queries_run(guarded, sql):
         "Não entendi.",
     ],
 )
-def test_everything_else_is_refused_before_it_runs(spark, guarded, tmp_path, sql):
-    with pytest.raises(QueryRefused):
-        guarded.query(sql.format(folder=folder_of(tmp_path, {"private.txt": b"x"})))
+def test_everything_else_is_refused_before_it_runs(spark, guarded, tmp_path, jobs_of, sql):
+    def attempt():
+        with pytest.raises(QueryRefused) as refusal:
+            guarded.query(sql.format(folder=folder_of(tmp_path, {"a.json": b'{"secret": 1}'})))
+        assert "secret" not in str(refusal.value)
+
+    assert jobs_of(attempt) == 0
     assert spark.table("notes").count() == 3
     assert not (tmp_path / "leak").exists()
 
@@ -71,8 +82,10 @@ def test_stored_questions_get_the_answers_that_duckdb_gives(spark, sample_dir, o
     connection.sql(statement("conform_headers")).create_view("notas_fiscais_cabecalho")
     connection.sql(statement("conform_items")).create_view("notas_fiscais_itens")
     log = stored_rows(output_dir, "question_log")
-    assert len(log) == len(stored_rows(sample_dir, "analyst_questions"))
-    assert {entry["outcome"] for entry in log} == {"answered", "off_topic", "refused"}
+    outcomes = dict.fromkeys(range(1, 21), "answered") | dict.fromkeys([3, 14], "off_topic")
+    outcomes |= dict.fromkeys([5, 8, 10, 12, 16, 19], "refused")
+    assert {entry["question_id"]: entry["outcome"] for entry in log} == outcomes
+    assert ["cfop", "soma"] in [entry["result_columns"] for entry in log]
     expected = []
     for entry in log:
         assert (entry["outcome"] == "refused") == bool(entry["error"])
@@ -118,6 +131,15 @@ def test_archives_to_answers_with_a_live_model(spark, tmp_path, output_dir):
         assert_same_rows(answers, [(0, "answered", count), *others])
 
 
+def test_a_storage_failure_is_no_verdict_on_a_question(spark, tmp_path, monkeypatch):
+    not_a_folder = folder_of(tmp_path, {"file": b"x"}) + "/file"
+    monkeypatch.setattr("balancete.operators.invoices.questions.scratch_dir", lambda _: not_a_folder)
+    schema = "question_id bigint, question string, model_sql string"
+    questions = frame(spark, schema, [(1, "?", "SELECT 1")])
+    with pytest.raises(Py4JJavaError):
+        answer_questions(questions, {}, stored_sql(questions))
+
+
 def test_user_sql_sees_each_hr_workbook_as_a_table(spark, folder_with):
     folder = folder_with(
         rh_ativos=[{"matricula": "1"}, {"matricula": "2"}],
