@@ -20,6 +20,7 @@ from balancete.operators.expenses.documents import identify, read_nfe_fields
 from balancete.operators.expenses.extraction import DocumentReader, is_readable
 from balancete.operators.expenses.register import by_hash
 from balancete.operators.expenses.validation import form_failure
+from balancete.operators.keyed import select_by_id
 from balancete.operators.ordering import assign_ids, highest_id
 from balancete.operators.skew import skew_join
 from balancete.schemas import (
@@ -37,24 +38,41 @@ SAVED, DUPLICATE, KNOWN, NEW = "saved", "duplicate", "known", "new"
 FAILED, NO_CONTENT = "failed", "no_content"
 
 
+def _stored_by_hash(register: DataFrame, fields: Sequence[str]) -> DataFrame:
+    first = by_hash(register.select("imagem_hash", "id", *fields))
+    return first.select("imagem_hash", F.struct("id", *fields).alias("stored"))
+
+
 def _with_stored(rows: DataFrame, register: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add `stored`: a struct of the id and `fields` of the register row with the same hash.
 
-    A large register is first narrowed to the hashes at hand. What is left is usually small enough
-    to broadcast, so that the bytes of the documents need not be shuffled.
+    A large register is first narrowed to the hashes at hand, so that it is scanned but, for a
+    small batch, not shuffled.
     """
-    stored = by_hash(register.select("imagem_hash", "id", *fields)).select(
-        "imagem_hash", F.struct("id", *fields).alias("stored")
-    )
+    stored = _stored_by_hash(register, fields)
     if fits_broadcast(stored):
         return rows.join(stored, "imagem_hash", "left")
-    hashes = materialize(rows.select("imagem_hash"))
-    known = materialize(stored.join(hashes.distinct(), "imagem_hash", "left_semi"))
-    return skew_join(rows, known, ["imagem_hash"], "left", keys_like=hashes)
+    rows = materialize(rows)
+    known = register.join(rows.select("imagem_hash").distinct(), "imagem_hash", "left_semi")
+    return skew_join(rows, materialize(_stored_by_hash(known, fields)), ["imagem_hash"], "left")
 
 
-def _read_unknown(documents: DataFrame, reader: DocumentReader) -> DataFrame:
-    """Add `outcome` and `extracted`. A document that is already stored costs no model call."""
+def _read_unknown(
+    uploads: DataFrame, register: DataFrame, reader: DocumentReader, fields: Sequence[str] = ()
+) -> DataFrame:
+    """Add `stored`, `outcome` and `extracted`. A document already stored costs no model call.
+
+    Unless the register can be broadcast, that is decided on ids and hashes alone, and only the
+    unknown documents are then picked from a second scan. Their bytes are never shuffled.
+    """
+    is_unknown = is_readable() & F.isnull("stored")
+    if fits_broadcast(_stored_by_hash(register, fields)):
+        documents = reader.read(_with_stored(identify(uploads), register, fields), is_unknown)
+    else:
+        hashes = _with_stored(identify(uploads).drop("content"), register, fields)
+        unknown = identify(select_by_id(uploads, hashes.where(is_unknown), "upload_id"))
+        answers = reader.read(unknown.drop("imagem_hash")).drop("kind", "content_type")
+        documents = hashes.join(answers, "upload_id", "left")
     outcome = (
         F.when(F.col("kind") == UNSUPPORTED, UNSUPPORTED)
         .when(F.isnull("imagem_hash"), NO_CONTENT)
@@ -62,12 +80,12 @@ def _read_unknown(documents: DataFrame, reader: DocumentReader) -> DataFrame:
         .when(F.isnull("extracted"), FAILED)
         .otherwise(NEW)
     )
-    return reader.read(documents, is_readable() & F.isnull("stored")).withColumn("outcome", outcome)
+    return documents.withColumn("outcome", outcome)
 
 
 def preview_uploads(uploads: DataFrame, register: DataFrame, reader: DocumentReader) -> DataFrame:
     """What saving would be about: the stored row of a 'known' upload, or a 'new' one's fields."""
-    documents = _read_unknown(_with_stored(identify(uploads), register, EDITABLE_FIELDS), reader)
+    documents = _read_unknown(uploads, register, reader, EDITABLE_FIELDS)
     stored = F.col("stored").withField("valor_total", dot_decimal("stored.valor_total"))
     fresh = F.struct(F.lit(None).alias("id"), "extracted.*", F.lit(CHECKING).alias("status"))
     shown = F.when(F.col("outcome") == KNOWN, stored).when(F.col("outcome") == NEW, fresh)
@@ -104,7 +122,7 @@ def preview_images(uploads: DataFrame, register: DataFrame, reader: DocumentRead
 
 def model_entries(uploads: DataFrame, register: DataFrame, reader: DocumentReader) -> DataFrame:
     """Pending entries as the model reads them. Failed ones keep the error or reply as `detail`."""
-    documents = _read_unknown(_with_stored(identify(uploads), register), reader)
+    documents = _read_unknown(uploads, register, reader)
     outcome = F.col("outcome")
     return documents.select(
         "upload_id",

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import ColumnOrName
+from balancete.session import materialize_observed
+
+# The largest bitmap that `select_by_id` broadcasts: 16 bytes and up to 64 ids for each word.
+MAX_BITMAP_WORDS = 1 << 21
 
 
 def _ranked_row(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
@@ -47,3 +51,28 @@ def top_per_key(
 def upsert_rows(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the rows of `table` that `changes` has a row for, and add the others."""
     return table.join(changes, list(keys), "left_anti").unionByName(changes).select(*table.columns)
+
+
+def select_by_id(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """One of the bulky `rows` for each bigint `key` in `wanted`, without shuffling them.
+
+    `wanted` has a key as often as `rows` has it. The keys travel to the rows as a bitmap, and only
+    the rows of a repeated key are shuffled, to pick one. A bitmap beyond `MAX_BITMAP_WORDS` is not
+    broadcast but joined like any table.
+    """
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    bitmap, seen = materialize_observed(
+        wanted.groupBy(key)
+        .count()
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_any"), F.bit_or(F.when(F.col("count") > 1, bit)).alias("_many")),
+        words=F.count("*"),
+        with_repeats=F.count("_many"),
+    )
+    if seen["words"] <= MAX_BITMAP_WORDS:
+        bitmap = F.broadcast(bitmap)
+    chosen = rows.join(bitmap, (word == F.col("_word")) & (F.col("_any").bitwiseAND(bit) != 0))
+    if seen["with_repeats"]:
+        is_repeated = F.coalesce("_many", F.lit(0)).bitwiseAND(bit) != 0
+        chosen = chosen.where(~is_repeated).union(chosen.where(is_repeated).dropDuplicates([key]))
+    return chosen.select(*rows.columns)
