@@ -10,12 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from balancete.schemas import TABLE_SCHEMAS
-from balancete.session import session_settings
-from balancete.sources.deliveries import BINARY_FILE_SCHEMA, identify_files
-from balancete.sources.filesystem import is_file, matching_paths, path_exists
-from balancete.sources.tables import Warehouse, empty_table
+from balancete.session import session_settings, temporary_tables
+from balancete.sources.deliveries import (
+    BINARY_FILE_SCHEMA,
+    identify_files,
+    overlooked_deliveries,
+    without_tables,
+)
+from balancete.sources.filesystem import is_file, path_exists
+from balancete.sources.overlooked import LISTING_SCHEMA, read_listed
+from balancete.sources.tables import (
+    CHECKPOINT_FOLDER,
+    STATE_FOLDER,
+    Warehouse,
+    empty_table,
+    write_anew,
+)
 
 BEFORE_FIRST_BATCH = -1
+SECONDS_BETWEEN_SWEEPS = 30
 
 
 @dataclass(frozen=True)
@@ -45,10 +58,38 @@ def table_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Dat
     return _file_source(spark, TABLE_SCHEMAS[name], pace).parquet(path)
 
 
-def file_stream(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """`file_id`, `file_name` and `content` of the files that arrive in and below a folder."""
-    source = _file_source(spark, BINARY_FILE_SCHEMA, pace)
-    return identify_files(source.load(str(folder), "binaryFile", recursiveFileLookup=True))
+@dataclass(frozen=True)
+class FileStream:
+    """The files that arrive in and below a folder.
+
+    Spark's file source never sees an empty or hidden file. So `sweep` notes those in a table of
+    the stream's own, which a second source follows.
+    """
+
+    folder: str
+    output: Warehouse
+    name: str
+
+    def sweep(self) -> None:
+        """Note the overlooked files that have arrived since the last sweep."""
+        spark, state = self.output.spark, self.output.subfolder(STATE_FOLDER)
+        listing = overlooked_deliveries(spark, self.folder)
+        if not state.has(self.name):
+            state.append(self.name, spark.createDataFrame(listing, LISTING_SCHEMA))
+        elif listing:
+            noted = state.read(self.name, LISTING_SCHEMA)
+            new = spark.createDataFrame(listing).join(noted, ["path", "length"], "left_anti")
+            if not new.isEmpty():
+                state.append(self.name, new)
+
+    def rows(self, pace: Pace) -> DataFrame:
+        """`file_id`, `file_name` and `content` of all files, as a stream."""
+        self.sweep()
+        spark, noted = self.output.spark, self.output.subfolder(STATE_FOLDER).path(self.name)
+        source = _file_source(spark, BINARY_FILE_SCHEMA, pace)
+        seen = source.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        overlooked = read_listed(_file_source(spark, LISTING_SCHEMA, pace).parquet(noted))
+        return identify_files(without_tables(seen, self.folder).union(overlooked))
 
 
 def run_batches(
@@ -59,22 +100,31 @@ def run_batches(
     pace: Pace,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
+    files: FileStream | None = None,
 ) -> None:
     """Run the stream, with any session `settings` applying to it alone.
 
-    Its checkpoint lies beside its tables, since each is useless without the other.
+    Its checkpoint lies beside its tables, since each is useless without the other. The scratch
+    tables of a batch go when it ends. `files`, if the stream reads them, are swept while it runs.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(output.spark):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{output.folder}/_checkpoints/{name}")
+        .option("checkpointLocation", f"{output.folder}/{CHECKPOINT_FOLDER}/{name}")
         .trigger(**trigger)
     )
     with session_settings(stream.sparkSession, settings or {}):
         query = writer.start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(SECONDS_BETWEEN_SWEEPS):
+            if files and pace.every:
+                files.sweep()
     finally:
         query.stop()
 
@@ -83,15 +133,15 @@ def run_batches(
 class BatchTable:
     """A table with one partition for each batch of a stream.
 
-    A batch that runs again after a stop replaces its own partition and reads only those of
-    earlier batches. It thus has the same effect however often it is tried.
+    A batch that runs again after a stop replaces its own partition, and so has the same effect
+    however often it is tried.
     """
 
     warehouse: Warehouse
     name: str
     schema: str
 
-    def _partition(self, batch_id: int | str) -> str:
+    def _partition(self, batch_id: int) -> str:
         return f"{self.warehouse.path(self.name)}/batch_id={batch_id}"
 
     def _read_partition(self, batch_id: int) -> DataFrame:
@@ -99,28 +149,18 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Set the rows of one batch, and return them as stored."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._partition(batch_id), mode="overwrite")
+        write_anew(rows, self._partition(batch_id))
         return self._read_partition(batch_id)
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Set the rows that come before the first batch, unless an earlier run has done so."""
-        if not path_exists(self.warehouse.spark, f"{self._partition(BEFORE_FIRST_BATCH)}/_SUCCESS"):
-            self.write(rows, BEFORE_FIRST_BATCH)
+    def write_once(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Like `write`, but keep what an earlier attempt has written completely."""
+        if path_exists(self.warehouse.spark, f"{self._partition(batch_id)}/_SUCCESS"):
+            return self._read_partition(batch_id)
+        return self.write(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows, with their `batch_id`, of all batches or of those before the given one."""
+    def read(self) -> DataFrame:
+        """The rows of all batches, with their `batch_id`."""
         schema = f"{self.schema}, batch_id bigint"
         if not self.warehouse.has(self.name):
             return empty_table(self.warehouse.spark, schema)
-        rows = self.warehouse.read(self.name, schema)
-        return rows if before is None else rows.where(F.col("batch_id") < before)
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last complete batch, for tables to which each batch writes everything."""
-        markers = matching_paths(self.warehouse.spark, f"{self._partition('*')}/_SUCCESS")
-        complete = [int(marker.rpartition("=")[2].partition("/")[0]) for marker in markers]
-        wanted = [batch_id for batch_id in complete if before is None or batch_id < before]
-        if not wanted:
-            return empty_table(self.warehouse.spark, self.schema)
-        return self._read_partition(max(wanted))
+        return self.warehouse.read(self.name, schema)

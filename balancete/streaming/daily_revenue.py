@@ -10,12 +10,13 @@ from balancete.functions.numbers import MONEY_TOTAL, money_sum_or_zero, plain_in
 from balancete.operators.invoices.conform import conform
 from balancete.operators.invoices.versions import INVOICE_KEY, VERSION_ORDER, is_cancelled
 from balancete.schemas import typed_columns
-from balancete.session import materialize_observed
+from balancete.session import materialize, materialize_observed, run_together
 from balancete.sources.tables import Warehouse
-from balancete.streaming.batches import BatchTable, Pace, run_batches, table_stream
+from balancete.streaming.batches import Pace, run_batches, table_stream
+from balancete.streaming.state import History, Snapshot
 
 _VERSION = f"struct<{typed_columns(VERSION_ORDER)}>"
-_CHANGE_COLUMNS = f"{INVOICE_KEY} string, version {_VERSION}, key_month int, replaced {_VERSION}"
+_VERSION_COLUMNS = f"{INVOICE_KEY} string, version {_VERSION}, key_month int"
 _TOTAL_COLUMNS = f"issue_day date, uf_emitente string, invoice_count bigint, revenue {MONEY_TOTAL}"
 
 
@@ -24,19 +25,20 @@ def _key_month() -> Column:
 
     It depends on the key alone, so a malformed key costs some skipping but never a match.
     """
-    return F.coalesce(plain_integer(F.substring(INVOICE_KEY, 3, 4)), F.lit(0))
+    month = F.regexp_extract(INVOICE_KEY, r"\A\d\d(\d\d(?:0[1-9]|1[0-2]))\d{38}\z", 1)
+    return F.coalesce(plain_integer(month), F.lit(0))
 
 
 class DailyRevenue:
     """Totals that each batch corrects by the invoices whose current version it changed."""
 
     def __init__(self, output: Warehouse) -> None:
-        self.changes = BatchTable(output, "invoice_changes", _CHANGE_COLUMNS)
-        self.totals = BatchTable(output, "daily_revenue", _TOTAL_COLUMNS)
+        self.versions = History(output, "versions", _VERSION_COLUMNS, [INVOICE_KEY], "key_month")
+        self.totals = Snapshot(output, "daily_revenue", _TOTAL_COLUMNS)
 
     def update(self, headers: DataFrame, batch_id: int) -> None:
         """Add the new versions in one batch of typed headers, and take off those they replace."""
-        changed = self.changes.write(self._newer_versions(headers, batch_id), batch_id)
+        changed = materialize(self._newer_versions(headers, batch_id))
         corrections = (
             changed.selectExpr("stack(2, version, 1, replaced, -1) AS (counted, sign)")
             .select("counted.*", "sign")
@@ -44,7 +46,7 @@ class DailyRevenue:
             .selectExpr("date(data_emissao)", "uf_emitente", "sign", "sign * valor_nota_fiscal")
         )
         totals = (
-            self.totals.latest(before=batch_id)
+            self.totals.before(batch_id)
             .union(corrections)
             .groupBy("issue_day", "uf_emitente")
             .agg(
@@ -52,7 +54,11 @@ class DailyRevenue:
                 money_sum_or_zero("revenue").alias("revenue"),
             )
         )
-        self.totals.write(totals.where(F.col("invoice_count") > 0), batch_id)
+        run_together(
+            headers.sparkSession,
+            lambda: self.versions.add(changed.drop("replaced"), batch_id),
+            lambda: self.totals.write(totals.where(F.col("invoice_count") > 0), batch_id),
+        )
 
     def _newer_versions(self, headers: DataFrame, batch_id: int) -> DataFrame:
         arrived, seen = materialize_observed(
@@ -63,15 +69,14 @@ class DailyRevenue:
             months=F.collect_set("key_month"),
         )
         known = (
-            self.changes.read(before=batch_id)
+            self.versions.before(batch_id)
             .where(F.col("key_month").isin(list(seen["months"])))
             .join(arrived, INVOICE_KEY, "left_semi")
             .groupBy(INVOICE_KEY)
             .agg(F.max("version").alias("replaced"))
         )
         is_newer = F.isnull("replaced") | (F.col("version") > F.col("replaced"))
-        newer = arrived.join(known, INVOICE_KEY, "left").where(is_newer)
-        return newer.sortWithinPartitions("key_month")
+        return arrived.join(known, INVOICE_KEY, "left").where(is_newer)
 
 
 def daily_revenue_stream(
@@ -83,4 +88,4 @@ def daily_revenue_stream(
     raw = table_stream(spark, landing_dir, "nf_cabecalho", pace)
     headers = conform(raw.select(INVOICE_KEY, *VERSION_ORDER))
     run_batches(headers, revenue.update, output, "daily_revenue", pace)
-    return revenue.totals.latest()
+    return revenue.totals.current()

@@ -6,7 +6,7 @@ may expire. Here the rows wait in a table, of which a batch reads only the month
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import not_null
@@ -14,8 +14,10 @@ from balancete.functions.dates import month_of
 from balancete.operators.invoices.conform import conform
 from balancete.operators.skew import many_to_many_join
 from balancete.schemas import typed_columns
+from balancete.session import materialize_observed, run_together
 from balancete.sources.tables import Warehouse
 from balancete.streaming.batches import BatchTable, Pace, run_batches, table_stream
+from balancete.streaming.state import History
 
 PAIR_KEY = ("chave_acesso", "data_emissao")
 HEADER_FIELDS = ("evento_mais_recente", "valor_nota_fiscal")
@@ -45,20 +47,20 @@ class HeaderItemPairs:
     """The pairs so far. Each is made by the batch that brings the later of its two rows."""
 
     def __init__(self, output: Warehouse) -> None:
-        self.arrived = BatchTable(output, "arrived_invoice_rows", _ARRIVAL_COLUMNS)
+        self.arrived = History(output, "arrivals", _ARRIVAL_COLUMNS, PAIR_KEY, "issue_month")
         columns = typed_columns([*PAIR_KEY, *HEADER_FIELDS, *ITEM_FIELDS])
         self.pairs = BatchTable(output, "header_item_pairs", columns)
 
     def extend(self, batch: DataFrame, batch_id: int) -> None:
         """Append the pairs that one batch of `arrivals` completes."""
-        seen = Observation()
-        by_month = batch.sortWithinPartitions("issue_month")
-        new = self.arrived.write(
-            by_month.observe(seen, F.collect_set("issue_month").alias("months")), batch_id
+        new, seen = materialize_observed(batch, months=F.collect_set("issue_month"))
+        old = self.arrived.before(batch_id).where(F.col("issue_month").isin(list(seen["months"])))
+        pairs = _pair(new, new.unionByName(old)).union(_pair(old, new))
+        run_together(
+            batch.sparkSession,
+            lambda: self.arrived.add(new, batch_id),
+            lambda: self.pairs.write(pairs, batch_id),
         )
-        same_months = F.col("issue_month").isin(list(seen.get["months"]))
-        old = self.arrived.read(before=batch_id).where(same_months).drop("batch_id")
-        self.pairs.write(_pair(new, new.union(old)).union(_pair(old, new)), batch_id)
 
 
 def header_item_stream(

@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from balancete.functions.numbers import dot_decimal
 from balancete.operators.expenses import intake
+from balancete.operators.keyed import select_by_id
 from balancete.plans.inputs import document_reader
 from balancete.schemas import EDITABLE_FIELDS, REGISTER_SCHEMA, REGISTER_TABLE
-from balancete.services import Model
-from balancete.session import run_together
+from balancete.services import Model, recorded_replies
+from balancete.services.recorded import VISION
+from balancete.session import materialize_observed, run_together
 from balancete.sources.deliveries import files_as_uploads
 from balancete.sources.tables import Warehouse
 from balancete.streaming.batches import (
     BEFORE_FIRST_BATCH,
     BatchTable,
+    FileStream,
     Pace,
-    file_stream,
     run_batches,
     table_stream,
 )
+from balancete.streaming.state import History
 
 _REJECT_COLUMNS = "upload_id bigint, imagem_hash string, reject_reason string, detail string"
 
@@ -32,19 +35,30 @@ class StreamedIntake:
         self._source, self._model = source, model
         self.register = BatchTable(output, REGISTER_TABLE, f"{REGISTER_SCHEMA}, upload_id bigint")
         self.rejected = BatchTable(output, "rejected_uploads", _REJECT_COLUMNS)
-        self.register.start_with(source.read_or_empty(REGISTER_TABLE))
+        self.hashes = History(output, "hashes", "imagem_hash string, id bigint", ["imagem_hash"])
+        start = self.register.write_once(source.read_or_empty(REGISTER_TABLE), BEFORE_FIRST_BATCH)
+        self.hashes.start_with(start.select("imagem_hash", "id"))
+
+    def _logged_replies(self, ids: DataFrame, first: int | None, last: int | None) -> Model:
+        calls = self._source.read("model_replies").where(F.col("upload_id").between(first, last))
+        return recorded_replies(calls.join(ids, "upload_id", "left_semi"), VISION)
 
     def take(self, uploads: DataFrame, batch_id: int) -> None:
         """Register one batch. The prompt is looked up anew, so a change needs no restart."""
         spark = self._source.spark
-        register = self.register.read(before=batch_id)
-        reader = document_reader(spark, self._source.folder, self._model)
-        entries = intake.model_entries(uploads, register, reader).dropDuplicates(["upload_id"])
-        admitted = intake.admit(entries, register, "upload_id")
-        rejected = intake.rejected_entries(admitted)
+        ids, seen = materialize_observed(
+            uploads.select("upload_id"), first=F.min("upload_id"), last=F.max("upload_id")
+        )
+        model = self._model or self._logged_replies(ids, **seen)
+        reader = document_reader(spark, self._source.folder, model)
+        known = self.hashes.before(batch_id)
+        entries = intake.model_entries(select_by_id(uploads, ids, "upload_id"), known, reader)
+        admitted = intake.admit(entries, known, "upload_id")
+        saved, rejected = intake.saved_rows(admitted, "upload_id"), intake.rejected_entries(admitted)
         run_together(
             spark,
-            lambda: self.register.write(intake.saved_rows(admitted, "upload_id"), batch_id),
+            lambda: self.register.write(saved, batch_id),
+            lambda: self.hashes.add(saved.select("imagem_hash", "id"), batch_id),
             lambda: self.rejected.write(rejected.drop("kind", *EDITABLE_FIELDS), batch_id),
         )
 
@@ -69,11 +83,12 @@ def intake_stream(
     Documents arrive in the landing folder's `uploads` table or, if it has none, as loose files.
     """
     landing = Warehouse(spark, landing_dir or data_dir)
-    output = Warehouse(spark, output_dir).apart_from(data_dir)
+    output, files = Warehouse(spark, output_dir).apart_from(data_dir), None
     if landing.has("uploads"):
         uploads = table_stream(spark, landing.folder, "uploads", pace)
     else:
-        uploads = files_as_uploads(file_stream(spark, landing.folder, pace))
+        files = FileStream(landing.folder, output, "overlooked_uploads")
+        uploads = files_as_uploads(files.rows(pace))
     state = StreamedIntake(Warehouse(spark, data_dir), output, model)
-    run_batches(uploads, state.take, output, "intake", pace)
+    run_batches(uploads, state.take, output, "intake", pace, files=files)
     return state.added()

@@ -11,14 +11,15 @@ from balancete.functions.dates import month_of
 from balancete.functions.numbers import money_sum
 from balancete.operators.invoices.conform import conform
 from balancete.operators.invoices.versions import INVOICE_KEY
-from balancete.operators.keyed import first_per_key
+from balancete.operators.keyed import select_by_id
 from balancete.schemas import HEADER_TABLE, ITEM_TABLE, TABLE_SCHEMAS
 from balancete.session import materialize, run_together
 from balancete.sizes import spread
 from balancete.sources import invoice_csv
 from balancete.sources.deliveries import INBOX_TABLE, feed_files
 from balancete.sources.tables import Warehouse
-from balancete.streaming.batches import BatchTable, Pace, file_stream, run_batches, table_stream
+from balancete.streaming.batches import BatchTable, FileStream, Pace, run_batches, table_stream
+from balancete.streaming.state import History
 
 _AMOUNTS = {HEADER_TABLE: "valor_nota_fiscal", ITEM_TABLE: "valor_total"}
 
@@ -28,24 +29,31 @@ class StreamedArchives:
 
     def __init__(self, output: Warehouse) -> None:
         self.tables = {name: BatchTable(output, name, TABLE_SCHEMAS[name]) for name in _AMOUNTS}
-        self.taken = BatchTable(output, "taken_archives", "sha256 string, file_id bigint")
+        self.taken = History(output, "taken_archives", "sha256 string, file_id bigint", ["sha256"])
         self.quarantine = BatchTable(output, "archive_quarantine", invoice_csv.RECORD_SCHEMA)
 
     def load(self, archives: DataFrame, batch_id: int) -> None:
-        """Append the new archives of one batch."""
-        hashed = archives.withColumn("sha256", F.sha2("content", 256))
-        different = first_per_key(hashed, ["sha256"], ["file_id"])
-        new = materialize(different.join(self.taken.read(before=batch_id), "sha256", "left_anti"))
+        """Append the new archives of one batch: chosen by hash, and decoded where they are read."""
+        hashes = materialize(archives.select(F.sha2("content", 256).alias("sha256"), "file_id"))
+        known = self.taken.before(batch_id).join(hashes, "sha256", "left_semi")
+        firsts = hashes.groupBy("sha256").agg(F.min("file_id").alias("file_id"))
+        winners = materialize(firsts.join(known, "sha256", "left_anti"))
+        # Two loose files can claim one id, so an archive is known by its id and hash together.
+        identity = F.xxhash64("file_id", "sha256").alias("identity")
+        new = select_by_id(
+            archives.withColumn("sha256", F.sha2("content", 256)).select("*", identity),
+            hashes.join(winners, ["sha256", "file_id"]).select(identity),
+            "identity",
+        )
         records = invoice_csv.store_records(invoice_csv.archive_records(spread(new)))
         writes = [
-            (self.taken, new.select("sha256", "file_id")),
-            (self.quarantine, invoice_csv.rejected_records(records)),
+            partial(self.taken.add, winners, batch_id),
+            partial(self.quarantine.write, invoice_csv.rejected_records(records), batch_id),
         ]
         for name, table in self.tables.items():
-            writes.append((table, conform(invoice_csv.good_records(records, name))))
-        run_together(
-            archives.sparkSession, *[partial(table.write, rows, batch_id) for table, rows in writes]
-        )
+            typed = conform(invoice_csv.good_records(records, name))
+            writes.append(partial(table.write, typed, batch_id))
+        run_together(archives.sparkSession, *writes)
 
     def monthly_summary(self) -> DataFrame:
         """Rows, invoices and total amount of both tables for each month of issue."""
@@ -70,11 +78,12 @@ def invoice_archive_stream(
 
     Archives arrive in the landing folder's inbox table or, if it has none, as loose files.
     """
-    output = Warehouse(spark, output_dir)
+    output, files = Warehouse(spark, output_dir), None
     if Warehouse(spark, landing_dir).has(INBOX_TABLE):
         archives = feed_files(table_stream(spark, landing_dir, INBOX_TABLE, pace), "nf_zip")
     else:
-        archives = file_stream(spark, landing_dir, pace)
+        files = FileStream(str(landing_dir), output, "overlooked_archives")
+        archives = files.rows(pace)
     state = StreamedArchives(output)
-    run_batches(archives, state.load, output, "invoice_archives", pace)
+    run_batches(archives, state.load, output, "invoice_archives", pace, files=files)
     return state.monthly_summary()

@@ -7,46 +7,86 @@ from pyspark.sql import functions as F
 
 from balancete.functions.columns import not_null
 from balancete.operators.expenses import changes
-from balancete.operators.keyed import last_per_key
-from balancete.schemas import EDITABLE_FIELDS, REGISTER_SCHEMA, REGISTER_TABLE
-from balancete.sources.tables import Warehouse, read_table
+from balancete.schemas import EDITABLE_FIELDS, REGISTER_COLUMNS, REGISTER_SCHEMA, REGISTER_TABLE
+from balancete.session import materialize_observed, run_together
+from balancete.sources.tables import STATE_FOLDER, Warehouse, read_table
 from balancete.streaming.batches import BatchTable, Pace, run_batches, table_stream
+from balancete.streaming.state import History
 
+ROWS_PER_RANGE = 1_000_000
+
+_STORED_COLUMNS = f"{REGISTER_SCHEMA}, last_request_id bigint, id_range bigint"
+_DELETION_COLUMNS = "id bigint, deleted_by bigint, id_range bigint"
 _VERSION_COLUMNS = f"{REGISTER_SCHEMA}, last_request_id bigint, deleted_by bigint"
 _REFUSAL_COLUMNS = "request_id bigint, operacao string, id bigint, reject_reason string"
 
 
 class StreamedRegister:
-    """A starting register, overlaid by the rows that each batch of requests has merged into it.
+    """The register, stored by ranges of ids, of which a batch reads and replaces those it touches.
 
-    A batch rewrites only the rows that it touches. Deleted rows stay behind as markers, so that
-    no late update can bring them back.
+    Deleted ids are remembered apart, so that a late update is refused for the right reason.
     """
 
-    def __init__(self, start: DataFrame, output: Warehouse) -> None:
-        self._start = start
+    def __init__(self, start: DataFrame, output: Warehouse, rows_per_range: int) -> None:
+        self._output = output
         self.merged = BatchTable(output, "merged_expenses", _VERSION_COLUMNS)
         self.refused = BatchTable(output, "refused_changes", _REFUSAL_COLUMNS)
+        self.deleted = History(output, "deletions", _DELETION_COLUMNS, ["id"], "id_range")
+
+        state = output.subfolder(STATE_FOLDER)
+        if state.has("id_ranges"):
+            self._range = F.shiftright("id", state.read("id_ranges", "bits int").first().bits)
+            output.settle_partitions(REGISTER_TABLE)
+        else:
+            low, high, size = start.agg(F.min("id"), F.max("id"), F.count("id")).first()
+            bits = min(((high - low + 1) * rows_per_range // size).bit_length(), 63) if size else 63
+            self._range = F.shiftright("id", bits)
+            extra = {"last_request_id": F.lit(None).cast("bigint"), "id_range": self._range}
+            output.overwrite(REGISTER_TABLE, _by_range(start.withColumns(extra)), "id_range")
+            state.overwrite("id_ranges", output.spark.sql(f"SELECT {bits} AS bits"))
+
+    def _stored(self) -> DataFrame:
+        return self._output.read(REGISTER_TABLE, _STORED_COLUMNS)
 
     def merge(self, requests: DataFrame, batch_id: int) -> None:
-        """Merge one batch of requests with what earlier batches did to the same rows."""
-        arrived = changes.edits(requests)
+        """Merge one batch of requests with what earlier batches did to the same rows.
+
+        The merged rows are journalled first, so a batch that is stopped while it replaces ranges
+        finishes the same work when it runs again.
+        """
+        arrived, seen = materialize_observed(
+            changes.net_edits(changes.edits(requests)), ranges=F.collect_set(self._range)
+        )
+        is_touched = F.col("id_range").isin(list(seen["ranges"]))
+        stored = self._stored().where(is_touched)
+        deleted = self.deleted.before(batch_id).where(is_touched)
+        known = stored.unionByName(deleted, allowMissingColumns=True)
         applied = F.struct(F.col("last_request_id").alias("request_id"), *EDITABLE_FIELDS)
-        earlier = (
-            self.merged.read(before=batch_id)
-            .join(arrived.select("id").distinct(), "id", "left_semi")
-            .select("id", "deleted_by", F.when(not_null("last_request_id"), applied))
+        touched = known.join(arrived.withColumnRenamed("deleted_by", "deletion"), "id").select(
+            *REGISTER_COLUMNS,
+            F.least("deleted_by", "deletion").alias("deleted_by"),
+            F.greatest(F.when(not_null("last_request_id"), applied), "update").alias("update"),
+        )
+        merged = self.merged.write_once(changes.edited_rows(touched), batch_id)
+        merged = merged.withColumn("id_range", self._range)
+
+        alive = merged.where(F.isnull("deleted_by")).drop("deleted_by")
+        rows = _by_range(stored.join(merged, "id", "left_anti").unionByName(alive))
+        gone = merged.where(not_null("deleted_by")).select(*deleted.columns)
+        run_together(
+            requests.sparkSession,
+            lambda: self._output.overwrite_partitions(REGISTER_TABLE, rows, "id_range", seen["ranges"]),
+            lambda: self.deleted.add(gone, batch_id),
+            lambda: self.refused.write(changes.refused_edits(requests, merged), batch_id),
         )
-        touched = self._start.join(changes.net_edits(arrived.union(earlier)), "id")
-        stored = self.merged.write(changes.edited_rows(touched), batch_id)
-        self.refused.write(changes.refused_edits(requests, stored), batch_id)
 
     def current(self) -> DataFrame:
         """The register after all batches so far, with the `last_request_id` of each row."""
-        latest = last_per_key(self.merged.read(), ["id"], ["batch_id"])
-        remaining = latest.where(F.isnull("deleted_by")).drop("deleted_by", "batch_id")
-        untouched = self._start.join(latest, "id", "left_anti")
-        return remaining.unionByName(untouched, allowMissingColumns=True)
+        return self._stored().drop("id_range")
+
+
+def _by_range(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "id_range")
 
 
 def register_changes_stream(
@@ -55,14 +95,15 @@ def register_changes_stream(
     output_dir: str | None = None,
     *,
     landing_dir: str | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Merge streamed updates and deletes into the register, as if each came once and in order.
 
-    When a run ends, the register is also written in one piece, for batch jobs to read.
+    After every batch, the output folder holds the current register for batch jobs to read.
     """
     output = Warehouse(spark, output_dir).apart_from(data_dir)
-    register = StreamedRegister(read_table(spark, data_dir, REGISTER_TABLE), output)
+    register = StreamedRegister(read_table(spark, data_dir, REGISTER_TABLE), output, rows_per_range)
     requests = table_stream(spark, landing_dir or data_dir, "api_requests", pace)
     run_batches(requests, register.merge, output, "register_changes", pace)
-    return output.overwrite(REGISTER_TABLE, register.current())
+    return register.current()

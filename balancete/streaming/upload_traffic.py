@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from balancete.functions.documents import document_kind
 from balancete.sources.tables import Warehouse
-from balancete.streaming.batches import BatchTable, Pace, run_batches, table_stream
+from balancete.streaming.batches import Pace, run_batches, table_stream
+from balancete.streaming.state import Snapshot
 
 # The state is four rows per hour at any volume, and each state partition costs files per batch.
 STATE_PARTITIONS = 4
@@ -51,12 +52,12 @@ def upload_traffic_stream(
 ) -> DataFrame:
     """Keep uploads, bytes and empty files per document kind current for sliding periods."""
     output = Warehouse(spark, output_dir)
-    traffic = BatchTable(output, "upload_traffic", _TRAFFIC_COLUMNS)
+    traffic = Snapshot(output, "upload_traffic", _TRAFFIC_COLUMNS)
 
     def publish(hours: DataFrame, batch_id: int) -> None:
-        traffic.write(sliding_traffic(hours, period_hours), batch_id)
+        traffic.publish(sliding_traffic(hours, period_hours))
 
     hours = hourly_traffic(table_stream(spark, landing_dir, "uploads", pace))
     settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
     run_batches(hours, publish, output, "upload_traffic", pace, "complete", settings)
-    return traffic.latest()
+    return traffic.current()

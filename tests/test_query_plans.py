@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from balancete import session
 from balancete.catalog import jobs
 from balancete.session import session_settings
 
@@ -62,3 +63,29 @@ def test_a_key_reaches_the_scan_of_loaded_tables(spark, plan_of, tiny_dir, outpu
     JOBS["load_invoice_archives"](spark, tiny_dir, output_dir)
     plan = plan_of("count_invoice_items", output_dir, key="123")
     assert plan.count("EqualTo(chave_acesso,123)") == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "document_intake_check",
+        "document_intake_save",
+        "upload_review_register",
+        "intake_stream",
+        "invoice_archive_stream",
+    ],
+)
+def test_duplicates_are_decided_without_shuffling_any_content(spark, tiny_dir, monkeypatch, name):
+    write, shuffled = session._write_and_read, []
+
+    def note_shuffles(rows, *where):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        shuffled.extend(re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE))
+        return write(rows, *where)
+
+    monkeypatch.setattr(session, "_write_and_read", note_shuffles)
+    monkeypatch.setattr("balancete.sizes._MIN_BYTES_PER_TASK", 2**60)
+    options = {} if name == "invoice_archive_stream" else {"model": lambda **request: "{}"}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        session.materialize(JOBS[name](spark, tiny_dir, **options))
+    assert shuffled and not [step for step in shuffled if "content#" in step]

@@ -3,16 +3,20 @@
 import os
 import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from balancete.plans.expenses.register import register_listing
 from balancete.plans.invoices.billing import count_invoices
 from balancete.schemas import HEADER_TABLE, ITEM_TABLE, REGISTER_COLUMNS
+from balancete.session import shared_dir
 from balancete.sources.tables import Warehouse, read_table
 from balancete.statements import statement
 from balancete.streaming import batches
@@ -21,7 +25,8 @@ from balancete.streaming.daily_revenue import daily_revenue_stream
 from balancete.streaming.header_items import header_item_stream
 from balancete.streaming.intake import intake_stream
 from balancete.streaming.invoice_archives import invoice_archive_stream
-from balancete.streaming.register_changes import register_changes_stream
+from balancete.streaming.register_changes import StreamedRegister, register_changes_stream
+from balancete.streaming.state import History
 from balancete.streaming.upload_traffic import upload_traffic_stream
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import folder_of, header_csv, item_csv, upload, zip_file
@@ -35,19 +40,16 @@ def landing(tmp_path):
 
 @pytest.fixture
 def crash_then_resume(monkeypatch):
-    """Runs a stream until it has written the named table, fails it there, and runs it again."""
+    """Runs a stream until its first batch has written all, fails it there, and runs it again."""
 
-    def run(job, last_table):
-        write = batches.BatchTable.write
-
-        def write_and_fail(table, rows, batch_id):
-            stored = write(table, rows, batch_id)
-            if table.name == last_table:
-                raise RuntimeError("stopped before the batch was committed")
-            return stored
+    @contextmanager
+    def fail_at_the_end(spark):
+        yield
+        raise RuntimeError("stopped before the batch was committed")
 
+    def run(job):
         with monkeypatch.context() as patch:
-            patch.setattr(batches.BatchTable, "write", write_and_fail)
+            patch.setattr(batches, "temporary_tables", fail_at_the_end)
             with pytest.raises(StreamingQueryException, match="stopped"):
                 job()
         return job()
@@ -62,7 +64,7 @@ def test_intake(spark, sample_dir, landing, output_dir, crash_then_resume):
     add_file(landing, "uploads", uploads[:300] * 2)
     job()
     add_file(landing, "uploads", uploads[200:])
-    added = rows_of(crash_then_resume(job, "invoice_register"))
+    added = rows_of(crash_then_resume(job))
 
     connection = duckdb_over(sample_dir)
     saved = connection.sql(statement("document_intake_save")).filter("outcome = 'saved'")
@@ -79,11 +81,11 @@ def test_intake(spark, sample_dir, landing, output_dir, crash_then_resume):
 
 
 def test_intake_of_loose_files(spark, landing):
-    folder_of(Path(landing), {"a.png": b"one", "b.pdf": b"one"})
+    folder_of(Path(landing), {"a.png": b"one", "b.pdf": b"one", "_DSC1.jpg": b"two"})
     added = intake_stream(
         spark, landing, model=lambda **request: "{}", pace=Pace(files_per_batch=1)
     )
-    assert rows_of(added, "id", "status") == [(1, "PENDENTE")]
+    assert_same_rows(rows_of(added, "id", "status"), [(1, "PENDENTE"), (2, "PENDENTE")])
 
 
 def test_register_changes(spark, folder_with, landing, output_dir, crash_then_resume):
@@ -93,7 +95,8 @@ def test_register_changes(spark, folder_with, landing, output_dir, crash_then_re
     folder = folder_with(
         invoice_register=[{"id": n, "cnpj": "old", "imagem_hash": "h"} for n in range(5)]
     )
-    job = partial(register_changes_stream, spark, folder, output_dir, landing_dir=landing)
+    options = {"landing_dir": landing, "rows_per_range": 1}
+    job = partial(register_changes_stream, spark, folder, output_dir, **options)
     first = [
         request(20, "update", 1, "new"),
         request(21, "delete", 2),
@@ -109,7 +112,7 @@ def test_register_changes(spark, folder_with, landing, output_dir, crash_then_re
     others = [request(31, "update", 4), request(32, "update", 9), request(33, "delete", None)]
     add_file(landing, "api_requests", [*late, *others, first[1], request(34, "add", 0)])
 
-    result = crash_then_resume(job, "refused_changes")
+    result = crash_then_resume(job)
     assert_same_rows(
         rows_of(result, "id", "cnpj", "imagem_hash", "last_request_id"),
         [(0, "old", "h", None), (1, "new", "h", 20), (4, None, "h", 31)],
@@ -121,6 +124,48 @@ def test_register_changes(spark, folder_with, landing, output_dir, crash_then_re
     assert_same_rows(refused, [(30, "already_deleted"), (32, "unknown_id"), (33, "missing_id")])
 
 
+def test_the_register_shows_each_batch_and_keeps_untouched_ranges(
+    spark, folder_with, landing, output_dir, monkeypatch
+):
+    folder = folder_with(invoice_register=[{"id": n} for n in range(40)])
+    for request_id in (1, 2):
+        deletion = {"request_id": request_id, "operacao": "delete", "id": request_id}
+        add_file(landing, "api_requests", [deletion])
+    merge, sizes, files = StreamedRegister.merge, [], []
+
+    def merge_and_look(register, requests, batch_id):
+        merge(register, requests, batch_id)
+        sizes.append(register_listing(spark, output_dir).count())
+        files.append(set(read_table(spark, output_dir, "invoice_register").inputFiles()))
+
+    monkeypatch.setattr(StreamedRegister, "merge", merge_and_look)
+    register_changes_stream(
+        spark, folder, output_dir, landing_dir=landing, rows_per_range=7, pace=Pace(1)
+    )
+    assert sizes == [39, 38]
+    assert (len(files[1]), len(files[1] - files[0])) == (5, 1)
+
+
+def test_thirty_batches_read_few_files_and_leave_no_scratch(spark, landing, monkeypatch):
+    for number in range(30):
+        header = {"chave_acesso": str(number % 20), "data_emissao": "2025-01-01"}
+        add_file(landing, "nf_cabecalho", [header])
+    before, files_read = History.before, []
+
+    def counting(history, batch_id):
+        rows = before(history, batch_id)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(History, "before", counting)
+    scratch = Path(urlsplit(shared_dir(spark)).path)
+    tables_before = set(scratch.glob("*/*"))
+    totals = daily_revenue_stream(spark, landing, f"{landing}-output", pace=Pace(1))
+    assert rows_of(totals, "invoice_count") == [(20,)]
+    assert (len(files_read), max(files_read)) == (30, 4)
+    assert set(scratch.glob("*/*")) == tables_before
+
+
 def test_invoice_archives(spark, landing, output_dir, crash_then_resume):
     header = {"chave_acesso": "a", "data_emissao": "31/01/2025", "valor_nota_fiscal": "2"}
     first = zip_file({"Cabecalho.csv": header_csv(header)})
@@ -129,13 +174,15 @@ def test_invoice_archives(spark, landing, output_dir, crash_then_resume):
     folder_of(Path(landing), {"a.zip": first, "copy of a.zip": first})
     job()
     folder_of(Path(landing), {"a again.zip": first, "b.zip": second, "c.zip": b"no archive"})
+    folder_of(Path(landing), {".a.zip": first, "empty.zip": b""})
     long_ago = datetime(2001, 1, 1).timestamp()
     os.utime(Path(landing) / "b.zip", (long_ago, long_ago))
     assert_same_rows(
-        crash_then_resume(job, "taken_archives"),
+        crash_then_resume(job),
         [(HEADER_TABLE, datetime(2025, 1, 1).date(), 2, 1, 4), (ITEM_TABLE, None, 1, 0, None)],
     )
-    assert [row["file_name"] for row in stored_rows(output_dir, "archive_quarantine")] == ["c.zip"]
+    rejected = [row["file_name"] for row in stored_rows(output_dir, "archive_quarantine")]
+    assert sorted(rejected) == ["c.zip", "empty.zip"]
     assert rows_of(count_invoices(spark, output_dir)) == [(2, 1, 0)]
     with pytest.raises(ValueError, match="belongs to a stream"):
         Warehouse(spark, output_dir).append(HEADER_TABLE, spark.range(1))
@@ -163,8 +210,9 @@ def test_daily_revenue(spark, landing, output_dir, crash_then_resume):
         [*first, *newer, header("late", None, "5"), header("revived", 2, "7")],
     )
     assert_same_rows(
-        crash_then_resume(job, "daily_revenue").drop("issue_day"), [("SP", 2, 107), (None, 1, 0)]
+        crash_then_resume(job).drop("issue_day"), [("SP", 2, 107), (None, 1, 0)]
     )
+    assert sum(row["invoice_count"] for row in stored_rows(output_dir, "daily_revenue")) == 3
 
 
 def test_header_item_pairs(spark, landing, output_dir, crash_then_resume):
@@ -180,7 +228,7 @@ def test_header_item_pairs(spark, landing, output_dir, crash_then_resume):
         landing, "nf_itens", rows("header first", "both") + rows("other time", issued="2025-01-30")
     )
     pairs = Counter(
-        row.chave_acesso for row in crash_then_resume(job, "header_item_pairs").collect()
+        row.chave_acesso for row in crash_then_resume(job).collect()
     )
     assert pairs == {"header first": 1, "item first": 1, "both": 4}
 
@@ -192,9 +240,10 @@ def test_upload_traffic(spark, landing, output_dir, crash_then_resume):
     add_file(landing, "uploads", [upload(2, None, received_at=datetime(2025, 3, 9, 6, 59, 59))])
     expected = {1: (1, 0, 1), 7: (1, 3, 0)} | dict.fromkeys(range(2, 7), (2, 3, 1))
     assert_same_rows(
-        crash_then_resume(job, "upload_traffic"),
+        crash_then_resume(job),
         [(datetime(2025, 3, 9, hour), "image", *counts) for hour, counts in expected.items()],
     )
+    assert len(stored_rows(output_dir, "upload_traffic")) == len(expected)
 
 
 def test_a_table_that_is_a_single_file_streams_too(spark, folder_with):
