@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from balancete.catalog import Job, jobs
 from balancete.session import build_session
+from balancete.sources.csv_export import export_csv
 from balancete.streaming.batches import Pace
 
 
@@ -68,8 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
+        command.add_argument("--csv", metavar="PATH", help="write it as semicolon-separated CSV")
         command.add_argument("--show", type=int, metavar="ROWS", help="print so many rows instead")
-        command.set_defaults(job=job, save=None, show=20)
+        command.set_defaults(job=job, save=None, csv=None, show=20)
     return parser
 
 
@@ -91,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "questions" in options and not options.keys() & {"model", "url"}:
         parser.error("--questions needs a --model that writes their SQL")
     job: Job = options.pop("job")
-    save, show = options.pop("save"), options.pop("show")
+    save, csv, show = (options.pop(name) for name in ("save", "csv", "show"))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("balancete").setLevel(logging.INFO)
@@ -102,5 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"balancete: error: {error}\n")
     if save:
         result.write.parquet(save)
-    else:
+    if csv:
+        export_csv(result, csv)
+    if not save and not csv:
         result.show(show, truncate=60)

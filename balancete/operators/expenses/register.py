@@ -11,7 +11,7 @@ from balancete.functions.columns import not_null
 from balancete.functions.dates import iso_to_br_date, parse_date
 from balancete.functions.numbers import dot_decimal, format_brl
 from balancete.operators.keyed import first_per_key
-from balancete.operators.ordering import number_rows
+from balancete.operators.ordering import number_rows, rows_from
 from balancete.operators.skew import skew_join
 from balancete.schemas import PENDING, REGISTER_COLUMNS
 
@@ -51,7 +51,7 @@ def _check_positive(**numbers: int) -> None:
 def one_page(register: DataFrame, page: int, page_size: int) -> DataFrame:
     """The rows of one page in id order, found without sorting the table. Pages count from 1."""
     _check_positive(page=page, page_size=page_size)
-    return register.orderBy("id").offset((page - 1) * page_size).limit(page_size)
+    return rows_from(register, "id", (page - 1) * page_size, page_size)
 
 
 def paginate(register: DataFrame, page_size: int) -> DataFrame:

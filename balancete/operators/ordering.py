@@ -19,6 +19,10 @@ from balancete.session import materialize, materialize_observed
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
 _ROWS_PER_PARTITION_ID = 1 << 33
 
+# `rows_from` skips up to this many rows by sorting them, and counts in so many ranges at a time.
+MAX_SORTED_SKIP = 10_000
+_RANGE_BITS = 12
+
 
 def number_rows(
     rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, first: int = 1
@@ -41,6 +45,32 @@ def number_rows(
     return sliced.withColumn(name, start + F.col("_index")).drop("_slice", "_index")
 
 
+def rows_from(rows: DataFrame, key: str, skip: int, count: int) -> DataFrame:
+    """`count` rows after the first `skip`, in the order of a unique bigint `key`.
+
+    The rows before a deep start are only counted, by ever finer ranges of the key.
+    """
+    if skip > MAX_SORTED_SKIP:
+        low, high, total = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+        if skip >= total:
+            return rows.limit(0)
+        last = high
+        while skip > MAX_SORTED_SKIP:
+            shift = max((high - low).bit_length() - _RANGE_BITS, 0)
+            in_reach = rows.where(F.col(key).between(low, high))
+            before, start = 0, skip
+            for part, size in sorted(in_reach.groupBy(F.shiftright(key, shift)).count().collect()):
+                part_end = ((part + 1) << shift) - 1
+                if before <= start < before + size:
+                    low, high, skip = max(low, part << shift), part_end, start - before
+                before += size
+                if before >= start + count:
+                    last = part_end
+                    break
+        rows = rows.where(F.col(key).between(low, last))
+    return rows.orderBy(key).offset(skip).limit(count)
+
+
 def highest_id(table: DataFrame) -> int:
     """The greatest `id` of a table, or 0 if it is empty."""
     return table.agg(F.max("id")).first()[0] or 0

@@ -121,11 +121,12 @@ def load_csv_dump(
     output_dir: str | None = None,
     *,
     table: str = ITEM_TABLE,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Replace one typed table with a bulk dump: CSV files of any size, all with the same layout.
 
-    Records with the wrong number of fields go to `dump_quarantine`.
+    Records with the wrong number of fields go to `dump_quarantine`. A file is split over many tasks
+    unless the dump has values with line breaks.
     """
     records = invoice_csv.scan_csv(spark, str(input_dir), table, multi_line)
     malformed = F.col(invoice_csv.MALFORMED_RECORD)

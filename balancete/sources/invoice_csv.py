@@ -163,13 +163,22 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside a quoted value. Many tasks can search one file for that."""
+    closed_fields = r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+'
+    ends_open = rf'\A\uFEFF?{closed_fields}"(?:[^"]++|"")*+\z'
+    return not spark.read.text(path).where(F.col("value").rlike(ends_open)).isEmpty()
+
+
+def scan_csv(spark: SparkSession, path: str, table: str, multi_line: bool | None) -> DataFrame:
     """The text columns of a table from CSV files of any size that all have the same captions.
 
-    This is Spark's own CSV source. Without `multi_line` it also splits a single file over many
-    tasks, but no value may then hold a line break. Records with the wrong number of fields have
-    their text in `malformed_record`. A missing caption raises `ValueError`.
+    This is Spark's own CSV source. It splits a single file over many tasks unless values hold
+    line breaks, which is looked up if `multi_line` does not say. Records with the wrong number of
+    fields have their text in `malformed_record`. A missing caption raises `ValueError`.
     """
+    if multi_line is None:
+        multi_line = _has_quoted_line_breaks(spark, path)
     options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
     found = spark.read.csv(path, **options).schema
     wanted = {INVOICE_CAPTIONS[name]: name for name in INVOICE_COLUMNS[table]}

@@ -7,6 +7,8 @@ import pytest
 
 from balancete.plans.invoices import billing, loading
 from balancete.schemas import HEADER_COLUMNS, HEADER_TABLE, ITEM_COLUMNS, ITEM_TABLE
+from balancete.session import session_settings
+from balancete.sources.invoice_csv import scan_csv
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import (
@@ -239,9 +241,16 @@ def test_a_dump_is_read_by_caption(spark, tmp_path, output_dir, multi_line):
     row = {"chave_acesso": "007", "razao_social_emitente": name, "valor_nota_fiscal": "1e1"}
     dump = csv_file(["EXTRA", *HEADER_COLUMNS[::-1]], [row]) + b"too,few\r\n"
     folder = folder_of(tmp_path / "in", {"a.csv": dump})
-    options = {"table": HEADER_TABLE, "multi_line": multi_line}
-    loaded = loading.load_csv_dump(spark, folder, output_dir, **options)
+    loaded = loading.load_csv_dump(spark, folder, output_dir, table=HEADER_TABLE)
     assert rows_of(loaded, *row) == [("007", name, 10)]
     assert len(stored_rows(output_dir, "dump_quarantine")) == 1
     with pytest.raises(ValueError, match="CFOP"):
         loading.load_csv_dump(spark, folder, output_dir)
+
+
+def test_one_large_dump_is_split_over_tasks(spark, tmp_path):
+    rows = [{"chave_acesso": str(n), "razao_social_emitente": 'A, "B"'} for n in range(3000)]
+    folder = folder_of(tmp_path, {"a.csv": csv_file(HEADER_COLUMNS, rows)})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        records = scan_csv(spark, folder, HEADER_TABLE, multi_line=None)
+    assert records.count() == 3000 and len(records.inputFiles()) > 3

@@ -1,6 +1,7 @@
 """Changing the register and the configuration from a log of requests."""
 
 import random
+import re
 
 import pytest
 
@@ -89,3 +90,14 @@ def test_pages_are_full_despite_gaps_in_the_ids(spark, folder_with):
     assert (-5,) in rows_of(register.filter_odd_ids(spark, folder), "id")
     with pytest.raises(ValueError, match="page_size"):
         register.register_pages(spark, folder, page_size=0)
+
+
+@pytest.mark.parametrize("page", [2, 11, 26, 27, 2**40])
+def test_a_deep_page_skips_rows_by_counting_them(spark, folder_with, monkeypatch, capsys, page):
+    monkeypatch.setattr("balancete.operators.ordering.MAX_SORTED_SKIP", 5)
+    ids = [-(2**63), *range(0, 400, 2), *(3**n for n in range(6, 39)), *range(2**63 - 20, 2**63)]
+    folder = folder_with(invoice_register=[{"id": id_} for id_ in reversed(ids)])
+    found = register.register_page(spark, folder, page=page)
+    assert [row.id for row in found.collect()] == ids[(page - 1) * 10 : page * 10]
+    found.explain()
+    assert all(int(rows) <= 15 for rows in re.findall(r"limit=(\d+)", capsys.readouterr().out))
