@@ -6,64 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import not_null
-from balancete.operators.skew import skew_join
-from balancete.services import Model, as_service
-from balancete.session import materialize
+from balancete.services import LiveService, Model, as_service
 
 # Sampling defaults of a chat request, and the reply shown when a model returns no text.
 DEFAULT_TEMPERATURE = 0.7
 DEFAULT_MAX_TOKENS = 300
 NO_ANSWER = "Não foi possível gerar uma resposta para o prompt."
 
-MAX_REQUEST_BYTES = 512 << 20
-_BYTES_PER_MESSAGE = 64
-
-
-def _oversized_conversations(messages: DataFrame, max_bytes: int) -> DataFrame:
-    size = F.octet_length("role").cast("bigint") + F.octet_length("text") + _BYTES_PER_MESSAGE
-    return materialize(
-        messages.groupBy("conv_id")
-        .agg(F.count("*").try_cast("int").alias("message_count"), F.sum(size).alias("bytes"))
-        .where(F.col("bytes") > max_bytes)
-    )
-
-
-def _assemble(messages: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    as_sent = F.transform(
-        in_order, lambda row: F.struct(row.role.alias("role"), row.text.alias("content"))
-    )
-    return messages.groupBy("conv_id").agg(
-        F.count("*").cast("int").alias("message_count"), as_sent.alias("messages")
-    )
-
 
 def complete_chats(
     turns: DataFrame,
     model: Model,
     temperature: float = DEFAULT_TEMPERATURE,
     max_tokens: int = DEFAULT_MAX_TOKENS,
-    max_request_bytes: int = MAX_REQUEST_BYTES,
 ) -> DataFrame:
-    """Call `model(messages, temperature, max_tokens)` once per conversation.
+    """Call `model(messages, temperature, max_tokens)` once per conversation, whatever its size.
 
-    Messages are dicts of `role` and `content`, ordered by turn (unnumbered ones last), role and
-    text, and are never cut. A request has to fit in one task, so conversations are measured
-    first: one beyond `max_request_bytes` is not assembled, and comes back with an `error`.
+    `messages` can be iterated once, and yields dicts of `role` and `content`, ordered by turn
+    (unnumbered ones last), role and text. They are streamed from Spark's sort, which can spill.
     """
-    messages = turns.where(not_null("role", "text"))
-    oversized = _oversized_conversations(messages, max_request_bytes)
-    requests = _assemble(skew_join(messages, oversized, ["conv_id"], "left_anti"))
-    options = {"temperature": F.lit(float(temperature)), "max_tokens": F.lit(max_tokens)}
-    answered = as_service(model).ask(
-        requests, {"messages": F.col("messages"), **options}, discard=["messages"]
-    )
-    refused = oversized.withColumn("error", F.lit("the conversation is too large for one request"))
-    return (
-        answered.unionByName(refused, allowMissingColumns=True)
-        .withColumns(options)
-        .select("conv_id", "message_count", *options, "reply", "error")
+    service = as_service(model)
+    if not isinstance(service, LiveService):
+        raise TypeError("conversations can be sent only to a live model")
+    options = {"temperature": float(temperature), "max_tokens": max_tokens}
+    answered = service.ask_in_groups(
+        turns.where(not_null("role", "text")),
+        key="conv_id",
+        order_by=[F.asc_nulls_last("turn"), "role", "text"],
+        argument="messages",
+        item=F.struct("role", F.col("text").alias("content")),
+        options=options,
     )
+    sent = [F.lit(value).alias(name) for name, value in options.items()]
+    message_count = F.col("items").try_cast("int").alias("message_count")
+    return answered.select("conv_id", message_count, *sent, "reply", "error")
 
 
 def complete_prompts(prompts: DataFrame, model: Model, prompt: str = "text") -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import UTC, datetime
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import not_null
 from balancete.functions.replies import expense_record, total_tokens
+from balancete.operators.expenses.extraction import DocumentReader
+from balancete.operators.ordering import number_rows
 from balancete.operators.skew import skew_join
+from balancete.services import LiveService, as_service
 from balancete.services.recorded import BODY_READERS, CHAT, HTTP_OK, VISION, successful_calls
 
 
@@ -28,6 +35,29 @@ def parse_replies(texts: DataFrame) -> DataFrame:
     return records.select(*texts.columns, not_null("record").alias("parsed"), "record.*")
 
 
+def log_new_calls(documents: DataFrame, reader: DocumentReader, after: int) -> DataFrame:
+    """Call the model once per document, and return the calls as rows of the log.
+
+    Here the model returns the HTTP status and the raw body; both are null if it raises. Reply ids
+    continue from `after` in the order of the replies, whose times are in UTC.
+    """
+    service = as_service(reader.model)
+    if not isinstance(service, LiveService):
+        raise TypeError("only the calls of a live model can be logged")
+    send = service.function
+
+    def send_and_time(**request: Any) -> tuple[int | None, str | None, datetime]:
+        status, body = send(**request)
+        return status, body, datetime.now(UTC)
+
+    timed = replace(reader, model=replace(service, function=send_and_time))
+    response = "struct<http_status: int, body: string, replied_at: timestamp_ntz>"
+    calls = timed.ask(documents, reply_type=response).select("upload_id", "reply.*")
+    gave_up = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+    calls = calls.withColumns({"service": F.lit(VISION), "replied_at": F.nvl("replied_at", gave_up)})
+    return number_rows(calls, ["replied_at", "upload_id"], "reply_id", first=after + 1)
+
+
 def daily_call_report(call_log: DataFrame) -> DataFrame:
     """Calls, failures and tokens per service and day.
 

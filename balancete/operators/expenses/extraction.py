@@ -76,12 +76,10 @@ class DocumentReader:
     configurations: DataFrame
     default_prompts: Mapping[str, str] = field(default_factory=DEFAULT_PROMPTS.copy)
 
-    def read(self, documents: DataFrame, when: Column | None = None) -> DataFrame:
-        """Replace the content of identified uploads by the model's answer.
-
-        `extracted` is a struct of the expense fields. It is null where `when` does not hold, the
-        call failed, or the reply is no JSON object.
-        """
+    def ask(
+        self, documents: DataFrame, when: Column | None = None, reply_type: str = "string"
+    ) -> DataFrame:
+        """Replace the content of identified uploads by the model's `reply` or `error`."""
         is_xml = F.col("kind") == XML
         request = {
             "prompt": F.col("prompt"),
@@ -90,16 +88,26 @@ class DocumentReader:
             "content": F.when(~is_xml, F.col("content")),
         }
         prompted = attach_prompt(documents, self.configurations, self.default_prompts)
-        answered = as_service(self.model).ask(
-            prompted, request, when, discard=["content", "prompt", "prompt_source"]
+        return as_service(self.model).ask(
+            prompted, request, when, reply_type, discard=["content", "prompt", "prompt_source"]
         )
-        return answered.withColumn("extracted", expense_record("reply"))
+
+    def read(self, documents: DataFrame, when: Column | None = None) -> DataFrame:
+        """Like `ask`, and add the expense fields of the reply as the struct `extracted`.
+
+        It is null where `when` does not hold, the call failed, or the reply is no JSON object.
+        """
+        return self.ask(documents, when).withColumn("extracted", expense_record("reply"))
+
+
+def readable_documents(uploads: DataFrame) -> DataFrame:
+    """The identified uploads that are of a supported kind and have content."""
+    return identify(uploads.where(not_null("content"))).where(F.col("kind") != UNSUPPORTED)
 
 
 def extract_fields(uploads: DataFrame, reader: DocumentReader) -> DataFrame:
     """The model's reading of each readable upload, with 'ok', 'bad_reply' or 'no_reply'."""
-    documents = identify(uploads.where(not_null("content"))).where(F.col("kind") != UNSUPPORTED)
-    answered = reader.read(documents).withColumn("outcome", _call_outcome())
+    answered = reader.read(readable_documents(uploads)).withColumn("outcome", _call_outcome())
     return answered.select(
         "upload_id", "kind", "reply_id", "outcome", "extracted.*", "reply", "error"
     )

@@ -1,4 +1,4 @@
-"""Bulk requests to a text model. Without a model, both jobs are dry runs."""
+"""Bulk requests to a text model."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from balancete.functions.columns import not_null
 from balancete.operators import completions
 from balancete.services import Model
-from balancete.services.dry_run import lines_after_first, transcript_digest
 from balancete.sources.tables import Warehouse, read_table
 
 
@@ -17,7 +16,7 @@ def chat_completions(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    model: Model = transcript_digest,
+    model: Model,
     temperature: float = completions.DEFAULT_TEMPERATURE,
     max_tokens: int = completions.DEFAULT_MAX_TOKENS,
 ) -> DataFrame:
@@ -35,7 +34,7 @@ def prompt_completions(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    model: Model = lines_after_first,
+    model: Model,
 ) -> DataFrame:
     """Send each user message to a model on its own.
 

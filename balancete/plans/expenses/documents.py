@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.functions.columns import not_null
 from balancete.functions.documents import UNSUPPORTED
 from balancete.operators.expenses import call_log, documents, extraction
+from balancete.operators.keyed import select_by_id
 from balancete.plans.inputs import document_reader, model_or_log
 from balancete.schemas import EXPENSE_FIELDS
 from balancete.services import Model
-from balancete.services.recorded import CHAT, OCR
+from balancete.services.recorded import CHAT, OCR, VISION, successful_calls
 from balancete.session import materialize
 from balancete.sources.deliveries import read_uploads
 from balancete.sources.tables import Warehouse, read_table
@@ -26,11 +28,8 @@ def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_prompt(
     spark: SparkSession, data_dir: str, *, default_prompts: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Show the prompt that each supported upload would be sent with.
-
-    Without `default_prompts`, the built-in ones appear by name, such as 'default:pdf'.
-    """
-    defaults = default_prompts or {kind: f"default:{kind}" for kind in extraction.DEFAULT_PROMPTS}
+    """Show the prompt that each supported upload would be sent with."""
+    defaults = default_prompts or extraction.DEFAULT_PROMPTS
     uploads = documents.identify(read_uploads(spark, data_dir)).where(F.col("kind") != UNSUPPORTED)
     configurations = Warehouse(spark, data_dir).read_or_empty("configurations")
     return extraction.attach_prompt(uploads.select("upload_id", "kind"), configurations, defaults)
@@ -46,8 +45,14 @@ def nfe_xml_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.read_nfe_fields(read_uploads(spark, data_dir)).drop("imagem_hash")
 
 
-def model_extract(spark: SparkSession, data_dir: str, *, model: Model | None = None) -> DataFrame:
-    """Send every supported upload with its prompt to a model, and return the expense fields."""
+def model_extract(
+    spark: SparkSession, data_dir: str, *, model: Model | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Send every supported upload with its prompt to a model, and return the expense fields.
+
+    Without a model, the answers logged in `log_dir`, or else in `data_dir`, are replayed.
+    """
+    model = model_or_log(spark, log_dir or data_dir, model, VISION)
     reader = document_reader(spark, data_dir, model)
     return extraction.extract_fields(read_uploads(spark, data_dir), reader).drop("reply", "error")
 
@@ -63,6 +68,38 @@ def ocr_extract(
     )
 
 
+def record_model_replies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: Model,
+    log_dir: str | None = None,
+) -> DataFrame:
+    """Keep the model's raw response for every upload, calling it only where none is logged.
+
+    The model returns the HTTP status and the body. Every call, failed or not, is added to
+    `model_replies` in the output folder, which starts as a copy of the log in `log_dir` or else
+    in `data_dir`. Run again with that folder, the job repeats only the failed calls.
+    """
+    output, name = Warehouse(spark, output_dir), "model_replies"
+    continuing = output.has(name)
+    log = (output if continuing else Warehouse(spark, log_dir or data_dir)).read_or_empty(name)
+    readable = extraction.readable_documents(read_uploads(spark, data_dir)).drop("imagem_hash")
+    logged = successful_calls(log, VISION).groupBy("upload_id").agg(F.min("reply_id").alias("first"))
+    looked_up = materialize(readable.select("upload_id").join(logged, "upload_id", "left"))
+
+    pending = select_by_id(readable, looked_up.where(F.isnull("first")), "upload_id")
+    last_id = log.agg(F.max("reply_id")).first()[0] or 0
+    calls = call_log.log_new_calls(pending, document_reader(spark, data_dir, model), last_id)
+    output.append(name, calls.select(*log.columns) if continuing else log.unionByName(calls))
+
+    replayed = looked_up.where(not_null("first")).select("first", F.lit("replayed"))
+    sources = calls.select("reply_id", F.lit("called").alias("source")).union(replayed)
+    responses = output.read(name).join(sources, "reply_id")
+    return responses.select("upload_id", "source", "reply_id", "http_status", "body")
+
+
 def response_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the model's text out of each logged response."""
     return call_log.reply_texts(read_table(spark, data_dir, "model_replies"))

@@ -7,7 +7,7 @@ import json
 import os
 import re
 import subprocess
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 from urllib.request import Request, urlopen
@@ -30,7 +30,7 @@ class ChatApi:
     key_variable: str | None = None
     timeout_seconds: float = 120.0
 
-    def chat(self, messages: Sequence[Mapping[str, Any]], **sampling: Any) -> str | None:
+    def chat(self, messages: Iterable[Mapping[str, Any]], **sampling: Any) -> str | None:
         """The reply to a conversation."""
         body = json.dumps({"model": self.model, "messages": list(messages), **sampling})
         request = Request(self.url, body.encode(), {"Content-Type": "application/json"})

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
+from balancete.functions.columns import ColumnOrName
 from balancete.services.base import Service
 from balancete.session import materialize
 
+_ANSWERS_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class LiveService(Service):
@@ -54,10 +59,61 @@ class LiveService(Service):
         stored = materialize(answered.select("*", "_answer.*").drop("_answer", *discard))
         return stored.withColumn("reply_id", F.lit(None).cast("bigint"))
 
-    def _caller(self, reply_type: str) -> Callable[[Column], Column]:
-        answer_type = StructType.fromDDL(f"reply {reply_type}, error string")
+    def ask_in_groups(
+        self,
+        rows: DataFrame,
+        key: str,
+        order_by: Sequence[ColumnOrName],
+        argument: str,
+        item: Column,
+        options: Mapping[str, Any],
+    ) -> DataFrame:
+        """One call per `key`, which gets the `item`s of its rows in order as `argument`.
+
+        Returns the key, the number of `items`, `reply` and `error`. The items are streamed to the
+        function; only calls that overlap or may be repeated have theirs gathered first.
+        """
+        answer_type = StructType.fromDDL("reply string, error string")
+        schema = StructType([rows.schema[key], *answer_type]).add("items", "long")
+        arrow_schema, call = to_arrow_schema(schema), self._guarded(answer_type)
+        concurrency, streams = self.concurrency, self.concurrency == self.attempts == 1
+
+        def answer(group: tuple[Any, Iterator[dict]]) -> dict[str, Any]:
+            counted = {key: group[0], "items": 0}
+
+            def items() -> Iterator[Any]:
+                for row in group[1]:
+                    counted["items"] += 1
+                    yield row["item"]
+
+            outcome = call({argument: items() if streams else list(items()), **options})
+            counted["items"] += sum(1 for _ in group[1])
+            return counted | outcome
+
+        def answers(groups: Iterator[tuple]) -> Iterator[dict[str, Any]]:
+            if concurrency == 1:
+                yield from map(answer, groups)
+                return
+            gathered = ((name, iter(list(members))) for name, members in groups)
+            with ThreadPoolExecutor(concurrency) as pool:
+                while under_way := list(islice(gathered, 4 * concurrency)):
+                    yield from pool.map(answer, under_way)
+
+        def call_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            in_order = (row for batch in batches for row in batch.to_pylist())
+            answered = answers(groupby(in_order, itemgetter("key")))
+            while chunk := list(islice(answered, _ANSWERS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+        dealt = rows.repartition(self.tasks, key) if self.tasks else rows.repartition(key)
+        ordered = dealt.sortWithinPartitions(key, *order_by)
+        requests = ordered.select(F.col(key).alias("key"), item.alias("item"))
+        return materialize(requests.mapInArrow(call_groups, schema))
+
+    def _guarded(self, answer_type: StructType) -> Callable[[dict | None], dict[str, Any]]:
+        """The function with its retries, giving a `reply` or else an `error`."""
         arrow_type = to_arrow_type(answer_type)
-        function, concurrency = self.function, self.concurrency
+        function = self.function
         pauses = [0.0, *(self.pause_seconds * 2**retry for retry in range(self.attempts - 1))]
 
         def call(arguments: dict[str, Any] | None) -> dict[str, Any]:
@@ -74,6 +130,13 @@ class LiveService(Service):
                     failure = f"{type(error).__name__}: {error}"
             return {"error": failure.encode(errors="replace").decode()}
 
+        return call
+
+    def _caller(self, reply_type: str) -> Callable[[Column], Column]:
+        answer_type = StructType.fromDDL(f"reply {reply_type}, error string")
+        arrow_type = to_arrow_type(answer_type)
+        call, concurrency = self._guarded(answer_type), self.concurrency
+
         def call_batch(requests: pa.Array) -> pa.Array:
             with ThreadPoolExecutor(concurrency) as pool:
                 each = pool.map if concurrency > 1 else map

@@ -10,6 +10,7 @@ from xml.parsers.expat import ExpatError
 
 import pytest
 
+from balancete.operators.expenses.extraction import DEFAULT_PROMPTS
 from balancete.plans.expenses import documents, intake, receipts
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -220,7 +221,7 @@ def test_later_configurations_are_no_fallback(spark, folder_with, first_rows):
     configurations = first_rows and [*first_rows, {"id": 2, "prompt": "later"}]
     folder = folder_with(uploads=[upload(1, None)], configurations=configurations)
     assert rows_of(documents.attach_prompt(spark, folder)) == [
-        (1, "image", "default", "default:image")
+        (1, "image", "default", DEFAULT_PROMPTS["image"])
     ]
 
 

@@ -1,7 +1,7 @@
 """The command line, and where jobs keep their intermediate results."""
 
 from pathlib import Path
-from threading import Timer
+from threading import Event, Thread
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -25,7 +25,7 @@ def test_options_reach_the_job(spark, tiny_dir, tmp_path, capsys):
     cli.main(["top_states", tiny_dir, "--count", "2", "--save", str(tmp_path / "top")])
     assert sorted(pq.read_table(tmp_path / "top")["place"].to_pylist()) == [1, 2]
 
-    model = "balancete.services.dry_run:transcript_digest"
+    model = "tests.support.models:transcript_digest"
     cli.main(
         ["chat_completions", tiny_dir, str(tmp_path), "--model", model, "--max-tokens", "4321"]
     )
@@ -33,6 +33,13 @@ def test_options_reach_the_job(spark, tiny_dir, tmp_path, capsys):
     assert (tmp_path / "chat_replies.parquet").is_dir()
 
 
+def test_any_result_can_be_exported_as_csv(spark, tiny_dir, tmp_path):
+    sql = "SELECT 1.5 AS n, 'a;b' AS N, array(1, 2) AS `São Paulo`"
+    cli.main(["run_user_sql", tiny_dir, "--sql", sql, "--csv", str(tmp_path / "export")])
+    (part,) = (tmp_path / "export").glob("*.csv")
+    assert part.read_text(encoding="utf-8") == 'n;N_;São Paulo\n1.5;"a;b";[1, 2]\n'
+
+
 def test_a_mistake_ends_with_one_line(spark, tiny_dir, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["run_user_sql", tiny_dir, "--sql", "DROP TABLE notas_fiscais_itens"])
@@ -42,13 +49,27 @@ def test_a_mistake_ends_with_one_line(spark, tiny_dir, capsys):
 @pytest.mark.parametrize("name", ["apply_register_requests", "register_history"])
 def test_results_survive_the_loss_of_all_shuffle_output(spark, rough_dir, as_if_large, name):
     tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark.conf.get("spark.executor.id")
-    losses = [Timer(delay, tracker.removeOutputsOnExecutor, [executor]) for delay in (1, 2, 3)]
-    for loss in losses:
-        loss.start()
-    result = jobs()[name](spark, rough_dir)
-    for loss in losses:
-        loss.join()
+    executor, status = spark.conf.get("spark.executor.id"), spark.sparkContext.statusTracker()
+    earlier_jobs, finished = set(status.getJobIdsForGroup()), Event()
+
+    def a_stage_ran_again():
+        new_jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs)
+        stages = [status.getStageInfo(stage) for job in new_jobs if job for stage in job.stageIds]
+        return any(stage and stage.currentAttemptId for stage in stages)
+
+    def lose_output_until_it_is_missed():
+        while not finished.wait(0.05) and not a_stage_ran_again():
+            tracker.removeOutputsOnExecutor(executor)
+            finished.wait(0.1)
+
+    saboteur = Thread(target=lose_output_until_it_is_missed)
+    saboteur.start()
+    try:
+        result = jobs()[name](spark, rough_dir)
+    finally:
+        finished.set()
+        saboteur.join()
+    assert a_stage_ran_again()
     assert_matches_sql(result, duckdb_over(rough_dir), statement(name))
 
 

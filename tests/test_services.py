@@ -2,6 +2,7 @@
 
 import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators.completions import NO_ANSWER, complete_chats, complete_prompts
@@ -12,11 +13,14 @@ from tests.support.tables import frame
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
-def test_a_failed_or_oversized_conversation_does_not_stop_the_others(spark):
+@pytest.mark.parametrize("concurrency", [1, 3])
+def test_a_failed_conversation_does_not_stop_the_others(spark, concurrency):
     def model(messages, temperature, max_tokens):
-        if messages[0]["content"] == "fail":
+        first = next(iter(messages))["content"]
+        if first == "fail":
             raise TimeoutError("too slow")
-        return "".join(message["content"] for message in messages) + f"@{temperature}/{max_tokens}"
+        rest = messages[1:] if isinstance(messages, list) else messages
+        return first + "".join(one["content"] for one in rest) + f"@{temperature}/{max_tokens}"
 
     turns = [
         (1, None, "user", "d"),
@@ -24,18 +28,26 @@ def test_a_failed_or_oversized_conversation_does_not_stop_the_others(spark):
         (1, 2, "assistant", "b"),
         (1, 1, "user", "a"),
     ]
-    turns += [(2, 1, "user", "fail"), (3, 1, "user", "x" * 2000), (4, 1, None, "no role")]
-    replies = complete_chats(frame(spark, TURNS, turns), model, 0.2, 9, max_request_bytes=1000)
+    turns += [(2, 1, "user", "fail"), (2, 2, "user", "unread"), (4, 1, None, "no role")]
+    replies = complete_chats(frame(spark, TURNS, turns), LiveService(model, concurrency), 0.2, 9)
     assert_same_rows(
         rows_of(replies, "conv_id", "message_count", "reply", "error"),
         [
             (1, 4, "abcd@0.2/9", None),
-            (2, 1, None, "TimeoutError: too slow"),
-            (3, 1, None, "the conversation is too large for one request"),
+            (2, 2, None, "TimeoutError: too slow"),
         ],
     )
 
 
+def test_a_long_conversation_is_streamed_in_order(spark):
+    def model(messages, temperature, max_tokens):
+        assert not isinstance(messages, list)
+        return str(all(int(message["content"]) == at for at, message in enumerate(messages)))
+
+    turns = spark.range(50_000).selectExpr("1 conv_id", "id turn", "'user' role", "string(id) text")
+    assert rows_of(complete_chats(turns, model), "message_count", "reply") == [(50_000, "True")]
+
+
 def test_pieces_are_joined_and_a_reply_of_the_wrong_type_is_an_error(spark):
     answers = {"two": [" a", "b "], "empty piece": [""], "none": [], "wrong type": 5}
     replies = complete_prompts(

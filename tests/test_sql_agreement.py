@@ -5,6 +5,7 @@ import pytest
 from balancete.catalog import jobs
 from balancete.statements import statement, statement_files
 from tests.support.compare import assert_matches_sql
+from tests.support.models import STAND_INS
 from tests.support.tables import duckdb_over
 
 JOBS = jobs()
@@ -13,7 +14,8 @@ STATEMENTS["run_user_sql"] = "table_overview"
 
 
 def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, folder), duckdb_over(folder), statement(STATEMENTS[name]))
+    result = JOBS[name](spark, folder, **STAND_INS.get(name, {}))
+    assert_matches_sql(result, duckdb_over(folder), statement(STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
