@@ -79,7 +79,8 @@ def blocks_text(body: ColumnOrName) -> Column:
 @built_once
 def first_choice_text(body: ColumnOrName) -> Column:
     """The text of a response that comes as a list of choices; null if there is none."""
-    choice = F.from_json(F.get(_tagged_list(body, "choices"), 0), "_message struct<_content: string>")
+    first = F.get(_tagged_list(body, "choices"), 0)
+    choice = F.from_json(first, "_message struct<_content: string>")
     return _text_or_null(_untagged(choice["_message"]["_content"]))
 
 

@@ -54,7 +54,8 @@ def log_new_calls(documents: DataFrame, reader: DocumentReader, after: int) -> D
     response = "struct<http_status: int, body: string, replied_at: timestamp_ntz>"
     calls = timed.ask(documents, reply_type=response).select("upload_id", "reply.*")
     gave_up = F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
-    calls = calls.withColumns({"service": F.lit(VISION), "replied_at": F.nvl("replied_at", gave_up)})
+    replied_at = F.coalesce("replied_at", gave_up)
+    calls = calls.withColumns({"service": F.lit(VISION), "replied_at": replied_at})
     return number_rows(calls, ["replied_at", "upload_id"], "reply_id", first=after + 1)
 
 

@@ -29,7 +29,8 @@ LEAST_TASK_SHARE = 0.1
 HOT_KEY_ROWS_SETTING = "spark.balancete.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
+# Types that cannot be hashed, or whose values may depend on the order in which rows were added up.
+_UNHASHABLE = re.compile(r"\b(?:map|variant|array|float|double)\b")
 
 
 def _task_count(rows: DataFrame) -> int:

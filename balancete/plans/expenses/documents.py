@@ -86,7 +86,8 @@ def record_model_replies(
     continuing = output.has(name)
     log = (output if continuing else Warehouse(spark, log_dir or data_dir)).read_or_empty(name)
     readable = extraction.readable_documents(read_uploads(spark, data_dir)).drop("imagem_hash")
-    logged = successful_calls(log, VISION).groupBy("upload_id").agg(F.min("reply_id").alias("first"))
+    first_reply = F.min("reply_id").alias("first")
+    logged = successful_calls(log, VISION).groupBy("upload_id").agg(first_reply)
     looked_up = materialize(readable.select("upload_id").join(logged, "upload_id", "left"))
 
     pending = select_by_id(readable, looked_up.where(F.isnull("first")), "upload_id")

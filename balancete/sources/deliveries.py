@@ -18,10 +18,9 @@ from pyspark.sql.types import StructType
 
 from balancete.schemas import TABLE_SCHEMAS
 from balancete.sizes import spread
-from balancete.sources import tables
 from balancete.sources.filesystem import qualified
 from balancete.sources.overlooked import overlooked_files, read_listed
-from balancete.sources.tables import Warehouse
+from balancete.sources.tables import WORK_FOLDERS, Warehouse
 
 INBOX_TABLE = "inbox_files"
 FILE_COLUMNS = "file_id bigint, file_name string"
@@ -65,13 +64,12 @@ def feed_files(inbox: DataFrame, *feeds: str) -> DataFrame:
 
 def _table_files(spark: SparkSession, folder: str) -> str:
     """A pattern for the paths that belong to the folder's tables rather than to a delivery."""
-    own = (tables.SPARE_FOLDER, tables.TRANSIT_FOLDER, tables.CHECKPOINT_FOLDER, tables.STATE_FOLDER)
     root, known = re.escape(qualified(spark, folder)), "|".join(TABLE_SCHEMAS)
-    return rf"^{root}/(?:(?:{known})\.parquet$|(?:.*/)?(?:[^/]*\.parquet|{'|'.join(own)})/)"
+    return rf"^{root}/(?:(?:{known})\.parquet$|(?:.*/)?(?:[^/]*\.parquet|{'|'.join(WORK_FOLDERS)})/)"
 
 
 def without_tables(files: DataFrame, folder: str) -> DataFrame:
-    """`path` and `content` of the rows of a `binaryFile` source over `folder` that are deliveries."""
+    """`path` and `content` of the deliveries in a `binaryFile` source over `folder`."""
     is_table = F.col("path").rlike(_table_files(files.sparkSession, folder))
     return files.where(~is_table).select("path", "content")
 

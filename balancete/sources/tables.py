@@ -23,6 +23,8 @@ SPARE_FOLDER, TRANSIT_FOLDER = "_spare", "_transit"
 # Where streams keep their progress and what they remember.
 CHECKPOINT_FOLDER, STATE_FOLDER = "_checkpoints", "_state"
 
+WORK_FOLDERS = (SPARE_FOLDER, TRANSIT_FOLDER, CHECKPOINT_FOLDER, STATE_FOLDER)
+
 
 class Warehouse:
     """A folder of tables with one writer at a time.

@@ -54,7 +54,8 @@ class StreamedIntake:
         known = self.hashes.before(batch_id)
         entries = intake.model_entries(select_by_id(uploads, ids, "upload_id"), known, reader)
         admitted = intake.admit(entries, known, "upload_id")
-        saved, rejected = intake.saved_rows(admitted, "upload_id"), intake.rejected_entries(admitted)
+        saved = intake.saved_rows(admitted, "upload_id")
+        rejected = intake.rejected_entries(admitted)
         run_together(
             spark,
             lambda: self.register.write(saved, batch_id),

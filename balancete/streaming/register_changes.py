@@ -57,7 +57,8 @@ class StreamedRegister:
         arrived, seen = materialize_observed(
             changes.net_edits(changes.edits(requests)), ranges=F.collect_set(self._range)
         )
-        is_touched = F.col("id_range").isin(list(seen["ranges"]))
+        ranges = list(seen["ranges"])
+        is_touched = F.col("id_range").isin(ranges)
         stored = self._stored().where(is_touched)
         deleted = self.deleted.before(batch_id).where(is_touched)
         known = stored.unionByName(deleted, allowMissingColumns=True)
@@ -75,7 +76,7 @@ class StreamedRegister:
         gone = merged.where(not_null("deleted_by")).select(*deleted.columns)
         run_together(
             requests.sparkSession,
-            lambda: self._output.overwrite_partitions(REGISTER_TABLE, rows, "id_range", seen["ranges"]),
+            lambda: self._output.overwrite_partitions(REGISTER_TABLE, rows, "id_range", ranges),
             lambda: self.deleted.add(gone, batch_id),
             lambda: self.refused.write(changes.refused_edits(requests, merged), batch_id),
         )

@@ -41,7 +41,9 @@ def respond_by_size(
 
 # The arguments with which each job gives the result that its SQL states.
 STAND_INS = {
-    "attach_prompt": {"default_prompts": {kind: f"default:{kind}" for kind in ("xml", "image", "pdf")}},
+    "attach_prompt": {
+        "default_prompts": {kind: f"default:{kind}" for kind in ("xml", "image", "pdf")}
+    },
     "chat_completions": {"model": transcript_digest},
     "prompt_completions": {"model": lines_after_first},
     "record_model_replies": {"model": respond_by_size},

@@ -39,7 +39,8 @@ def test_only_documents_without_a_logged_success_are_sent(spark, folder_with, ou
 
     log = sorted(stored_rows(output_dir, "model_replies"), key=lambda row: row["reply_id"])
     assert log[:4] == earlier and [row["reply_id"] for row in log[4:]] == list(range(41, 47))
-    times = [started, *(row["replied_at"] for row in log[4:]), datetime.now(UTC).replace(tzinfo=None)]
+    ended = datetime.now(UTC).replace(tzinfo=None)
+    times = [started, *(row["replied_at"] for row in log[4:]), ended]
     assert times == sorted(times)
     replayed = documents.model_extract(spark, folder, log_dir=output_dir).where("outcome = 'ok'")
     assert_same_rows(rows_of(replayed, "upload_id"), [(2,), (5,)])

@@ -22,7 +22,8 @@ def test_empty_and_hidden_files_are_loaded_or_rejected(spark, tmp_path, output_d
     folder = folder_of(tmp_path / "in box", dict.fromkeys(names, good) | {"2__Itens.csv": b""})
     folder_of(tmp_path / "in box" / "_late", {"Itens.csv": good})
     report = append_invoice_csvs(spark, folder, output_dir)
-    assert_same_rows(rows_of(report, "outcome", "rows_loaded"), [("loaded", 1)] * 5 + [("rejected", 0)])
+    expected = [("loaded", 1)] * 5 + [("rejected", 0)]
+    assert_same_rows(rows_of(report, "outcome", "rows_loaded"), expected)
     assert [row["file_id"] for row in stored_rows(output_dir, "csv_quarantine")] == [2]
 
 
@@ -55,7 +56,7 @@ def test_a_failed_overwrite_leaves_the_old_rows(spark, output_dir):
 
 
 @pytest.mark.parametrize(("renames", "rows"), [(0, 3), (1, 3), (2, 5)])
-def test_a_stop_between_renames_leaves_one_whole_version(spark, output_dir, monkeypatch, renames, rows):
+def test_a_stopped_swap_leaves_one_whole_version(spark, output_dir, monkeypatch, renames, rows):
     warehouse, allowed = Warehouse(spark, output_dir), [tables.rename] * renames
     warehouse.overwrite("numbers", spark.range(3))
     with monkeypatch.context() as patch, pytest.raises(IndexError):

@@ -190,7 +190,8 @@ def test_expense_record(spark):
         '{"valor": true}': ("", None, None, None),
         '{"valor": 1.0049999999999999e0}': ("", None, None, Decimal("1.00")),
         '{"valor": 1234567890123456785e-3}': ("", None, None, Decimal("1234567890123456.79")),
-        '{"cnpj": 11222333000181.0, "data": [1e2, "3"]}': ("", "11222333000181.0", '[1e2,"3"]', None),
+        '{"cnpj": 11222333000181.0}': ("", "11222333000181.0", None, None),
+        '{"data": [1e2, "3"]}': ("", None, '[1e2,"3"]', None),
         '{"valor": {"a": 1, "a": 2}, "cnpj": "\\"1\\" 2"}': ("", '"1" 2', None, None),
     }
     unparsed = ["oops", "{'valor': 1}", "[{}]", '{"valor": 1', "{} thanks", "{}{}", "{},{}", "{}]}"]

@@ -132,8 +132,8 @@ def test_archives_to_answers_with_a_live_model(spark, tmp_path, output_dir):
 
 
 def test_a_storage_failure_is_no_verdict_on_a_question(spark, tmp_path, monkeypatch):
-    not_a_folder = folder_of(tmp_path, {"file": b"x"}) + "/file"
-    monkeypatch.setattr("balancete.operators.invoices.questions.scratch_dir", lambda _: not_a_folder)
+    a_file = folder_of(tmp_path, {"file": b"x"}) + "/file"
+    monkeypatch.setattr("balancete.operators.invoices.questions.scratch_dir", lambda _: a_file)
     schema = "question_id bigint, question string, model_sql string"
     questions = frame(spark, schema, [(1, "?", "SELECT 1")])
     with pytest.raises(Py4JJavaError):

@@ -83,7 +83,8 @@ def test_growth_needs_revenue_in_the_month_just_before(run):
         "chave_acesso data_emissao valor_nota_fiscal", *zip("abcd", days, ["4", "5", None, "1"])
     )
     trend = run("monthly_revenue_trend", nf_cabecalho=headers).sort("issue_month")
-    assert rows_of(trend, "running_revenue", "growth") == [(4, None), (9, 0.25), (9, None), (10, None)]
+    expected = [(4, None), (9, 0.25), (9, None), (10, None)]
+    assert rows_of(trend, "running_revenue", "growth") == expected
 
 
 def test_flows_are_netted_against_their_opposite(run):

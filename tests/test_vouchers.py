@@ -81,7 +81,8 @@ def test_a_workbook_damaged_at_its_end_leaves_no_row(spark, tmp_path, output_dir
 
 def test_colliding_captions_keep_all_their_cells(spark, tmp_path, output_dir):
     archive = zip_file({"t.xlsx": workbook([["a", "a", "a_2", "Row no"], ["x", "y", "z", "r"]])})
-    workbooks.load_hr_workbooks(spark, folder_of(tmp_path / "in", {"1__a.zip": archive}), output_dir)
+    folder = folder_of(tmp_path / "in", {"1__a.zip": archive})
+    workbooks.load_hr_workbooks(spark, folder, output_dir)
     stored = run_user_sql(spark, output_dir, sql="SELECT a, a_3, a_2, `sheet-row_no` FROM T")
     assert rows_of(stored) == [("x", "y", "z", "r")]
 
@@ -142,7 +143,7 @@ def test_workbooks_become_one_table_per_name(spark, tmp_path, output_dir):
     tables = {row["table_name"] for row in stored_rows(output_dir, "workbook_layouts")}
     assert tables == {"ferias", "base_dias_uteis", "2025"}
     days = run_user_sql(spark, output_dir, sql="SELECT * FROM base_dias_uteis")
-    assert [row.asDict() for row in days.collect()] == [{"file_id": 1, "row_no": 3, "sindicato": "x"}]
+    assert (days.columns, rows_of(days)) == (["file_id", "row_no", "sindicato"], [(1, 3, "x")])
     assert [
         row["member"] for row in stored_rows(output_dir, "payroll_quarantine")
     ] == ["Quebrada.xlsx"]
@@ -253,7 +254,7 @@ def per_archive(sample_dir, folder_with):
             rows[row] |= {"planilha": table, names[column]: text}
         target = "rh_bases" if table.startswith("base_") else "rh_ocorrencias"
         payrolls[file_id]["rh_ativos" if table == "ativos" else target] += rows.values()
-    databases = {file_id: duckdb_over(folder_with(**tables)) for file_id, tables in payrolls.items()}
+    databases = {key: duckdb_over(folder_with(**tables)) for key, tables in payrolls.items()}
     return lambda name: [
         (file_id, *row)
         for file_id, database in databases.items()
@@ -261,7 +262,7 @@ def per_archive(sample_dir, folder_with):
     ]
 
 
-def test_reports_run_per_archive_on_the_loaded_workbooks(spark, sample_dir, output_dir, per_archive):
+def test_reports_run_per_archive_on_loaded_workbooks(spark, sample_dir, output_dir, per_archive):
     employees = workbooks.payroll_archives_to_reports(spark, sample_dir, output_dir).collect()
     for name in ("voucher_exclusions", "voucher_cost", "hr_data_issues"):
         expected = per_archive(name)
