@@ -1,7 +1,7 @@
 """Mixing sources to target weights by capped water-filling, with built-in functions only.
 
 The whole mix is decided by one row per source: how often each of its documents is repeated, and
-up to which seeded draw a document gets one copy more. Texts are therefore never sorted.
+which seeded draws give a document one copy more. Texts are therefore never sorted.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.llm.documents import doc_id, text_or_empty, word_count
+from balancete.operators.keyed import top_per_key
 from balancete.operators.ordering import number_rows
 from balancete.operators.skew import skew_join
 from balancete.session import materialize, materialize_observed
@@ -24,6 +25,9 @@ Weights = Callable[[DataFrame], DataFrame]
 # The leading bits of a draw cut each source into slices, so that a hot source is never one group.
 _SLICE_BITS = 12
 
+# How many further documents are tried where the next one is too long for the rest of an epoch.
+_FILLERS = 64
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """The weight of each source by its name."""
@@ -99,17 +103,17 @@ def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     return sources.select(_group(), "source_size", target.alias("target"), epochs.alias("epochs"))
 
 
-def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the greatest draw within its fractional epoch.
+def _cuts(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the `last_draw` up to which documents fit the fractional epoch, and the `gap` left.
 
     Slices that lie wholly inside the epoch are settled by their totals. Only the slice in which it
-    ends is sorted; there, a document is in if its middle is.
+    ends is sorted.
     """
 
     def words_before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("group").orderBy(order)) - F.col("size")
 
-    sliced = sizes.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
+    sliced = draws.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
     remainder = F.col("target") - F.floor("epochs") * F.col("source_size")
     slices = (
         sliced.groupBy("group", "slice")
@@ -118,29 +122,59 @@ def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("room", remainder - words_before("slice"))
         .where(F.col("room") > 0)
     )
-    is_whole = F.col("room") >= F.col("size")
-    last_slices = slices.where(~is_whole).select("group", "slice", "room")
-    in_last_slices = (
-        sliced.groupBy("group", "slice", "draw")
-        .agg(F.sum("size").alias("size"))
-        .join(last_slices, ["group", "slice"])
-        .withColumn("middle", words_before("draw") + F.col("size") / 2)
-        .where(F.col("middle") < F.col("room"))
+    last_slices = slices.where(F.col("room") < F.col("size")).select("group", "slice", "room")
+    in_last_slices = sliced.join(last_slices, ["group", "slice"]).withColumn(
+        "room", F.col("room") - words_before("draw")
+    )
+    cuts = (
+        slices.unionByName(in_last_slices, allowMissingColumns=True)
+        .where(F.col("room") >= F.col("size"))
+        .groupBy("group")
+        .agg(F.max("draw").alias("last_draw"), F.min(F.col("room") - F.col("size")).alias("gap"))
+    )
+    return targets.join(cuts, "group", "left").withColumn("gap", F.coalesce("gap", remainder))
+
+
+def _fill_gap(candidates: Column, gap: Column) -> Column:
+    """The draws of the candidates that still fit, and of the shortest other if it comes nearer."""
+
+    def rest(taken: Column) -> Column:
+        return F.aggregate(taken, gap, lambda left, one: left - one["size"])
+
+    def take_if_it_fits(taken: Column, one: Column) -> Column:
+        return F.when(one["size"] <= rest(taken), F.array_append(taken, one)).otherwise(taken)
+
+    def round_up(taken: Column) -> Column:
+        others = F.array_except(candidates, taken)
+        shortest = F.array_min(F.transform(others, lambda one: F.array(one["size"], one["draw"])))
+        with_shortest = F.array_append(taken["draw"], shortest[1])
+        return F.when(shortest[0] < 2 * rest(taken), with_shortest).otherwise(taken["draw"])
+
+    nothing = F.array().cast("array<struct<draw: long, size: long>>")
+    return F.aggregate(candidates, nothing, take_if_it_fits, round_up)
+
+
+def _plan(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per source: its target, and the draws up to `last_draw` or in `fillers` that are sampled."""
+    draws = materialize(sizes.groupBy("group", "draw").agg(F.sum("size").alias("size")))
+    cuts = materialize(_cuts(draws, _targets(sizes, mixture)))
+    beyond = skew_join(draws, cuts.select("group", "last_draw"), ["group"]).where(
+        (F.col("size") > 0) & (F.isnull("last_draw") | (F.col("draw") > F.col("last_draw")))
     )
-    chosen = slices.where(is_whole).select("group", "draw")
-    return (
-        chosen.union(in_last_slices.select("group", "draw"))
+    candidates = (
+        top_per_key(beyond, ["group"], ["draw"], _FILLERS)
         .groupBy("group")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("fillers"))
     )
+    fillers = _fill_gap(F.col("fillers"), F.col("gap"))
+    return materialize(cuts.join(candidates, "group", "left").withColumn("fillers", fillers))
 
 
 def _with_copies(rows: DataFrame, sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    targets = _targets(sizes, mixture)
-    plan = materialize(targets.join(_last_draws(sizes, targets), "group", "left"))
-    extra = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    planned = skew_join(rows, plan, ["group"], keys_like=sizes)
-    return planned.withColumn("copies", F.floor("epochs") + extra)
+    draw = F.col("draw")
+    is_sampled = (draw <= F.col("last_draw")) | F.array_contains("fillers", draw)
+    planned = skew_join(rows, _plan(sizes, mixture), ["group"], keys_like=sizes)
+    return planned.withColumn("copies", F.floor("epochs") + F.when(is_sampled, 1).otherwise(0))
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:

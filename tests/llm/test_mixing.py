@@ -44,12 +44,13 @@ def test_targets_follow_water_filling_and_are_met(spark, rows, as_if_large):
     weights = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(in_order)}
     targets = water_fill(sizes, weights, sizes.total(), 3)
 
-    planned = defaultdict(list)
-    for row in plan_mixture(documents(spark, rows), Mixture(repeating_weights((5, 2, 1)))).collect():
+    mixture, planned = Mixture(repeating_weights((5, 2, 1))), defaultdict(list)
+    for row in plan_mixture(documents(spark, rows), mixture).collect():
         planned[row.source].append(row)
     assert planned.keys() == sizes.keys()
     for source, found in planned.items():
-        assert (found[0].source_size, found[0].target) == (sizes[source], pytest.approx(targets[source]))
+        assert found[0].source_size == sizes[source]
+        assert found[0].target == pytest.approx(targets[source])
         assert abs(sum(row.taken for row in found) - targets[source]) <= 15
         assert all(abs(row.copies - row.epochs) < 1 and row.copies <= 3 for row in found)
 
@@ -63,6 +64,12 @@ def test_the_mix_holds_the_planned_copies_whatever_the_partitioning(spark, rows)
     assert {source for _, source, _ in planned} == set(SOURCES) - {"B"}
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    texts = ["w " * (1000 if at % 4 == 0 else 10) for at in range(80)]
+    planned = plan_mixture(documents(spark, texts), Mixture(repeating_weights([1]), budget=0.01))
+    assert (planned.first().target, sum(row.taken for row in planned.collect())) == (206, 210)
+
+
 def test_the_seed_picks_the_sample(spark, rows):
     docs = documents(spark, rows[:200])
     mixtures = [Mixture(repeating_weights([1]), budget=0.5, seed=seed) for seed in (1, 2)]

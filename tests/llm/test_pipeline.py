@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (4, long_line, "b"),
         (5, "Well, " + long_line, "b"),
     ]
-    rows = [*planted, *((at, prose(at), "ab"[at > 12]) for at in range(10, 60))]
+    rows = [*planted, *((at, prose(at), "ab"[at > 20]) for at in range(10, 60))]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     results = []
