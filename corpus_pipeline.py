@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py INPUT_DIR OUTPUT_PATH
 
 Each stage is written as Parquet to the shared folder and read again by the next one, so a lost
-executor costs no more than the stage under way.
+executor costs no more than the stage under way. An empty table passes through all stages, and
+all but the last keep whatever further columns the documents have.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from balancete.llm.mixing import mix_documents
 from balancete.llm.packing import pack_sequences
 from balancete.llm.quality_rules import keep_clean_documents
 from balancete.llm.simhash import drop_near_duplicates
-from balancete.session import build_session, materialize
+from balancete.session import Scratch, build_session, materialize, temporary_tables
 from balancete.sources.tables import read_table
 
 
@@ -66,9 +67,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return the packed sequences."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with Scratch(spark) as outputs:
+        for stage in filters:
+            with temporary_tables(spark):
+                docs = outputs.store(stage(spark, docs, sf_dir), replacing=docs)
+        return materialize(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
