@@ -1,4 +1,4 @@
-"""What the extractor knows about a leaf block: its ancestors, its text and its place on the page."""
+"""What the extractor knows about a leaf block: its ancestors, its text and its place."""
 
 from __future__ import annotations
 

@@ -50,7 +50,8 @@ class Crf:
 
     def _scores(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         own = np.zeros((len(chains.edges), 2))
-        own[:, 1] = np.bincount(chains.feature_positions, self.weights[chains.feature_ids], len(own))
+        weights = self.weights[chains.feature_ids]
+        own[:, 1] = np.bincount(chains.feature_positions, weights, len(own))
         return own, self.transitions[chains.edges] + own[:, None, :]
 
     def decode(self, chains: Chains) -> np.ndarray:

@@ -14,7 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.documents import doc_id, let, text_or_empty
+from balancete.functions.columns import let
+from balancete.llm.documents import doc_id, text_or_empty
 from balancete.llm.license_templates import LICENSE_TEMPLATES
 from balancete.sizes import spread
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
+from balancete.functions.columns import let
 from balancete.llm.documents import (
     doc_id,
     document_key,
     fields_of,
     has_word,
     keyed_rows,
-    let,
     text_or_empty,
     utf8_values,
 )

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.documents import document_key, let, text_or_empty, word_count
+from balancete.functions.columns import let
+from balancete.llm.documents import document_key, text_or_empty, word_count
 from balancete.operators.skew import skew_join
 from balancete.session import materialize, materialize_observed
 from balancete.sizes import spread

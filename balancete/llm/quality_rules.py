@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.documents import doc_id, fields_of, has_word, let, text_or_empty, words
+from balancete.functions.columns import let
+from balancete.llm.documents import doc_id, fields_of, has_word, text_or_empty, words
 from balancete.sizes import spread
 
 REPEAT_WINDOW = 5

@@ -13,6 +13,7 @@ from tests.llm.corpora import prose
 from tests.support.compare import assert_same_rows, rows_of
 
 PAGES = "page_id long, url string, html string, text string, n_chars string"
+SCRAPS = "<p> </p> <h1> <div </div> <a href> <svg> <! <![ &# > x é".split()
 LABELLED = "html string, main_text string"
 
 
@@ -44,7 +45,7 @@ def test_leaf_blocks(html, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <h1> <div </div> <a href> <svg> <! <![ &# > x é".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_has_features_for_each_block(pieces):
     blocks, elements = leaf_blocks(" ".join(pieces))
     assert len(block_features(blocks, elements)) == len(blocks)
@@ -75,7 +76,8 @@ def test_viterbi_and_marginals_match_enumeration():
 
 
 def test_unseen_and_odd_pages(spark):
-    labelled = [made_up_page(seed, 1 + seed % 5) for seed in range(1, 40)] + [(None, ""), ("<p>a", None)]
+    labelled = [made_up_page(seed, 1 + seed % 5) for seed in range(1, 40)]
+    labelled += [(None, ""), ("<p>a", None)]
     model = train_extractor(spark.createDataFrame(labelled, LABELLED))
     pages = [made_up_page(100), made_up_page(100), made_up_page(101, 3000), (None, ""), ("", "")]
     table = spark.createDataFrame([(None, None, html, "x", "y") for html, _ in pages], PAGES)

@@ -40,7 +40,8 @@ def draws(customers, weight, discount, size=20_000):
 @pytest.mark.parametrize(("customers", "weight", "discount"), [(2, 0.1, 0.75), (7, 1.5, 0.3)])
 def test_a_blocked_draw_follows_the_textbook_sampler(customers, weight, discount):
     slow = list(reseat_one_by_one(customers, weight, discount, 20_000))
-    shares = [np.bincount(tables, minlength=8) / 20_000 for tables in (slow, draws(customers, weight, discount))]
+    fast = draws(customers, weight, discount)
+    shares = [np.bincount(tables, minlength=8) / 20_000 for tables in (slow, fast)]
     assert np.abs(shares[0] - shares[1]).max() < 0.02
 
 
@@ -53,7 +54,8 @@ def test_crowds_are_seated_as_the_stirling_numbers_say(customers, weight):
     mean = chances @ tables
     drawn = draws(customers, weight, 0.75)
     assert drawn.mean() == pytest.approx(mean, rel=0.02)
-    assert drawn.std() == pytest.approx(math.sqrt(chances @ (tables - mean) ** 2), rel=0.06, abs=0.4)
+    deviation = math.sqrt(chances @ (tables - mean) ** 2)
+    assert drawn.std() == pytest.approx(deviation, rel=0.06, abs=0.4)
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +102,8 @@ def test_every_restaurant_predicts_a_distribution(model, training_rows, context)
 def test_scores_multiply_the_predictions_of_whole_texts(spark, model, training_rows):
     counts = Counter(word for _, text in training_rows for word in [*lower_words_of(text), ""])
     smoothed = counts.total() + 0.5 * (len(counts) + 1)
-    texts = [None, "", "THE cat sat", "a new cat ÉTÉ", "the " * 500, *(row[1] for row in ODD_ROWS[2:7])]
+    texts = [None, "", "THE cat sat", "a new cat ÉTÉ", "the " * 500]
+    texts += [row[1] for row in ODD_ROWS[2:7]]
     predict = predictor(model)
     for row in score_documents(documents(spark, texts), model, waves=2).collect():
         tokens = [*lower_words_of(texts[row.doc_id]), ""]

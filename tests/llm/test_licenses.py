@@ -18,7 +18,9 @@ def matches_without_pruning(text, threshold):
     templates = [(name, bigrams(one)) for name, texts in LICENSE_TEMPLATES.items() for one in texts]
     best = {}
     for own in map(bigrams, [text, *(part for cut in cuts for part in re.split(cut, text))]):
-        distance, name = min((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in templates)
+        distance, name = min(
+            (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates
+        )
         if -distance >= threshold:
             best[name] = max(best.get(name, 0), -distance)
     return sorted(best.items(), key=lambda match: (-match[1], match[0]))

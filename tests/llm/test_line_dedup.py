@@ -22,7 +22,8 @@ def test_later_runs_go_and_shorter_repeats_stay(spark):
         "p\nq\nr\nbetween\np\nq\nr",
         "s\n" * 9 + "t",
     ]
-    expected = [texts[0], "x\n\ny", texts[2], "own\nend", texts[4], "p\nq\nr\nbetween", "s\ns\ns\nt"]
+    expected = [texts[0], "x\n\ny", texts[2], "own\nend", texts[4]]
+    expected += ["p\nq\nr\nbetween", "s\ns\ns\nt"]
     assert texts_after(spark, texts) == expected
 
 
@@ -60,4 +61,4 @@ def test_the_filter_drops_only_emptied_documents(spark):
 def test_a_long_copy_is_one_run(spark):
     text = prose(4, words=5, lines=5000)
     later = dedup_lines(documents(spark, [text, f"head\n{text}\ntail"])).where("doc_id = 1").first()
-    assert (later.text, later.n_removed_lines, later.removed_runs) == ("head\ntail", 5000, [(1, 5001)])
+    assert later == (1, "head\ntail", 5000, [(1, 5001)])

@@ -22,7 +22,8 @@ def test_each_phrase_extends_an_earlier_one():
 def test_short_texts_are_compared_exactly(spark):
     pairs = [(prose(seed, 20), prose(seed + 1, 20)) for seed in range(5)]
     assert likeness(spark, pairs, 256) == pytest.approx([jaccard(*pair) for pair in pairs])
-    assert likeness(spark, [(None, ""), ("", "a"), ("same", "same"), ("a", "b")], 256) == [1, 0, 1, 0]
+    extremes = [(None, ""), ("", "a"), ("same", "same"), ("a", "b")]
+    assert likeness(spark, extremes, 256) == [1, 0, 1, 0]
 
 
 def test_long_texts_are_estimated_from_their_whole_length(spark):

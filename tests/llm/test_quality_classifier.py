@@ -36,7 +36,8 @@ def test_trees_learn_an_interaction_and_are_walked_right():
 
 
 def test_statistics_by_hand(spark):
-    described = dict(document_statistics(documents(spark, ["Go go go!!\nGo go go!!", None])).collect())
+    docs = documents(spark, ["Go go go!!\nGo go go!!", None])
+    described = dict(document_statistics(docs).collect())
     found = dict(zip(STATISTICS, described[0]))
     expected = {"words": 6, "distinct_words": 0.5, "distinct_lines": 0.5, "exclamations": 4 / 21}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
@@ -45,7 +46,8 @@ def test_statistics_by_hand(spark):
 
 def test_without_usable_labels_every_score_is_one_half(spark):
     statistics = document_statistics(documents(spark, ["a", None]))
-    labels = spark.createDataFrame([(0, None), (1, 7), (9, 1), (None, 1)], "doc_id long, quality int")
+    unusable = [(0, None), (1, 7), (9, 1), (None, 1)]
+    labels = spark.createDataFrame(unusable, "doc_id long, quality int")
     scores = score_quality(statistics, train_quality_model(statistics, labels))
     assert_same_rows(scores, [(0, 0.5), (1, 0.5)])
 

@@ -64,7 +64,8 @@ def test_each_line_gets_its_first_fault(spark):
 
 def test_lines_go_first_and_then_documents_that_lose_too_much(spark):
     menu, text = "Home | News | Sport", prose(2, words=20)
-    texts = [text, f"{menu}\n{text}\n\nLog in", "\n".join([text, *(f"{menu} {n}" for n in range(9))])]
+    menus = "".join(f"\n{menu} {n}" for n in range(9))
+    texts = [text, f"{menu}\n{text}\n\nLog in", text + menus]
     kept = keep_clean_documents(documents(spark, texts), QualityRules(max_repeat_percent=100))
     assert_same_rows(rows_of(kept, "doc_id", "text"), [(0, text), (1, text + "\n")])
 

@@ -31,7 +31,8 @@ def groups_of(nodes, edges):
 
 
 def groups_by_all_pairs(prints, distance):
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     return groups_of(prints, close)
 
 
@@ -55,7 +56,8 @@ def test_a_fingerprint_has_one_home_in_each_half(spark):
 def test_links_connect_what_all_pairs_would(spark, distance):
     random = Random(distance)
     centres = [0, -1, *(flipped(random, 0, 32) for _ in range(300))]
-    prints = {flipped(random, centre, bits) for centre in centres for bits in (0, distance, distance + 1)}
+    steps = (0, distance, distance + 1)
+    prints = {flipped(random, centre, bits) for centre in centres for bits in steps}
     links = link_fingerprints(table_of(spark, prints), distance).collect()
     assert groups_of(prints, links) == groups_by_all_pairs(prints, distance)
 
