@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,19 +50,24 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def with_text(rows: DataFrame, text: str) -> DataFrame:
+    """The columns inside `row` again, with the column `text` in place of the given text."""
+    return rows.select(F.col("row").withField("text", F.col(text)).alias("row")).select("row.*")
+
+
 def in_fold(fold: int) -> Column:
     """Whether the CRC-32 of the id, written as text, puts the document in this fifth of all."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even where `body` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """Up to `count` rows with the lowest `draw`, which is a 64-bit hash.
 
-def fields_of(record: Column) -> Column:
-    """A struct's fields as columns. Later filters on them do not compute the struct again."""
-    return F.inline(F.array(record))
+    Draws far above those expected are dropped first. Otherwise every partition would send `count`
+    rows to the one task that picks among them.
+    """
+    share = min(2 * (count + 50) / max(rows.count(), 1), 1.0)
+    return rows.where(F.col("draw") <= (share - 0.5) * 2**64).orderBy("draw").limit(count)
 
 
 def utf8_values(texts: pa.Array) -> Iterator[bytes]:

@@ -21,11 +21,11 @@ from balancete.functions.columns import let
 from balancete.llm.documents import (
     doc_id,
     document_key,
-    fields_of,
     has_word,
     keyed_rows,
     text_or_empty,
     utf8_values,
+    with_text,
 )
 from balancete.operators.skew import SALT, routed_join, with_salt
 from balancete.session import materialize
@@ -181,7 +181,7 @@ def _without_runs(docs: DataFrame, least: RunLength) -> DataFrame:
     return (
         keyed_rows(docs)
         .join(_repeated_runs(docs, least).hint("merge"), "key", "left")
-        .select("row", "runs", F.explode(F.array(shortened)).alias("text"))
+        .select("row", "runs", shortened.alias("text"))
     )
 
 
@@ -194,7 +194,8 @@ def dedup_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
     one. A run is given by 0-based line numbers, `end` excluded.
 
     Null and empty texts stay as they are, and a text of any length is searched whole. Repeated
-    rows are one document, so they get equal results and do not empty each other.
+    rows are one document, so they get equal results and do not empty each other. Other columns
+    are ignored, and no rows give no rows.
     """
     runs = F.coalesce("runs", F.array())
     removed = F.aggregate(runs, F.lit(0), lambda total, run: total + run["end"] - run["start"])
@@ -205,8 +206,5 @@ def dedup_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
     """The rows with the texts of `dedup_lines`, except those of which it leaves no word."""
-    return (
-        _without_runs(docs, least)
-        .where(F.isnull("runs") | has_word(F.col("text")))
-        .select(fields_of(F.col("row").withField("text", F.col("text"))))
-    )
+    has_something_left = F.isnull("runs") | has_word(F.col("text"))
+    return with_text(_without_runs(docs, least).where(has_something_left), "text")

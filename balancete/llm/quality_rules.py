@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.columns import let
-from balancete.llm.documents import doc_id, fields_of, has_word, text_or_empty, words
+from balancete.llm.documents import doc_id, has_word, text_or_empty, with_text, words
 from balancete.sizes import spread
 
 REPEAT_WINDOW = 5
@@ -148,15 +148,16 @@ def _cleaning(text: Column, rules: QualityRules) -> Column:
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    text = text_or_empty("row.text")
+    """Each struct is unpacked by a generator, or a later filter would compute it over again."""
+    text = F.col("text")
     lost_share = F.coalesce(1 - F.try_divide(F.length("clean_text"), F.length(text)), F.lit(0.0))
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     return (
-        spread(docs.select(F.struct("*").alias("row")))
-        .select("*", fields_of(_measures(text)))
-        .select("*", fields_of(_cleaning(text, rules)))
+        spread(docs.select(F.struct("*").alias("row"), text_or_empty().alias("text")))
+        .select("*", F.inline(F.array(_measures(text))))
+        .select("*", F.inline(F.array(_cleaning(text, rules))))
         .withColumns({"base_failed": base_failed, "lost_share": lost_share})
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
     )
@@ -172,7 +173,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     more than `max_lost_share` of its characters; a value exactly at a limit passes.
 
     A null or empty text has zero counts and fails as too short. Repeated rows get equal verdicts,
-    and a text of any length is judged whole.
+    and a text of any length is judged whole. Other columns are ignored, and no rows give no rows.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     cleaning = [*(f"n_{rule}_lines" for rule in LINE_RULES), "lost_share", "clean_text"]
@@ -182,5 +183,4 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 def keep_clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with the cleaned text in place of `text`."""
-    cleaned = F.col("row").withField("text", F.col("clean_text"))
-    return _judge(docs, rules).where("kept").select(fields_of(cleaned))
+    return with_text(_judge(docs, rules).where("kept"), "clean_text")

@@ -17,7 +17,7 @@ from balancete.llm.quality_classifier import document_statistics, score_quality,
 from balancete.llm.quality_rules import apply_quality_rules
 from balancete.llm.simhash import simhash_groups
 from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, documents
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows
 
 
 def language_model(docs):
@@ -61,7 +61,9 @@ def test_a_report_has_a_row_for_each_row(spark, clashing, name):
 def test_a_stage_keeps_the_columns_that_it_is_given(spark, clashing, name):
     kept = FILTERS[name](spark, clashing, "")
     assert kept.dtypes == clashing.dtypes
-    assert set(rows_of(kept, *CLASHING_NAMES)) == {tuple(CLASHING_NAMES)}
+    rows = kept.collect()
+    assert len(rows) == kept.count() and {row[3:] for row in rows} == {tuple(CLASHING_NAMES)}
+    assert set(rows) <= set(clashing.collect())
     assert FILTERS[name](spark, clashing.where("false"), "").collect() == []
 
 

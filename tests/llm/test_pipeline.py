@@ -39,6 +39,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(sequences)
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:3]])
+def test_deduplication_survives_the_loss_of_shuffle_output(spark, despite_losses, stage):
+    docs = documents(spark, [prose(at % 40) for at in range(100)])
+    kept = despite_losses(lambda: stage(spark, docs, "").collect())
+    assert sorted(row.doc_id for row in kept) == list(range(40))
+
+
 @pytest.mark.parametrize("job", [jobs.rule_verdicts, jobs.license_matches, jobs.source_mixture])
 def test_built_in_operators_run_no_python(spark, tiny_dir, capsys, job):
     job(spark, tiny_dir).explain()

@@ -67,7 +67,7 @@ def test_lines_go_first_and_then_documents_that_lose_too_much(spark):
     menus = "".join(f"\n{menu} {n}" for n in range(9))
     texts = [text, f"{menu}\n{text}\n\nLog in", text + menus]
     kept = keep_clean_documents(documents(spark, texts), QualityRules(max_repeat_percent=100))
-    assert_same_rows(rows_of(kept, "doc_id", "text"), [(0, text), (1, text + "\n")])
+    assert_same_rows(kept, [(0, text, None), (1, text + "\n", None)])
 
 
 @pytest.mark.parametrize(("others", "kept"), [(40, True), (39, False)])
