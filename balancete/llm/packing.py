@@ -21,8 +21,9 @@ from balancete.operators.skew import skew_join
 from balancete.session import materialize, materialize_observed
 from balancete.sizes import spread
 
-# The permitted lengths with their costs: one per token, padding included, and 16 per sequence.
-SEQUENCE_COSTS = {length: length + 16.0 for length in (512, 1024, 2048, 4096)}
+# The permitted lengths with what it costs to train on one sequence, padding included: a fixed
+# part, one per token, and attention, which grows with the square of the length.
+SEQUENCE_COSTS = {length: 8 + length + length**2 / 24_576 for length in (512, 1024, 2048, 4096)}
 SHARD_PIECES = 20_000
 
 _PLACEMENT = (
@@ -134,7 +135,8 @@ def plan_packing(
     at `offset` in the sequence `sequence_id`, which holds up to `capacity` tokens.
 
     Null and empty texts are pieces of length zero. Repeated rows are all packed, told apart by
-    `copy`. Pieces of equal length are placed in id order, so reruns agree.
+    `copy`. Pieces of equal length are placed in id order, so reruns agree. Other columns are
+    ignored, and no rows give no pieces.
     """
     size = word_count(text_or_empty()) if size is None else size
     return _placements(docs, size, costs, shard_pieces).drop("text_hash")
