@@ -104,7 +104,7 @@ def scan_licenses(
     so a notice is found anywhere in a text of any length. A passage counts for its closest
     licence only, if that reaches `threshold`; ties go to the name that sorts first. Without a
     match, as for a null or empty text, `license` and `dice` are null and `matches` is empty.
-    Repeated rows get equal results.
+    Repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

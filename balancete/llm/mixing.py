@@ -186,7 +186,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     the words `taken` from a source miss its target by at most half a document.
 
     Null is a source of its own. A source without words or a positive weight gets nothing. Repeated
-    rows each count towards the sizes, and are sampled together as one larger document.
+    rows each count towards the sizes, and are sampled together as one larger document. Other
+    columns are ignored, and no rows give no rows.
     """
     sizes = _measure(docs, mixture)
     taken = (F.col("copies") * F.col("size")).alias("taken")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.boosted_trees import Boosting, Forest, fit_forest
-from balancete.llm.documents import doc_id, text_or_empty, utf8_values
+from balancete.llm.documents import doc_id, lowest_draws, text_or_empty, utf8_values
+from balancete.session import materialize
 from balancete.sizes import spread
 
 MAX_EXAMPLES = 50_000
@@ -59,7 +60,8 @@ STATISTICS = (*BYTE_KINDS, *_word_and_line_statistics(b""))
 def document_statistics(docs: DataFrame) -> DataFrame:
     """For each row, its `statistics` in the order of `STATISTICS`; only the text enters them.
 
-    They cover the whole text, however long, and are all zero for a null or empty one.
+    They cover the whole text, however long, and are all zero for a null or empty one. Other
+    columns are ignored, and no rows give no rows.
     """
     kinds = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_KINDS.values()])
 
@@ -88,17 +90,14 @@ def train_quality_model(
 ) -> Forest:
     """Fit trees to the `quality`, 0 or 1, that `labels` gives to rows of `document_statistics`.
 
-    At most `max_examples` labelled rows, chosen by hash, are brought to the driver. Labels that
+    At most `max_examples` labelled rows, chosen by hash, are collected for the fit. Labels that
     are null, neither 0 nor 1, or without a document are ignored; a repeated label counts once,
     and contradicting ones both count.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select(doc_id(), "quality").distinct()
-    examples = (
-        statistics.join(usable, "doc_id")
-        .orderBy(F.xxhash64("doc_id", "statistics", "quality"))
-        .limit(max_examples)
-        .toArrow()
-    )
+    draw = F.xxhash64("doc_id", "statistics", "quality")
+    labelled = materialize(statistics.join(usable, "doc_id").withColumn("draw", draw))
+    examples = lowest_draws(labelled, max_examples).toArrow()
     rows = _matrix(examples["statistics"].combine_chunks())
     return fit_forest(rows, examples["quality"].to_numpy().astype(float), plan)
 

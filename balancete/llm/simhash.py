@@ -200,7 +200,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Null, empty and blank texts have the fingerprint zero, which links like any other. Every word
     of a long text counts. Repeated rows get equal results, and equal fingerprints are searched
-    once. `component_id` is null only if no document of the group has an id.
+    once. `component_id` is null only if no document of the group has an id. Other columns are
+    ignored, and no rows give no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     leaders = _leaders(prints, max_distance).drop("key")
