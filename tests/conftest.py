@@ -1,5 +1,7 @@
+import itertools
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -84,3 +86,38 @@ def jobs_of(spark):
         return scheduler.numTotalJobs() - before
 
     return count
+
+
+@pytest.fixture
+def despite_losses(spark, as_if_large):
+    """Runs an action while all shuffle output keeps getting lost, until a stage has to rerun.
+
+    The loss is reported to the scheduler, just as that of a real machine would be.
+    """
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+    missed = Event()
+
+    def lose_output(finished):
+        ticks = itertools.count()
+        while not finished.wait(0.02):
+            if scheduler.failedStages().nonEmpty():
+                return missed.set()
+            if next(ticks) % 10 == 0:
+                scheduler.workerRemoved("worker", host, "lost on purpose")
+
+    def run(action):
+        for _ in range(5):
+            finished = Event()
+            saboteur = Thread(target=lose_output, args=[finished])
+            saboteur.start()
+            try:
+                result = action()
+            finally:
+                finished.set()
+                saboteur.join()
+            if missed.is_set():
+                return result
+        pytest.fail("no fetch of shuffle output has failed")
+
+    return run

@@ -1,7 +1,6 @@
 """The command line, and where jobs keep their intermediate results."""
 
 from pathlib import Path
-from threading import Event, Thread
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
@@ -47,29 +46,8 @@ def test_a_mistake_ends_with_one_line(spark, tiny_dir, capsys):
 
 
 @pytest.mark.parametrize("name", ["apply_register_requests", "register_history"])
-def test_results_survive_the_loss_of_all_shuffle_output(spark, rough_dir, as_if_large, name):
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor, status = spark.conf.get("spark.executor.id"), spark.sparkContext.statusTracker()
-    earlier_jobs, finished = set(status.getJobIdsForGroup()), Event()
-
-    def a_stage_ran_again():
-        new_jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs)
-        stages = [status.getStageInfo(stage) for job in new_jobs if job for stage in job.stageIds]
-        return any(stage and stage.currentAttemptId for stage in stages)
-
-    def lose_output_until_it_is_missed():
-        while not finished.wait(0.05) and not a_stage_ran_again():
-            tracker.removeOutputsOnExecutor(executor)
-            finished.wait(0.1)
-
-    saboteur = Thread(target=lose_output_until_it_is_missed)
-    saboteur.start()
-    try:
-        result = jobs()[name](spark, rough_dir)
-    finally:
-        finished.set()
-        saboteur.join()
-    assert a_stage_ran_again()
+def test_results_survive_the_loss_of_all_shuffle_output(spark, rough_dir, despite_losses, name):
+    result = despite_losses(lambda: jobs()[name](spark, rough_dir))
     assert_matches_sql(result, duckdb_over(rough_dir), statement(name))
 
 
