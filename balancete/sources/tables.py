@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from balancete.schemas import TABLE_SCHEMAS
 from balancete.session import run_together, scratch_dir
-from balancete.sources.filesystem import matching_paths, path_exists, rename, same_path
+from balancete.sources.filesystem import is_file, matching_paths, path_exists, rename, same_path
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ class Warehouse:
             stored = self.read(name, declared)
             return stored.drop(*set(stored.columns) - set(declared.names))
         path = self._stored_at(name) or self.path(name)
-        if path_exists(self.spark, f"{path}/_temporary"):
+        if not is_file(self.spark, path) and path_exists(self.spark, f"{path}/_temporary"):
             if not matching_paths(self.spark, f"{path}/[!_.]*"):
                 raise ValueError(f"{path} is unfinished: its writer has failed or is still running")
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
