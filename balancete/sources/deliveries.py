@@ -64,8 +64,9 @@ def feed_files(inbox: DataFrame, *feeds: str) -> DataFrame:
 
 def _table_files(spark: SparkSession, folder: str) -> str:
     """A pattern for the paths that belong to the folder's tables rather than to a delivery."""
-    root, known = re.escape(qualified(spark, folder)), "|".join(TABLE_SCHEMAS)
-    return rf"^{root}/(?:(?:{known})\.parquet$|(?:.*/)?(?:[^/]*\.parquet|{'|'.join(WORK_FOLDERS)})/)"
+    single_files = rf"(?:{'|'.join(TABLE_SCHEMAS)})\.parquet$"
+    in_folders = rf"(?:.*/)?(?:[^/]*\.parquet|{'|'.join(WORK_FOLDERS)})/"
+    return f"^{re.escape(qualified(spark, folder))}/(?:{single_files}|{in_folders})"
 
 
 def without_tables(files: DataFrame, folder: str) -> DataFrame:
