@@ -7,41 +7,50 @@ similarity of two dictionaries can be estimated without either text.
 
 from __future__ import annotations
 
+from collections.abc import KeysView
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
 from balancete.functions.columns import ColumnOrName
 from balancete.llm.documents import doc_id, text_or_empty
+from balancete.llm.hashing import scramble
 from balancete.sizes import spread
 
 SIGNATURE_SIZE = 256
 
 
-def lz_phrases(text: str) -> set[str]:
-    """The LZ78 dictionary: each phrase is the shortest run of characters that is not yet in it."""
-    phrases: set[str] = set()
+def lz_phrases(text: str) -> KeysView[str]:
+    """The LZ78 dictionary in text order: each phrase is the shortest run that is not yet in it."""
+    phrases: dict[str, None] = {}
     phrase = ""
     for character in text:
         phrase += character
         if phrase not in phrases:
-            phrases.add(phrase)
+            phrases[phrase] = None
             phrase = ""
-    return phrases
+    return phrases.keys()
 
 
 def _signature(text: str, size: int) -> str:
-    hashes = np.sort(np.fromiter(map(xxh32_intdigest, map(str.encode, lz_phrases(text))), np.int64))
-    return hashes[np.diff(hashes, prepend=-1) > 0][:size].astype(">u4").tobytes().hex()
+    """The phrases tile the text, so all are hashed at once, as sums over their characters."""
+    lengths = np.fromiter(map(len, lz_phrases(text)), np.int64)
+    starts = lengths.cumsum() - lengths
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4", lengths.sum())
+    placed = (np.arange(1, len(characters) + 1) - starts.repeat(lengths)) << 21 | characters
+    hashes = np.sort(np.add.reduceat(scramble(placed.view(np.uint64)), starts).astype(np.uint32))
+    distinct = np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+    return distinct[:size].astype(">u4").tobytes().hex()
 
 
 def _estimate(one: str, other: str, size: int) -> float:
     """The share of the union's smallest hashes that both signatures hold."""
-    both = np.sort(np.frombuffer(bytes.fromhex(one + other), ">u4").astype(np.int64))
-    repeats = np.diff(np.flatnonzero(np.diff(both, prepend=-1, append=-2)))[:size]
-    return float(np.mean(repeats == 2)) if len(repeats) else 1.0
+    both = np.sort(np.frombuffer(bytes.fromhex(one + other), ">u4").astype(np.uint32))
+    shared = np.flatnonzero(both[1:] == both[:-1])
+    ranks, union = shared - np.arange(len(shared)), min(len(both) - len(shared), size)
+    return int(ranks.searchsorted(size)) / union if union else 1.0
 
 
 def lz_fingerprint(text: ColumnOrName, size: int = SIGNATURE_SIZE) -> Column:
@@ -72,7 +81,10 @@ def lz_similarity(one: ColumnOrName, other: ColumnOrName, size: int = SIGNATURE_
 
 
 def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
-    """For each row, repeated or not: its code points as `n_chars`, and its `lz_fingerprint`."""
+    """For each row, repeated or not: its code points as `n_chars`, and its `lz_fingerprint`.
+
+    Other columns are ignored, and no rows give no rows.
+    """
     return spread(docs.select(doc_id(), "text")).select(
         "doc_id",
         F.length(text_or_empty()).cast("long").alias("n_chars"),

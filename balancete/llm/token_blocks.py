@@ -14,26 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from balancete.llm.hashing import scramble
+
 BLOCK_SCHEMA = "doc_ids array<long>, ends binary, words binary, tokens binary"
 
 _BLOCK_BYTES = 8 << 20
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The finalizer of SplitMix64."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
-
-
 def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """One 64-bit key for each pair of word keys."""
-    return _scramble(_scramble(contexts.view(np.uint64)) + words.view(np.uint64)).view(np.int64)
+    return scramble(scramble(contexts.view(np.uint64)) + words.view(np.uint64)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class TokenBlock:
-    """`tokens` index the sorted keys `words`; each document's tokens stop at its entry in `ends`."""
+    """`tokens` index the sorted keys `words`; a document stops at its entry in `ends`."""
 
     ends: np.ndarray
     words: np.ndarray
