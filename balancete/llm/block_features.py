@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 from balancete.llm.crf import Position
 from balancete.llm.html_blocks import Block, Element
@@ -29,121 +30,167 @@ HINT_WORDS = {
 
 _HINTS = {word: part for part, words in HINT_WORDS.items() for word in words.split()}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as `has-sidebar` or `tag-ads` do not say what the element itself is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _SECTION_TAGS = frozenset(
     "article aside blockquote dl figure footer form header main nav ol section table ul".split()
 )
 _TEXT_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_WRAPPERS_SEEN = 4
+_TITLES = ("h1", "h2")
 _LEAST_BODY_CHARS = 60
 _WORD_STEPS = (2, 4, 8, 16, 32, 64)
 _LINK_STEPS = (0.001, 0.25, 0.6)
 
 
-def _subtree_sums(values: list[float], elements: Sequence[Element]) -> list[float]:
-    for number in range(len(elements) - 1, 0, -1):
-        values[elements[number].parent] += values[number]
-    return values
-
-
-def _inside(root: int, elements: Sequence[Element]) -> list[bool]:
-    inside = [root == 0]
-    for number, element in enumerate(elements[1:], 1):
-        inside.append(number == root or inside[element.parent])
-    return inside
-
-
-def _inherited_hints(blocks: Sequence[Block], elements: Sequence[Element]) -> list[frozenset]:
-    """The hints of each element and its ancestors, without those of wrappers of the whole page."""
-    own = []
-    for element in elements:
-        words = [element.tag, *map(str.lower, _NAME_WORD.findall(element.names))]
-        own.append(frozenset(_HINTS[word] for word in words if word in _HINTS))
-    chars = [0] * len(elements)
-    for block in blocks:
-        chars[block.element] += len(block.text)
-    chars = _subtree_sums(chars, elements)
-    landmarks = _subtree_sums([element.tag in ("h1", "main") for element in elements], elements)
-
-    hints = [frozenset()]
-    for number, element in enumerate(elements[1:], 1):
-        is_wrapper = chars[number] > chars[0] * (0.4 if landmarks[number] else 0.95)
-        added = own[number] & {"content"} if is_wrapper else own[number]
-        if "content" in hints[element.parent] | added and "header" in added:
-            added = added - {"header"} | {"heading"}
-        hints.append(hints[element.parent] | added)
-    return hints
-
-
-def _regions(
-    blocks: Sequence[Block], elements: Sequence[Element], is_plain: Sequence[bool]
-) -> dict[str, list[bool]]:
-    """The elements inside the container richest in prose, its parent, and that of the title."""
-    containers = [0]
-    for number, element in enumerate(elements[1:], 1):
-        containers.append(containers[element.parent] if element.tag in _TEXT_TAGS else number)
-    prose, counts = [0.0] * len(elements), [0] * len(elements)
-    for block in blocks:
-        counts[block.element] += 1
-    counts = _subtree_sums(counts, elements)
-    for number, element in enumerate(elements[1:], 1):
-        if counts[containers[number]] < 2:
-            containers[number] = containers[element.parent]
-    for block in blocks:
-        weight = 1 if is_plain[block.element] else 0.05
-        prose[containers[block.element]] += weight * (len(block.text) - block.link_chars)
-
-    richest = max(range(len(elements)), key=prose.__getitem__)
-    roots = {"richest": richest, "around": elements[richest].parent}
-    headings = [
-        (elements[block.element].tag, block.element)
-        for block in blocks
-        if elements[block.element].tag in ("h1", "h2") and is_plain[block.element]
-    ]
-    if headings:
-        body = [0] * len(elements)
-        for block in blocks:
-            if is_plain[block.element] and elements[block.element].tag not in ("h1", "h2"):
-                body[block.element] += len(block.text) - block.link_chars
-        body, scope = _subtree_sums(body, elements), min(headings)[1]
-        while scope and body[scope] < min(_LEAST_BODY_CHARS, body[0] / 4):
-            scope = elements[scope].parent
-        if scope and (body[scope] < body[0] or scope == richest):
-            roots["titled"] = scope
-    return {name: _inside(root, elements) for name, root in roots.items()}
+def _hints_of(tag: str, names: str) -> frozenset[str]:
+    words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names))) if names else ()
+    return frozenset(_HINTS[word] for word in (tag, *words) if word in _HINTS)
+
+
+class _Page:
+    """The tree of a page, in which every parent comes before its children."""
+
+    def __init__(self, blocks: Sequence[Block], elements: Sequence[Element]) -> None:
+        self.blocks, self.elements = blocks, elements
+        self.own_hints = [_hints_of(element.tag, element.names) for element in elements]
+        self.chars = self._with_descendants(self._per_element(lambda block: len(block.text)))
+        self.links = self._with_descendants(self._per_element(lambda block: block.link_chars))
+        self.counts = self._with_descendants(self._per_element(lambda block: 1))
+        self.hints = self._inherited_hints()
+        self.is_plain = [found <= {"content", "heading"} for found in self.hints]
+
+    def _per_element(self, measure: Callable[[Block], float]) -> list[float]:
+        sums = [0.0] * len(self.elements)
+        for block in self.blocks:
+            sums[block.element] += measure(block)
+        return sums
+
+    def _with_descendants(self, values: list[float]) -> list[float]:
+        for number in range(len(self.elements) - 1, 0, -1):
+            values[self.elements[number].parent] += values[number]
+        return values
+
+    def _ancestors(self, number: int) -> Iterator[int]:
+        while number:
+            yield number
+            number = self.elements[number].parent
+
+    def _inside(self, root: int) -> list[bool]:
+        inside = [root == 0]
+        for number, element in enumerate(self.elements[1:], 1):
+            inside.append(number == root or inside[element.parent])
+        return inside
+
+    def _inherited_hints(self) -> list[frozenset[str]]:
+        """The hints of each element and its ancestors, without those of wrappers of the page.
+
+        A header inside the content is that of the article rather than of the site: a `heading`.
+        """
+        tags = [element.tag for element in self.elements]
+        landmarks = self._with_descendants([tag in ("h1", "main") for tag in tags])
+        hints, in_article = [frozenset()], ["article" not in tags]
+        for number, element in enumerate(self.elements[1:], 1):
+            added, inherited = self.own_hints[number], hints[element.parent]
+            if self.chars[number] > self.chars[0] * (0.4 if landmarks[number] else 0.95):
+                added &= {"content"}
+            in_article.append(in_article[element.parent] or element.tag == "article")
+            if "header" in added and in_article[number] and "content" in inherited | added:
+                added = added - {"header"} | {"heading"}
+            hints.append(inherited | added)
+        return hints
+
+    def _prose(self, block: Block) -> int:
+        is_body = self.is_plain[block.element] and self.elements[block.element].tag not in _TITLES
+        return is_body * (len(block.text) - block.link_chars)
+
+    def _richest(self) -> int:
+        """The container with the most prose, seeing through lists and wrappers of single blocks."""
+        containers, prose = [0], [0] * len(self.elements)
+        for number, element in enumerate(self.elements[1:], 1):
+            is_container = self.counts[number] > 1 and element.tag not in _TEXT_TAGS
+            containers.append(number if is_container else containers[element.parent])
+        for block in self.blocks:
+            prose[containers[block.element]] += self._prose(block)
+        return prose.index(max(prose))
+
+    def _titled(self, richest: int) -> int | None:
+        """The smallest element with the title and some prose, if that sets any prose apart."""
+        plain = (block.element for block in self.blocks if self.is_plain[block.element])
+        titles = [number for number in plain if self.elements[number].tag in _TITLES]
+        prose = self._with_descendants(self._per_element(self._prose))
+        for scope in self._ancestors(min(titles, key=lambda at: self.elements[at].tag, default=0)):
+            if prose[scope] >= min(_LEAST_BODY_CHARS, prose[0] / 4):
+                return scope if prose[scope] < prose[0] or scope == richest else None
+        return None
+
+    def _declared(self, likeliest: Sequence[bool]) -> int | None:
+        """What the markup calls the article, or else the content, around the longest block."""
+        blocks = [block for block in self.blocks if likeliest[block.element]]
+        around = list(self._ancestors(max(blocks, key=self._prose).element)) if blocks else []
+        articles = [number for number in around if self.elements[number].tag == "article"]
+        contents = [number for number in around if "content" in self.own_hints[number]]
+        return next(iter(articles + contents), None)
+
+    def setting(self, block: Block) -> list[str]:
+        """How a block is wrapped, and how much of the smallest group around it is links."""
+        path = []
+        for group in (*islice(self._ancestors(block.element), _WRAPPERS_SEEN), 0):
+            path.append(self.elements[group].tag or "body")
+            if self.counts[group] > 1:
+                share = bisect(_LINK_STEPS, self.links[group] / self.chars[group])
+                return [f"path={'<'.join(path)}", f"group-links={share}"]
+        return ["alone"]
+
+    def regions(self) -> dict[str, list[bool]]:
+        """For each guess at where the article is, which elements lie inside it."""
+        richest = self._richest()
+        titled = self._titled(richest)
+        roots = {
+            "richest": richest,
+            "around": self.elements[richest].parent,
+            "titled": titled,
+            "declared": self._declared(self._inside(titled or richest)),
+        }
+        return {name: self._inside(root) for name, root in roots.items() if root is not None}
 
 
 def block_features(blocks: Sequence[Block], elements: Sequence[Element]) -> list[Position]:
     """The features of each block, and the kind of the edge from the block before it."""
-    hints = _inherited_hints(blocks, elements)
-    is_plain = [found <= {"content", "heading"} for found in hints]
-    regions = _regions(blocks, elements, is_plain)
+    page = _Page(blocks, elements)
+    hints, is_plain, regions = page.hints, page.is_plain, page.regions()
     sections = [frozenset()]
     for element in elements[1:]:
         sections.append(sections[element.parent] | {element.tag} & _SECTION_TAGS)
-
     has_marked = any(hints[block.element] and is_plain[block.element] for block in blocks)
-    unmarked = "beside-marked" if has_marked else "plain"
+    parts = len({hints[block.element] for block in blocks if not is_plain[block.element]})
+    unmarked = "beside-marked" if has_marked else "beside-hinted" if parts > 1 else "plain"
 
+    likeliest = regions.get("titled", regions["richest"])
     positions, side = [], "before"
     for block in blocks:
         number, element = block.element, elements[block.element]
-        length = f"words={bisect(_WORD_STEPS, block.text.count(' ') + 1)}"
         links = f"links={bisect(_LINK_STEPS, block.link_chars / len(block.text))}"
         within = [f"{name}={inside[number]}" for name, inside in regions.items()]
-        side = "within" if regions["richest"][number] else "before" if side == "before" else "after"
+        side = "within" if likeliest[number] else "before" if side == "before" else "after"
         kind = ("marked" if hints[number] else unmarked) if is_plain[number] else "hinted"
+        under = [f"under={tag}" for tag in sorted(sections[number])]
+        details = [side, f"last={block is blocks[-1]}", links, element.tag, *within]
+        details += page.setting(block)
         features = [
             "bias",
             kind,
-            length,
             links,
-            "&".join(within),
-            f"tag={element.tag}",
-            f"parent={elements[element.parent].tag}",
+            f"words={bisect(_WORD_STEPS, block.text.count(' ') + 1)}",
             f"sentence={block.text[-1] in '.!?…。'}",
             f"copyright={'©' in block.text}",
-            *(f"under={tag}" for tag in sorted(sections[number])),
+            f"tag={element.tag}",
+            *under,
+            *within,
             *(f"hint={part}" for part in sorted(hints[number])),
-            *(f"{kind}&{detail}" for detail in (side, links, element.tag, *within)),
+            *(f"{kind}&{detail}" for detail in details),
+            "&".join([kind, *within]),
+            f"{kind}&{within[-1]}&article={'article' in sections[number]}",
         ]
         positions.append((features, min(block.hops, EDGE_KINDS - 1)))
     return positions
