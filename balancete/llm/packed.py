@@ -8,11 +8,15 @@ Spark still partitions, shuffles and stores the rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from balancete.session import session_settings
 
 BUNDLE_SCHEMA = "shard long, sender long, position long, records binary"
 
@@ -20,6 +24,16 @@ _BUNDLE_RECORDS = 2048
 _PART_BYTES = 16 << 20
 
 
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Compress stored bundles well, and drop each action's shuffle files as soon as it ends."""
+    settings = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return session_settings(spark, settings)
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each key. Sorted keys give sorted shards."""
     return ((keys >> 33) + (1 << 30)) * shards >> 31
@@ -66,15 +80,22 @@ def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, size)
 
 
+def by_shard(bundles: DataFrame, shards: int) -> GroupedData:
+    """Deal the shards to the tasks in turn. Hashing so few keys would pile many on one task."""
+    tasks = min(shards, int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = bundles.withColumn("number", F.col("shard").cast("int"))
+    return numbered.repartitionById(tasks, "number").groupBy("number")
+
+
 def per_shard(
-    bundles: DataFrame, dtype: np.dtype, work: Callable[[int, np.ndarray], pa.Table]
+    bundles: DataFrame, shards: int, dtype: np.dtype, work: Callable[[int, np.ndarray], pa.Table]
 ) -> DataFrame:
     """Gather each shard, and replace it by the bundles of `work(shard, records)`."""
 
     def apply(key, group):
         return work(key[0].as_py(), unpack(group, dtype))
 
-    return bundles.groupBy("shard").applyInArrow(apply, BUNDLE_SCHEMA)
+    return by_shard(bundles, shards).applyInArrow(apply, BUNDLE_SCHEMA)
 
 
 def map_records(
@@ -96,25 +117,26 @@ def _converted(bundles, dtype: np.dtype, convert: Callable[[np.ndarray], np.ndar
     return bundles.set_column(3, "records", _slices(records, bounds))
 
 
-def look_up(requests: DataFrame, table: DataFrame, dtype: np.dtype) -> DataFrame:
+def look_up(requests: DataFrame, table: DataFrame, shards: int, dtype: np.dtype) -> DataFrame:
     """Answer bundles of keys with their records, addressed to the shard named by their `sender`.
 
-    Each shard of `table` is one array, sorted by its field `key`. A reply leaves that field zero,
-    and is zero altogether for an unknown key.
+    A reply leaves the field `key` zero, and is zero altogether for an unknown key.
     """
 
     def answer(asked, held):
-        stored = np.append(unpack(held, dtype), np.zeros(1, dtype))
+        stored = unpack(held, dtype)
+        in_order = stored.take(np.argsort(stored["key"], kind="stable"))
+        stored = np.append(in_order, np.zeros(1, dtype))
         known = stored["key"].copy()
         stored["key"] = 0
 
         def find(keys: np.ndarray) -> np.ndarray:
             index = np.searchsorted(known[:-1], keys)
-            return stored[np.where(known[index] == keys, index, -1)]
+            return stored.take(np.where(known[index] == keys, index, -1))
 
-        return _converted(asked, np.int64, find)
+        return _converted(asked.drop_columns("number"), np.int64, find)
 
-    replies = requests.groupBy("shard").cogroup(table.groupBy("shard"))
+    replies = by_shard(requests, shards).cogroup(by_shard(table, shards))
     return replies.applyInArrow(answer, BUNDLE_SCHEMA).selectExpr(
         "sender AS shard", "shard AS sender", "position", "records"
     )

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.documents import doc_id, text_or_empty
-from balancete.llm.packed import BUNDLE_SCHEMA, look_up, pack, shard_of, unpack
+from balancete.llm.packed import BUNDLE_SCHEMA, look_up, pack, shard_of, sparing_disk, unpack
 from balancete.llm.pitman_yor import BIGRAM_MASS, PitmanYorModel, word_record
 from balancete.llm.token_blocks import BLOCK_SCHEMA, TokenBlock, bigram_keys, token_blocks
-from balancete.session import Scratch, materialize, prompt_shuffle_cleanup
+from balancete.session import Scratch, materialize
 
 # What the unigram baseline adds to the count of every word.
 BASELINE_SMOOTHING = 0.5
@@ -86,10 +86,9 @@ def _score_blocks(blocks: DataFrame, model: PitmanYorModel) -> DataFrame:
 
     asked_words = _requests(blocks, model.shards, lambda block: block.words)
     asked_bigrams = _requests(blocks, model.shards, _distinct_bigrams)
-    replies = look_up(asked_words, model.words, word_type).withColumn("of_words", F.lit(True))
-    replies = replies.union(
-        look_up(asked_bigrams, model.bigrams, BIGRAM_MASS).withColumn("of_words", F.lit(False))
-    )
+    words = look_up(asked_words, model.words, model.shards, word_type)
+    bigrams = look_up(asked_bigrams, model.bigrams, model.shards, BIGRAM_MASS)
+    replies = words.selectExpr("*", "true AS of_words").union(bigrams.selectExpr("*", "false"))
     return blocks.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(score, _SCORES)
 
 
@@ -99,7 +98,7 @@ def score_documents(docs: DataFrame, model: PitmanYorModel, waves: int = 3) -> D
     A token's probability is the mean of its predictive probabilities under the sampled seatings.
     `base_score` is the score of a smoothed unigram model on the same `train_tokens`, and `n_known`
     of the `n_tokens` were seen in training. A null or empty text is just the end token, and
-    repeated rows get equal scores.
+    repeated rows get equal scores. Other columns are ignored, and no rows give no rows.
 
     All rows are scored, in `waves` that run one after the other. More waves need less scratch
     space and read the model more often; the scores are the same.
@@ -108,7 +107,7 @@ def score_documents(docs: DataFrame, model: PitmanYorModel, waves: int = 3) -> D
     texts = docs.select(doc_id(), text_or_empty().alias("text"))
     scores = []
     for wave in range(waves):
-        with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:
+        with sparing_disk(spark), Scratch(spark) as scratch:
             part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
             scores.append(materialize(_score_blocks(scratch.store(_blocks(part)), model)))
     return reduce(DataFrame.unionByName, scores).withColumns(

@@ -6,8 +6,8 @@ one draws its dishes uniformly from the vocabulary and one unknown word.
 
 A sweep reseats all context restaurants in parallel, given the table totals and the parent of the
 sweep before, and then reseats the parent. Bigrams are sharded by their own hash, so not even the
-restaurant of the commonest word lies in one task. Nothing is pruned, and only a few totals reach
-the driver.
+restaurant of the commonest word lies in one task. Nothing is pruned, and only a few totals are
+ever collected.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from balancete.llm.documents import doc_id, text_or_empty
 from balancete.llm.packed import BUNDLE_SCHEMA, pack, records_of, shard_of, unpack
 from balancete.llm.seating import draw_tables
 from balancete.llm.token_blocks import bigram_keys, token_blocks
-from balancete.session import Scratch, materialize, prompt_shuffle_cleanup
+from balancete.session import Scratch, materialize
 
-# A dish in a context restaurant, with its tables now and summed over the samples kept so far.
+# A bigram as one block has counted it.
 _BIGRAM = np.dtype([("context", "i8"), ("word", "i8"), ("count", "i4")])
+
+# A dish in a context restaurant, with its tables now and summed over the samples kept so far.
 _DISH = np.dtype([(name, "i8") for name in ("context", "word", "count", "tables", "table_sum")])
 
 # A word: its tokens, the tables in its own restaurant, and its customers and tables in the parent.
@@ -119,12 +121,16 @@ def _tally(dishes: np.ndarray, shards: int, sender: int = 0) -> pa.Table:
 
 
 def _sum_by_key(records: np.ndarray) -> np.ndarray:
-    records = records[np.argsort(records["key"])]
+    records = records.take(np.argsort(records["key"]))
     keys, starts = np.unique(records["key"], return_index=True)
     sums = {name: np.add.reduceat(records[name], starts) for name in records.dtype.names[1:]}
     return records_of(records.dtype, len(keys), key=keys, **sums)
 
 
+def _add_up_shard(shard: int, records: np.ndarray) -> pa.Table:
+    return pack(_sum_by_key(records), shard)
+
+
 def _count_bigrams(texts: DataFrame, sampler: Sampler, shards: int) -> DataFrame:
     """All bigrams. One that occurs once always has one table, so it takes no part in the sweeps."""
 
@@ -153,7 +159,8 @@ def _count_bigrams(texts: DataFrame, sampler: Sampler, shards: int) -> DataFrame
             ]
         )
 
-    return packed.per_shard(texts.mapInArrow(count_in_blocks, BUNDLE_SCHEMA), _BIGRAM, add_up)
+    partial_counts = texts.mapInArrow(count_in_blocks, BUNDLE_SCHEMA)
+    return packed.per_shard(partial_counts, shards, _BIGRAM, add_up)
 
 
 def _seat_parent(
@@ -174,7 +181,8 @@ def _seat_parent(
             for part in packed.in_parts(batch):
                 yield from _tally(unpack(part, _DISH), shards).to_batches()
 
-    return packed.per_shard(dishes.mapInArrow(tally, BUNDLE_SCHEMA).union(singles), _WORD, seat)
+    tallies = dishes.mapInArrow(tally, BUNDLE_SCHEMA).union(singles)
+    return packed.per_shard(tallies, shards, _WORD, seat)
 
 
 def _parent_totals(words: DataFrame, sampler: Sampler) -> _Parent:
@@ -209,8 +217,8 @@ def _seat_contexts(
             held["table_sum"] += held["tables"]
         return pack(held, key[0].as_py())
 
-    replies = packed.look_up(packed.per_shard(dishes, _DISH, ask), words, _WORD)
-    together = dishes.groupBy("shard").cogroup(replies.groupBy("shard"))
+    replies = packed.look_up(packed.per_shard(dishes, shards, _DISH, ask), words, shards, _WORD)
+    together = packed.by_shard(dishes, shards).cogroup(packed.by_shard(replies, shards))
     return together.applyInArrow(seat, BUNDLE_SCHEMA)
 
 
@@ -220,15 +228,11 @@ def _bigram_masses(singles: DataFrame, dishes: DataFrame, sampler: Sampler) -> D
         mass = held["count"] - sampler.discount * held["table_sum"] / sampler.samples
         return records_of(BIGRAM_MASS, len(held), key=keys, mass=mass)
 
-    def merge(shard: int, bigrams: np.ndarray) -> pa.Table:
-        return pack(bigrams.take(np.argsort(bigrams["key"])), shard)
-
-    bigrams = singles.union(packed.map_records(dishes, _DISH, masses))
-    return packed.per_shard(bigrams, BIGRAM_MASS, merge)
+    return singles.union(packed.map_records(dishes, _DISH, masses))
 
 
-def _word_samples(samples: Sequence[tuple[DataFrame, _Parent]], sampler: Sampler) -> DataFrame:
-    dtype = word_record(len(samples))
+def _word_samples(samples: Sequence[tuple[DataFrame, _Parent]], shards: int) -> DataFrame:
+    dtype, sampler = word_record(len(samples)), samples[0][1].sampler
 
     def as_sample(number: int, words: DataFrame, parent: _Parent) -> DataFrame:
         def convert(held: np.ndarray) -> np.ndarray:
@@ -240,7 +244,7 @@ def _word_samples(samples: Sequence[tuple[DataFrame, _Parent]], sampler: Sampler
         return packed.map_records(words, _WORD, convert)
 
     parts = reduce(DataFrame.unionByName, [as_sample(i, *pair) for i, pair in enumerate(samples)])
-    return packed.per_shard(parts, dtype, lambda shard, held: pack(_sum_by_key(held), shard))
+    return packed.per_shard(parts, shards, dtype, _add_up_shard)
 
 
 def train_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler()) -> PitmanYorModel:
@@ -256,15 +260,13 @@ def train_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler()) -> PitmanYor
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // sampler.text_bytes_per_shard + 1
 
-    with prompt_shuffle_cleanup(spark), Scratch(spark) as scratch:
+    with packed.sparing_disk(spark), Scratch(spark) as scratch:
         counted = scratch.store(_count_bigrams(texts, sampler, shards), partition_by="sender")
         single_bigrams, single_tallies, dishes = (
             counted.where(F.col("sender") == part)
             for part in (_SINGLE_BIGRAMS, _SINGLE_TALLIES, _DISHES)
         )
-        singles = scratch.store(
-            packed.per_shard(single_tallies, _WORD, lambda at, held: pack(_sum_by_key(held), at))
-        )
+        singles = scratch.store(packed.per_shard(single_tallies, shards, _WORD, _add_up_shard))
         parent = _parent_totals(singles, sampler)
         parent, samples = replace(parent, tables=parent.vocabulary), []
         for sweep in range(sampler.burn_in + sampler.samples + 1):
@@ -277,7 +279,7 @@ def train_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler()) -> PitmanYor
 
         return PitmanYorModel(
             bigrams=materialize(_bigram_masses(single_bigrams, dishes, sampler)),
-            words=materialize(_word_samples(samples, sampler)),
+            words=materialize(_word_samples(samples, shards)),
             shards=shards,
             concentration=sampler.concentration,
             tokens=parent.tokens,
