@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame of documents with a `doc_id` and a `text`, and share these rules:
+They take a DataFrame of documents with an integer `doc_id` and a `text`, and share these rules:
 
 - A null text counts as an empty one. A null id is an id like any other, and sorts last.
 - Ids need not be unique. Rows that are equal in id and text are repeats of one document.

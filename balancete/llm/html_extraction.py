@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from balancete.llm.block_features import EDGE_KINDS, block_features
 from balancete.llm.crf import Chains, Crf, fit_crf
-from balancete.llm.documents import text_or_empty
+from balancete.llm.documents import lowest_draws, text_or_empty
 from balancete.llm.html_blocks import leaf_blocks
 from balancete.sizes import spread
 
@@ -39,8 +39,9 @@ def _label_blocks(html: str, main_text: str) -> list[tuple]:
 def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Crf:
     """Learn from pages with their `html` and their `main_text`, which has one block per line.
 
-    At most `max_pages`, chosen by hash, are parsed and brought to the driver as features. Pages
-    whose `main_text` is null are unlabelled and ignored. Without any page, the model keeps nothing.
+    At most `max_pages`, chosen by hash, are parsed and have their features collected. Pages
+    whose `main_text` is null are unlabelled and ignored, and a repeated page counts once. Without
+    any page, the model keeps nothing.
     """
 
     @F.arrow_udf(from_arrow_type(_LABELLED_BLOCKS))
@@ -48,12 +49,10 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
         found = [_label_blocks(html.as_py(), text.as_py()) for html, text in zip(pages, texts)]
         return pa.array(found, _LABELLED_BLOCKS)
 
+    usable = labelled.where(F.isnotnull("main_text"))
+    usable = usable.select(text_or_empty("html").alias("html"), "main_text").distinct()
     sample = (
-        labelled.where(F.isnotnull("main_text"))
-        .select(text_or_empty("html").alias("html"), "main_text")
-        .withColumn("draw", F.xxhash64("html", "main_text"))
-        .orderBy("draw")
-        .limit(max_pages)
+        lowest_draws(usable.withColumn("draw", F.xxhash64("html", "main_text")), max_pages)
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
         .select("draw", label("html", "main_text").alias("blocks"))
     )
@@ -77,6 +76,7 @@ def extract_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     The text is the blocks of the likeliest labelling, in page order, one per line. It is empty for
     null or empty `html` and for a page without an article. A page of any size is read whole, broken
     markup included. Null ids and addresses pass through, and repeated rows get equal results.
+    Other columns are ignored, and no pages give no rows.
     """
 
     @F.arrow_udf("string")
