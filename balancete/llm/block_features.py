@@ -21,10 +21,10 @@ HINT_WORDS = {
     "content": "article content entry main post prose story",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "form": "button fieldset form login newsletter search signup subscribe",
-    "header": "banner brand head header logo masthead top topbar",
+    "header": "brand head header logo masthead top topbar",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination",
     "meta": "author byline meta share sharing social tags",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
+    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice popup",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser widget",
 }
 
