@@ -38,11 +38,15 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def document_key() -> Column:
-    """A small, never null struct that identifies a document and sorts by id, null last."""
-    return F.struct(
-        F.isnull("doc_id").alias("no_id"), doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")
-    )
+def document_key(text_hash: Column | None = None) -> Column:
+    """A small, never null struct that identifies a document and sorts by id, null last.
+
+    It has exactly the type that it is read back with. A join would otherwise cast it, and then
+    shuffle rows that are already partitioned by it.
+    """
+    text_hash = F.xxhash64(text_or_empty()) if text_hash is None else text_hash
+    key = F.struct(F.isnull("doc_id"), doc_id(), text_hash)
+    return key.cast("struct<no_id: boolean, doc_id: long, text_hash: long>")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

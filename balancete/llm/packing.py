@@ -169,7 +169,7 @@ def pack_sequences(
     longest = max(costs, default=0)
     texts = docs.select("doc_id", "text")
     placements = materialize(_placements(texts, word_count(text_or_empty()), costs, shard_pieces))
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
+    key = document_key(F.col("text_hash"))
     each_piece = F.posexplode(_cut(text_or_empty(), longest)).alias("number", "text")
     pieces = (
         texts.select(document_key().alias("key"), each_piece)
