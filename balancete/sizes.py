@@ -32,13 +32,15 @@ def has_small_inputs(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _broadcast_limit(rows)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
     """Share out, before costly per-row work, a scan that is too small to occupy every core.
 
-    A larger scan is split by Spark itself and is returned as it is, without a shuffle.
+    A larger scan is split by Spark itself and is returned as it is, without a shuffle. Spark does
+    not know how many bytes the batch of a stream has, so there they must be given as `size`.
     """
     spark = rows.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, _input_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    size = _input_bytes(rows) if size is None else size
     smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes() or 1
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     splits = size // smallest_split + 1

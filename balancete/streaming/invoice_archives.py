@@ -13,7 +13,7 @@ from balancete.operators.invoices.conform import conform
 from balancete.operators.invoices.versions import INVOICE_KEY
 from balancete.operators.keyed import select_by_id
 from balancete.schemas import HEADER_TABLE, ITEM_TABLE, TABLE_SCHEMAS
-from balancete.session import materialize, run_together
+from balancete.session import materialize, materialize_observed, run_together
 from balancete.sizes import spread
 from balancete.sources import invoice_csv
 from balancete.sources.deliveries import INBOX_TABLE, feed_files
@@ -34,18 +34,22 @@ class StreamedArchives:
 
     def load(self, archives: DataFrame, batch_id: int) -> None:
         """Append the new archives of one batch: chosen by hash, and decoded where they are read."""
-        hashes = materialize(archives.select(F.sha2("content", 256).alias("sha256"), "file_id"))
+        hashed = archives.withColumn("sha256", F.sha2("content", 256))
+        hashes, seen = materialize_observed(
+            hashed.select("sha256", "file_id", F.octet_length("content").alias("bytes")),
+            size=F.coalesce(F.sum("bytes"), F.lit(0)),
+        )
         known = self.taken.before(batch_id).join(hashes, "sha256", "left_semi")
         firsts = hashes.groupBy("sha256").agg(F.min("file_id").alias("file_id"))
         winners = materialize(firsts.join(known, "sha256", "left_anti"))
         # Two loose files can claim one id, so an archive is known by its id and hash together.
         identity = F.xxhash64("file_id", "sha256").alias("identity")
         new = select_by_id(
-            archives.withColumn("sha256", F.sha2("content", 256)).select("*", identity),
+            hashed.select("*", identity),
             hashes.join(winners, ["sha256", "file_id"]).select(identity),
             "identity",
         )
-        records = invoice_csv.store_records(invoice_csv.archive_records(spread(new)))
+        records = invoice_csv.store_records(invoice_csv.archive_records(spread(new, **seen)))
         writes = [
             partial(self.taken.add, winners, batch_id),
             partial(self.quarantine.write, invoice_csv.rejected_records(records), batch_id),
