@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -56,10 +57,12 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
         .select("draw", label("html", "main_text").alias("blocks"))
     )
-    pages = [row.blocks for row in sorted(sample.collect())]
-    chains = [[(block.features, block.edge) for block in blocks] for blocks in pages]
-    labels = np.array([block.label for blocks in pages for block in blocks], np.intp)
-    return fit_crf(chains, labels, EDGE_KINDS)
+    chains, labels = [], []
+    for page in sample.toArrow().sort_by("draw")["blocks"]:
+        blocks = page.as_py()
+        chains.append([(list(map(intern, block["features"])), block["edge"]) for block in blocks])
+        labels += [block["label"] for block in blocks]
+    return fit_crf(chains, np.array(labels, np.intp), EDGE_KINDS)
 
 
 def _main_texts(pages: Sequence[str], model: Crf) -> Iterator[str]:
