@@ -1,7 +1,14 @@
-"""The customary notices of common licences, and the full texts of the short ones, by SPDX id."""
+"""How texts state common licences, by SPDX id.
+
+Each licence has its customary notices and its SPDX tag. A short one also has its full text, and a
+long one the heading by which its full text is known.
+"""
 
 from __future__ import annotations
 
+# Grants nothing, and customarily stands above a licence that does.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _MIT_TEXT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -61,56 +68,102 @@ _MPL_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_OLD_MPL_NOTICE = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License.
+"""
+_ARTISTIC_PREAMBLE = """
+The intent of this document is to state the conditions under which a Package may be copied, such
+that the Copyright Holder maintains some semblance of artistic control over the development of the
+package, while giving the users of the package the right to use and distribute the Package in a
+more-or-less customary fashion, plus the right to make reasonable modifications.
+"""
+
+# The conditions of the Creative Commons licences by their codes, and the editions by version.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_EDITIONS = {"3.0": "Unported", "4.0": "International"}
 
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
+def _gnu(name: str, version: str, published: str) -> tuple[str, ...]:
     return (
         f"Licensed under the GNU {name} Public License, version {version}.",
         f"This work is licensed under the GNU {name} Public License, version {version}.",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         f" the GNU {name} Public License as published by the Free Software Foundation, either"
         f" version {version} of the License, or (at your option) any later version.",
+        f"GNU {name} Public License Version {version}, {published}",
     )
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
+def _gnu_documentation(version: str) -> tuple[str, ...]:
     return (
-        f"Licensed under CC {code} 4.0.",
-        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Licensed under the GNU Free Documentation License, version {version}.",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of"
+        f" the GNU Free Documentation License, Version {version} or any later version published by"
+        " the Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no"
+        " Back-Cover Texts.",
     )
 
 
-LICENSE_TEMPLATES = {
-    "AGPL-3.0": _gnu("Affero General", "3"),
+def _creative_commons(code: str, version: str) -> tuple[str, ...]:
+    name = f"{_CC_CONDITIONS[code]} {version} {_CC_EDITIONS[version]}"
+    return (
+        f"Licensed under CC {code} {version}.",
+        f"This work is licensed under a Creative Commons {name} License.",
+    )
+
+
+_NOTICES = {
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         _APACHE_GRANT,
         _APACHE_GRANT + _APACHE_TERMS,
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
+    "Artistic-1.0": (_ARTISTIC_PREAMBLE,),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CLAUSES + _BSD_DISCLAIMER),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         _BSD_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER,
     ),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",),
-    "GPL-2.0": _gnu("General", "2"),
-    "GPL-3.0": _gnu("General", "3"),
+    **{
+        f"CC-{code}-{version}": _creative_commons(code, version)
+        for code in _CC_CONDITIONS
+        for version in _CC_EDITIONS
+    },
+    "CC0-1.0": (
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "CC0 1.0 Universal",
+    ),
+    "GFDL-1.2": _gnu_documentation("1.2"),
+    "GFDL-1.3": _gnu_documentation("1.3"),
+    "GPL-1.0": ("GNU General Public License Version 1, February 1989",),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
     "ISC": ("Licensed under the ISC License.", _ISC_GRANT),
-    "LGPL-2.1": _gnu("Lesser General", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General", "3"),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
     "MIT": (
         "Licensed under the MIT License.",
         "Released under the MIT License.",
         _MIT_TEXT,
         _MIT_TEXT + _MIT_TERMS,
     ),
+    "MPL-1.1": ("Licensed under the Mozilla Public License, version 1.1.", _OLD_MPL_NOTICE),
     "MPL-2.0": ("Licensed under the Mozilla Public License, version 2.0.", _MPL_NOTICE),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+
+LICENSE_TEMPLATES = {
+    **{name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _NOTICES.items()},
+    ALL_RIGHTS_RESERVED: ("All rights reserved.",),
+}

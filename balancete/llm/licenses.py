@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from balancete.functions.columns import let
 from balancete.llm.documents import doc_id, text_or_empty
-from balancete.llm.license_templates import LICENSE_TEMPLATES
+from balancete.llm.license_templates import ALL_RIGHTS_RESERVED, LICENSE_TEMPLATES
 from balancete.sizes import spread
 
-# Where a text is cut into paragraphs (also inside comments), into lines and into sentences.
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n")
+# Where a text is cut into paragraphs (also inside comments), into lines, into the sentences of a
+# line, and into sentences that are wrapped over several lines.
+_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
 
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -102,9 +103,11 @@ def scan_licenses(
 
     The whole text and each of its paragraphs, lines and sentences is compared with the templates,
     so a notice is found anywhere in a text of any length. A passage counts for its closest
-    licence only, if that reaches `threshold`; ties go to the name that sorts first. Without a
-    match, as for a null or empty text, `license` and `dice` are null and `matches` is empty.
-    Repeated rows get equal results, other columns are ignored, and no rows give no rows.
+    licence only, if that reaches `threshold`; ties go to the name that sorts first. "All rights
+    reserved" is the `license` only of a text that grants none.
+
+    Without a match, as for a null or empty text, `license` and `dice` are null and `matches` is
+    empty. Repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -130,7 +133,8 @@ def scan_licenses(
     text = text_or_empty()
     held = F.array_distinct(F.filter(word_bigrams(text), lambda bigram: bigram.isin(known)))
     matches = F.explode(F.array(let(let(held, candidates_for), search))).alias("matches")
-    best = F.get("matches", 0)
+    grants = F.filter("matches", lambda match: match["license"] != ALL_RIGHTS_RESERVED)
+    best = F.coalesce(F.get(grants, 0), F.get("matches", 0))
     return (
         spread(docs.select(doc_id(), "text"))
         .select("doc_id", matches)

@@ -1,9 +1,10 @@
 import re
+import textwrap
 from random import Random
 
 import pytest
 
-from balancete.llm.license_templates import LICENSE_TEMPLATES
+from balancete.llm.license_templates import ALL_RIGHTS_RESERVED, LICENSE_TEMPLATES
 from balancete.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, prose
 
@@ -14,7 +15,7 @@ def bigrams(text):
 
 
 def matches_without_pruning(text, threshold):
-    cuts = (r"\n[^\w\n]*\n", r"\n", r"[.!?]\s|\n")
+    cuts = (r"\n[^\w\n]*\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
     templates = [(name, bigrams(one)) for name, texts in LICENSE_TEMPLATES.items() for one in texts]
     best = {}
     for own in map(bigrams, [text, *(part for cut in cuts for part in re.split(cut, text))]):
@@ -52,3 +53,25 @@ def test_notices_are_found_wherever_they_stand(spark):
     }
     found = scan_licenses(documents(spark, list(expected))).sort("doc_id").collect()
     assert [row.license for row in found] == list(expected.values())
+
+
+def test_headings_tags_and_wrapped_notices_name_their_version(spark):
+    wrapped = textwrap.fill(f"{prose(1)} {LICENSE_TEMPLATES['LGPL-2.0'][2]} {prose(2)}", 50)
+    expected = {
+        wrapped: "LGPL-2.0",
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n{prose(3)}": "LGPL-3.0",
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main();": "GPL-2.0",
+        "// SPDX-License-Identifier: EPL-2.0": None,
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported": "CC-BY-SA-3.0",
+    }
+    found = scan_licenses(documents(spark, list(expected))).sort("doc_id").collect()
+    assert [row.license for row in found] == list(expected.values())
+
+
+def test_a_grant_outranks_the_reservation_above_it(spark):
+    reserved = "Copyright 2020 Someone.\nAll rights reserved.\n"
+    grant = LICENSE_TEMPLATES["BSD-3-Clause"][1].replace("the copyright holder", "Someone")
+    docs = documents(spark, [reserved, reserved + grant])
+    alone, above = scan_licenses(docs).sort("doc_id").collect()
+    assert (alone.license, above.license) == (ALL_RIGHTS_RESERVED, "BSD-3-Clause")
+    assert above.dice < 1 and (ALL_RIGHTS_RESERVED, 1) in above.matches
