@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from balancete.functions.numbers import dot_decimal
 from balancete.operators.expenses import intake
+from balancete.operators.expenses.documents import identify
 from balancete.operators.keyed import select_by_id
 from balancete.plans.inputs import document_reader
 from balancete.schemas import EDITABLE_FIELDS, REGISTER_SCHEMA, REGISTER_TABLE
 from balancete.services import Model, recorded_replies
 from balancete.services.recorded import VISION
-from balancete.session import materialize_observed, run_together
+from balancete.session import materialize, materialize_observed, run_together
 from balancete.sources.deliveries import files_as_uploads
 from balancete.sources.tables import Warehouse
 from balancete.streaming.batches import (
@@ -23,7 +24,7 @@ from balancete.streaming.batches import (
     run_batches,
     table_stream,
 )
-from balancete.streaming.state import History
+from balancete.streaming.state import Carried, KeyIndex
 
 _REJECT_COLUMNS = "upload_id bigint, imagem_hash string, reject_reason string, detail string"
 
@@ -35,7 +36,8 @@ class StreamedIntake:
         self._source, self._model = source, model
         self.register = BatchTable(output, REGISTER_TABLE, f"{REGISTER_SCHEMA}, upload_id bigint")
         self.rejected = BatchTable(output, "rejected_uploads", _REJECT_COLUMNS)
-        self.hashes = History(output, "hashes", "imagem_hash string, id bigint", ["imagem_hash"])
+        self.hashes = KeyIndex(output, "hashes", "imagem_hash string, id bigint", "imagem_hash")
+        self._last_id = Carried(output, "last_id", "id bigint")
         start = self.register.write_once(source.read_or_empty(REGISTER_TABLE), BEFORE_FIRST_BATCH)
         self.hashes.start_with(start.select("imagem_hash", "id"))
 
@@ -46,20 +48,26 @@ class StreamedIntake:
     def take(self, uploads: DataFrame, batch_id: int) -> None:
         """Register one batch. The prompt is looked up anew, so a change needs no restart."""
         spark = self._source.spark
-        ids, seen = materialize_observed(
-            uploads.select("upload_id"), first=F.min("upload_id"), last=F.max("upload_id")
+        hashes, seen = materialize_observed(
+            identify(uploads).select("upload_id", "imagem_hash"),
+            first=F.min("upload_id"),
+            last=F.max("upload_id"),
         )
+        ids = hashes.select("upload_id")
         model = self._model or self._logged_replies(ids, **seen)
         reader = document_reader(spark, self._source.folder, model)
-        known = self.hashes.before(batch_id)
+        known = materialize(self.hashes.find(hashes.select("imagem_hash").distinct(), batch_id))
         entries = intake.model_entries(select_by_id(uploads, ids, "upload_id"), known, reader)
-        admitted = intake.admit(entries, known, "upload_id")
+        used_ids = (self._last_id if batch_id else self.hashes).before(batch_id).select("id")
+        admitted = intake.admit(entries, used_ids, "upload_id")
         saved = intake.saved_rows(admitted, "upload_id")
+        last_id = used_ids.union(saved.select("id")).agg(F.max("id").alias("id"))
         rejected = intake.rejected_entries(admitted)
         run_together(
             spark,
             lambda: self.register.write(saved, batch_id),
             lambda: self.hashes.add(saved.select("imagem_hash", "id"), batch_id),
+            lambda: self._last_id.write(last_id, batch_id),
             lambda: self.rejected.write(rejected.drop("kind", *EDITABLE_FIELDS), batch_id),
         )
 

@@ -19,7 +19,7 @@ from balancete.sources import invoice_csv
 from balancete.sources.deliveries import INBOX_TABLE, feed_files
 from balancete.sources.tables import Warehouse
 from balancete.streaming.batches import BatchTable, FileStream, Pace, run_batches, table_stream
-from balancete.streaming.state import History
+from balancete.streaming.state import KeyIndex
 
 _AMOUNTS = {HEADER_TABLE: "valor_nota_fiscal", ITEM_TABLE: "valor_total"}
 
@@ -29,7 +29,7 @@ class StreamedArchives:
 
     def __init__(self, output: Warehouse) -> None:
         self.tables = {name: BatchTable(output, name, TABLE_SCHEMAS[name]) for name in _AMOUNTS}
-        self.taken = History(output, "taken_archives", "sha256 string, file_id bigint", ["sha256"])
+        self.taken = KeyIndex(output, "taken_archives", "sha256 string, file_id bigint", "sha256")
         self.quarantine = BatchTable(output, "archive_quarantine", invoice_csv.RECORD_SCHEMA)
 
     def load(self, archives: DataFrame, batch_id: int) -> None:
@@ -39,9 +39,8 @@ class StreamedArchives:
             hashed.select("sha256", "file_id", F.octet_length("content").alias("bytes")),
             size=F.coalesce(F.sum("bytes"), F.lit(0)),
         )
-        known = self.taken.before(batch_id).join(hashes, "sha256", "left_semi")
         firsts = hashes.groupBy("sha256").agg(F.min("file_id").alias("file_id"))
-        winners = materialize(firsts.join(known, "sha256", "left_anti"))
+        winners = materialize(firsts.join(self.taken.find(firsts, batch_id), "sha256", "left_anti"))
         # Two loose files can claim one id, so an archive is known by its id and hash together.
         identity = F.xxhash64("file_id", "sha256").alias("identity")
         new = select_by_id(

@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from balancete.sources.filesystem import path_exists
 from balancete.sources.tables import STATE_FOLDER, Warehouse, empty_table, write_anew
 
+ROWS_PER_BUCKET = 100_000
+_MAX_BUCKET_BITS = 16
+
 
 @dataclass(frozen=True)
 class _Slots:
@@ -31,17 +35,25 @@ class _Slots:
         return empty_table(self.warehouse.spark, self.schema)
 
 
-class Snapshot(_Slots):
-    """A small table that each batch replaces whole. Readers see only its current rows."""
+class Carried(_Slots):
+    """A small table that each batch hands to the next."""
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows as the previous batch left them."""
         return self._read((batch_id - 1) % 2) if batch_id else self._empty()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep the rows for the next batch, and publish them."""
+        """Keep the rows for the next batch."""
         write_anew(rows, self._path(batch_id % 2))
-        self.publish(self._read(batch_id % 2))
+
+
+class Snapshot(Carried):
+    """A small table that each batch replaces whole. Readers see only its current rows."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Keep the rows for the next batch, and publish them."""
+        super().write(rows, batch_id)
+        self.publish(self.before(batch_id + 1))
 
     def publish(self, rows: DataFrame) -> None:
         """Replace the table that readers see."""
@@ -90,3 +102,36 @@ class History(_Slots):
         """Add the rows of one batch. Every batch must do so, even one without rows."""
         carried = self._runs(batch_id & ~(batch_id + 1))
         self._write(reduce(DataFrame.unionByName, carried, rows), len(carried))
+
+
+class KeyIndex(History):
+    """A `History` in which a batch looks up its own keys without reading the rest.
+
+    Each run is halved by the hash of the key until its buckets hold under `ROWS_PER_BUCKET` rows.
+    Buckets are numbered like the nodes of a heap, so whatever the size of a run, a key can only
+    lie in one of the buckets between its leaf and the root.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, key: str) -> None:
+        super().__init__(warehouse, name, f"{schema}, bucket int", [key], "bucket")
+
+    def _leaf(self) -> Column:
+        leaves = 1 << _MAX_BUCKET_BITS
+        return F.pmod(F.hash(*self.sort_by), F.lit(leaves)) + leaves
+
+    def _write(self, rows: DataFrame, slot: int | str) -> None:
+        spare_bits = max(_MAX_BUCKET_BITS - (rows.count() // ROWS_PER_BUCKET).bit_length(), 0)
+        super()._write(rows.withColumn("bucket", F.shiftright(self._leaf(), spare_bits)), slot)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of one batch. Every batch must do so, even one without rows."""
+        super().add(rows.withColumn("bucket", self._leaf()), batch_id)
+
+    def find(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of earlier batches whose key is in `wanted`."""
+        leaves = wanted.agg(F.collect_set(self._leaf())).first()[0]
+        if not leaves:
+            return self._empty().drop("bucket")
+        buckets = {str(leaf >> bits) for leaf in leaves for bits in range(_MAX_BUCKET_BITS + 1)}
+        near = self.before(batch_id).where(f"bucket IN ({', '.join(buckets)})")
+        return near.drop("bucket").join(wanted, list(self.sort_by), "left_semi")

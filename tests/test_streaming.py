@@ -10,6 +10,7 @@ from functools import partial
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -26,11 +27,11 @@ from balancete.streaming.header_items import header_item_stream
 from balancete.streaming.intake import intake_stream
 from balancete.streaming.invoice_archives import invoice_archive_stream
 from balancete.streaming.register_changes import StreamedRegister, register_changes_stream
-from balancete.streaming.state import History
+from balancete.streaming.state import History, KeyIndex
 from balancete.streaming.upload_traffic import upload_traffic_stream
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import folder_of, header_csv, item_csv, upload, zip_file
-from tests.support.tables import add_file, duckdb_over, stored_rows
+from tests.support.tables import add_file, duckdb_over, frame, stored_rows
 
 
 @pytest.fixture
@@ -166,6 +167,35 @@ def test_thirty_batches_read_few_files_and_leave_no_scratch(spark, landing, monk
     assert set(scratch.glob("*/*")) == tables_before
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, output_dir, monkeypatch):
+    def keys(*numbers):
+        return frame(spark, "key bigint", [(number,) for number in numbers])
+
+    monkeypatch.setattr("balancete.streaming.state.ROWS_PER_BUCKET", 50)
+    index = KeyIndex(Warehouse(spark, output_dir), "seen", "key bigint", "key")
+    index.start_with(keys(*range(700)))
+    for batch_id, numbers in enumerate([range(700, 900), [], [900]]):
+        index.add(keys(*numbers), batch_id)
+    assert index.find(keys(*range(1000)), 3).count() == 901
+    assert index.find(keys(900), 2).isEmpty() and index.find(keys(), 3).isEmpty()
+
+    files = list(Path(output_dir).glob("_state/seen/start/*/*.parquet"))
+    others = [path for path in files if 5 not in pq.read_table(path)["key"].to_pylist()]
+    assert len(others) == 15
+    for path in others:
+        path.write_bytes(b"spoilt for the test, so that reading this bucket fails")
+    assert rows_of(index.find(keys(5), 3)) == [(5,)]
+
+
+def test_ids_continue_after_a_batch_that_saves_nothing(spark, folder_with, landing):
+    folder = folder_with(invoice_register=[{"id": 41}])
+    job = partial(intake_stream, spark, folder, f"{landing}-output", landing_dir=landing)
+    for upload_id, content in enumerate([b"one", b"one", b"two"]):
+        add_file(landing, "uploads", [upload(upload_id, content)])
+        added = job(model=lambda **request: "{}")
+    assert_same_rows(rows_of(added, "upload_id", "id"), [(0, 42), (2, 43)])
+
+
 def test_invoice_archives(spark, landing, output_dir, crash_then_resume):
     header = {"chave_acesso": "a", "data_emissao": "31/01/2025", "valor_nota_fiscal": "2"}
     first = zip_file({"Cabecalho.csv": header_csv(header)})
