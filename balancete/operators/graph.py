@@ -10,14 +10,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.numbers import ratio
 from balancete.operators.skew import Salting, skew_join
-from balancete.session import materialize, materialize_observed
+from balancete.session import Scratch, materialize, materialize_observed
 
 STEPS_BETWEEN_SAVES = 10
+EDGES_PER_BUCKET = 1_000_000
+_MAX_BUCKETS = 10_000
 
 # The node of `page_rank` that stands for "everybody". Real nodes have a non-empty name.
 _POOL = ""
@@ -139,27 +141,42 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.where(F.col("source") != _POOL).withColumnRenamed("source", "node")
 
 
-def breadth_first(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def breadth_first(
+    edges: DataFrame, origins: DataFrame, edges_per_bucket: int = EDGES_PER_BUCKET
+) -> DataFrame:
     """`node`, `hops` and `via` for everything reachable from the `node`s in `origins`.
 
     `via` is the smallest predecessor on a shortest path. The search runs until nothing new is
-    found, and only the newest nodes are joined to the edges.
+    found. The edges are stored in buckets by their source, and a step reads only the buckets of
+    the newest nodes, so the thin first and last steps cost little however large the graph is.
     """
     salting = Salting.of(edges, ["source"])
-    no_node = F.lit(None).cast(edges.schema["source"].dataType)
-    frontier = materialize(origins.select("node", F.lit(0).alias("hops"), no_node.alias("via")))
+    node_type = edges.schema["source"].dataType
+    buckets = F.lit(min(edges.count() // edges_per_bucket + 1, _MAX_BUCKETS))
+
+    def bucket_of(name: str) -> Column:
+        return F.pmod(F.hash(F.col(name).cast(node_type)), buckets).alias("bucket")
+
+    def save(found: DataFrame) -> tuple[DataFrame, list[int]]:
+        nodes, seen = materialize_observed(found, buckets=F.collect_set(bucket_of("node")))
+        return nodes, seen["buckets"]
+
+    no_node = F.lit(None).cast(node_type)
+    frontier, touched = save(origins.select("node", F.lit(0).alias("hops"), no_node.alias("via")))
     reached, hops = frontier, 0
-    while True:
-        hops += 1
-        found = (
-            salting.join(edges, frontier.select(F.col("node").alias("source")), "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
-            .join(reached, "node", "left_anti")
-        )
-        frontier, totals = materialize_observed(found, size=F.count("*"))
-        if not totals["size"]:
-            return reached
-        reached = reached.union(frontier)
-        if hops % STEPS_BETWEEN_SAVES == 0:
-            reached = materialize(reached)
+    with Scratch(edges.sparkSession) as scratch:
+        dealt = edges.select("source", "target", bucket_of("source")).hint("rebalance", "bucket")
+        bucketed = scratch.store(dealt, partition_by="bucket")
+        while touched:
+            hops += 1
+            near = bucketed.where(f"bucket IN ({', '.join(map(str, touched))})")
+            frontier, touched = save(
+                salting.join(near, frontier.select(F.col("node").alias("source")), "left_semi")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
+                .join(reached, "node", "left_anti")
+            )
+            reached = reached.union(frontier)
+            if hops % STEPS_BETWEEN_SAVES == 0:
+                reached = materialize(reached)
+    return reached

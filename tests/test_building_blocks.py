@@ -174,10 +174,11 @@ def test_page_rank_with_a_hub_and_idle_nodes(spark, as_if_large):
     assert_same_rows(graph.page_rank(edges, 3, 0.7), by_hand.page_rank(weights, 3, 0.7).items())
 
 
-def test_breadth_first_goes_to_any_depth_and_survives_cycles(spark):
+@pytest.mark.parametrize("per_bucket", [2, graph.EDGES_PER_BUCKET])
+def test_breadth_first_goes_to_any_depth_and_survives_cycles(spark, per_bucket):
     edges = [(n, n + 1) for n in range(12)] + [(12, 0), (0, -1), (-1, 2), (99, 0)]
     reached = graph.breadth_first(
-        frame(spark, "source int, target int", edges), frame(spark, "node int", [(0,)])
+        frame(spark, "source int, target int", edges), frame(spark, "node int", [(0,)]), per_bucket
     )
     expected = [(0, 0, None), (-1, 1, 0), (1, 1, 0), (2, 2, -1)]
     assert_same_rows(reached, expected + [(n, n, n - 1) for n in range(3, 13)])
