@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.invoices import versions
@@ -125,18 +125,18 @@ def load_csv_dump(
 ) -> DataFrame:
     """Replace one typed table with a bulk dump: CSV files of any size, all with the same layout.
 
-    Records with the wrong number of fields go to `dump_quarantine`. A file is split over many tasks
-    unless the dump has values with line breaks.
+    The dump is parsed, typed and written in one pass, in which a file is split over many tasks
+    unless values have line breaks. Only if that pass meets records with the wrong number of fields
+    does a second one copy them to `dump_quarantine`, with what stands in the place of their key.
     """
+    output, seen = Warehouse(spark, output_dir), Observation()
     records = invoice_csv.scan_csv(spark, str(input_dir), table, multi_line)
     malformed = F.col(invoice_csv.MALFORMED_RECORD)
-    stored = Warehouse(spark, output_dir).overwrite_all(
-        {
-            table: conform(records.where(malformed.isNull()).select(*INVOICE_COLUMNS[table])),
-            "dump_quarantine": records.where(malformed.isNotNull()).select(malformed),
-        }
-    )
-    return stored[table]
+    good = records.observe(seen, F.count(malformed).alias("malformed")).where(malformed.isNull())
+    stored = output.overwrite(table, conform(good.select(*INVOICE_COLUMNS[table])))
+    rejected = records.where(malformed.isNotNull()).select(INVOICE_KEY, malformed)
+    output.overwrite("dump_quarantine", rejected if seen.get["malformed"] else rejected.limit(0))
+    return stored
 
 
 def load_simple_invoices(

@@ -185,7 +185,7 @@ def scan_csv(spark: SparkSession, path: str, table: str, multi_line: bool | None
     if missing := [caption for caption in wanted if caption not in found.names]:
         raise ValueError(f"{path} lacks the captions {', '.join(missing)}")
     schema = found.add(MALFORMED_RECORD, "string")
-    records = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED_RECORD, **options)
-    # Spark counts a record's fields only when all are read, so the scan is not left to be pruned.
-    stored = materialize(records).withColumnsRenamed(wanted)
-    return stored.select(*wanted.values(), MALFORMED_RECORD)
+    # Spark counts a record's fields only if its parser is not told to skip the unwanted ones.
+    reader = spark.read.option("columnPruning", False)
+    records = reader.csv(path, schema, columnNameOfCorruptRecord=MALFORMED_RECORD, **options)
+    return records.withColumnsRenamed(wanted).select(*wanted.values(), MALFORMED_RECORD)

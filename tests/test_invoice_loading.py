@@ -8,7 +8,6 @@ import pytest
 from balancete.plans.invoices import billing, loading
 from balancete.schemas import HEADER_COLUMNS, HEADER_TABLE, ITEM_COLUMNS, ITEM_TABLE
 from balancete.session import session_settings
-from balancete.sources.invoice_csv import scan_csv
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import (
@@ -252,5 +251,16 @@ def test_one_large_dump_is_split_over_tasks(spark, tmp_path):
     rows = [{"chave_acesso": str(n), "razao_social_emitente": 'A, "B"'} for n in range(3000)]
     folder = folder_of(tmp_path, {"a.csv": csv_file(HEADER_COLUMNS, rows)})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        records = scan_csv(spark, folder, HEADER_TABLE, multi_line=None)
-    assert records.count() == 3000 and len(records.inputFiles()) > 3
+        loaded = loading.load_csv_dump(spark, folder, table=HEADER_TABLE)
+    assert loaded.count() == 3000 and len(loaded.inputFiles()) > 3
+
+
+def test_a_dump_counts_the_fields_that_it_does_not_load(spark, tmp_path, output_dir):
+    dump = csv_file([*HEADER_COLUMNS, "EXTRA"], [{"chave_acesso": "good"}])
+    short, long = b"short" + b"," * (len(HEADER_COLUMNS) - 1), b"long" + b"," * 30
+    for lines, rejected in (([short, long], ["long", "short"]), ([], [])):
+        folder = folder_of(tmp_path / "in", {"a.csv": dump + b"\r\n".join(lines)})
+        loaded = loading.load_csv_dump(spark, folder, output_dir, table=HEADER_TABLE)
+        assert rows_of(loaded, "chave_acesso") == [("good",)]
+        quarantine = stored_rows(output_dir, "dump_quarantine")
+        assert sorted(row["chave_acesso"] for row in quarantine) == rejected
