@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from balancete.catalog import Job, jobs
 from balancete.session import build_session
 from balancete.sources.csv_export import export_csv
+from balancete.sources.tables import with_distinct_names
 from balancete.streaming.batches import Pace
 
 
@@ -103,7 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (ValueError, AnalysisException) as error:
         parser.exit(1, f"balancete: error: {error}\n")
     if save:
-        result.write.parquet(save)
+        with_distinct_names(result).write.parquet(save)
     if csv:
         export_csv(result, csv)
     if not save and not csv:

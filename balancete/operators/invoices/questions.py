@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from balancete.operators.readonly_sql import QueryRefused, ReadOnlySql
+from balancete.operators.readonly_sql import QueryRefused, ReadOnlySql, refusing_faulty_query
 from balancete.services import Model, RecordedService, as_service
 from balancete.session import run_together, scratch_dir
 
@@ -61,10 +58,6 @@ _LOG_SCHEMA = pa.schema(
     }
 )
 
-# The classes of SQLSTATE that blame the query: cardinality, data, unsupported feature, syntax or
-# access rule, program limit, and an error that the query raises itself.
-_QUERY_FAULT = re.compile(r"SQLSTATE: (?:21|22|0A|42(?!K03)|54|P0)")
-
 
 class _Attempt(NamedTuple):
     question_id: int
@@ -110,15 +103,12 @@ def _attempt(sql: ReadOnlySql, folder: str, asked: Row) -> _Attempt:
         return ending(OFF_TOPIC)
     written = Observation()
     try:
-        result = sql.query(asked.reply)
-        answer = _as_text(result).observe(written, F.count("*").alias("rows"))
-        answer.write.parquet(f"{folder}/question_id={asked.question_id}")
+        with refusing_faulty_query():
+            result = sql.query(asked.reply)
+            answer = _as_text(result).observe(written, F.count("*").alias("rows"))
+            answer.write.parquet(f"{folder}/question_id={asked.question_id}")
     except QueryRefused as error:
         return ending(REFUSED, str(error))
-    except (PySparkException, Py4JJavaError) as error:
-        if not isinstance(error, AnalysisException) and not _QUERY_FAULT.search(str(error)):
-            raise
-        return ending(REFUSED, str(error).strip().partition("\n\tat ")[0])
     return ending(ANSWERED, result_rows=written.get["rows"], result_columns=result.columns)
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.errors import ParseException, PySparkException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 _CLOSING_SEMICOLON = re.compile(r";(?:\s|;|--[^\n]*(?:\n|\Z)|/\*(?:(?!\*/).)*\*/)*\Z", re.DOTALL)
@@ -22,11 +24,29 @@ _SELF_CONTAINED = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef",
 _MAY_CALL_JAVA = re.compile("reflect|java_method|identifier", re.IGNORECASE)
 _JAVA_CALL = '"class":"org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection"'
 
+# The classes of SQLSTATE that blame the query: cardinality, data, unsupported feature, syntax or
+# access rule, program limit, and an error that the query raises itself.
+_QUERY_FAULT = re.compile(r"SQLSTATE: (?:21|22|0A|42(?!K03)|54|P0)")
+
 
 class QueryRefused(ValueError):
     """The text is not one valid, read-only query over the tables on offer."""
 
 
+@contextmanager
+def refusing_faulty_query() -> Iterator[None]:
+    """Raise `QueryRefused` if a query fails by its own fault while it runs.
+
+    A failure of the cluster or its storage is no verdict on the query, and passes unchanged.
+    """
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, AnalysisException) and not _QUERY_FAULT.search(str(error)):
+            raise
+        raise QueryRefused(str(error).strip().partition("\n\tat ")[0]) from error
+
+
 def _items(sequence: Any) -> Iterator[Any]:
     return (sequence.apply(index) for index in range(sequence.size()))
 

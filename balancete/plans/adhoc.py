@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.readonly_sql import ReadOnlySql
+from balancete.operators.saved_queries import store_results
 from balancete.operators.vouchers.payroll import EMPLOYEES, OCCURRENCE_SHEETS, UNION_BASE_SHEETS
 from balancete.operators.vouchers.workbook_tables import DATA_ROW_SCHEMA, table_columns, text_table
-from balancete.plans.inputs import LAYOUT_TABLE, WORKBOOK_TABLE, typed_invoice_tables
+from balancete.plans.inputs import LAYOUT_TABLE, WORKBOOK_TABLE, typed_invoice_tables, typed_once
 from balancete.schemas import HEADER_TABLE, RAW_INVOICE_TABLES
 from balancete.sources.tables import Warehouse
 
@@ -52,3 +53,18 @@ def offered_tables(warehouse: Warehouse, sql: str) -> dict[str, DataFrame]:
 def run_user_sql(spark: SparkSession, data_dir: str, *, sql: str = OVERVIEW_QUERY) -> DataFrame:
     """Run one read-only Spark SQL query over the folder's invoice and HR tables."""
     return ReadOnlySql(spark, offered_tables(Warehouse(spark, data_dir), sql)).query(sql)
+
+
+def run_saved_queries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run every query in `analyst_sql` into a table of its own, and report on each.
+
+    The results keep their column names and types, and the report is kept as `saved_query_log`.
+    Only the texts of the queries are fetched, since each must be planned.
+    """
+    source, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    queries = source.read("analyst_sql").collect()
+    tables = offered_tables(source, " ".join(saved.sql_text or "" for saved in queries))
+    log = store_results(queries, typed_once(source, tables), output)
+    return output.overwrite("saved_query_log", log)

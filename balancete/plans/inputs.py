@@ -44,6 +44,12 @@ def typed_invoice_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFr
     return {table: _typed_invoices(spark, data_dir, table) for table in RAW_INVOICE_TABLES}
 
 
+def typed_once(source: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store those of the folder's `tables` that every query would otherwise type anew."""
+    raw = [name for name in RAW_INVOICE_TABLES if name in tables and not source.has(name)]
+    return tables | Warehouse(source.spark).overwrite_all({name: tables[name] for name in raw})
+
+
 def typed_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's expense register with typed dates and amounts."""
     return conform_register(read_table(spark, data_dir, REGISTER_TABLE))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators.invoices import audit
+from balancete.operators.invoices.conform import conform
 from balancete.plans.inputs import typed_headers, typed_items
 from balancete.schemas import RAW_INVOICE_TABLES
 from balancete.sources.tables import read_table
@@ -37,6 +38,11 @@ def access_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.access_key_findings(typed_headers(spark, data_dir))
 
 
+def hand_keyed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the slips in invoices keyed in from paper, by holding each against its access key."""
+    return audit.access_key_findings(conform(read_table(spark, data_dir, "nf_digitadas")))
+
+
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the numbers missing from each issuer's series, which point to undelivered invoices."""
     return audit.number_gaps(typed_headers(spark, data_dir))

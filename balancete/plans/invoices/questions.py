@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators.invoices.questions import answer_questions, stored_sql
-from balancete.plans.inputs import typed_invoice_tables
+from balancete.plans.inputs import typed_invoice_tables, typed_once
 from balancete.plans.invoices.loading import load_invoice_archives
 from balancete.services import Model
 from balancete.sources.tables import Warehouse, read_table
@@ -37,10 +37,8 @@ def answer_invoice_questions(
     """
     if questions is None:
         questions = read_table(spark, data_dir, "analyst_questions")
-    source, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    tables = typed_invoice_tables(spark, data_dir)
-    raw = {name: rows for name, rows in tables.items() if not source.has(name)}
-    return _answer(questions, tables | Warehouse(spark).overwrite_all(raw), model, output)
+    tables = typed_once(Warehouse(spark, data_dir), typed_invoice_tables(spark, data_dir))
+    return _answer(questions, tables, model, Warehouse(spark, output_dir))
 
 
 def invoice_archives_to_answers(

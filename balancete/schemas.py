@@ -130,4 +130,6 @@ TABLE_SCHEMAS = {
     "configurations": "id bigint, prompt string",
     "analyst_questions": "question_id bigint, question string, model_sql string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "nf_digitadas": _text_columns(HEADER_COLUMNS),
+    "analyst_sql": "query_id bigint, title string, sql_text string",
 }

@@ -7,6 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from balancete.sources.tables import with_distinct_names
+
 log = logging.getLogger(__name__)
 
 _EXPORT_OPTIONS = {
@@ -24,15 +26,6 @@ def timestamped_path(folder: str, name: str) -> str:
     return f"{folder}/{name}_{datetime.now():%Y%m%d_%H%M%S}"
 
 
-def _distinct_names(names: list[str]) -> list[str]:
-    distinct: dict[str, str] = {}
-    for name in names:
-        while name.lower() in distinct:
-            name += "_"
-        distinct[name.lower()] = name
-    return list(distinct.values())
-
-
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of parts, each with the header. An earlier export is never replaced.
 
@@ -40,5 +33,6 @@ def export_csv(rows: DataFrame, path: str) -> None:
     """
     numbered = rows.toDF(*[f"c{at}" for at in range(len(rows.columns))])
     texts = numbered.selectExpr(*[f"string({name})" for name in numbered.columns])
-    texts.toDF(*_distinct_names(rows.columns)).write.csv(path, "errorifexists", **_EXPORT_OPTIONS)
+    named = with_distinct_names(texts.toDF(*rows.columns))
+    named.write.csv(path, "errorifexists", **_EXPORT_OPTIONS)
     log.info("exported %s", path)

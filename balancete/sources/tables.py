@@ -153,6 +153,16 @@ def write_anew(rows: DataFrame, path: str, partition_by: str | None = None) -> N
     writer.parquet(path, "overwrite", partition_by)
 
 
+def with_distinct_names(rows: DataFrame) -> DataFrame:
+    """Add underscores to repeated column names, which a query may have but a file may not."""
+    distinct: dict[str, str] = {}
+    for name in rows.columns:
+        while name.lower() in distinct:
+            name += "_"
+        distinct[name.lower()] = name
+    return rows.toDF(*distinct.values())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder `data_dir`."""
     return Warehouse(spark, data_dir).read(name)

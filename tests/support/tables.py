@@ -23,7 +23,7 @@ NEVER_NULL = {
     "conversations": {"conv_id"},
 }
 UNIQUE_ROWS = {"uploads", "model_replies", "invoice_register"}
-LEFT_ALONE = {"inbox_files", "analyst_questions", "configurations"}
+LEFT_ALONE = {"inbox_files", "analyst_questions", "analyst_sql", "configurations"}
 HOT_COLUMNS = {
     "nf_cabecalho": [
         ["cpf_cnpj_emitente", "cnpj_destinatario", "serie"],

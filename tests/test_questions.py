@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from balancete import cli
 from balancete.operators.invoices.questions import answer_questions, stored_sql
 from balancete.operators.readonly_sql import QueryRefused, ReadOnlySql
-from balancete.plans.adhoc import run_user_sql
+from balancete.plans.adhoc import run_saved_queries, run_user_sql
 from balancete.plans.invoices.questions import answer_invoice_questions, invoice_archives_to_answers
 from balancete.statements import statement
 from tests.support.compare import assert_same_rows, rows_of
@@ -150,3 +151,41 @@ def test_user_sql_sees_each_hr_workbook_as_a_table(spark, folder_with):
     )
     sql = "SELECT matricula FROM ativos ANTI JOIN exterior USING (matricula)"
     assert rows_of(run_user_sql(spark, folder, sql=sql)) == [("2",)]
+
+
+def test_saved_queries_are_stored_or_refused(spark, folder_with, output_dir):
+    texts = [
+        "SELECT matricula, empresa AS Matricula, 1.5 AS `Máx.; (R$)` FROM ativos;",
+        "SELECT * FROM ativos WHERE false",
+        "SELECT raise_error(matricula) IS NULL FROM ativos",
+        "CREATE OR REPLACE TEMPORARY VIEW ativos AS SELECT 1",
+        "-- to do",
+        None,
+    ]
+    folder = folder_with(
+        rh_ativos=[{"matricula": "7", "empresa": "A"}],
+        analyst_sql=[{"query_id": n, "sql_text": text} for n, text in enumerate(texts)],
+    )
+    log = run_saved_queries(spark, folder, output_dir)
+    assert_same_rows(
+        rows_of(log, "query_id", "outcome", "result_rows"),
+        [(0, "stored", 1), (1, "stored", 0), *[(n, "refused", None) for n in range(2, 6)]],
+    )
+    expected = [{"matricula": "7", "Matricula_": "A", "Máx.; (R$)": 1.5}]
+    assert stored_rows(output_dir, "query_0") == expected
+    cli.main(["run_user_sql", folder, "--sql", texts[0], "--save", f"{output_dir}/one.parquet"])
+    assert stored_rows(output_dir, "one") == expected
+
+
+def test_the_saved_queries_of_the_sample(spark, sample_dir, output_dir):
+    log = run_saved_queries(spark, sample_dir, output_dir).collect()
+    refused = {entry.query_id for entry in log if entry.outcome == "refused"}
+    assert refused == {4, 7, 9, 11, 13, 15, 17, 19, 21, 24, 26, 28, 30}
+    connection = duckdb_over(sample_dir)
+    connection.sql("FROM rh_ativos").create_view("ativos")
+    for sheet in ("admissao_abril", "afastamentos", "desligados", "exterior", "ferias"):
+        connection.sql(f"FROM rh_ocorrencias WHERE planilha = '{sheet}'").create_view(sheet)
+    texts = {row["query_id"]: row["sql_text"] for row in stored_rows(sample_dir, "analyst_sql")}
+    for query_id in (5, 8, 12, 14, 23, 25):
+        stored = [tuple(row.values()) for row in stored_rows(output_dir, f"query_{query_id}")]
+        assert_same_rows(stored, connection.sql(texts[query_id]).fetchall())

@@ -26,3 +26,13 @@ def test_on_the_sample(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_dirty_and_skewed_tables(spark, rough_dir, as_if_large, name):
     check(spark, name, rough_dir)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
+def test_hand_keyed_invoices_are_audited_like_delivered_ones(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    connection = duckdb_over(folder)
+    connection.execute("CREATE OR REPLACE VIEW nf_cabecalho AS FROM nf_digitadas")
+    findings = JOBS["hand_keyed_audit"](spark, folder)
+    assert_matches_sql(findings, connection, statement("access_key_audit"))
+    assert findings.select("finding").distinct().count() == 6
