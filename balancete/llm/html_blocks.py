@@ -8,10 +8,10 @@ from html.parser import HTMLParser
 
 # Tags by their role in the HTML standard.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output "
+    "picture q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
-_VOID = frozenset("area base br col embed hr input link meta param source track".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("iframe noscript script select style svg template textarea title".split())
 _ENDED_BY_START_OF = {
     "body": ("head",),
@@ -26,12 +26,16 @@ _ENDED_BY_START_OF = {
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element. Elements are numbered in page order, so a parent comes first."""
+    """A block-level element, or a hidden inline one inside a `block_tag`.
+
+    Elements are numbered in page order, so a parent comes first.
+    """
 
     tag: str
     names: str
     parent: int
     is_unseen: bool = False
+    block_tag: str = ""
 
 
 @dataclass(slots=True)
@@ -44,6 +48,13 @@ class Block:
     hops: int
 
 
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(
+        name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", ""))
+        for name, value in attrs
+    )
+
+
 class _BlockCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -77,32 +88,33 @@ class _BlockCollector(HTMLParser):
         return closed.tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _INLINE:
-            if tag == "a" and any(name == "href" for name, _ in attrs):
-                self._link_depth = len(self._open)
-            return
         if tag in _VOID:
             if tag in ("br", "hr") and not self._current().is_unseen:
                 self.end_block()
             return
-        ended = () if tag in _UNSEEN else ("p", *_ENDED_BY_START_OF.get(tag, ()))
-        while self._current().tag in ended:
-            self._close()
-        values = {name: value or "" for name, value in attrs}
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_unseen = is_hidden or tag in _UNSEEN or self._current().is_unseen
+        is_hidden = tag in _UNSEEN or _is_hidden(attrs)
+        if tag in _INLINE and not is_hidden and not self._open_tags[tag]:
+            if tag == "a" and any(name == "href" for name, _ in attrs):
+                self._link_depth = len(self._open)
+            return
+        if tag not in _INLINE and tag not in _UNSEEN:
+            ended = ("p", *_ENDED_BY_START_OF.get(tag, ()))
+            while self._current().block_tag in ended:
+                self._close()
+        is_unseen = is_hidden or self._current().is_unseen
         if not is_unseen:
             self.end_block()
             self._hops += 1
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        self.elements.append(Element(tag, names, self._open[-1], is_unseen))
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        block_tag = self._current().block_tag if tag in _INLINE else tag
+        self.elements.append(Element(tag, names, self._open[-1], is_unseen, block_tag))
         self._open.append(len(self.elements) - 1)
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        elif self._open_tags[tag]:
+        if self._open_tags[tag]:
             while self._close() != tag:
                 continue
 

@@ -37,8 +37,11 @@ def made_up_page(seed, paragraphs=3):
         ("<ul><li>a<li>b</ul></div></p><table><tr><td>c<td>d<tr><td>e", list("abcde")),
         ("<![if x]>1 < 2 & 3", ["1 < 2 & 3"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ('<p>a<span style="display: none">b<span>c</span>d</span>e<a hidden>f</a>g', ["aeg"]),
+        ("<p>a<img hidden>b<span hidden>c<p>d", ["ab", "d"]),
+        ("<p>a <acronym>b</acronym> <picture><source><img></picture>c", ["a b c"]),
     ],
-    ids=["inline", "head", "hidden", "implied", "stray", "deep"],
+    ids=["inline", "head", "hidden", "implied", "stray", "deep", "spans", "unclosed", "picture"],
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)[0]] == texts
