@@ -115,18 +115,33 @@ def _split_crowded(
     return materialize(whole.union(split.select(F.xxhash64("group", "word"), "member")))
 
 
+def _distinct_buckets(buckets: DataFrame) -> GroupSizes:
+    """The buckets with several members, and of those with the same members only one.
+
+    Near copies meet in many of their bands, but need to be compared in just one.
+    """
+    members = F.bit_xor(F.xxhash64("member.set_no")).alias("members")
+    table, seen = materialize_observed(
+        buckets.groupBy("group")
+        .agg(F.count("*").alias("size"), members)
+        .where(F.col("size") > 1)
+        .groupBy("size", "members")
+        .agg(F.min("group").alias("group"))
+        .select("group", "size"),
+        largest=F.max("size"),
+    )
+    return GroupSizes(table, seen["largest"] or 0)
+
+
 def _candidates(sets: DataFrame, threshold: float, width: int, crowded_size: int) -> DataFrame:
     """The numbers `a` and `b` of the sets that share a bucket and pass both filters."""
     sketch = _sketch(F.col("words"), band_count(threshold, width), width)
     sketched = sets.withColumn("sketch", sketch)
     bitmap = [F.col("sketch.bitmap")[at].alias(name) for at, name in enumerate(_BITMAP_FIELDS)]
     member = F.struct("set_no", F.size("words").alias("size"), *bitmap)
-    buckets = materialize(
-        sketched.select("sketch.bands", member.alias("member")).select(
-            F.explode("bands").alias("group"), "member"
-        )
-    )
-    sizes = GroupSizes.of(buckets)
+    sketches = materialize(sketched.select("sketch.bands", member.alias("member")))
+    buckets = sketches.select(F.explode("bands").alias("group"), "member")
+    sizes = _distinct_buckets(buckets)
     shared = skew_join(buckets, sizes.table, ["group"], "left_semi")
     if sizes.largest > crowded_size:
         shared = _split_crowded(materialize(shared), sizes.above(crowded_size), sets, threshold)
