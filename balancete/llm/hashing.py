@@ -10,3 +10,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> 31
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct signed 64-bit keys in order, and the index of each given key among them.
+
+    Sorting values is several times faster than `argsort`, so each key carries its position in
+    place of its low bits. Hashes rarely differ in those alone; a second sort settles any that do.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = keys & ~low_bits
+    index = np.arange(len(keys))
+    order |= index
+    order.sort()
+    order &= low_bits
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        settled = np.argsort(keys, kind="stable")
+        keys, order = keys[settled], order[settled]
+    is_new = np.zeros(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    index[order] = np.cumsum(is_new)
+    is_new[:1] = True
+    return keys.compress(is_new), index

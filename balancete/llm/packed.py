@@ -7,8 +7,10 @@ Spark still partitions, shuffles and stores the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.llm.hashing import distinct_keys
 from balancete.session import session_settings
 
 BUNDLE_SCHEMA = "shard long, sender long, position long, records binary"
 
+# Bundles of several kinds of records, so that one pass over a shard can yield them all.
+LABELLED_SCHEMA = f"{BUNDLE_SCHEMA}, kind string"
+
+_COLUMNS = ["shard", "sender", "position", "records"]
 _BUNDLE_RECORDS = 2048
-_PART_BYTES = 16 << 20
 
 
 def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -57,86 +63,124 @@ def pack(records: np.ndarray, shard: np.ndarray | int, sender: int = 0) -> pa.Ta
     """Bundle the records, which must be sorted by their `shard`."""
     shard = np.broadcast_to(np.asarray(shard, np.int64), len(records))
     starts = np.union1d(
-        np.flatnonzero(np.diff(shard)) + 1, np.arange(0, len(records), _BUNDLE_RECORDS)
+        np.flatnonzero(shard[1:] != shard[:-1]) + 1, np.arange(0, len(records), _BUNDLE_RECORDS)
     )
     bundles = _slices(records, np.append(starts, len(records)))
-    return pa.table(
-        [shard[starts], np.full(len(starts), sender), starts, bundles],
-        names=["shard", "sender", "position", "records"],
-    )
+    return pa.table([shard[starts], np.full(len(starts), sender), starts, bundles], names=_COLUMNS)
 
 
 def unpack(bundles: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
-    """The records of the bundles. Those of one `pack` come back in their order."""
+    """The records of the bundles, sender by sender. Those of one `pack` keep their order."""
     parts = bundles["records"].to_pylist()
-    order = np.argsort(bundles["position"].to_numpy())
+    order = np.lexsort([bundles[name].to_numpy() for name in ("position", "sender")])
     return np.frombuffer(bytearray().join(parts[index] for index in order), dtype)
 
 
-def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts whose records, and the copies made while working on them, stay small."""
-    numbers = np.cumsum(pc.binary_length(batch["records"]).to_numpy()) // _PART_BYTES
-    for start, size in zip(*np.unique(numbers, return_index=True, return_counts=True)[1:]):
-        yield batch.slice(start, size)
+def labelled(**kinds: pa.Table) -> pa.Table:
+    """The bundles of all kinds, as rows of `LABELLED_SCHEMA`."""
+    return pa.concat_tables(
+        rows.append_column("kind", pa.repeat(kind, len(rows))) for kind, rows in kinds.items()
+    )
+
+
+def of_kind(bundles: DataFrame, kind: str) -> DataFrame:
+    """The bundles that were `labelled` with this kind."""
+    return bundles.where(F.col("kind") == kind).drop("kind")
+
+
+def rows_of_kind(bundles: pa.Table, kind: str) -> pa.Table:
+    """Like `of_kind`, within a task."""
+    return bundles.filter(pc.equal(bundles["kind"], kind))
 
 
-def by_shard(bundles: DataFrame, shards: int) -> GroupedData:
-    """Deal the shards to the tasks in turn. Hashing so few keys would pile many on one task."""
-    tasks = min(shards, int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def by_shard(bundles: DataFrame, shards: int, per_task: int = 1) -> GroupedData:
+    """Deal the shards to the tasks in turn. Hashing so few keys would pile many on one task.
+
+    Small shards cost less than the start of a task, so `per_task` of them may share one, as long
+    as every core has work.
+    """
+    spark = bundles.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    wanted = cores * math.ceil(shards / (cores * per_task))
+    tasks = min(shards, wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     numbered = bundles.withColumn("number", F.col("shard").cast("int"))
     return numbered.repartitionById(tasks, "number").groupBy("number")
 
 
 def per_shard(
-    bundles: DataFrame, shards: int, dtype: np.dtype, work: Callable[[int, np.ndarray], pa.Table]
+    bundles: DataFrame,
+    shards: int,
+    dtype: np.dtype,
+    work: Callable[[int, np.ndarray], pa.Table],
+    schema: str = BUNDLE_SCHEMA,
+    per_task: int = 1,
 ) -> DataFrame:
     """Gather each shard, and replace it by the bundles of `work(shard, records)`."""
 
     def apply(key, group):
         return work(key[0].as_py(), unpack(group, dtype))
 
-    return by_shard(bundles, shards).applyInArrow(apply, BUNDLE_SCHEMA)
+    return by_shard(bundles, shards, per_task).applyInArrow(apply, schema)
 
 
-def map_records(
-    bundles: DataFrame, dtype: np.dtype, convert: Callable[[np.ndarray], np.ndarray]
+def per_shard_of_both(
+    left: DataFrame,
+    right: DataFrame,
+    shards: int,
+    work: Callable[[int, pa.Table, pa.Table], pa.Table],
+    schema: str = BUNDLE_SCHEMA,
+    per_task: int = 1,
 ) -> DataFrame:
-    """Replace each record by one other, in place and without a shuffle."""
+    """Gather each shard of two tables, and replace its bundles by `work(shard, left, right)`."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_converted(part, dtype, convert) for part in in_parts(batch))
+    def apply(key, left_group, right_group):
+        return work(key[0].as_py(), left_group, right_group)
 
-    return bundles.mapInArrow(apply, BUNDLE_SCHEMA)
+    together = by_shard(left, shards, per_task).cogroup(by_shard(right, shards, per_task))
+    return together.applyInArrow(apply, schema)
 
 
-def _converted(bundles, dtype: np.dtype, convert: Callable[[np.ndarray], np.ndarray]):
-    parts = bundles["records"].to_pylist()
+def reply(asked: pa.Table, dtype: np.dtype, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """Replace each record by its answer, and address every bundle back to its sender."""
+    parts = asked["records"].to_pylist()
     bounds = np.cumsum([0, *map(len, parts)]) // np.dtype(dtype).itemsize
-    records = convert(np.frombuffer(b"".join(parts), dtype))
-    return bundles.set_column(3, "records", _slices(records, bounds))
+    answers = _slices(answer(np.frombuffer(b"".join(parts), dtype)), bounds)
+    return pa.table([asked["sender"], asked["shard"], asked["position"], answers], names=_COLUMNS)
 
 
-def look_up(requests: DataFrame, table: DataFrame, shards: int, dtype: np.dtype) -> DataFrame:
-    """Answer bundles of keys with their records, addressed to the shard named by their `sender`.
+def without_key(dtype: np.dtype) -> np.dtype:
+    """The record with which `look_up` answers from a table of `dtype`."""
+    return np.dtype([(name, dtype[name]) for name in dtype.names if name != "key"])
 
-    A reply leaves the field `key` zero, and is zero altogether for an unknown key.
-    """
 
-    def answer(asked, held):
-        stored = unpack(held, dtype)
-        in_order = stored.take(np.argsort(stored["key"], kind="stable"))
-        stored = np.append(in_order, np.zeros(1, dtype))
-        known = stored["key"].copy()
-        stored["key"] = 0
+def _find(stored: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    values = np.zeros(len(stored) + 1, without_key(stored.dtype))
+    for name in values.dtype.names:
+        values[name][:-1] = stored[name]
+    order = np.argsort(stored["key"], kind="stable")
+    known = stored["key"][order]
+    wanted, index = distinct_keys(keys)
+    places = np.searchsorted(known, wanted)
+    rows = np.where(np.append(known, 0)[places] == wanted, np.append(order, -1)[places], -1)
+    return values.take(rows).take(index)
 
-        def find(keys: np.ndarray) -> np.ndarray:
-            index = np.searchsorted(known[:-1], keys)
-            return stored.take(np.where(known[index] == keys, index, -1))
 
-        return _converted(asked.drop_columns("number"), np.int64, find)
+def look_up(
+    requests: DataFrame, tables: Mapping[str, tuple[DataFrame, np.dtype]], shards: int
+) -> DataFrame:
+    """Answer `labelled` bundles of keys from the table of their kind, addressed to their `sender`.
 
-    replies = by_shard(requests, shards).cogroup(by_shard(table, shards))
-    return replies.applyInArrow(answer, BUNDLE_SCHEMA).selectExpr(
-        "sender AS shard", "shard AS sender", "position", "records"
-    )
+    A reply is the record `without_key`, and is zero for an unknown key.
+    """
+    dtypes = {kind: dtype for kind, (_, dtype) in tables.items()}
+
+    def answer(shard: int, asked: pa.Table, held: pa.Table) -> pa.Table:
+        replies = {}
+        for kind, dtype in dtypes.items():
+            find = partial(_find, unpack(rows_of_kind(held, kind), dtype))
+            replies[kind] = reply(rows_of_kind(asked, kind), np.int64, find)
+        return labelled(**replies)
+
+    stored = [table.withColumn("kind", F.lit(kind)) for kind, (table, _) in tables.items()]
+    together = reduce(DataFrame.unionByName, stored)
+    return per_shard_of_both(requests, together, shards, answer, LABELLED_SCHEMA)

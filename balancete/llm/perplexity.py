@@ -6,19 +6,20 @@ where the replies meet it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.llm import packed
 from balancete.llm.documents import doc_id, text_or_empty
-from balancete.llm.packed import BUNDLE_SCHEMA, look_up, pack, shard_of, sparing_disk, unpack
+from balancete.llm.hashing import distinct_keys
+from balancete.llm.packed import LABELLED_SCHEMA, pack, shard_of, sparing_disk, unpack, without_key
 from balancete.llm.pitman_yor import BIGRAM_MASS, PitmanYorModel, word_record
-from balancete.llm.token_blocks import BLOCK_SCHEMA, TokenBlock, bigram_keys, token_blocks
+from balancete.llm.token_blocks import BLOCK_SCHEMA, TokenBlock, token_blocks
 from balancete.session import Scratch, materialize
 
 # What the unigram baseline adds to the count of every word.
@@ -35,21 +36,24 @@ def _blocks(texts: DataFrame) -> DataFrame:
     return blocks.withColumn("shard", F.monotonically_increasing_id())
 
 
-def _requests(
-    blocks: DataFrame, shards: int, sorted_keys: Callable[[TokenBlock], np.ndarray]
-) -> DataFrame:
+def _requests(blocks: DataFrame, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, sender in enumerate(batch["shard"].to_pylist()):
-                keys = sorted_keys(TokenBlock.from_row(batch, index))
-                yield from pack(keys, shard_of(keys, shards), sender).to_batches()
+                block = TokenBlock.from_row(batch, index)
+                bigrams = _distinct_bigrams(block)
+                yield from packed.labelled(
+                    words=pack(block.words, shard_of(block.words, shards), sender),
+                    bigrams=pack(bigrams, shard_of(bigrams, shards), sender),
+                ).to_batches()
 
-    return blocks.mapInArrow(ask, BUNDLE_SCHEMA)
+    return blocks.mapInArrow(ask, LABELLED_SCHEMA)
 
 
 def _distinct_bigrams(block: TokenBlock) -> np.ndarray:
-    codes = np.sort(block.bigram_codes())
-    return np.sort(bigram_keys(*block.split(codes[np.diff(codes, prepend=-1) > 0])))
+    keys = block.token_bigrams()
+    keys.sort()
+    return keys.compress(np.append(True, keys[1:] != keys[:-1]))
 
 
 def _score_blocks(blocks: DataFrame, model: PitmanYorModel) -> DataFrame:
@@ -59,15 +63,14 @@ def _score_blocks(blocks: DataFrame, model: PitmanYorModel) -> DataFrame:
 
     def score(rows, replies):
         block = TokenBlock.from_row(rows, 0)
-        words = unpack(replies.filter(pc.field("of_words")), word_type)
+        words = unpack(packed.rows_of_kind(replies, "words"), without_key(word_type))
         is_known = words["count"] > 0
         words["new_table"][~is_known], words["parent"][~is_known] = concentration, unknown
 
-        codes, bigram_of_token = np.unique(block.bigram_codes(), return_inverse=True)
-        context, word = codes >> 32, codes & 0xFFFFFFFF
-        mass = np.empty(len(codes))
-        answers = unpack(replies.filter(~pc.field("of_words")), BIGRAM_MASS)
-        mass[np.argsort(bigram_keys(*block.split(codes)))] = answers["mass"]
+        bigrams = unpack(packed.rows_of_kind(replies, "bigrams"), without_key(BIGRAM_MASS))
+        mass = bigrams["mass"][distinct_keys(block.token_bigrams())[1]].astype(float)
+        word = block.tokens.astype(np.intp)
+        context = np.roll(word, 1)
         for new_table, parent in zip(words["new_table"].T, words["parent"].T):
             mass += new_table.astype(float)[context] * parent.astype(float)[word] / len(unknown)
         predicted = mass / (concentration + words["count"])[context]
@@ -78,17 +81,14 @@ def _score_blocks(blocks: DataFrame, model: PitmanYorModel) -> DataFrame:
             {
                 "doc_id": rows["doc_ids"][0].values,
                 "n_tokens": block.ends - starts,
-                "n_known": np.add.reduceat(is_known[block.tokens], starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(baseline)[block.tokens], starts),
-                "score": np.add.reduceat(np.log10(predicted)[bigram_of_token], starts),
+                "n_known": np.add.reduceat(is_known[word], starts, dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10(baseline)[word], starts),
+                "score": np.add.reduceat(np.log10(predicted), starts),
             }
         )
 
-    asked_words = _requests(blocks, model.shards, lambda block: block.words)
-    asked_bigrams = _requests(blocks, model.shards, _distinct_bigrams)
-    words = look_up(asked_words, model.words, model.shards, word_type)
-    bigrams = look_up(asked_bigrams, model.bigrams, model.shards, BIGRAM_MASS)
-    replies = words.selectExpr("*", "true AS of_words").union(bigrams.selectExpr("*", "false"))
+    tables = {"words": (model.words, word_type), "bigrams": (model.bigrams, BIGRAM_MASS)}
+    replies = packed.look_up(_requests(blocks, model.shards), tables, model.shards)
     return blocks.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(score, _SCORES)
 
 

@@ -8,6 +8,10 @@ A sweep reseats all context restaurants in parallel, given the table totals and
 sweep before, and then reseats the parent. Bigrams are sharded by their own hash, so not even the
 restaurant of the commonest word lies in one task. Nothing is pruned, and only a few totals are
 ever collected.
+
+A sweep is two passes. Each shard of dishes sends a tally for every word it names, and the shards of
+words answer those tallies with the totals for the next sweep. The dishes are numbered once, when
+they are counted, and never written again.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from pyspark.sql import functions as F
 
 from balancete.llm import packed
 from balancete.llm.documents import doc_id, text_or_empty
-from balancete.llm.packed import BUNDLE_SCHEMA, pack, records_of, shard_of, unpack
+from balancete.llm.hashing import distinct_keys
+from balancete.llm.packed import LABELLED_SCHEMA, of_kind, pack, records_of, shard_of, unpack
 from balancete.llm.seating import draw_tables
 from balancete.llm.token_blocks import bigram_keys, token_blocks
 from balancete.session import Scratch, materialize
@@ -31,18 +36,28 @@ from balancete.session import Scratch, materialize
 # A bigram as one block has counted it.
 _BIGRAM = np.dtype([("context", "i8"), ("word", "i8"), ("count", "i4")])
 
-# A dish in a context restaurant, with its tables now and summed over the samples kept so far.
-_DISH = np.dtype([(name, "i8") for name in ("context", "word", "count", "tables", "table_sum")])
+# A dish in a context restaurant. Its words are numbered among those that its shard names.
+_DISH = np.dtype([("context", "i4"), ("word", "i4"), ("count", "i8")])
+
+# The bigram of a dish.
+_REPEATED = np.dtype([("key", "i8"), ("count", "i8")])
 
 # A word: its tokens, the tables in its own restaurant, and its customers and tables in the parent.
 _TALLIES = ("count", "tables", "customers", "parent_tables")
 _WORD = np.dtype([(name, "i8") for name in ("key", *_TALLIES)])
 
+# What one shard adds to a word in every seating: its tokens, and the tables of single bigrams.
+_FIXED_TALLY = np.dtype([("key", "i8"), ("count", "i8"), ("tables", "i4"), ("customers", "i4")])
+
+# What the dishes of one shard add to a word in one seating, and the totals that they get back.
+_TALLY = np.dtype([(name, "i8") for name in ("key", "tables", "customers")])
+_REPLY = np.dtype([(name, "i8") for name in (*_TALLY.names, "parent_tables")])
+
 # A bigram's count less the discount on its tables, averaged over the samples.
 BIGRAM_MASS = np.dtype([("key", "i8"), ("mass", "f4")])
 
-# What counting leaves of a shard, told apart by the `sender` of the bundles.
-_SINGLE_BIGRAMS, _SINGLE_TALLIES, _DISHES = range(3)
+# The words and dishes of a shard are a small part of the bigrams that it counted.
+_SHARDS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -101,34 +116,42 @@ class _Parent:
         return (seated + self.new_table_weight()) / (self.sampler.concentration + self.customers)
 
 
-def _words_of(dishes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted keys of all words named, and the index of each dish's context and word in them."""
-    keys, index = np.unique(np.append(dishes["context"], dishes["word"]), return_inverse=True)
-    return keys, index[: len(dishes)], index[len(dishes) :]
+def _words_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of all words named, and the index of each context and word in them."""
+    keys, index = distinct_keys(np.append(bigrams["context"], bigrams["word"]))
+    return keys, index[: len(bigrams)], index[len(bigrams) :]
 
 
-def _tally(dishes: np.ndarray, shards: int, sender: int = 0) -> pa.Table:
-    keys, context, word = _words_of(dishes)
+def _fixed_tally(bigrams: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    keys, context, word = _words_of(bigrams)
     tallies = records_of(
-        _WORD,
+        _FIXED_TALLY,
         len(keys),
         key=keys,
-        count=np.bincount(word, dishes["count"], len(keys)),
-        tables=np.bincount(context, dishes["tables"], len(keys)),
-        customers=np.bincount(word, dishes["tables"], len(keys)),
+        count=np.bincount(word, counts, len(keys)),
+        tables=np.bincount(context, counts == 1, len(keys)),
+        customers=np.bincount(word, counts == 1, len(keys)),
     )
-    return pack(tallies, shard_of(keys, shards), sender)
+    return pack(tallies, shard_of(keys, shards))
 
 
-def _sum_by_key(records: np.ndarray) -> np.ndarray:
-    records = records.take(np.argsort(records["key"]))
-    keys, starts = np.unique(records["key"], return_index=True)
-    sums = {name: np.add.reduceat(records[name], starts) for name in records.dtype.names[1:]}
-    return records_of(records.dtype, len(keys), key=keys, **sums)
+def _tally(
+    dishes: np.ndarray, tables: np.ndarray, keys: np.ndarray, shards: int, sender: int
+) -> pa.Table:
+    tallies = records_of(
+        _TALLY,
+        len(keys),
+        key=keys,
+        tables=np.bincount(dishes["context"], tables, len(keys)),
+        customers=np.bincount(dishes["word"], tables, len(keys)),
+    )
+    return pack(tallies, shard_of(keys, shards), sender)
 
 
-def _add_up_shard(shard: int, records: np.ndarray) -> pa.Table:
-    return pack(_sum_by_key(records), shard)
+def _add_up_words(shard: int, tallies: np.ndarray) -> pa.Table:
+    keys, index = distinct_keys(tallies["key"])
+    sums = {name: np.bincount(index, tallies[name]) for name in tallies.dtype.names[1:]}
+    return pack(records_of(_WORD, len(keys), key=keys, **sums), shard)
 
 
 def _count_bigrams(texts: DataFrame, sampler: Sampler, shards: int) -> DataFrame:
@@ -143,54 +166,60 @@ def _count_bigrams(texts: DataFrame, sampler: Sampler, shards: int) -> DataFrame
             order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
             yield from pack(bigrams.take(order), shard[order]).to_batches()
 
-    def add_up(shard: int, bigrams: np.ndarray) -> pa.Table:
-        keys = bigram_keys(bigrams["context"].copy(), bigrams["word"].copy())
-        keys, index = np.unique(keys, return_inverse=True)
-        dishes = records_of(_DISH, len(keys), count=np.bincount(index, bigrams["count"]), tables=1)
-        for name in ("context", "word"):
-            dishes[name][index] = bigrams[name]
-        once = dishes["count"] == 1
+    def add_up(shard: int, partial: np.ndarray) -> pa.Table:
+        keys, index = distinct_keys(bigram_keys(partial["context"].copy(), partial["word"]))
+        counts = np.bincount(index, partial["count"])
+        rows = np.empty(len(keys), np.intp)
+        rows[index] = np.arange(len(index))
+        bigrams, once, more = partial.take(rows), counts == 1, np.flatnonzero(counts > 1)
         singles = records_of(BIGRAM_MASS, once.sum(), key=keys[once], mass=1 - sampler.discount)
-        return pa.concat_tables(
-            [
-                pack(singles, shard, _SINGLE_BIGRAMS),
-                _tally(dishes[once], shards, _SINGLE_TALLIES),
-                pack(dishes[~once], shard, _DISHES),
-            ]
+        repeated = records_of(_REPEATED, len(more), key=keys[more], count=counts[more])
+        named, context, word = _words_of(bigrams.take(more))
+        dishes = records_of(_DISH, len(more), context=context, word=word, count=counts[more])
+        return packed.labelled(
+            singles=pack(singles, shard),
+            repeated=pack(repeated, shard),
+            dishes=pack(dishes, shard),
+            fixed=_fixed_tally(bigrams, counts, shards),
+            tallies=_tally(dishes, np.ones(len(dishes)), named, shards, shard),
         )
 
-    partial_counts = texts.mapInArrow(count_in_blocks, BUNDLE_SCHEMA)
-    return packed.per_shard(partial_counts, shards, _BIGRAM, add_up)
+    partial_counts = texts.mapInArrow(count_in_blocks, packed.BUNDLE_SCHEMA)
+    return packed.per_shard(partial_counts, shards, _BIGRAM, add_up, LABELLED_SCHEMA)
 
 
 def _seat_parent(
-    dishes: DataFrame, singles: DataFrame, parent: _Parent, shards: int, sweep: int
+    fixed: DataFrame, tallies: DataFrame, parent: _Parent, shards: int, sweep: int
 ) -> DataFrame:
-    """The table of words, in which every table of a context is a customer of the parent."""
+    """The `words`, where every table of a context is a customer of the parent, and `replies`."""
     sampler, weight = parent.sampler, parent.new_table_weight()
 
-    def seat(shard: int, tallies: np.ndarray) -> pa.Table:
-        words = _sum_by_key(tallies)
-        random = np.random.default_rng([sampler.seed, sweep, shard, 0])
-        weights = np.full(len(words), weight)
-        words["parent_tables"] = draw_tables(words["customers"], weights, sampler.discount, random)
-        return pack(words, shard)
+    def seat(shard: int, held: pa.Table, sent: pa.Table) -> pa.Table:
+        words = unpack(held, _WORD)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in packed.in_parts(batch):
-                yield from _tally(unpack(part, _DISH), shards).to_batches()
+        def seat_and_answer(added: np.ndarray) -> np.ndarray:
+            keys, index = distinct_keys(added["key"])
+            index = np.searchsorted(words["key"], keys)[index]
+            for name in ("tables", "customers"):
+                words[name] += np.bincount(index, added[name], len(words)).astype(np.int64)
+            random = np.random.default_rng([sampler.seed, sweep, shard, 0])
+            customers, weights = words["customers"], np.full(len(words), weight)
+            words["parent_tables"] = draw_tables(customers, weights, sampler.discount, random)
+            return words[list(_REPLY.names)].astype(_REPLY).take(index)
+
+        replies = packed.reply(sent, _TALLY, seat_and_answer)
+        return packed.labelled(replies=replies, words=pack(words, shard, sender=sweep))
 
-    tallies = dishes.mapInArrow(tally, BUNDLE_SCHEMA).union(singles)
-    return packed.per_shard(tallies, shards, _WORD, seat)
+    return packed.per_shard_of_both(fixed, tallies, shards, seat, LABELLED_SCHEMA, _SHARDS_PER_TASK)
 
 
 def _parent_totals(words: DataFrame, sampler: Sampler) -> _Parent:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             part = unpack(batch, _WORD)
+            seated = np.count_nonzero(part["tables"] + part["customers"])
             sums = [part[name].sum() for name in ("count", "customers", "parent_tables")]
-            yield pa.record_batch([[total] for total in (len(part), *sums)], names=names)
+            yield pa.record_batch([[total] for total in (seated, *sums)], names=names)
 
     names = ["vocabulary", "tokens", "customers", "tables"]
     parts = words.mapInArrow(add_up, ", ".join(f"{name} long" for name in names))
@@ -198,53 +227,56 @@ def _parent_totals(words: DataFrame, sampler: Sampler) -> _Parent:
 
 
 def _seat_contexts(
-    dishes: DataFrame, words: DataFrame, parent: _Parent, shards: int, sweep: int
+    dishes: DataFrame, replies: DataFrame, parent: _Parent, shards: int, sweep: int
 ) -> DataFrame:
+    """The new `tables` of all dishes, and their `tallies`."""
     sampler = parent.sampler
 
-    def ask(shard: int, held: np.ndarray) -> pa.Table:
-        keys = _words_of(held)[0]
-        return pack(keys, shard_of(keys, shards), sender=shard)
-
-    def seat(key, bundles, replies):
-        held, named = unpack(bundles, _DISH), unpack(replies, _WORD)
-        _, context, word = _words_of(held)
+    def seat(shard: int, bundles: pa.Table, answered: pa.Table) -> pa.Table:
+        held, named = unpack(bundles, _DISH), unpack(answered, _REPLY)
         openness = sampler.concentration + sampler.discount * named["tables"]
-        weights = openness[context] * parent.predict(named)[word]
-        random = np.random.default_rng([sampler.seed, sweep, key[0].as_py(), 1])
-        held["tables"] = draw_tables(held["count"], weights, sampler.discount, random)
-        if sweep > sampler.burn_in:
-            held["table_sum"] += held["tables"]
-        return pack(held, key[0].as_py())
+        weights = openness[held["context"]] * parent.predict(named)[held["word"]]
+        random = np.random.default_rng([sampler.seed, sweep, shard, 1])
+        tables = draw_tables(held["count"], weights, sampler.discount, random)
+        return packed.labelled(
+            tables=pack(tables, shard, sender=sweep),
+            tallies=_tally(held, tables, named["key"], shards, shard),
+        )
 
-    replies = packed.look_up(packed.per_shard(dishes, shards, _DISH, ask), words, shards, _WORD)
-    together = packed.by_shard(dishes, shards).cogroup(packed.by_shard(replies, shards))
-    return together.applyInArrow(seat, BUNDLE_SCHEMA)
+    return packed.per_shard_of_both(
+        dishes, replies, shards, seat, LABELLED_SCHEMA, _SHARDS_PER_TASK
+    )
 
 
-def _bigram_masses(singles: DataFrame, dishes: DataFrame, sampler: Sampler) -> DataFrame:
-    def masses(held: np.ndarray) -> np.ndarray:
-        keys = bigram_keys(held["context"].copy(), held["word"].copy())
-        mass = held["count"] - sampler.discount * held["table_sum"] / sampler.samples
-        return records_of(BIGRAM_MASS, len(held), key=keys, mass=mass)
+def _bigram_masses(
+    counted: DataFrame, samples: Sequence[DataFrame], sampler: Sampler, shards: int
+) -> DataFrame:
+    def masses(shard: int, bundles: pa.Table, tables: pa.Table) -> pa.Table:
+        held = unpack(bundles, _REPEATED)
+        table_sum = unpack(tables, np.int64).reshape(sampler.samples, -1).sum(axis=0)
+        mass = held["count"] - sampler.discount * table_sum / sampler.samples
+        # Under a sender of their own they unpack as one sorted run, after that of the singles.
+        return pack(records_of(BIGRAM_MASS, len(held), key=held["key"], mass=mass), shard, sender=1)
 
-    return singles.union(packed.map_records(dishes, _DISH, masses))
+    repeated, drawn = of_kind(counted, "repeated"), reduce(DataFrame.unionByName, samples)
+    averaged = packed.per_shard_of_both(repeated, drawn, shards, masses, per_task=_SHARDS_PER_TASK)
+    return of_kind(counted, "singles").union(averaged)
 
 
 def _word_samples(samples: Sequence[tuple[DataFrame, _Parent]], shards: int) -> DataFrame:
-    dtype, sampler = word_record(len(samples)), samples[0][1].sampler
-
-    def as_sample(number: int, words: DataFrame, parent: _Parent) -> DataFrame:
-        def convert(held: np.ndarray) -> np.ndarray:
-            part = records_of(dtype, len(held), key=held["key"], count=held["count"] * (not number))
-            part["new_table"][:, number] = sampler.concentration + sampler.discount * held["tables"]
-            part["parent"][:, number] = parent.predict(held)
-            return part
-
-        return packed.map_records(words, _WORD, convert)
+    tables, parents = zip(*samples)
+    dtype, sampler = word_record(len(samples)), parents[0].sampler
+
+    def side_by_side(shard: int, held: np.ndarray) -> pa.Table:
+        held = held.reshape(len(parents), -1)
+        words = records_of(dtype, held.shape[1], key=held["key"][0], count=held["count"][0])
+        words["new_table"] = sampler.concentration + sampler.discount * held["tables"].T
+        for number, parent in enumerate(parents):
+            words["parent"][:, number] = parent.predict(held[number])
+        return pack(words, shard)
 
-    parts = reduce(DataFrame.unionByName, [as_sample(i, *pair) for i, pair in enumerate(samples)])
-    return packed.per_shard(parts, shards, dtype, _add_up_shard)
+    together = reduce(DataFrame.unionByName, tables)
+    return packed.per_shard(together, shards, _WORD, side_by_side, per_task=_SHARDS_PER_TASK)
 
 
 def train_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler()) -> PitmanYorModel:
@@ -261,24 +293,28 @@ def train_pitman_yor(docs: DataFrame, sampler: Sampler = Sampler()) -> PitmanYor
     shards = size // sampler.text_bytes_per_shard + 1
 
     with packed.sparing_disk(spark), Scratch(spark) as scratch:
-        counted = scratch.store(_count_bigrams(texts, sampler, shards), partition_by="sender")
-        single_bigrams, single_tallies, dishes = (
-            counted.where(F.col("sender") == part)
-            for part in (_SINGLE_BIGRAMS, _SINGLE_TALLIES, _DISHES)
-        )
-        singles = scratch.store(packed.per_shard(single_tallies, shards, _WORD, _add_up_shard))
-        parent = _parent_totals(singles, sampler)
-        parent, samples = replace(parent, tables=parent.vocabulary), []
+        counted = scratch.store(_count_bigrams(texts, sampler, shards), partition_by="kind")
+        dishes, fixed, tallies = (of_kind(counted, kind) for kind in ("dishes", "fixed", "tallies"))
+        fixed = scratch.store(packed.per_shard(fixed, shards, _FIXED_TALLY, _add_up_words))
+        parent = _parent_totals(fixed, sampler)
+        parent = replace(parent, tables=parent.vocabulary)
+        seating, samples, tables = None, [], []
         for sweep in range(sampler.burn_in + sampler.samples + 1):
+            is_sample = sweep > sampler.burn_in
             if sweep:
-                reseated = _seat_contexts(dishes, samples[-1][0], parent, shards, sweep)
-                dishes = scratch.store(reseated, replacing=dishes)
-            words = scratch.store(_seat_parent(dishes, singles, parent, shards, sweep))
-            parent = _parent_totals(words, sampler)
-            samples = [*samples, (words, parent)][-sampler.samples :]
+                drawn = _seat_contexts(dishes, of_kind(seating, "replies"), parent, shards, sweep)
+                if is_sample:
+                    drawn = scratch.store(drawn, partition_by="kind")
+                    tables.append(of_kind(drawn, "tables"))
+                tallies = of_kind(drawn, "tallies")
+            reseated = _seat_parent(fixed, tallies, parent, shards, sweep)
+            seating = scratch.store(reseated, "kind", replacing=None if samples else seating)
+            parent = _parent_totals(of_kind(seating, "words"), sampler)
+            if is_sample:
+                samples.append((of_kind(seating, "words"), parent))
 
         return PitmanYorModel(
-            bigrams=materialize(_bigram_masses(single_bigrams, dishes, sampler)),
+            bigrams=materialize(_bigram_masses(counted, tables, sampler, shards)),
             words=materialize(_word_samples(samples, shards)),
             shards=shards,
             concentration=sampler.concentration,

@@ -8,6 +8,8 @@ Interpolated Kneser-Ney", 2006).
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 # Up to this many customers the Stirling numbers are tabulated; beyond it their limit is used.
@@ -26,6 +28,11 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _tabulated(discount: float) -> np.ndarray:
+    return log_stirling(TABULATED_CUSTOMERS, discount)
+
+
 def _draw_for_crowds(
     customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
@@ -54,7 +61,7 @@ def draw_tables(
     order = np.argsort(customers, kind="stable")
     bounds = np.searchsorted(customers[order], np.arange(TABULATED_CUSTOMERS + 2))
     counts = np.flatnonzero(np.diff(bounds))
-    stirling = log_stirling(counts.max(initial=1), discount)
+    stirling = _tabulated(discount)
     for count in counts[counts > 1]:
         dishes, choices = order[bounds[count] : bounds[count + 1]], np.arange(1, count + 1)
         log_odds = stirling[count, choices] + np.outer(np.log(weight[dishes]), choices)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from balancete.llm.hashing import scramble
+from balancete.llm.hashing import distinct_keys, scramble
 
 BLOCK_SCHEMA = "doc_ids array<long>, ends binary, words binary, tokens binary"
 
@@ -42,7 +42,7 @@ class TokenBlock:
         encoded = pc.dictionary_encode(flat)
         spellings = [*encoded.dictionary.to_numpy(zero_copy_only=False), b""]
         hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        words, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+        words, numbers = distinct_keys(hashes.view(np.int64))
         numbers = numbers.astype(np.int32)
 
         tokens, end = numbers[encoded.indices.to_numpy()], numbers[-1]
@@ -67,6 +67,11 @@ class TokenBlock:
         """Per token, its context's number above its own. A first word follows the end token."""
         return np.roll(self.tokens, 1).astype(np.int64) << 32 | self.tokens
 
+    def token_bigrams(self) -> np.ndarray:
+        """Per token, the key of the bigram that it ends."""
+        words = self.words.take(self.tokens)
+        return bigram_keys(np.roll(words, 1), words)
+
     def split(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the contexts and of the words of `bigram_codes`."""
         return self.words[codes >> 32], self.words[codes & 0xFFFFFFFF]

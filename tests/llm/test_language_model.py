@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 from random import Random
 from zlib import crc32
 
@@ -9,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancete.llm import jobs
+from balancete.llm.hashing import distinct_keys
 from balancete.llm.packed import unpack
 from balancete.llm.perplexity import score_documents
 from balancete.llm.pitman_yor import BIGRAM_MASS, Sampler, train_pitman_yor, word_record
 from balancete.llm.seating import TABULATED_CUSTOMERS, draw_tables, log_stirling
 from balancete.llm.token_blocks import TokenBlock, bigram_keys
+from balancete.session import session_settings
 from balancete.statements import statement
 from tests.llm.corpora import ODD_ROWS, documents, lower_words_of
 from tests.support.compare import assert_matches_sql
@@ -120,6 +123,49 @@ def test_partitioning_does_not_change_the_model(spark, model, training_rows, as_
     assert (one == other).all()
 
 
+def tasks_of(spark, group, action):
+    """The number of tasks that each stage of the action has run."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in started for stage in job.stageIds})
+    return [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
+def test_a_further_sweep_takes_few_stages_and_no_task_per_shard(spark, training_rows):
+    docs, shards = documents(spark, training_rows), 8 * spark.sparkContext.defaultParallelism
+    size = sum(len((text or "").encode()) for _, text in training_rows)
+    short = Sampler(burn_in=0, samples=1, text_bytes_per_shard=size // shards + 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(shards)}):
+        fewer = tasks_of(spark, "short", lambda: train_pitman_yor(docs, short))
+        more = tasks_of(spark, "long", lambda: train_pitman_yor(docs, replace(short, burn_in=1)))
+    assert 0 < sum(more) - sum(fewer) < 2 * shards
+    assert len(more) - len(fewer) <= 7
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 1024, 5000])
+@pytest.mark.parametrize("bits", [2, 16, 63])
+def test_keys_are_told_apart_even_by_their_lowest_bits(size, bits):
+    random = np.random.default_rng(0)
+    keys = random.choice(random.integers(-(2**bits), 2**bits, 700), size)
+    for found, expected in zip(distinct_keys(keys), np.unique(keys, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("texts", [["no bigram comes twice"], ["each comes twice"] * 2])
+def test_shards_may_lack_single_or_repeated_bigrams(spark, texts):
+    model = train_pitman_yor(documents(spark, texts), replace(SAMPLER, text_bytes_per_shard=4))
+    vocabulary, predict = [*texts[0].split(), ""], predictor(model)
+    assert (model.vocabulary, model.tokens) == (len(vocabulary), len(vocabulary) * len(texts))
+    total = sum(predict("comes", word) for word in [*vocabulary, "never-seen"])
+    assert total == pytest.approx(1, abs=1e-5)
+
+
 def test_held_out_text_is_likelier_than_under_the_baseline(spark, sample_dir, corpus_db):
     ids = [doc_id for (doc_id,) in corpus_db.sql("SELECT doc_id FROM documents").fetchall()]
     held_out = [doc_id for doc_id in ids if crc32(str(doc_id).encode()) % 5 == 1]
