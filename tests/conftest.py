@@ -94,7 +94,9 @@ def jobs_of(spark):
 def despite_losses(spark, as_if_large):
     """Runs an action while all shuffle output keeps getting lost, until a stage has to rerun.
 
-    The loss is reported to the scheduler, just as that of a real machine would be.
+    The loss is reported to the scheduler, just as that of a real machine would be. A fetch fails
+    only if the loss falls between the start of a stage and its first read. Losses at steady
+    intervals can miss those few milliseconds in every run, so then a last run aims at them.
     """
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
     host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
@@ -108,10 +110,20 @@ def despite_losses(spark, as_if_large):
             if next(ticks) % 10 == 0:
                 scheduler.workerRemoved("worker", host, "lost on purpose")
 
+    def lose_output_as_jobs_start(finished):
+        struck, running, failed = None, scheduler.runningStages(), scheduler.failedStages()
+        while not finished.wait(0.001):
+            if failed.nonEmpty():
+                return missed.set()
+            job = scheduler.numTotalJobs()
+            if job != struck and running.nonEmpty():
+                scheduler.workerRemoved("worker", host, "lost on purpose")
+                struck = job
+
     def run(action):
-        for _ in range(5):
+        for sabotage in [*[lose_output] * 5, lose_output_as_jobs_start]:
             finished = Event()
-            saboteur = Thread(target=lose_output, args=[finished])
+            saboteur = Thread(target=sabotage, args=[finished])
             saboteur.start()
             try:
                 result = action()
